@@ -61,7 +61,7 @@ def distinct_flights(sketches: DataFrame) -> DataFrame:
 
 
 def busiest_routes(listings: DataFrame, min_share: float = BUSY_ROUTE_SHARE) -> DataFrame:
-    """The routes with at least `min_share` of the listings, that number rounded down.
+    """The routes with at least `min_share` of the listings.
 
     Routes are few beside listings, so per-task counts are as small as a sketch would be, and the
     estimates are exact.
@@ -71,5 +71,5 @@ def busiest_routes(listings: DataFrame, min_share: float = BUSY_ROUTE_SHARE) ->
     ).dropna()
     routes = materialize(pairs.groupBy(*pairs.columns).agg(F.count("*").alias("estimated_listings")))
     total = routes.agg(F.zeroifnull(F.sum("estimated_listings"))).first()[0]
-    busy = routes.where(F.col("estimated_listings") >= int(min_share * total))
+    busy = routes.where(F.try_divide("estimated_listings", F.lit(total)) >= min_share)
     return busy.withColumn("total_listings", F.lit(total).cast("long"))

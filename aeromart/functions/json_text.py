@@ -36,6 +36,21 @@ def as_variant(text: str) -> str:
     return f"try_variant_get(get({complete}, 0), '$.value')"
 
 
+def element_texts(strings: str, text: str, path: str) -> str:
+    """The JSON text of each element of the array at `path`, which from_json read as `strings`.
+
+    from_json copies objects quickly, but strips the quotes from strings. A text in which an
+    element may be anything but an object or null takes the slower way through a variant.
+    """
+    only_objects = (
+        f"forall({strings}, element -> element IS NULL OR startswith(element, '{{'))"
+        rf""" AND NOT contains({text}, '"{{') AND NOT contains({text}, r'"\u007')"""
+    )
+    copied = f"transform({strings}, element -> coalesce(element, 'null'))"
+    variants = f"try_variant_get(try_parse_json({text}), '{path}', 'array<variant>')"
+    return f"if({only_objects}, {copied}, transform({variants}, element -> to_json(element)))"
+
+
 def json_type(variant: str) -> str:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; SQL null for a missing value."""
     return f"""CASE substring_index(schema_of_variant({variant}), '<', 1)

@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.functions.json_text import json_integer
+from aeromart.functions.json_text import element_texts, json_integer
 from aeromart.functions.keys import batch_id
-from aeromart.operators.flatten import with_variant
+from aeromart.operators.flatten import with_struct
 from aeromart.operators.ordered import OrderedGroups
 
 logger = logging.getLogger(__name__)
@@ -17,24 +17,28 @@ ENDPOINT = "/v1/flights"
 # A wrong record count is worth reporting, but no reason to discard the records.
 GOOD_VERDICTS = ("ok", "mismatch")
 
+_ENVELOPE = (
+    "struct<pagination: struct<count: variant, total: variant, offset: variant>,"
+    " data: array<string>>"
+)
+
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
     """Add each page's batch, its `records`, its declared and real counts, and a `verdict`.
 
     `unfetched` is the number of records that the service holds beyond this page.
     """
-    count, total, offset = (
-        f"try_variant_get(page, '$.pagination.{key}')" for key in ("count", "total", "offset")
-    )
-    parts = with_variant(pages, "body", "page").selectExpr(
+    count, total, offset = (f"page.pagination.{key}" for key in ("count", "total", "offset"))
+    parts = with_struct(pages, "body", _ENVELOPE, "page").selectExpr(
         *pages.columns,
-        r"page IS NOT NULL AND body RLIKE r'^\s*\{' AS is_object",
+        "page IS NOT NULL AS is_object",
         f"{count} IS NOT NULL AS has_count",
         f"{json_integer(count)} AS declared_count",
         f"try_subtract({json_integer(total)}, {json_integer(offset)}) AS offered",
-        "try_variant_get(page, '$.data', 'array<variant>') AS records",
+        "bigint(array_size(page.data)) AS actual_count",
+        f"{element_texts('page.data', 'body', '$.data')} AS records",
     )
-    actual = F.array_size("records")
+    actual = F.col("actual_count")
     beyond = F.try_subtract("offered", actual)
     verdict = (
         F.when(F.col("body").isNull(), "no_body")
@@ -46,7 +50,6 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
     )
     findings = {
         "batch_id": batch_id("fetched_at"),
-        "actual_count": actual.cast("long"),
         "unfetched": F.when(beyond < 0, 0).otherwise(beyond),
         "verdict": verdict,
     }
@@ -83,7 +86,7 @@ def unpack(inspected: DataFrame, *carried: str) -> DataFrame:
     The record is kept whole. Its id is its place in its page, so loading it again gives the same.
     """
     records = inspected.where(is_good()).select(
-        "*", F.posexplode("records").alias("record_index", "record")
+        "*", F.posexplode("records").alias("record_index", "raw_payload")
     )
     return records.select(
         "page_id",
@@ -94,7 +97,7 @@ def unpack(inspected: DataFrame, *carried: str) -> DataFrame:
         "batch_id",
         "pipeline_run_id",
         F.col("fetched_at").alias("ingestion_timestamp"),
-        F.to_json("record").alias("raw_payload"),
+        "raw_payload",
         *carried,
     )
 

@@ -1,8 +1,10 @@
 """The usage ledger: each source's count of requests against its monthly budget.
 
-Sources are entered by hand. No function here adds one, and a source without a row may not run.
+Sources are entered by hand, through `with_sources`. No job adds one, and a source without a row may
+not run.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,14 @@ MONTHLY_LIMIT = 100
 COUNTER = "requests_used_this_month"
 
 
+def with_sources(ledger: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ledger with an unused row for each of `names` that has none."""
+    named = ledger.sparkSession.range(1).select(
+        F.explode(F.lit(sorted(set(names)))).alias("source_name"), F.lit(0).alias(COUNTER)
+    )
+    return ledger.unionByName(named.join(ledger, "source_name", "anti"), allowMissingColumns=True)
+
+
 def roll_over(ledger: DataFrame, now: datetime) -> DataFrame:
     """Restart the counters that belong to any month but that of `now`."""
     month = utc_month(F.lit(now))

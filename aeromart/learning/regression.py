@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,12 +92,16 @@ def adjusted_delays(flights: DataFrame, penalty: float = EFFECT_PENALTY) -> Data
 
 def _effects_model(factors: list[str], weight: str) -> Pipeline:
     """Weighted least squares with one coefficient per value of each factor, and none for null."""
+    # MLlib refuses an empty text as a category, so every value gets a prefix.
+    labels = [f"{factor}_label" for factor in factors]
+    prefixed = ", ".join(f"concat('=', {factor}) AS {factor}_label" for factor in factors)
     indices = [f"{factor}_index" for factor in factors]
     indicators = [f"{factor}_indicator" for factor in factors]
     return Pipeline(
         stages=[
+            SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__"),
             # Null gets the last index, which is the one that the encoder drops.
-            StringIndexer(inputCols=factors, outputCols=indices, handleInvalid="keep"),
+            StringIndexer(inputCols=labels, outputCols=indices, handleInvalid="keep"),
             OneHotEncoder(inputCols=indices, outputCols=indicators, dropLast=True),
             VectorAssembler(inputCols=indicators, outputCol="features"),
             LinearRegression(weightCol=weight, fitIntercept=False, tol=1e-14, maxIter=10_000),

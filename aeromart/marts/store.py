@@ -45,8 +45,9 @@ class Marts:
     stops halfway leaves every table readable and can simply be run again.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: str):
+    def __init__(self, spark: SparkSession, warehouse: str, last_day: date = calendar.LAST_DAY):
         self.spark = spark
+        self.last_day = last_day
         schemas = {"dim_date": calendar.SCHEMA, **{d.table: d.schema for d in DIMENSIONS}}
         self.dimensions = {
             name: StoredTable(spark, f"{warehouse}/{name}", schema)
@@ -67,14 +68,13 @@ class Marts:
         *,
         built_at: datetime | None = None,
         strict: bool = False,
-        last_day: date = calendar.LAST_DAY,
         mark: int | None = None,
     ) -> dict[str, DataFrame]:
         """Replace all marts with a build from `raw`; expose and return the staging models."""
         built_at = built_at or datetime.now(UTC)
         listings = materialize(mart_listings(raw, strict=strict))
         tables = {dimension.table: dimension.build(listings, built_at) for dimension in DIMENSIONS}
-        tables["dim_date"] = calendar.calendar(self.spark, last=last_day)
+        tables["dim_date"] = calendar.calendar(self.spark, last=self.last_day)
         run_together(
             self.spark, [partial(self.dimensions[name].replace, tables[name]) for name in tables]
         )
@@ -135,5 +135,5 @@ class Marts:
         writes = [partial(extend, dimension) for dimension in DIMENSIONS]
         dates = self.dimensions["dim_date"]
         if not dates.exists():
-            writes.append(partial(dates.replace, calendar.calendar(self.spark)))
+            writes.append(partial(dates.replace, calendar.calendar(self.spark, last=self.last_day)))
         run_together(self.spark, writes)

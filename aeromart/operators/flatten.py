@@ -95,6 +95,26 @@ def unreadable_fields(rows: DataFrame, column: str, fields: Sequence[Field]) ->
     ).selectExpr("*", f"{json_text.json_string(value)} AS raw_value")
 
 
+def with_struct(rows: DataFrame, column: str, struct_type: str, name: str) -> DataFrame:
+    """Add the JSON object in `column` as the struct `name`, and the flag `<name>_well_formed`.
+
+    The struct is null for broken JSON and for anything but an object. A member of another type
+    than `struct_type` expects is null, and does not affect the others.
+    """
+    accept_repeated_json_keys(rows.sparkSession)
+    schema = f"value {struct_type}, complete boolean, suspect string"
+    wrapper = f"from_json({json_text.enclosed(column)}, '{schema}', {_STANDARD_JSON})"
+    # from_json flags a syntax error and a member of the wrong type alike, and keeps partial
+    # results of both. Only the first is broken JSON, so the few flagged texts are parsed again.
+    well_formed = (
+        "_wrapper.complete IS TRUE"
+        " AND if(_wrapper.suspect IS NULL, true, try_parse_json(_wrapper.suspect) IS NOT NULL)"
+    )
+    flag = f"{name}_well_formed"
+    parsed = _computed_once(rows, wrapper, "_wrapper").selectExpr("*", f"{well_formed} AS {flag}")
+    return _computed_once(parsed, f"if({flag}, _wrapper.value, NULL)", name).drop("_wrapper")
+
+
 def with_variant(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the whole JSON text in `column` as the variant `name`, null if the text is broken."""
     accept_repeated_json_keys(rows.sparkSession)
@@ -111,20 +131,8 @@ def _parse(
     rows: DataFrame, column: str, fields: Sequence[Field]
 ) -> tuple[DataFrame, dict[Field, str]]:
     """Parse only the paths that `fields` need; also give the SQL for each field's raw value."""
-    accept_repeated_json_keys(rows.sparkSession)
     leaves = _leaf_types(fields)
-    schema = f"value {_struct_type(leaves)}, complete boolean, suspect string"
-    wrapper = f"from_json({json_text.enclosed(column)}, '{schema}', {_STANDARD_JSON})"
-    # from_json flags a syntax error and a scalar in place of an object alike, and keeps partial
-    # results of both. Only the first is broken JSON, so the few flagged texts are parsed again.
-    well_formed = (
-        "_wrapper.complete IS TRUE"
-        " AND if(_wrapper.suspect IS NULL, true, try_parse_json(_wrapper.suspect) IS NOT NULL)"
-    )
-    parsed = _computed_once(rows, wrapper, "_wrapper").selectExpr(
-        "*", f"{well_formed} AS _well_formed"
-    )
-    parsed = _computed_once(parsed, "if(_well_formed, _wrapper.value, NULL)", "_record")
+    parsed = with_struct(rows, column, _struct_type(leaves), "_record")
     return parsed, {field: _node(field, leaves) for field in fields}
 
 
@@ -162,7 +170,7 @@ def _node(field: Field, leaves: dict[_Path, str]) -> str:
 
 
 def _unreadable_paths(nodes: dict[Field, str]) -> str:
-    tests = [f"if(_well_formed, NULL, '{WHOLE_TEXT}')"] + [
+    tests = [f"if(_record_well_formed, NULL, '{WHOLE_TEXT}')"] + [
         f"if({node} IS NOT NULL AND {KINDS[field.kind].read(node)} IS NULL, '{field.path}', NULL)"
         for field, node in nodes.items()
         if field.kind in _CAN_FAIL

@@ -39,10 +39,11 @@ class OrderedGroups:
         hot = hot_groups(rows, keys)
         if hot is None:
             return cls(rows, keys, order)
+        crowded, others = rows.where(hot.contain_row()), rows.where(~hot.contain_row())
         # Range bounds differ from one evaluation to the next, so the slices are written down.
-        ranges = rows.where(hot).repartitionByRange(shuffle_partitions(rows), *keys, *order)
+        ranges = crowded.repartitionByRange(shuffle_partitions(rows), *keys, *order)
         slices = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        return cls(slices.unionByName(rows.where(~hot), allowMissingColumns=True), keys, order, True)
+        return cls(slices.unionByName(others, allowMissingColumns=True), keys, order, sliced=True)
 
     def with_columns(self, **columns: Column) -> "OrderedGroups":
         """Add columns that depend on their own row only."""

@@ -1,6 +1,8 @@
 """Find the groups that are too large for one task, and join without piling them up."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 HOT_ROWS_SETTING = "spark.aeromart.minHotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
 
-MAX_SALTS = 1_000
+# Salts land on tasks at random, so it takes several per task to even out.
+SALTS_PER_TASK = 32
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -23,19 +26,40 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the groups that exceed a fair task's share of `rows`; None if there are none.
+@dataclass(frozen=True)
+class HotGroups:
+    """The oversized groups by the hash of their key, each with the number of tasks it would fill."""
+
+    key_hash: Column
+    loads: dict[int, float]
+
+    def contain_row(self) -> Column:
+        """Whether a row belongs to one of the groups."""
+        return self.key_hash.isin(list(self.loads))
+
+    def salts(self) -> Column:
+        """The number of parts to cut a row's group into; in all at most SALTS_PER_TASK per task."""
+        counts = [math.floor(load * SALTS_PER_TASK) for load in self.loads.values()]
+        by_hash = F.map_from_arrays(F.lit(list(self.loads)), F.lit(counts))
+        return F.when(self.contain_row(), by_hash[self.key_hash]).otherwise(1)
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    """The groups that exceed one task's fair share of `rows`, or None if there are none.
 
     Fewer groups than shuffle partitions can exceed that share, which bounds what is collected.
     """
-    group = F.xxhash64(*keys)
-    tasks = shuffle_partitions(rows)
+    key_hash, tasks = F.xxhash64(*keys), shuffle_partitions(rows)
     floor = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    sizes = rows.groupBy(group.alias("group")).agg(F.count("*").alias("size"))
-    largest = sizes.where(F.col("size") > floor).orderBy(F.desc("size")).limit(tasks).collect()
-    share = rows.count() / tasks if largest else 0
-    hot = [row["group"] for row in largest if row["size"] > share]
-    return group.isin(hot) if hot else None
+    sizes = rows.groupBy(key_hash.alias("group")).agg(F.count("*").alias("size"))
+    # Every group also counts towards a null group, whose size is then the total.
+    counted_as = F.when(F.col("size") > floor, F.array(F.lit(None), "group")).otherwise(F.lit([None]))
+    candidates = sizes.withColumn("group", F.explode(counted_as)).groupBy("group")
+    largest = candidates.agg(F.sum("size").alias("size")).orderBy(F.desc("size")).limit(tasks + 1)
+    found = dict(largest.collect())
+    share = found.pop(None, 0) / tasks
+    loads = {group: size / share for group, size in found.items() if size > share}
+    return HotGroups(key_hash, loads) if loads else None
 
 
 def lookup(
@@ -52,7 +76,6 @@ def lookup(
     hot = None if is_small(rows) else hot_groups(rows, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
-    salts = F.when(hot, min(shuffle_partitions(rows), MAX_SALTS)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), hot.salts()))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts() - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

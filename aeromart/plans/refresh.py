@@ -1,11 +1,13 @@
 """From waiting pages to checked marts in one job."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.ingest.job import Ingestion, IngestReport
 from aeromart.ingest.quota import MONTHLY_LIMIT
+from aeromart.marts.calendar import LAST_DAY
 from aeromart.marts.store import Marts
 from aeromart.quality import checks
 from aeromart.sources.stored import StoredTable
@@ -26,9 +28,15 @@ class Refresh:
     A rerun therefore does just the stages that are behind, and nothing if none is.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: str, monthly_limit: int = MONTHLY_LIMIT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        warehouse: str,
+        monthly_limit: int = MONTHLY_LIMIT,
+        last_day: date = LAST_DAY,
+    ):
         self.ingestion = Ingestion(spark, warehouse, monthly_limit)
-        self.marts = Marts(spark, warehouse)
+        self.marts = Marts(spark, warehouse, last_day)
         self.check_report = StoredTable(spark, f"{warehouse}/check_report", checks.REPORT_SCHEMA)
 
     def run(self, pages: DataFrame) -> RefreshReport:

@@ -16,6 +16,17 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Spark's defaults suit gigabytes on a cluster. On one machine, a few compressed megabytes of JSON
+# are already worth every core, and listing folders is not worth a job.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
 }
 
 
@@ -23,10 +34,15 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one; without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("aeromart")
+    builder = SparkSession.builder.appName("aeromart").config(map=DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a master runs all tasks in one process."""
+    return master.partition("[")[0] == "local"
 
 
 def accept_repeated_json_keys(spark: SparkSession) -> None:
