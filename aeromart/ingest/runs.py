@@ -41,9 +41,9 @@ def decide_runs(
         {"usage_month": utc_month("fetched_at"), "problem": _problem(load_error)}
     )
     loadable = F.col("problem").isNull()
-    budgeted = lookup(runs, _openings(runs, ledger), ["source_name"], spread_by="page_id")
-    in_turn = OrderedGroups.of(budgeted, ["source_name", "usage_month"], ["fetched_at", "page_id"])
+    in_turn = OrderedGroups.of(runs, ["source_name", "usage_month"], ["fetched_at", "page_id"])
     counted = in_turn.with_running_total("loadable_so_far", loadable).rows
+    budgeted = lookup(counted, _openings(runs, ledger), ["source_name"], spread_by="page_id")
 
     opening = F.when(F.col("usage_month") > F.col("first_month"), 0).otherwise(F.col("opening"))
     uncapped = opening + F.col("loadable_so_far")
@@ -52,7 +52,7 @@ def decide_runs(
     extracted = F.when(allowed, F.zeroifnull("actual_count")).otherwise(0)
     loaded = F.when(loadable, extracted).otherwise(0)
     status = F.when(allowed & loadable, SUCCESS).when(allowed, FAILED).otherwise(SKIPPED)
-    return counted.select(
+    return budgeted.select(
         "page_id",
         "pipeline_run_id",
         "source_name",

@@ -6,6 +6,9 @@ them. Flights are grouped by the combinations of clues that occur and the groups
 listings and candidates are never paired off.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,22 +26,31 @@ MIN_SERVICE_CLUES = 2
 _SERVICE_CLUES = ("carrier", "number", "leaves", "reaches")
 _CLUES = (*_SERVICE_CLUES, "departs", "day")
 
+_IDENTITY_DEFECTS = {
+    "missing_date": "flight_date IS NULL",
+    "wrong_date": "flight_date IS NOT NULL AND day IS NULL",
+    "missing_carrier": "carrier IS NULL",
+    "missing_number": "number IS NULL",
+    "misspelled_code": "carrier != operating_carrier OR number != operating_number",
+    "missing_airport": "leaves IS NULL OR reaches IS NULL",
+    "misspelled_airport": "leaves != origin OR reaches != destination",
+}
+
 
 def match_listings(listings: DataFrame) -> DataFrame:
     """One row per damaged listing, with its `defects` and the flight it most likely describes.
 
     Of several `candidates`, the one with the most listings is the likeliest, and `confidence` is
     its share of theirs. The flight's columns are null if there is no candidate, which usually
-    means that the flight was seen only this once. `listings` is read several times.
+    means that the flight was seen only this once.
     """
-    examined = _examined(listings)
+    examined = _with_defects(_with_carrier(materialize(_clues(listings))))
     damaged = materialize(
         examined.where("defects != ''").select("raw_id", "defects", _search().alias("search"))
     )
-    searches = damaged.where("search IS NOT NULL").select("search")
     likeliest = F.min_by("flight", F.struct(-F.col("listings"), "flight.raw_id"))
     answers = (
-        _findable(_sound_flights(examined), searches)
+        _findable(materialize(_sound_flights(examined)), damaged.where("search IS NOT NULL"))
         .groupBy("search")
         .agg(
             likeliest.alias("flight"),
@@ -56,57 +68,52 @@ def match_listings(listings: DataFrame) -> DataFrame:
     )
 
 
-def _tidy(column: Column | str) -> Column:
-    return F.nullif(F.upper(F.trim(column)), F.lit(""))
-
+def _clues(listings: DataFrame) -> DataFrame:
+    """Each listing's identity as it was sent, beside the tidied parts of it that can be trusted."""
 
-def _examined(listings: DataFrame) -> DataFrame:
-    """Add each listing's clues, its `defects`, and whether its physical identity `is_sound`."""
+    def tidy(column: Column | str) -> Column:
+        return F.nullif(F.upper(F.trim(column)), F.lit(""))
 
     def operator_code(system: str) -> Column:
-        shared = F.when(F.col("has_codeshare"), F.col(f"codeshare_airline_{system}"))
-        return _tidy(shared.otherwise(F.col(f"airline_{system}")))
-
-    coded = physical.with_operator(listings).withColumns(
-        {
-            "origin": F.col("departure_airport_iata"),
-            "destination": F.col("arrival_airport_iata"),
-            "iata": operator_code("iata"),
-            "icao": operator_code("icao"),
-        }
-    )
-    # A carrier goes by its ICAO code only if it has no IATA code anywhere.
-    paired = coded.dropna(subset=["iata", "icao"]).selectExpr("icao", "true AS has_iata").distinct()
-    coded = lookup(coded, materialize(paired), ["icao"], spread_by="raw_id")
+        return tidy(F.expr(f"if(has_codeshare, codeshare_airline_{system}, airline_{system})"))
 
     # The flight date is local, so it can be a day off the UTC date of the departure, but no more.
-    wrong_date = F.abs(F.datediff("flight_date", utc_date("departure_scheduled"))) > 1
-    clued = coded.withColumns(
-        {
-            "carrier": F.coalesce("iata", F.when(F.col("has_iata").isNull(), F.col("icao"))),
-            "number": _tidy("operating_number"),
-            "leaves": _tidy("origin"),
-            "reaches": _tidy("destination"),
-            "departs": F.col("departure_scheduled"),
-            "day": F.when(~wrong_date.eqNullSafe(True), F.col("flight_date")),
-        }
+    days_off = F.abs(F.datediff("flight_date", utc_date("departure_scheduled")))
+    return physical.with_operator(listings).select(
+        "raw_id",
+        "ingestion_timestamp",
+        "has_codeshare",
+        "flight_date",
+        "operating_carrier",
+        "operating_number",
+        F.col("departure_airport_iata").alias("origin"),
+        F.col("arrival_airport_iata").alias("destination"),
+        tidy(flight_identifier()).isNull().alias("lacks_flight_code"),
+        operator_code("iata").alias("iata"),
+        operator_code("icao").alias("icao"),
+        tidy("operating_number").alias("number"),
+        tidy("departure_airport_iata").alias("leaves"),
+        tidy("arrival_airport_iata").alias("reaches"),
+        F.col("departure_scheduled").alias("departs"),
+        F.when(F.zeroifnull(days_off) <= 1, F.col("flight_date")).alias("day"),
     )
-    identity_defects = {
-        "missing_date": F.col("flight_date").isNull(),
-        "wrong_date": wrong_date,
-        "missing_carrier": F.col("carrier").isNull(),
-        "missing_number": F.col("number").isNull(),
-        "misspelled_code": F.expr("carrier != operating_carrier OR number != operating_number"),
-        "missing_airport": F.expr("leaves IS NULL OR reaches IS NULL"),
-        "misspelled_airport": F.expr("leaves != origin OR reaches != destination"),
-    }
-    found = F.concat_ws(",", *(F.when(test, name) for name, test in identity_defects.items()))
-    uncoded = F.when(_tidy(flight_identifier()).isNull(), "missing_flight_code")
-    return clued.withColumn("defects", found).withColumns(
-        {
-            "is_sound": F.col("defects") == "",
-            "defects": F.concat_ws(",", F.nullif("defects", F.lit("")), uncoded),
-        }
+
+
+def _with_carrier(clues: DataFrame) -> DataFrame:
+    """Add the `carrier` clue. An ICAO code is one only if it never comes with an IATA code."""
+    paired = clues.dropna(subset=["iata", "icao"]).selectExpr("icao", "true AS has_iata").distinct()
+    known = lookup(clues, materialize(paired), ["icao"], spread_by="raw_id")
+    return known.withColumn("carrier", F.expr("coalesce(iata, if(has_iata, NULL, icao))"))
+
+
+def _with_defects(clues: DataFrame) -> DataFrame:
+    """Add the names of a listing's `defects`, and whether its physical identity `is_sound`."""
+    tests = {**_IDENTITY_DEFECTS, "missing_flight_code": "lacks_flight_code"}
+    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in tests.items())
+    return clues.selectExpr(
+        "*",
+        f"concat_ws(',', {names}) AS defects",
+        f"({' OR '.join(_IDENTITY_DEFECTS.values())}) IS NOT TRUE AS is_sound",
     )
 
 
@@ -129,18 +136,17 @@ def _sound_flights(examined: DataFrame) -> DataFrame:
 
 
 def _findable(flights: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each flight once for every one of the `searches` that it answers."""
-    # There are at most two dozen combinations of clues that are enough to search by.
-    in_use = searches.selectExpr(*(f"search.{name} IS NOT NULL AS {name}" for name in _CLUES))
-    combinations = [row.asDict() for row in in_use.distinct().collect()]
-
-    def as_search(used: dict[str, bool]) -> str:
-        known = " AND ".join(f"{name} IS NOT NULL" for name in _CLUES if used[name])
-        clues = ", ".join(f"if({used[name]}, {name}, NULL) AS {name}" for name in _CLUES)
-        return f"if({known}, struct({clues}), NULL)"
-
-    options = ", ".join(map(as_search, combinations or [dict.fromkeys(_CLUES, True)]))
-    offered = flights.selectExpr(
-        "flight", "listings", f"explode(array_compact(array({options}))) AS search"
+    """Each flight once for every `search` that it answers."""
+    # Only 22 combinations of clues are enough to search by, which bounds what is collected.
+    in_use = searches.select(*(F.isnotnull(f"search.{name}") for name in _CLUES)).distinct()
+    combinations = F.lit([list(row) for row in in_use.collect()]).cast("array<array<boolean>>")
+    uses = F.col("uses")
+    known = reduce(and_, (~uses[n] | F.isnotnull(name) for n, name in enumerate(_CLUES)))
+    search = F.struct(*(F.when(uses[n], F.col(name)).alias(name) for n, name in enumerate(_CLUES)))
+    offered = (
+        flights.withColumn("uses", F.explode(combinations))
+        .where(known)
+        .select("flight", "listings", search.alias("search"), F.xxhash64(search).alias("digest"))
     )
-    return lookup(offered, searches.distinct(), ["search"], spread_by="flight", how="semi")
+    asked = materialize(searches.select(F.xxhash64("search").alias("digest")).distinct())
+    return lookup(offered, asked, ["digest"], spread_by="flight.raw_id", how="semi")

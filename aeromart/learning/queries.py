@@ -9,7 +9,7 @@ from aeromart.analytics.airports import daily_traffic
 from aeromart.functions.flights import is_late
 from aeromart.learning import airports, matching, regression
 from aeromart.learning.late_arrival import LateArrivalModel
-from aeromart.marts.inputs import read_flights, read_listings_once
+from aeromart.marts.inputs import read_flights, read_listings
 from aeromart.marts.physical import IDENTITY
 from aeromart.sources.scratch import materialize
 
@@ -66,4 +66,4 @@ def airport_profile_clusters(
 
 def unidentified_listing_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach listings with a missing or wrong date, code or airport to their likeliest flight."""
-    return matching.match_listings(read_listings_once(spark, data_dir, *matching.INPUTS))
+    return matching.match_listings(read_listings(spark, data_dir, *matching.INPUTS))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aeromart.operators.skew import lookup
 from aeromart.sources.scratch import materialize
+from aeromart.sources.sizes import is_small
 
 HOPS_PER_PASS = 4
 RANK_STEPS_PER_PASS = 12
@@ -30,9 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in itertools.count():
         if edges.isEmpty():
             break
-        lots = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
-                for end in ("source", "target"))
-        leaders = materialize(edges.groupBy("source").agg(F.min(F.least(*lots))["node"].alias("to")))
+        lots = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in edges.columns)
+        leader = F.expr(f"min(least({', '.join(lots)})).node AS leader")
+        leaders = materialize(edges.groupBy("source").agg(leader))
         members = _renamed(members, "leader", leaders, spread_by="node")
         edges = _renamed(edges, "source", leaders, spread_by="target")
         edges = _renamed(edges, "target", leaders, spread_by="source")
@@ -43,12 +44,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def hop_counts(edges: DataFrame, start: object) -> DataFrame:
-    """Each `node` with the fewest `hops` along directed edges from `start`; null if none lead there."""
+    """Each `node` with the fewest `hops` along directed edges from `start`, null if unreachable."""
     nodes = _nodes(edges)
     staying = nodes.selectExpr("node", "node AS target", "0L AS cost")
     moves = materialize(edges.selectExpr("source AS node", "target", "1L AS cost").union(staying))
     reached = nodes.where(F.col("node") == start).selectExpr("node", "0L AS hops")
     for horizon in itertools.count(HOPS_PER_PASS, HOPS_PER_PASS):
+        reached = _unshuffled_if_small(reached, moves)
         for _ in range(HOPS_PER_PASS):
             arrivals = reached.join(moves, "node").groupBy(F.col("target").alias("node"))
             reached = arrivals.agg(F.expr("min(hops + cost) AS hops"))
@@ -73,13 +75,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     links = materialize(flows.union(nodes.selectExpr("node", "node", "0D")))
     inflow = f"1 - {damping}D + sum(share * element_at(trail, -1))"
     step = F.expr(f"array_append(max(if(share = 0, trail, NULL)), {inflow}) AS trail")
+    receiver = F.col("target").alias("node")
 
     ranks = nodes.selectExpr("node", "1D AS rank")
     last_change = float("inf")
     while True:
-        trails = ranks.selectExpr("node", "array(rank) AS trail")
+        trails = _unshuffled_if_small(ranks, links).selectExpr("node", "array(rank) AS trail")
         for _ in range(RANK_STEPS_PER_PASS):
-            trails = trails.join(links, "node").groupBy(F.col("target").alias("node")).agg(step)
+            trails = trails.join(links, "node").groupBy(receiver).agg(step)
         trails = materialize(trails)
         total, change, products = _measure_trails(trails)
         if change <= tolerance * total:
@@ -93,15 +96,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 def _measure_trails(trails: DataFrame) -> tuple[float, float, np.ndarray]:
     """The sum of the last values, the size of the last step, and all steps' inner products."""
-    pairs = list(itertools.combinations_with_replacement(range(RANK_STEPS_PER_PASS), 2))
-    steps = [f"(trail[{index + 1}] - trail[{index}])" for index in range(RANK_STEPS_PER_PASS)]
-    terms = ["element_at(trail, -1)", f"abs{steps[-1]}", *(f"{steps[i]} * {steps[j]}" for i, j in pairs)]
-    exploded = trails.selectExpr(f"posexplode(array({', '.join(terms)})) AS (term, value)")
-    sums = dict(exploded.groupBy("term").sum("value").collect())
-    products = np.zeros((RANK_STEPS_PER_PASS, RANK_STEPS_PER_PASS))
-    for term, (i, j) in enumerate(pairs, start=2):
-        products[i, j] = products[j, i] = sums.get(term, 0.0)
-    return sums.get(0, 0.0), sums.get(1, 0.0), products
+    size = RANK_STEPS_PER_PASS
+    steps = f"zip_with(slice(trail, 2, {size}), slice(trail, 1, {size}), (new, old) -> new - old)"
+    ends = "array(element_at(trail, -1), abs(element_at(steps, -1)))"
+    products = "flatten(transform(steps, first -> transform(steps, second -> first * second)))"
+    terms = trails.selectExpr("trail", f"{steps} AS steps").selectExpr(
+        f"posexplode(concat({ends}, {products})) AS (term, value)"
+    )
+    sums = np.zeros(2 + size * size)
+    for term, value in terms.groupBy("term").sum("value").collect():
+        sums[term] = value
+    return float(sums[0]), float(sums[1]), sums[2:].reshape(size, size)
 
 
 def _best_mix(products: np.ndarray) -> str:
@@ -115,6 +120,11 @@ def _best_mix(products: np.ndarray) -> str:
     return " + ".join(f"{weight:.17e}D * trail[{index}]" for index, weight in enumerate(weights, 1))
 
 
+def _unshuffled_if_small(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """For edges within the broadcast limit, one partition makes a whole pass a single stage."""
+    return state.coalesce(1) if is_small(edges) else state
+
+
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(source, target)) AS node").distinct()
 

@@ -11,8 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aeromart.operators.skew import hot_groups, is_small, shuffle_partitions
+from aeromart.operators.skew import hot_groups
 from aeromart.sources.scratch import materialize
+from aeromart.sources.sizes import is_small, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,9 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, stored: bool = False
     ) -> "OrderedGroups":
         """Look for hot groups and slice them. `stored` says that `rows` is cheap to read again."""
-        if is_small(rows):
-            return cls(rows, keys, order)
         if not stored:
+            if is_small(rows):
+                return cls(rows, keys, order)
             rows = materialize(rows)
         hot = hot_groups(rows, keys)
         if hot is None:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.sources.sizes import is_small, shuffle_partitions
+
 # A group with fewer rows than this is never worth splitting.
 HOT_ROWS_SETTING = "spark.aeromart.minHotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
@@ -15,17 +17,6 @@ DEFAULT_HOT_ROWS = 100_000
 SALTS_PER_TASK = 32
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that a shuffle feeds."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 @dataclass(frozen=True)
 class HotGroups:
     """The oversized groups by the hash of their key, each with the number of tasks it would fill."""
@@ -65,7 +56,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join `rows` to a `table` that has at most one row per key; `how` may be any left-sided kind.
+    """Join `rows` to a `table` that has at most one row per key, as left, inner, semi or anti.
 
     A table within the session's broadcast limit is broadcast. A larger one is shuffled, and the
     rows of hot keys, null included, are salted by the column `spread_by`. Finding those keys

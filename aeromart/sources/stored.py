@@ -16,11 +16,12 @@ import uuid
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aeromart.sources.files import Folder
+from aeromart.sources.sizes import is_small, shuffle_partitions
 
 NO_MARK = -1
 
@@ -133,18 +134,23 @@ class StoredTable:
         if mark is not None and mark <= old.mark:
             return
         write = f"write=v{old.number + 1}-{uuid.uuid4().hex[:12]}"
-        ordered = rows().selectExpr(self.schema.names).to(self.schema)
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            writer = ordered.hint("rebalance", self.partition_by).write
-            writer = writer.partitionBy(self.partition_by)
-        else:
-            writer = ordered.write
-        writer.parquet(f"{self._root.path}/data/{write}")
+        self._writer(rows()).parquet(f"{self._root.path}/data/{write}")
         folders = [*filter(stays, old.folders), *self._folders_of(write)]
         new = Version(old.number + 1, old.mark if mark is None else mark, folders)
         self._root.create_text(f"versions/{new.number:010d}.json", json.dumps(new._asdict()))
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.selectExpr(self.schema.names).to(self.schema)
+        if not self.partition_by:
+            return rows.write
+        if is_small(rows):
+            # The time goes into opening files, which rebalancing would leave to a single task.
+            rows = rows.repartition(shuffle_partitions(rows), self.partition_by)
+        else:
+            # This gives a small partition one file, and splits a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        return rows.write.partitionBy(self.partition_by)
+
     def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]
