@@ -60,7 +60,7 @@ def propagation_chains(flights: DataFrame) -> DataFrame:
 
 
 def utilization(flights: DataFrame) -> DataFrame:
-    """The minutes of each UTC day that an aircraft is in the air; overlapping flights count once."""
+    """The minutes of each UTC day that an aircraft is in the air; overlaps count once."""
     in_the_air = F.when(F.col("airborne") > 0, F.col("duration"))
     day = F.date_from_unix_date(F.col("bucket").cast("int")).alias("utc_date")
     return (

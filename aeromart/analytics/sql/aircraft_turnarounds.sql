@@ -7,7 +7,8 @@ WITH legs AS (
 )
 SELECT outbound.raw_id AS outbound_raw_id, inbound.raw_id AS inbound_raw_id,
     airframe AS aircraft_icao24, outbound.origin AS airport_iata,
-    (epoch_us(outbound.departure_actual) - epoch_us(inbound.arrival_actual)) / 6e7 AS ground_minutes,
+    (epoch_us(outbound.departure_actual) - epoch_us(inbound.arrival_actual)) / 6e7
+        AS ground_minutes,
     (epoch_us(outbound.departure_scheduled) - epoch_us(inbound.arrival_scheduled)) / 6e7
         AS scheduled_ground_minutes,
     inbound.arrival_delay_minutes AS inbound_delay_minutes,

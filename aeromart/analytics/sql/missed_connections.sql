@@ -9,7 +9,8 @@ WITH pairs AS (
         AND (epoch_us(outbound.departure_scheduled) - epoch_us(inbound.arrival_scheduled)) / 6e7
             BETWEEN 45 AND 180
 )
-SELECT airport_iata, operating_carrier, count(*) AS connections, count(*) FILTER (lost) AS cancelled,
+SELECT airport_iata, operating_carrier, count(*) AS connections,
+    count(*) FILTER (lost) AS cancelled,
     count(*) FILTER (NOT lost AND transfer IS NULL) AS undecided,
     count(*) FILTER (NOT lost AND transfer < 45) AS missed
 FROM pairs GROUP BY ALL

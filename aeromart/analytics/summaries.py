@@ -47,7 +47,7 @@ def daily_sketches(listings: DataFrame) -> DataFrame:
 
 
 def distinct_flights(sketches: DataFrame) -> DataFrame:
-    """Listings and estimated distinct flights per day, per month and in all, from daily sketches."""
+    """Listings and estimated distinct flights per day, month and in all, from daily sketches."""
     day = F.col("load_date")
     periods = F.array(day.cast("string"), F.date_format(day, "yyyy-MM"), F.lit("all"))
     return (
@@ -69,7 +69,8 @@ def busiest_routes(listings: DataFrame, min_share: float = BUSY_ROUTE_SHARE) ->
     pairs = listings.selectExpr(
         "departure_airport_iata AS origin", "arrival_airport_iata AS destination"
     ).dropna()
-    routes = materialize(pairs.groupBy(*pairs.columns).agg(F.count("*").alias("estimated_listings")))
+    counts = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("estimated_listings"))
+    routes = materialize(counts)
     total = routes.agg(F.zeroifnull(F.sum("estimated_listings"))).first()[0]
     busy = routes.where(F.try_divide("estimated_listings", F.lit(total)) >= min_share)
     return busy.withColumn("total_listings", F.lit(total).cast("long"))

@@ -22,6 +22,7 @@ from aeromart.plans.refresh import Refresh
 from aeromart.quality.checks import MART_CHECKS, run_checks
 from aeromart.session import build_session
 from aeromart.sources.page_files import read_page_files, stream_page_files
+from aeromart.sources.stored import stored_tables
 from aeromart.sources.tables import read_table, stored_input
 from aeromart.streaming.landing import CommittedListings, DistinctPayloads, PageLanding
 from aeromart.streaming.monitors import DelayWindows, DisruptionAlerts, FactUpsert
@@ -102,7 +103,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     job = Refresh(spark, options.warehouse, options.monthly_limit, options.calendar_until)
     if options.start_from:
         job.ingestion.import_state(options.start_from)
-    report = job.run(_waiting_pages(spark, options))
+    report = job.run(_waiting_pages(spark, options), incremental=options.incremental)
     return _print_checks(report.checks) or int(report.runs.failed > 0)
 
 
@@ -127,15 +128,25 @@ def query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run SQL on the staging views and the published marts."""
-    expose(_published(spark, options.warehouse))
-    if options.data or stored_input(spark, options.warehouse, "flights_raw").exists():
-        raw = read_table(spark, options.data or options.warehouse, "flights_raw")
-        expose(staging_models(mart_listings(raw)))
+    """Run SQL on the warehouse's tables and the staging views of its raw table."""
+    tables = {name: table.read() for name, table in stored_tables(spark, options.warehouse).items()}
+    if options.data:
+        tables["flights_raw"] = read_table(spark, options.data, "flights_raw")
+    if "flights_raw" in tables:
+        tables |= staging_models(mart_listings(tables["flights_raw"]))
+    expose(tables)
     _deliver(spark.sql(options.statement), options)
     return 0
 
 
+def unused_folders(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the folders of failed and superseded writes, which can be removed while no job runs."""
+    for table in stored_tables(spark, options.warehouse).values():
+        for folder in table.unused_folders():
+            print(folder)
+    return 0
+
+
 def list_queries() -> int:
     """List the named queries and their parameters."""
     for name, named in named_queries().items():
@@ -164,10 +175,13 @@ def _parser() -> argparse.ArgumentParser:
     command("check", check, _warehouse, _output).add_argument(
         "--violations", choices=CHECKS, metavar="TABLE.COLUMN.CHECK", help="list these violations"
     )
-    command("refresh", refresh, _warehouse, _input, _ingestion, _calendar)
+    command("refresh", refresh, _warehouse, _input, _ingestion, _calendar).add_argument(
+        "--incremental", action="store_true", help="rewrite only the flight dates that changed"
+    )
     command("stream", stream, _warehouse, _input, _streaming)
     command("query", query, _query, _output)
     command("sql", sql, _warehouse, _raw_input, _output).add_argument("statement")
+    command("unused-folders", unused_folders, _warehouse)
     command("list", list_queries)
     return parser
 

@@ -3,9 +3,11 @@
 WITH islands AS (
     SELECT upper(aircraft_icao24) AS airframe, aircraft_registration, departure_scheduled,
         row_number() OVER (
-            PARTITION BY airframe ORDER BY departure_scheduled, aircraft_registration, raw_id) AS turn,
+            PARTITION BY airframe ORDER BY departure_scheduled, aircraft_registration, raw_id
+        ) AS turn,
         turn - row_number() OVER (
-            PARTITION BY airframe, aircraft_registration ORDER BY departure_scheduled, raw_id) AS island
+            PARTITION BY airframe, aircraft_registration ORDER BY departure_scheduled, raw_id
+        ) AS island
     FROM stg_flights
     WHERE airframe IS NOT NULL AND aircraft_registration IS NOT NULL
         AND departure_scheduled IS NOT NULL

@@ -1,7 +1,8 @@
 -- One row per unbroken series of a flight's snapshots with equal status and delays.
 -- uses: snapshots
 WITH islands AS (
-    SELECT *, row_number() OVER (PARTITION BY flight_key ORDER BY ingestion_timestamp, raw_id) AS turn,
+    SELECT *,
+        row_number() OVER (PARTITION BY flight_key ORDER BY ingestion_timestamp, raw_id) AS turn,
         turn - row_number() OVER (
             PARTITION BY flight_key, flight_status, departure_delay_minutes, arrival_delay_minutes
             ORDER BY ingestion_timestamp, raw_id) AS island

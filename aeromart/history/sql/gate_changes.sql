@@ -6,6 +6,7 @@ WITH steps AS (
     FROM snapshots WHERE departure_gate IS NOT NULL
 )
 SELECT origin, count(DISTINCT flight_key) AS flights,
-    count(DISTINCT flight_key) FILTER (moved) AS changed_flights, count(*) FILTER (moved) AS changes,
+    count(DISTINCT flight_key) FILTER (moved) AS changed_flights,
+    count(*) FILTER (moved) AS changes,
     changed_flights / flights AS changed_share
 FROM steps GROUP BY 1

@@ -11,7 +11,6 @@ from aeromart.operators.skew import lookup
 from aeromart.operators.survivors import keep_first
 from aeromart.sources.scratch import materialize
 from aeromart.sources.stored import StoredTable, partition_values
-from aeromart.sources.tables import with_batch_date
 
 BATCH = ("source_name", "batch_id")
 
@@ -26,7 +25,7 @@ class BatchLoad:
     def applied_to(self, raw: DataFrame) -> DataFrame:
         """The raw table after this load."""
         untouched = lookup(raw, self.batches, BATCH, spread_by="raw_id", how="anti")
-        return self.records.unionByName(untouched)
+        return self.records.select(raw.columns).unionByName(untouched)
 
     def store(self, raw: StoredTable) -> None:
         """Apply this load to a stored raw table, completely or not at all.
@@ -37,10 +36,7 @@ class BatchLoad:
         if not days:
             return
         superseded = lookup(raw.read(days), self.batches, BATCH, spread_by="raw_id", how="semi")
-        raw.update(
-            partition_values(superseded, F.col("batch_date")),
-            lambda stored: with_batch_date(self.applied_to(stored.drop("batch_date"))),
-        )
+        raw.update(partition_values(superseded, F.col("batch_date")), self.applied_to)
 
 
 def plan_load(pages: DataFrame, accepted: DataFrame) -> BatchLoad:
@@ -50,8 +46,7 @@ def plan_load(pages: DataFrame, accepted: DataFrame) -> BatchLoad:
     """
     last_first = [F.desc("fetched_at"), F.desc("page_id")]
     winners = materialize(keep_first(accepted, BATCH, last_first).select(*BATCH, "page_id"))
-    records = page_records(only_pages(pages, winners)).drop("page_id", "record_index")
-    return BatchLoad(winners.select(*BATCH), records)
+    return BatchLoad(winners.select(*BATCH), page_records(only_pages(pages, winners)))
 
 
 def batch_contents(raw: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ class Ingestion:
         return only_pages(pages, materialize(offered.join(self.journal.read(), "page_id", "anti")))
 
     def _load(self, pages: DataFrame, summaries: DataFrame) -> DataFrame:
-        """Load what the gate lets through. If that fails, those runs fail and nothing is counted."""
+        """Load what the gate lets through. If that fails, those runs fail and do not count."""
         decide = partial(runs.decide_runs, summaries, self.usage.read(), self.monthly_limit)
         outcomes = materialize(decide())
         load = plan_load(pages, outcomes.where(F.col("execution_status") == runs.SUCCESS))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.json_text import element_texts, json_integer
 from aeromart.functions.keys import batch_id
+from aeromart.functions.times import utc_date
 from aeromart.operators.flatten import with_struct
 from aeromart.operators.ordered import OrderedGroups
 
@@ -81,7 +82,7 @@ def log_bad_pages(inspected: DataFrame) -> dict[str, int]:
 
 
 def unpack(inspected: DataFrame, *carried: str) -> DataFrame:
-    """One raw row per record of each good page, with `page_id`, `record_index` and `carried`.
+    """One row for the stored raw table per record of each good page, with the `carried` columns.
 
     The record is kept whole. Its id is its place in its page, so loading it again gives the same.
     """
@@ -98,6 +99,7 @@ def unpack(inspected: DataFrame, *carried: str) -> DataFrame:
         "pipeline_run_id",
         F.col("fetched_at").alias("ingestion_timestamp"),
         "raw_payload",
+        utc_date("fetched_at").alias("batch_date"),
         *carried,
     )
 

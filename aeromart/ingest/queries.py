@@ -30,7 +30,7 @@ def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn responses into whole raw records with their lineage, and warn about bad pages."""
     waiting = read_table(spark, data_dir, "api_pages")
     pages.log_bad_pages(pages.inspect_pages(waiting))
-    return stage_listings(pages.page_records(waiting), ["flight_icao"])
+    return stage_listings(pages.page_records(waiting).drop("batch_date"), ["flight_icao"])
 
 
 def page_slice(
@@ -97,7 +97,7 @@ def run_audit(
     limit: int = quota.MONTHLY_LIMIT,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Ingest every waiting page and show the whole run ledger afterwards, old and new runs alike."""
+    """Ingest every waiting page and show the run ledger afterwards, old and new runs alike."""
     ingestion = _ingestion(spark, data_dir, warehouse, limit)
     ingestion.run(read_table(spark, data_dir, "api_pages"))
     return ingestion.audit.read().drop("execution_end")

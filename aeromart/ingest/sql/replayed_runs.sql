@@ -6,7 +6,8 @@ WITH RECURSIVE queue AS (
     FROM inspected_pages
 ),
 states (source_name, turn, usage_month, found, status, counter) AS (
-    SELECT source_name, 0::BIGINT, usage_month, NULL::BIGINT, NULL::VARCHAR, requests_used_this_month
+    SELECT source_name, 0::BIGINT, usage_month, NULL::BIGINT, NULL::VARCHAR,
+        requests_used_this_month
     FROM usage_ledger
     UNION ALL
     SELECT run.source_name, run.turn, run.run_month,

@@ -46,7 +46,8 @@ def traffic_forecast(traffic: DataFrame, first_day: date, last_day: date) -> Dat
         )
         .where("total > 0")
     )
-    network = airports.agg(*(F.sum(F.col("past")[day]) / F.sum("total") for day in range(7))).first()
+    weekday_shares = (F.sum(F.col("past")[day]) / F.sum("total") for day in range(7))
+    network = airports.agg(*weekday_shares).first()
 
     day = F.col("day")
     weeks = F.floor((day + length) / 7)

@@ -37,7 +37,7 @@ class LateArrivalModel:
         """
         labelled = _with_traits(flights).withColumn("label", is_late("arrival").cast("long"))
         seen = labelled.where("label IS NOT NULL").groupBy(*TRAITS, "label").count()
-        prior = flights.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1L AS count")
+        prior = flights.sparkSession.sql("VALUES (0L, 1L), (1L, 1L) AS prior (label, count)")
         cases = materialize(seen.unionByName(prior, allowMissingColumns=True))
         learner = LogisticRegression(
             family="binomial",
@@ -68,5 +68,7 @@ def _with_traits(flights: DataFrame) -> DataFrame:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     return hasher.transform(rows)

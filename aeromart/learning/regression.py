@@ -18,7 +18,7 @@ EFFECT_PENALTY = 10
 
 
 def arrival_delay_fit(flights: DataFrame, test_from: date) -> DataFrame:
-    """One row: arrival delay fitted on departure delay and duration, and the error on later flights.
+    """One row: arrival delay fitted on departure delay and duration, and its error on later days.
 
     Least squares with two predictors follows from their covariances, so fitting is one
     aggregation. The weights and the error are null if the fit is not unique.
@@ -39,13 +39,13 @@ def arrival_delay_fit(flights: DataFrame, test_from: date) -> DataFrame:
     late_weight = (duration_spread * by_late - overlap * by_duration) / divisor
     duration_weight = (late_spread * by_duration - overlap * by_late) / divisor
     explained = late_weight * F.avg("left_late") + duration_weight * F.avg("duration")
-    train_flights, *coefficients = (
+    train_flights, *fitted = (
         cases.where("trains")
         .agg(F.count("*"), F.avg("delay") - explained, late_weight, duration_weight)
         .first()
     )
 
-    intercept, late_weight, duration_weight = (F.lit(value).cast("double") for value in coefficients)
+    intercept, late_weight, duration_weight = (F.lit(value).cast("double") for value in fitted)
     predicted = intercept + late_weight * F.col("left_late") + duration_weight * F.col("duration")
     return cases.where("NOT trains").agg(
         F.lit(train_flights).cast("long").alias("train_flights"),
@@ -87,7 +87,8 @@ def adjusted_delays(flights: DataFrame, penalty: float = EFFECT_PENALTY) -> Data
     )
     model = _effects_model(factors, "flights").fit(materialize(observed.unionByName(shrinking)))
     effects = model.transform(carriers.withColumn("origin", F.lit(None).cast("string")))
-    return effects.select(*carriers.columns, (F.col("prediction") + overall).alias("adjusted_delay"))
+    adjusted = F.col("prediction") + overall
+    return effects.select(*carriers.columns, adjusted.alias("adjusted_delay"))
 
 
 def _effects_model(factors: list[str], weight: str) -> Pipeline:

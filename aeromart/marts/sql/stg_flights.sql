@@ -63,8 +63,10 @@ times AS (
 )
 SELECT texts.* REPLACE (
     try_cast(regexp_extract(flight_date, '^\d{4}-\d\d-\d\d$') AS DATE) AS flight_date,
-    try_cast(round(try_cast(departure_delay_minutes AS DOUBLE)) AS BIGINT) AS departure_delay_minutes,
-    try_cast(round(try_cast(arrival_delay_minutes AS DOUBLE)) AS BIGINT) AS arrival_delay_minutes,
+    try_cast(round(try_cast(departure_delay_minutes AS DOUBLE)) AS BIGINT)
+        AS departure_delay_minutes,
+    try_cast(round(try_cast(arrival_delay_minutes AS DOUBLE)) AS BIGINT)
+        AS arrival_delay_minutes,
     times.departure_scheduled AS departure_scheduled,
     times.departure_estimated AS departure_estimated,
     times.departure_actual AS departure_actual,

@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.ingest.batches import BATCH
 from aeromart.marts import calendar, fact
-from aeromart.marts.dimensions import DIMENSIONS, Dimension
+from aeromart.marts.dimensions import DIMENSIONS
 from aeromart.marts.staging import LISTING_COLUMNS, stage_listings
 from aeromart.operators.skew import lookup
 from aeromart.sources.concurrent import run_together
@@ -63,77 +64,77 @@ class Marts:
         return {"fact_flight": published, **self._read_dimensions()}
 
     def rebuild(
-        self,
-        raw: DataFrame,
-        *,
-        built_at: datetime | None = None,
-        strict: bool = False,
-        mark: int | None = None,
+        self, raw: DataFrame, *, strict: bool = False, mark: int | None = None
     ) -> dict[str, DataFrame]:
         """Replace all marts with a build from `raw`; expose and return the staging models."""
-        built_at = built_at or datetime.now(UTC)
+        built_at = datetime.now(UTC)
         listings = materialize(mart_listings(raw, strict=strict))
         tables = {dimension.table: dimension.build(listings, built_at) for dimension in DIMENSIONS}
         tables["dim_date"] = calendar.calendar(self.spark, last=self.last_day)
-        run_together(
-            self.spark, [partial(self.dimensions[name].replace, tables[name]) for name in tables]
-        )
+        self._replace_dimensions(tables)
         self.fact.replace(fact.build_fact(listings, self._read_dimensions(), built_at), mark=mark)
         models = staging_models(listings)
         expose(models)
         return models
 
-    def merge(self, listings: DataFrame, *, built_at: datetime | None = None) -> None:
+    def merge(self, listings: DataFrame, *, mark: int | None = None) -> None:
         """Upsert further `mart_listings`, however late, with the outcome of a full rebuild.
 
         A stored row wins a tie against its own copy, so a replay changes nothing. `listings` is
         read several times.
         """
-        built_at = built_at or datetime.now(UTC)
-        self._extend_dimensions(listings, built_at)
-        challengers = fact.build_fact(listings, self._read_dimensions(), built_at)
-        challengers = challengers.selectExpr(self.fact.schema.names)
+        challengers = self._resolve(listings).selectExpr(self.fact.schema.names)
         self.fact.update(
             partition_values(fact.eligible_listings(listings), F.col("flight_date")),
             lambda stored: fact.keep_winners(stored.unionByName(challengers), "updated_at"),
+            mark=mark,
         )
 
-    def reload(
-        self, raw: DataFrame, batches: DataFrame, *, built_at: datetime | None = None
-    ) -> DataFrame:
+    def reload(self, raw: DataFrame, batches: DataFrame) -> DataFrame:
         """Follow `raw` after `batches` were added, replaced or cleared; return the fact's changes.
 
         A flight whose listing was removed may fall back to one in any other batch, so `raw` is
         scanned for dates. Only listings of the affected dates are fully parsed and shuffled.
         Dimension rows that only removed listings had named stay until the next rebuild.
         """
-        built_at = built_at or datetime.now(UTC)
-        dated = stage_listings(raw, ["flight_date"])
-        in_batches = partial(
-            lookup, table=batches, keys=["source_name", "batch_id"], spread_by="raw_id", how="semi"
-        )
+        in_batches = partial(lookup, table=batches, keys=BATCH, spread_by="raw_id", how="semi")
         added = stage_listings(in_batches(raw), ["flight_date"]).select("flight_date")
         orphaned = in_batches(self.fact.read()).select("flight_date")
         dates = partition_values(added.unionByName(orphaned).dropna(), F.col("flight_date"))
 
-        affected = dated.where(F.col("flight_date").cast("string").isin(dates))
-        listings = materialize(mart_listings(affected.drop("flight_date")))
-        self._extend_dimensions(listings, built_at)
+        dated = stage_listings(raw, ["flight_date"])
+        affected = dated.where(F.col("flight_date").cast("string").isin(dates)).drop("flight_date")
+        rebuilt = self._resolve(materialize(mart_listings(affected)))
         old = self.fact.read(dates)
-        rebuilt = fact.build_fact(listings, self._read_dimensions(), built_at)
         self.fact.update(dates, lambda stored: rebuilt)
         return fact.fact_changes(old, self.fact.read(dates))
 
+    def follow(self, raw: StoredTable, *, incremental: bool = False) -> None:
+        """Catch up with a stored raw table. The fact's mark is the raw version that it shows."""
+        shown, current = self.fact.version().mark, raw.version().number
+        if shown == current:
+            return
+        if not incremental or shown < 1:
+            self.rebuild(raw.read(), mark=current)
+            return
+        removed, added = raw.changes_since(shown, "raw_id")
+        replaced = materialize(removed.select(*BATCH).distinct())
+        if not replaced.isEmpty():
+            self.reload(raw.read(), replaced)
+        self.merge(materialize(mart_listings(added)), mark=current)
+
+    def _resolve(self, listings: DataFrame) -> DataFrame:
+        """Add what `listings` describe to the stored dimensions, and give their fact rows."""
+        built_at, stored = datetime.now(UTC), self._read_dimensions()
+        tables = {d.table: d.merge(stored[d.table], listings, built_at) for d in DIMENSIONS}
+        if not self.dimensions["dim_date"].exists():
+            tables["dim_date"] = calendar.calendar(self.spark, last=self.last_day)
+        self._replace_dimensions(tables)
+        return fact.build_fact(listings, self._read_dimensions(), built_at)
+
     def _read_dimensions(self) -> dict[str, DataFrame]:
         return {name: table.read() for name, table in self.dimensions.items()}
 
-    def _extend_dimensions(self, listings: DataFrame, built_at: datetime) -> None:
-        def extend(dimension: Dimension) -> None:
-            table = self.dimensions[dimension.table]
-            table.replace(dimension.merge(table.read(), listings, built_at))
-
-        writes = [partial(extend, dimension) for dimension in DIMENSIONS]
-        dates = self.dimensions["dim_date"]
-        if not dates.exists():
-            writes.append(partial(dates.replace, calendar.calendar(self.spark, last=self.last_day)))
+    def _replace_dimensions(self, tables: dict[str, DataFrame]) -> None:
+        writes = (partial(self.dimensions[name].replace, rows) for name, rows in tables.items())
         run_together(self.spark, writes)

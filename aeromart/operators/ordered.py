@@ -51,7 +51,7 @@ class OrderedGroups:
         return replace(self, rows=self.rows.withColumns(columns))
 
     def with_neighbours(self, *columns: str) -> "OrderedGroups":
-        """Add the structs `previous` and `next`: `columns` of the adjacent rows, null at the ends."""
+        """Add the structs `previous` and `next`: `columns` of adjacent rows, null at the ends."""
         values, position = F.struct(*columns), F.struct(*self.order)
         window = self._within_slice()
         rows = self.rows.withColumns(

@@ -19,7 +19,7 @@ SALTS_PER_TASK = 32
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The oversized groups by the hash of their key, each with the number of tasks it would fill."""
+    """The oversized groups by the hash of their key, each with the tasks it would fill."""
 
     key_hash: Column
     loads: dict[int, float]
@@ -44,7 +44,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     floor = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     sizes = rows.groupBy(key_hash.alias("group")).agg(F.count("*").alias("size"))
     # Every group also counts towards a null group, whose size is then the total.
-    counted_as = F.when(F.col("size") > floor, F.array(F.lit(None), "group")).otherwise(F.lit([None]))
+    counted_as = F.expr(f"if(size > {floor}, array(NULL, group), array(NULL))")
     candidates = sizes.withColumn("group", F.explode(counted_as)).groupBy("group")
     largest = candidates.agg(F.sum("size").alias("size")).orderBy(F.desc("size")).limit(tasks + 1)
     found = dict(largest.collect())

@@ -39,12 +39,13 @@ class Refresh:
         self.marts = Marts(spark, warehouse, last_day)
         self.check_report = StoredTable(spark, f"{warehouse}/check_report", checks.REPORT_SCHEMA)
 
-    def run(self, pages: DataFrame) -> RefreshReport:
-        """Ingest, rebuild and check. Failed runs and failed checks are reported, not raised."""
+    def run(self, pages: DataFrame, *, incremental: bool = False) -> RefreshReport:
+        """Ingest, build and check. Failed runs and failed checks are reported, not raised.
+
+        The marts are rebuilt in full, or with `incremental` only for the dates that changed.
+        """
         runs = self.ingestion.run(pages)
-        raw_version = self.ingestion.raw.version().number
-        if self.marts.fact.version().mark < raw_version:
-            self.marts.rebuild(self.ingestion.raw.read(), mark=raw_version)
+        self.marts.follow(self.ingestion.raw, incremental=incremental)
         outcomes = checks.run_checks(self.marts.read())
         self.check_report.replace(outcomes, mark=self.marts.fact.version().number)
         return RefreshReport(runs, self.check_report.read())

@@ -109,13 +109,18 @@ def accepted_values(table: str, column: str, accepted: Collection[str]) -> Check
     return Check(table, column, "accepted_values", violations)
 
 
+def unique_grain(table: str) -> Check:
+    """No two rows may have the same date, flight code and route."""
+    return Check(table, "*", "duplicate_grain", lambda tables: duplicate_grain(tables[table]))
+
+
 MART_CHECKS = (
     *(rule(table, key) for table, key in PRIMARY_KEYS.items() for rule in (unique, not_null)),
     not_null("dim_airport", "airport_iata"),
     *(not_null("fact_flight", column) for column in ("date_key", *ROUTE_KEYS)),
     relationship("fact_flight", "date_key", "dim_date"),
     accepted_values("fact_flight", "flight_status", ACCEPTED_STATUSES),
-    Check("fact_flight", "*", "duplicate_grain", lambda marts: duplicate_grain(marts["fact_flight"])),
+    unique_grain("fact_flight"),
 )
 
 

@@ -8,7 +8,8 @@ WITH fields AS (
             'arrival.actual']) AS field_path,
         unnest([flight_date IS NULL, departure_delay_minutes IS NULL, departure_scheduled IS NULL,
             departure_estimated IS NULL, departure_actual IS NULL, arrival_delay_minutes IS NULL,
-            arrival_scheduled IS NULL, arrival_estimated IS NULL, arrival_actual IS NULL]) AS is_null
+            arrival_scheduled IS NULL, arrival_estimated IS NULL, arrival_actual IS NULL
+        ]) AS is_null
     FROM flights_raw JOIN stg_flights USING (raw_id)
 )
 SELECT raw_id, field_path,

@@ -1,7 +1,9 @@
 """Small file operations on whichever file system a path names: HDFS, an object store or local."""
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,12 +20,14 @@ class Folder:
         """Whether a file or folder of this name exists here."""
         return self._fs.exists(self._entry(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist."""
-        if not self.has(subfolder):
-            return []
-        entries = self._fs.listStatus(self._entry(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted names here or in a subfolder; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._list(subfolder)]
+
+    def last_name(self, subfolder: str) -> str | None:
+        """The last of `names`, without fetching the others from the JVM."""
+        entries = self._list(subfolder)
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         """The whole content of a small file."""
@@ -46,7 +50,11 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
-    def _entry(self, name: str):
+    def _list(self, subfolder: str) -> Sequence[JavaObject]:
+        # Unlike a plain listing, matches of a pattern come sorted.
+        return self._fs.globStatus(self._entry(f"{subfolder}/*")) or []
+
+    def _entry(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
 

@@ -1,10 +1,13 @@
-"""Declared schemas of the five input tables. Nothing is ever inferred."""
+"""Declared schemas of the input tables. Nothing is ever inferred."""
 
 FLIGHTS_RAW = """
     raw_id string, source_name string, source_endpoint string, batch_id string,
     pipeline_run_id string, ingestion_timestamp timestamp, raw_payload string
 """
 
+# A warehouse also notes the page that a raw row came from, if known, and the day of its batch.
+STORED_RAW = f"page_id bigint, record_index bigint, {FLIGHTS_RAW}, batch_date date"
+
 API_PAGES = """
     page_id bigint, pipeline_run_id string, source_name string, fetched_at timestamp,
     requests_made bigint, body string

@@ -31,6 +31,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Version(NamedTuple):
     """One state of a table. Number 0 is a table that has never been written."""
 
+    schema: str
+    partition_by: str | None
     number: int
     mark: int
     folders: list[str]
@@ -50,13 +52,11 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self._root = Folder(spark, path)
+        self._unwritten = Version(" ".join(schema.split()), partition_by, 0, NO_MARK, [])
 
     def version(self) -> Version:
         """The newest complete version."""
-        names = [name for name in self._root.names("versions") if name.endswith(".json")]
-        if not names:
-            return Version(0, NO_MARK, [])
-        return Version(**json.loads(self._root.read_text(f"versions/{names[-1]}")))
+        return _newest_version(self._root) or self._unwritten
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -72,12 +72,13 @@ class StoredTable:
         if partitions is not None:
             wanted = _partition_names(partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        data = f"{self._root.path}/data"
-        reader = self.spark.read.schema(self.schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{name}" for name in folders)).selectExpr(self.schema.names)
+        return self._scan(folders)
+
+    def changes_since(self, number: int, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows removed and those added since a version, reading only folders that differ."""
+        then, now = set(_read_version(self._root, number).folders), set(self.version().folders)
+        old, new = self._scan(then - now), self._scan(now - then)
+        return old.join(new, key, "anti"), new.join(old, key, "anti")
 
     def replace(self, rows: DataFrame, *, mark: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -106,11 +107,7 @@ class StoredTable:
         )
 
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        *,
-        mark: int | None = None,
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], *, mark: int | None = None
     ) -> None:
         """Upsert: where `rows` fall, store what `combine` makes of the old and new rows together.
 
@@ -127,6 +124,15 @@ class StoredTable:
         written = (name for write in self._root.names("data") for name in self._folders_of(write))
         return [f"{self._root.path}/data/{name}" for name in written if name not in live]
 
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            nulls = (f"NULL AS {name}" for name in self.schema.names)
+            return self.spark.range(0).selectExpr(*nulls).limit(0).to(self.schema)
+        data = f"{self._root.path}/data"
+        reader = self.spark.read.schema(self.schema).option("basePath", data)
+        files = reader.parquet(*(f"{data}/{name}" for name in sorted(folders)))
+        return files.selectExpr(self.schema.names)
+
     def _write(
         self, rows: Callable[[], DataFrame], stays: Callable[[str], bool], mark: int | None
     ) -> None:
@@ -135,9 +141,12 @@ class StoredTable:
             return
         write = f"write=v{old.number + 1}-{uuid.uuid4().hex[:12]}"
         self._writer(rows()).parquet(f"{self._root.path}/data/{write}")
-        folders = [*filter(stays, old.folders), *self._folders_of(write)]
-        new = Version(old.number + 1, old.mark if mark is None else mark, folders)
-        self._root.create_text(f"versions/{new.number:010d}.json", json.dumps(new._asdict()))
+        new = self._unwritten._replace(
+            number=old.number + 1,
+            mark=old.mark if mark is None else mark,
+            folders=[*filter(stays, old.folders), *self._folders_of(write)],
+        )
+        self._root.create_text(_version_file(new.number), json.dumps(new._asdict(), indent=1))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.selectExpr(self.schema.names).to(self.schema)
@@ -158,11 +167,34 @@ class StoredTable:
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
 
+def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, StoredTable]:
+    """Every table that any job has written in a warehouse folder, by name."""
+    tables = {}
+    for name in Folder(spark, warehouse).names():
+        path = f"{warehouse}/{name}"
+        if version := _newest_version(Folder(spark, path)):
+            tables[name] = StoredTable(spark, path, version.schema, version.partition_by)
+    return tables
+
+
 def partition_values(rows: DataFrame, value: Column) -> list[str | None]:
     """The distinct values, as text, of a partitioning expression: one per folder it stands for."""
     return [row[0] for row in rows.select(value.cast("string")).distinct().collect()]
 
 
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
+def _read_version(root: Folder, number: int) -> Version:
+    return Version(**json.loads(root.read_text(_version_file(number))))
+
+
+def _newest_version(root: Folder) -> Version | None:
+    name = root.last_name("versions")
+    return _read_version(root, int(name.removesuffix(".json"))) if name else None
+
+
 def _partition_names(values: Collection[object]) -> set[str]:
     return {_NULL_PARTITION if value is None else str(value) for value in values}
 

@@ -1,6 +1,8 @@
 """Read the input tables from a folder of Parquet exports or from a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aeromart.functions.keys import batch_date
 from aeromart.sources import schemas
@@ -14,22 +16,17 @@ def stored_input(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
     Raw rows are partitioned by the day of their batch. A folder per source and hour would hold
     a hundred rows each.
     """
-    path, schema = f"{warehouse}/{name}", schemas.INPUT_TABLES[name]
     if name == "flights_raw":
-        return StoredTable(spark, path, f"{schema}, batch_date date", "batch_date")
-    return StoredTable(spark, path, schema)
-
-
-def with_batch_date(rows: DataFrame) -> DataFrame:
-    """Add the column by which stored raw rows are partitioned."""
-    return rows.withColumn("batch_date", batch_date("batch_id"))
+        return StoredTable(spark, f"{warehouse}/{name}", schemas.STORED_RAW, "batch_date")
+    return StoredTable(spark, f"{warehouse}/{name}", schemas.INPUT_TABLES[name])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table: the export `<name>.parquet` in `data_dir`, or its stored table `<name>`."""
+    schema = StructType.fromDDL(schemas.INPUT_TABLES[name])
     if Folder(spark, data_dir).has(f"{name}/versions"):
-        return stored_input(spark, data_dir, name).read().drop("batch_date")
-    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+        return stored_input(spark, data_dir, name).read().select(schema.names)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def import_table(spark: SparkSession, data_dir: str, warehouse: str, name: str) -> StoredTable:
@@ -37,7 +34,10 @@ def import_table(spark: SparkSession, data_dir: str, warehouse: str, name: str)
     table = stored_input(spark, warehouse, name)
     if not table.exists():
         rows = read_table(spark, data_dir, name)
-        table.replace(with_batch_date(rows) if table.partition_by else rows)
+        if name == "flights_raw":
+            unknown = dict.fromkeys(["page_id", "record_index"], F.lit(None))
+            rows = rows.withColumns({**unknown, "batch_date": batch_date("batch_id")})
+        table.replace(rows)
     return table
 
 

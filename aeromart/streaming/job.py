@@ -11,7 +11,7 @@ from aeromart.sources.tables import read_stream
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoint lie in `folder`. They belong together: keep or drop both."""
+    """A job whose tables and checkpoint lie in `folder`. Keep or drop them together."""
 
     name: str
 

@@ -12,12 +12,12 @@ from aeromart.sources import schemas
 from aeromart.sources.concurrent import run_together
 from aeromart.sources.scratch import materialize
 from aeromart.sources.stored import StoredTable, partition_values
-from aeromart.sources.tables import read_stream
+from aeromart.sources.tables import read_stream, stored_input
 from aeromart.streaming.job import StreamJob
 
 
 class PageLanding(StreamJob):
-    """Lands the records of each good page once, and sets bad pages aside with their verdict.
+    """Adds each good page's records to the raw table once, and sets bad pages aside.
 
     A page's copies share its fetch time, so only the days in the micro-batch are searched for
     pages that have landed before. The same search makes a replay harmless.
@@ -27,11 +27,7 @@ class PageLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.records = self._table(
-            "landed_records",
-            f"page_id bigint, record_index bigint, {schemas.FLIGHTS_RAW}, batch_date date",
-            "batch_date",
-        )
+        self.records = stored_input(spark, folder, "flights_raw")
         self.bad_pages = self._table(
             "bad_pages", f"{schemas.API_PAGES}, verdict string, batch_date date", "batch_date"
         )
@@ -50,7 +46,7 @@ class PageLanding(StreamJob):
             new = rows.dropDuplicates(["page_id"]).join(stored, "page_id", "anti")
             return pages.inspect_pages(new)
 
-        records = pages.unpack(not_yet_in(self.records), "batch_date")
+        records = pages.unpack(not_yet_in(self.records))
         bad = not_yet_in(self.bad_pages).where(~pages.is_good())
         run_together(
             self.spark, [lambda: self.records.append(records), lambda: self.bad_pages.append(bad)]

@@ -24,7 +24,8 @@ from tests.builders import (
 SOURCES = ["busy", "busy", "busy", "Busy", "busy ", "quiet", "ünï/co=de", "", "unlisted"]
 AIRPORTS = ["HUB"] * 6 + ["AAA", "AAA", "BBB", "BBB", "CCC", "hub", "AAA ", "", "É😀"]
 STATUSES = ["landed"] * 4 + ["cancelled", "diverted", "incident", "active", "Landed", "", None]
-ZONES = ["Europe/Berlin", "America/New_York", "Asia/Kathmandu", "+8", "-3", "UTC", "Mars/Base", None]
+ZONES = ["Europe/Berlin", "America/New_York", "Asia/Kathmandu"]
+NOT_ZONES = ["+8", "-3", "UTC", "Mars/Base", None]
 DELAYS = [0, -5, 14, 15, 15, 59, 60, 120, 14.5, -0.5, "16", "2.5", "n/a", "", True, None, None]
 NAMES = ["Zed", "alpha", "Ålesund", "😀 Field", "Ａ Field", "empty", "", None]
 ODD_PAYLOADS = ["{}", "null", "[]", "7", '"text"', "", "<html>", '{"flight_date": "2026-12-15"} x']
@@ -125,7 +126,7 @@ def _side(random: Random, airport: str, scheduled: datetime) -> dict:
         "airport": random.choice(NAMES),
         "iata": _rarely(random, airport, None),
         "icao": random.choice([f"X{airport}", None]),
-        "timezone": random.choice(ZONES[3:] if airport == "CCC" else ZONES),
+        "timezone": random.choice(NOT_ZONES if airport == "CCC" else ZONES + NOT_ZONES),
         "gate": random.choice(["A1", "A1", "a1", "", 7, None]),
         "delay": random.choice(DELAYS),
         "scheduled": _time_text(random, scheduled),
@@ -156,7 +157,8 @@ def _pages(random: Random, runs: list[dict]) -> list[dict]:
     for page_id in random.sample(range(1, 500), 70):
         records = [_rarely(random, _listing(random), None, 5, "text") for _ in range(4)]
         good = body(records[: random.randrange(5)], total=random.choice([0, 9, "9"]))
-        bad = [None, "", good[:-9], f"{good} x", "[]", '{"data": [{}]}', '{"pagination": {"count": 0}}']
+        bad = [None, "", good[:-9], f"{good} x", "[]"]
+        bad += ['{"data": [{}]}', '{"pagination": {"count": 0}}']
         odd = [body([{}], count=None), body([{}], count="1"), body([{}], count=1.0)]
         fetched = at("2026-12-30 22:00") + timedelta(hours=random.choice([0, 0.5, 1, 2, 25.5, 26]))
         source = random.choice(SOURCES)

@@ -59,7 +59,11 @@ def at(text: str) -> datetime:
 def record(carrier: str = "A", number: int | str = 100, **changes: object) -> dict:
     """A valid record with some values changed: `departure__gate` stands for departure.gate."""
     result = copy.deepcopy(_RECORD)
-    result["airline"] = {"name": f"Carrier {carrier}", "iata": f"X{carrier}", "icao": f"XX{carrier}"}
+    result["airline"] = {
+        "name": f"Carrier {carrier}",
+        "iata": f"X{carrier}",
+        "icao": f"XX{carrier}",
+    }
     result["flight"] = {
         "number": str(number),
         "iata": f"X{carrier}{number}",

@@ -66,6 +66,6 @@ def _close(got: object, wanted: object) -> bool:
 
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> list[tuple]:
-        return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+        return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
     return sorted(map(tuple, rows), key=key)

@@ -47,7 +47,7 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(set_conf: Callable[[str, str], None]) -> None:
-    """Take the paths meant for big data: nothing is small enough to broadcast, and groups are hot."""
+    """Take the big-data paths: nothing is small enough to broadcast, and groups are hot."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf(HOT_ROWS_SETTING, "3")
 

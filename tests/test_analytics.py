@@ -32,7 +32,8 @@ def test_connections_at_a_crowded_hub_equal_a_count_of_all_pairs(spark, tmp_path
         route = random.sample(["HUB", random.choice(["AAA", "BBB", "CCC", "HUB"])], 2)
         departs = 5 * random.randrange(160) + random.choice([0, 0, 0, 1 / 60_000_000, 0.5])
         status = random.choice(["landed"] * 8 + ["cancelled", None])
-        legs.append(leg(number, *route, departs, 60, 5 * random.randrange(-2, 30), flight_status=status))
+        delay = 5 * random.randrange(-2, 30)
+        legs.append(leg(number, *route, departs, 60, delay, flight_status=status))
     data_dir = write_tables(tmp_path, flights_raw=legs)
     expected = specified("missed_connections", data_dir)
     assert max(expected["missed"].to_pylist()) > 1000
@@ -40,9 +41,9 @@ def test_connections_at_a_crowded_hub_equal_a_count_of_all_pairs(spark, tmp_path
 
 
 def test_a_delay_chain_can_be_as_long_as_it_likes(spark, tmp_path, either_size):
-    airports, airframe = ["AAA", "BBB"], {"icao24": "abc001"}
+    routes, airframe = [("AAA", "BBB"), ("BBB", "AAA")], {"icao24": "abc001"}
     legs = [
-        leg(n, airports[n % 2], airports[1 - n % 2], 120 * n, 60, 14 if n == 50 else 15, aircraft=airframe)
+        leg(n, *routes[n % 2], 120 * n, 60, 14 if n == 50 else 15, aircraft=airframe)
         for n in range(60)
     ]
     chains = queries.delay_propagation_chains(spark, write_tables(tmp_path, flights_raw=legs))
@@ -53,7 +54,8 @@ def test_a_delay_chain_can_be_as_long_as_it_likes(spark, tmp_path, either_size):
 
 
 def test_importance_is_the_pagerank_of_flown_routes(spark, awkward_dir):
-    flights = rows_of(specified("physical_flights", awkward_dir), "origin", "destination", "flight_status")
+    table = specified("physical_flights", awkward_dir)
+    flights = rows_of(table, "origin", "destination", "flight_status")
     routes = Counter(flight[:2] for flight in flights if flight[2] != "cancelled")
     airports = sorted({airport for route in routes for airport in route})
     flows = np.array([[routes[a, b] for b in airports] for a in airports])
@@ -92,7 +94,8 @@ def test_distinct_flights_are_within_five_percent(spark, large_sample_dir):
 
 
 def test_the_busiest_routes_are_counted_exactly(spark, sample_dir):
-    pairs = rows_of(specified("stg_flights", sample_dir), "departure_airport_iata", "arrival_airport_iata")
+    listings = specified("stg_flights", sample_dir)
+    pairs = rows_of(listings, "departure_airport_iata", "arrival_airport_iata")
     routes = Counter(pair for pair in pairs if None not in pair)
     total = routes.total()
     expected = [(*route, count, total) for route, count in routes.items() if count * 500 >= total]

@@ -35,7 +35,8 @@ def test_from_page_files_to_checked_marts(run, tmp_path, capsys):
 
 
 def test_a_failing_check_sets_the_exit_status_and_shows_its_rows(run, tmp_path, capsys):
-    data_dir = write_tables(tmp_path, flights_raw=[raw_row("stray", record(flight_date="2027-01-01"))])
+    stray = raw_row("stray", record(flight_date="2027-01-01"))
+    data_dir = write_tables(tmp_path, flights_raw=[stray])
     with pytest.raises(SystemExit):
         run("check")
     run("publish", "--data", data_dir)
@@ -57,10 +58,17 @@ def test_a_named_query_takes_parameters_and_writes_its_result(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "age_seconds") == [(60.0,)]
 
 
-def test_a_stream_runs_until_its_input_is_used_up(run, tmp_path):
-    data_dir = write_tables(tmp_path, flights_raw=[raw_row("a", record(flight_status="diverted"))])
-    assert run("stream", "disruption-alerts", "--data", data_dir) == 0
-    assert list((tmp_path / "warehouse" / "disruption_alerts").rglob("*.parquet"))
+def test_a_stream_fills_a_table_that_sql_can_read(run, tmp_path, capsys):
+    for status in ("diverted", "incident"):
+        row = raw_row(status, record(flight_status=status))
+        data_dir = write_tables(tmp_path, flights_raw=[row])
+    assert run("stream", "disruption-alerts", "--data", data_dir, "--max-files", 1) == 0
+    run("sql", "SELECT count(*) FROM disruption_alerts")
+    assert "|2 " in capsys.readouterr().out
+    run("unused-folders")
+    assert capsys.readouterr().out.count("/write=v1-") == 1
+    with pytest.raises(FileNotFoundError):
+        run("stream", "disruption-alerts", "--data", tmp_path / "nowhere")
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

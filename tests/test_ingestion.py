@@ -57,11 +57,11 @@ def waiting(spark, data_dir):
 
 def state(job):
     """The rows per run, the request counter and the audit trail."""
-    audited = ("pipeline_run_id", "execution_status", "rows_extracted", "rows_loaded", "rows_rejected")
+    counts = ("rows_extracted", "rows_loaded", "rows_rejected")
     return (
         dict(rows_of(job.raw.read().groupBy("pipeline_run_id").count())),
         job.usage.read().first()["requests_used_this_month"],
-        rows_of(job.audit.read(), *audited),
+        rows_of(job.audit.read(), "pipeline_run_id", "execution_status", *counts),
     )
 
 

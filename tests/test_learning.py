@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aeromart.learning import airports, queries, regression
 from aeromart.learning.late_arrival import LateArrivalModel
 from tests import awkward
-from tests.builders import frame, raw_row, record, write_tables
+from tests.builders import raw_row, record, write_tables
 from tests.compare import assert_same_rows, rows_of, specified
 
 
@@ -59,11 +59,13 @@ def test_without_history_every_flight_gets_even_odds(spark, awkward_dir):
 
 
 def test_the_delay_regression_is_the_least_squares_fit(spark, awkward_dir):
-    flights = flights_in(awkward_dir).dropna(subset=["departure_delay_minutes", "arrival_delay_minutes"])
+    flights = flights_in(awkward_dir)
+    flights = flights.dropna(subset=["departure_delay_minutes", "arrival_delay_minutes"])
     minutes = (flights.arrival_scheduled - flights.departure_scheduled) / pd.Timedelta(minutes=1)
     flights = flights.assign(one=1.0, minutes=minutes)[minutes > 0]
     inputs = flights[["one", "departure_delay_minutes", "minutes"]].to_numpy()
-    delays, trains = flights.arrival_delay_minutes.to_numpy(), flights.flight_date < queries.TEST_FROM
+    delays = flights.arrival_delay_minutes.to_numpy()
+    trains = flights.flight_date < queries.TEST_FROM
     weights = np.linalg.lstsq(inputs[trains], delays[trains])[0]
     error = np.sqrt(np.mean((inputs @ weights - delays)[~trains] ** 2))
     expected = [(trains.sum(), (~trains).sum(), *weights, error)]
@@ -133,15 +135,17 @@ def test_clusters_are_settled_and_tighter_than_quartiles(spark, request, folder)
     means = points.groupby(result.cluster_id).mean()
     assert set(means.index) <= {0, 1, 2, 3}
     own = np.linalg.norm(points.values - means.loc[result.cluster_id].values, axis=1)
-    assert np.allclose(own, np.linalg.norm(points.values[:, None] - means.values, axis=2).min(axis=1))
+    nearest = np.linalg.norm(points.values[:, None] - means.values, axis=2).min(axis=1)
+    assert np.allclose(own, nearest)
     quartiles = np.array_split(points.values, 4)
-    assert (own**2).sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in quartiles) + 1e-9
+    spread = sum(((part - part.mean(axis=0)) ** 2).sum() for part in quartiles)
+    assert (own**2).sum() <= spread + 1e-9
 
 
 def test_damaged_listings_find_the_flight_that_they_were_taken_from(spark, sample_dir, tmp_path):
     random = Random(6)
     rows = pq.read_table(f"{sample_dir}/flights_raw.parquet").to_pylist()
-    flawed = {raw_id for raw_id, *_ in rows_of(queries.unidentified_listing_match(spark, sample_dir))}
+    flawed = {row[0] for row in rows_of(queries.unidentified_listing_match(spark, sample_dir))}
     intact = set(flights_in(sample_dir).raw_id) - flawed
     # Copies of intact listings, each corrupted on purpose in one of these ways.
     damages = [
@@ -155,9 +159,10 @@ def test_damaged_listings_find_the_flight_that_they_were_taken_from(spark, sampl
     for row in random.sample([row for row in rows if row["raw_id"] in intact], 400):
         listing = json.loads(row["raw_payload"])
         random.choice(damages)(listing)
-        copies.append({**row, "raw_id": f"copy {row['raw_id']}", "raw_payload": json.dumps(listing)})
+        copies.append(raw_row(f"copy {row['raw_id']}", listing))
 
-    result = queries.unidentified_listing_match(spark, write_tables(tmp_path, flights_raw=rows + copies))
+    data_dir = write_tables(tmp_path, flights_raw=rows + copies)
+    result = queries.unidentified_listing_match(spark, data_dir)
     found = dict(rows_of(result, "raw_id", "flight_raw_id"))
     assert np.mean([f"copy {found[row['raw_id']]}" == row["raw_id"] for row in copies]) >= 0.97
 

@@ -14,7 +14,16 @@ from aeromart.plans.refresh import Refresh
 from aeromart.sources.scratch import materialize
 from aeromart.sources.tables import read_table
 from tests import awkward
-from tests.builders import frame, operated_by, raw_row, record, write_tables
+from tests.builders import (
+    body,
+    frame,
+    operated_by,
+    page_row,
+    raw_row,
+    record,
+    usage_row,
+    write_tables,
+)
 from tests.compare import assert_matches, assert_same_rows, rows_of, specified
 from tests.failures import failing_writes
 
@@ -62,7 +71,8 @@ def reloaded(folder, raw, pages):
 
 def test_the_star_schema_of_hand_written_listings(spark, tmp_path):
     marts = Marts(spark, str(tmp_path))
-    marts.rebuild(frame(spark, "flights_raw", [raw_row("gone", record("Z", flight_date="2025-01-01"))]))
+    outdated = raw_row("gone", record("Z", flight_date="2025-01-01"))
+    marts.rebuild(frame(spark, "flights_raw", [outdated]))
     marts.rebuild(frame(spark, "flights_raw", LISTINGS))
     tables = marts.read()
 
@@ -98,7 +108,8 @@ def test_codeshares_collapse_and_unidentified_listings_do_not(spark):
 def test_the_calendar_is_in_order_with_iso_weeks_and_sunday_as_zero(spark):
     days = calendar(spark).collect()
     assert len(days) == 1096 and days == sorted(days)
-    assert days[6] == (20240107, date(2024, 1, 7), 2024, 1, 1, "Jan", 1, 7, 0, "Sun", True, "Winter")
+    sunday = date(2024, 1, 7)
+    assert days[6] == (20240107, sunday, 2024, 1, 1, "Jan", 1, 7, 0, "Sun", True, "Winter")
     assert (days[364]["year"], days[364]["week_of_year"], days[-1]["week_of_year"]) == (2024, 1, 53)
 
 
@@ -170,3 +181,23 @@ def test_a_refresh_resumes_after_a_stop_and_then_changes_nothing(spark, awkward_
     versions = [table.version() for table in stored]
     assert rows_of(refresh_end_to_end(spark, awkward_dir, warehouse=warehouse)) == summary
     assert [table.version() for table in stored] == versions
+
+
+def test_incremental_refreshes_follow_new_and_replaced_batches(spark, tmp_path):
+    ledgers = {"usage_ledger": [usage_row()], "run_ledger": []}
+    data_dir = write_tables(tmp_path, flights_raw=LISTINGS, **ledgers)
+    job = Refresh(spark, str(tmp_path / "warehouse"))
+    job.ingestion.import_state(data_dir)
+
+    def winners_after(*pages):
+        job.ingestion.run(frame(spark, "api_pages", list(pages)))
+        job.marts.follow(job.ingestion.raw, incremental=True)
+        return {raw_id for (raw_id,) in rows_of(job.marts.fact.read(), "raw_id")}
+
+    first = winners_after()
+    other_date = job.marts.fact.read(["2027-01-01"]).inputFiles()
+    newer = page_row(1, body([record("A", 111), record("E", 5)]), "2026-06-24 21:00")
+    assert winners_after(newer) ^ first == {"r11", "page-1-0", "page-1-1"}
+    emptied = page_row(2, body([]), "2026-06-24 19:30")
+    assert winners_after(emptied) ^ first == {"r11", "page-1-0", "page-1-1", "r01", "r02"}
+    assert job.marts.fact.read(["2027-01-01"]).inputFiles() == other_date

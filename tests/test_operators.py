@@ -15,6 +15,7 @@ from aeromart.operators.skew import lookup
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
+SKEWED = "key string, id bigint, value bigint"
 EDGES = "source string, target string"
 
 
@@ -43,14 +44,14 @@ def test_ordered_groups_match_a_walk_through_each_group(spark, either_size):
             series += index == 0 or group[index - 1][2] != value
             expected.append((number, ids[index], ids[index + 2], total, series))
 
-    groups = OrderedGroups.of(frame(spark, "key string, id bigint, value bigint", rows), ["key"], ["id"])
+    groups = OrderedGroups.of(frame(spark, SKEWED, rows), ["key"], ["id"])
     result = groups.with_series(["value"], "id").with_running_total("total", F.col("value")).rows
     picked = result.selectExpr("id", "previous.id AS a", "next.id AS b", "total", "series_number")
     assert_same_rows(rows_of(picked), expected)
 
 
 def test_hot_groups_are_sliced_and_others_are_not(spark, as_if_large):
-    rows = frame(spark, "key string, id bigint, value bigint", skewed_rows())
+    rows = frame(spark, SKEWED, skewed_rows())
     sizes = rows_of(OrderedGroups.of(rows, ["key"], ["id"]).rows.groupBy("key", "_slice").count())
     assert {key for key, part, _ in sizes if part is not None} == {"hot", None}
     assert max(size for *_, size in sizes) <= 600 / 8
@@ -58,7 +59,7 @@ def test_hot_groups_are_sliced_and_others_are_not(spark, as_if_large):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_lookup_equals_a_plain_join(spark, either_size, how):
-    rows = frame(spark, "key string, id bigint, value bigint", skewed_rows())
+    rows = frame(spark, SKEWED, skewed_rows())
     table = frame(spark, "key string, name string", [("hot", "H"), ("k3", "K"), (None, "N")])
     result = lookup(rows, table, ["key"], spread_by="id", how=how)
     assert rows_of(result) == rows_of(rows.join(table, "key", how))
@@ -66,7 +67,7 @@ def test_a_lookup_equals_a_plain_join(spark, either_size, how):
 
 def test_a_lookup_spreads_hot_keys_over_tasks(spark, as_if_large, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = frame(spark, "key string, id bigint, value bigint", skewed_rows(3000))
+    rows = frame(spark, SKEWED, skewed_rows(3000))
     table = frame(spark, "key string, name string", [("hot", "H")])
     assert largest_task_share(rows.join(table, "key", "left")) > 0.33
     assert largest_task_share(lookup(rows, table, ["key"], spread_by="id")) < 0.2
@@ -120,7 +121,9 @@ def test_hops_follow_the_direction_of_edges_to_any_depth(spark):
 
 def test_pagerank_solves_its_linear_system(spark):
     random = Random(4)
-    weights = {(random.randrange(20), random.randrange(25)): random.randint(1, 9) for _ in range(60)}
+    weights = {
+        (random.randrange(20), random.randrange(25)): random.randint(1, 9) for _ in range(60)
+    }
     ring = list(range(25, 32))
     weights |= dict.fromkeys([*itertools.pairwise([3, *ring, 25]), (32, 33), (33, 32), (34, 34)], 2)
     nodes = sorted({node for edge in weights for node in edge})

@@ -19,10 +19,11 @@ def test_every_check_catches_a_planted_fault(spark):
         (None, 2, "a", "b", None, None, None),
     ]
     keys = [("k",), ("k",), ("k",), (None,), (None,), ("fine",)]
+    airports = [(key, key) for (key,) in keys]
     marts = {
         "fact_flight": frame(spark, fact, facts),
         "dim_date": frame(spark, "date_key bigint", [(1,), (1,), (None,), (None,)]),
-        "dim_airport": frame(spark, "airport_key string, airport_iata string", [k * 2 for k in keys]),
+        "dim_airport": frame(spark, "airport_key string, airport_iata string", airports),
         "dim_airline": frame(spark, "airline_key string", keys),
         "dim_aircraft": frame(spark, "aircraft_key string", keys),
     }
@@ -57,7 +58,8 @@ def test_the_quarantine_splits_its_input_and_a_rerun_adds_nothing(spark, tmp_pat
 
 def test_the_census_goes_to_any_depth_but_not_into_arrays(spark):
     deep = {"a": {"a": {"a": {"a": {"a": {"a": None}}}}}}
-    payloads = [deep, {"a": [{"hidden": 1}], "A": 1, "odd `key`, <x>": {}}, {"A": 1.5, "": True}, [deep]]
+    wide = {"a": [{"hidden": 1}], "A": 1, "odd `key`, <x>": {}}
+    payloads = [deep, wide, {"A": 1.5, "": True}, [deep]]
     raw = frame(spark, "flights_raw", [raw_row(str(n), p) for n, p in enumerate(payloads)])
     assert rows_of(profiles.field_census(raw), "field_path", "json_type", "listings") == [
         ("", "boolean", 1),

@@ -26,7 +26,8 @@ def assert_reads(spark, path, column, cases):
 
 
 def test_dates_are_real_days_in_one_format(spark):
-    unreadable = ["2026-02-30", "2026-6-4", "2026", "2026-06-24T00:00", " 2026-06-24", "2026-06-24\n"]
+    unreadable = ["2026-02-30", "2026-6-4", "2026", "2026-06-24T00:00"]
+    unreadable += [" 2026-06-24", "2026-06-24\n"]
     cases = [("2024-02-29", date(2024, 2, 29)), ("1500-01-01", date(1500, 1, 1))]
     cases += [(sent, None) for sent in [*unreadable, "0000-01-01", "", 20260624, None, ABSENT]]
     assert_reads(spark, "flight_date", "flight_date", cases)
@@ -44,7 +45,7 @@ def test_times_are_converted_by_their_offset_and_default_to_utc(spark):
         "2026-06-24T15:00:00+02",
         "20260624T130000Z",
     ]
-    unreadable = ["to be advised", "", "2026", "13:00:00", "2026-06-24T25:00:00Z", "now", 1782306000]
+    unreadable = ["soon", "", "2026", "13:00:00", "2026-06-24T25:00:00Z", "now", 1782306000]
     cases = [(sent, at("2026-06-24 13:00")) for sent in one_pm]
     cases += [("2026-06-24T13:00:00.25Z", at("2026-06-24 13:00:00.25"))]
     cases += [("2026-06-24", at("2026-06-24")), ("2026-06-24T13:00:00 Europe/Paris", None)]
@@ -88,7 +89,8 @@ def test_broken_json_gives_no_values_but_a_wrong_type_spoils_only_its_own(spark)
         "",
     ]
     not_objects = [f"[{text}]", "null", "5"]
-    intact = [text.replace('"aircraft": null', '"aircraft": 5'), '{"flight_status": "x", ' + text[1:]]
+    repeated_key = '{"flight_status": "x", ' + text[1:]
+    intact = [text.replace('"aircraft": null', '"aircraft": 5'), repeated_key]
     raw = raw_of(spark, broken + not_objects + intact)
 
     staged = rows_of(stage_listings(raw), "raw_id", "flight_status", "is_codeshare")

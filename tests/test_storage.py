@@ -61,6 +61,13 @@ def test_a_write_with_an_old_mark_is_skipped(spark, table):
     assert table.read([MONDAY]).count() == 3
 
 
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), "id bigint")
+    for number in range(1, 10):
+        stored.append(spark.range(1))
+        assert stored.version().number == len(stored.version().folders) == number
+
+
 def test_a_second_writer_is_refused(spark, table):
     def interrupted(stored):
         table.append(frame(spark, SCHEMA, [(MONDAY, "first")]))

@@ -36,7 +36,8 @@ def test_shuffled_deliveries_with_a_stop_in_between(spark, tmp_path, query):
         return write_tables(tmp_path, **{name: rows[part::3] for name, rows in tables.items()})
 
     query(spark, deliver(0), warehouse=warehouse)
-    with failing_writes(LAST_TABLES[query]), pytest.raises(StreamingQueryException, match="unavail"):
+    stop = pytest.raises(StreamingQueryException, match="unavailable")
+    with failing_writes(LAST_TABLES[query]), stop:
         query(spark, deliver(1), warehouse=warehouse)
     data_dir = deliver(2)
     expected = specified(query.__name__, data_dir)
