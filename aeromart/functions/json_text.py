@@ -39,16 +39,18 @@ def as_variant(text: str) -> str:
 def element_texts(strings: str, text: str, path: str) -> str:
     """The JSON text of each element of the array at `path`, which from_json read as `strings`.
 
-    from_json copies objects quickly, but strips the quotes from strings. A text in which an
-    element may be anything but an object or null takes the slower way through a variant.
+    from_json copies objects quickly, but strips the quotes from strings and reads fractions as
+    doubles. A text in which an element may be anything but an object or null, or that may hold a
+    longer fraction, takes the slower way through a variant.
     """
-    only_objects = (
+    safe = (
         f"forall({strings}, element -> element IS NULL OR startswith(element, '{{'))"
         rf""" AND NOT contains({text}, '"{{') AND NOT contains({text}, r'"\u007')"""
+        f" AND {text} NOT RLIKE '[0-9.]{{17}}'"
     )
     copied = f"transform({strings}, element -> coalesce(element, 'null'))"
     variants = f"try_variant_get(try_parse_json({text}), '{path}', 'array<variant>')"
-    return f"if({only_objects}, {copied}, transform({variants}, element -> to_json(element)))"
+    return f"if({safe}, {copied}, transform({variants}, element -> to_json(element)))"
 
 
 def json_type(variant: str) -> str:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.keys import batch_date
@@ -10,6 +10,7 @@ from aeromart.ingest.pages import only_pages, page_records
 from aeromart.operators.skew import lookup
 from aeromart.operators.survivors import keep_first
 from aeromart.sources.scratch import materialize
+from aeromart.sources.sizes import is_small
 from aeromart.sources.stored import StoredTable, partition_values
 
 BATCH = ("source_name", "batch_id")
@@ -24,8 +25,7 @@ class BatchLoad:
 
     def applied_to(self, raw: DataFrame) -> DataFrame:
         """The raw table after this load."""
-        untouched = lookup(raw, self.batches, BATCH, spread_by="raw_id", how="anti")
-        return self.records.select(raw.columns).unionByName(untouched)
+        return self.records.select(raw.columns).unionByName(rows_outside(raw, self.batches))
 
     def store(self, raw: StoredTable) -> None:
         """Apply this load to a stored raw table, completely or not at all.
@@ -35,7 +35,7 @@ class BatchLoad:
         days = partition_values(self.batches, batch_date("batch_id"))
         if not days:
             return
-        superseded = lookup(raw.read(days), self.batches, BATCH, spread_by="raw_id", how="semi")
+        superseded = rows_in(raw.read(days), self.batches)
         raw.update(partition_values(superseded, F.col("batch_date")), self.applied_to)
 
 
@@ -46,7 +46,21 @@ def plan_load(pages: DataFrame, accepted: DataFrame) -> BatchLoad:
     """
     last_first = [F.desc("fetched_at"), F.desc("page_id")]
     winners = materialize(keep_first(accepted, BATCH, last_first).select(*BATCH, "page_id"))
-    return BatchLoad(winners.select(*BATCH), page_records(only_pages(pages, winners)))
+    records = page_records(only_pages(pages, winners.select("page_id")))
+    return BatchLoad(winners.select(*BATCH), records)
+
+
+def rows_in(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The raw or fact rows that belong to one of `batches`."""
+    candidates = rows.where(_may_be_in(batches))
+    return lookup(candidates, batches, BATCH, spread_by="raw_id", how="semi")
+
+
+def rows_outside(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The raw or fact rows that belong to none of `batches`."""
+    candidate = _may_be_in(batches)
+    spared = lookup(rows.where(candidate), batches, BATCH, spread_by="raw_id", how="anti")
+    return rows.where(~candidate).unionByName(spared)
 
 
 def batch_contents(raw: DataFrame) -> DataFrame:
@@ -54,3 +68,10 @@ def batch_contents(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*BATCH, "pipeline_run_id").agg(
         F.count("*").alias("row_count"), F.max("ingestion_timestamp").alias("last_loaded")
     )
+
+
+def _may_be_in(batches: DataFrame) -> Column:
+    """A test by the hour alone, which keeps all other hours out of a shuffled join."""
+    if is_small(batches):
+        return F.lit(True)
+    return F.col("batch_id").isin(partition_values(batches, F.col("batch_id")))

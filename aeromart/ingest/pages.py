@@ -10,6 +10,8 @@ from aeromart.functions.keys import batch_id
 from aeromart.functions.times import utc_date
 from aeromart.operators.flatten import with_struct
 from aeromart.operators.ordered import OrderedGroups
+from aeromart.sources.scratch import materialize
+from aeromart.sources.sizes import is_small
 
 logger = logging.getLogger(__name__)
 
@@ -110,8 +112,11 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 
 def only_pages(pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The deliveries of the pages in `chosen`."""
-    return pages.join(chosen.select("page_id"), "page_id", "semi")
+    """The pages whose `page_id` is in `chosen`, with its other columns. Copies may remain."""
+    if is_small(chosen):
+        return pages.join(F.broadcast(chosen), "page_id")
+    # Copies go first, on the map side, or the join would send all of a page's to one task.
+    return pages.dropDuplicates(["page_id"]).join(chosen, "page_id")
 
 
 def slice_records(pages: DataFrame, offset: int, limit: int) -> DataFrame:
@@ -127,7 +132,7 @@ def slice_records(pages: DataFrame, offset: int, limit: int) -> DataFrame:
         .where((F.col("page_end") > offset) & (F.col("page_start") < offset + limit))
         .select("page_id", "page_start")
     )
-    placed = pages.join(wanted, "page_id").dropDuplicates(["page_id"])
+    placed = only_pages(pages, materialize(wanted)).dropDuplicates(["page_id"])
     return (
         unpack(inspect_pages(placed), "page_start")
         .withColumn("record_offset", F.col("page_start") + F.col("record_index"))

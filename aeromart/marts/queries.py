@@ -156,7 +156,7 @@ def fact_reload_changes(
     marts = _marts(spark, warehouse)
     marts.rebuild(raw)
     load = batches.plan_load(waiting, pages.good_pages(waiting))
-    return marts.reload(load.applied_to(raw), load.batches)
+    return marts.reload(load.applied_to(raw), load)
 
 
 def physical_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.ingest.batches import BATCH
+from aeromart.ingest.batches import BATCH, BatchLoad, rows_in, rows_outside
 from aeromart.marts import calendar, fact
 from aeromart.marts.dimensions import DIMENSIONS
 from aeromart.marts.staging import LISTING_COLUMNS, stage_listings
@@ -77,36 +77,34 @@ class Marts:
         expose(models)
         return models
 
-    def merge(self, listings: DataFrame, *, mark: int | None = None) -> None:
+    def merge(self, listings: DataFrame) -> None:
         """Upsert further `mart_listings`, however late, with the outcome of a full rebuild.
 
-        A stored row wins a tie against its own copy, so a replay changes nothing. `listings` is
-        read several times.
+        A replay changes nothing. `listings` is read several times.
         """
-        challengers = self._resolve(listings).selectExpr(self.fact.schema.names)
-        self.fact.update(
-            partition_values(fact.eligible_listings(listings), F.col("flight_date")),
-            lambda stored: fact.keep_winners(stored.unionByName(challengers), "updated_at"),
-            mark=mark,
-        )
+        challengers = self._resolve(listings)
+        dates = partition_values(fact.eligible_listings(listings), F.col("flight_date"))
+        self.fact.update(dates, lambda stored: _best(stored, challengers))
 
-    def reload(self, raw: DataFrame, batches: DataFrame) -> DataFrame:
-        """Follow `raw` after `batches` were added, replaced or cleared; return the fact's changes.
+    def reload(self, raw: DataFrame, load: BatchLoad, *, mark: int | None = None) -> DataFrame:
+        """Carry a load into the marts and return the fact's changes. `raw` is the table after it.
 
-        A flight whose listing was removed may fall back to one in any other batch, so `raw` is
-        scanned for dates. Only listings of the affected dates are fully parsed and shuffled.
+        A flight whose winning listing was replaced may fall back to one in any other batch. Only
+        if there are such flights is `raw` searched, and only their listings are taken from it.
         Dimension rows that only removed listings had named stay until the next rebuild.
         """
-        in_batches = partial(lookup, table=batches, keys=BATCH, spread_by="raw_id", how="semi")
-        added = stage_listings(in_batches(raw), ["flight_date"]).select("flight_date")
-        orphaned = in_batches(self.fact.read()).select("flight_date")
-        dates = partition_values(added.unionByName(orphaned).dropna(), F.col("flight_date"))
-
-        dated = stage_listings(raw, ["flight_date"])
-        affected = dated.where(F.col("flight_date").cast("string").isin(dates)).drop("flight_date")
-        rebuilt = self._resolve(materialize(mart_listings(affected)))
+        orphans = rows_in(self.fact.read(), load.batches).select("flight_date", "flight_key")
+        orphans = materialize(orphans.distinct())
+        contenders = load.records.select(raw.columns).unionByName(_rows_of_flights(raw, orphans))
+        listings = materialize(mart_listings(contenders))
+        challengers = self._resolve(listings)
+
+        touched = fact.eligible_listings(listings).unionByName(orphans, allowMissingColumns=True)
+        dates = partition_values(touched, F.col("flight_date"))
         old = self.fact.read(dates)
-        self.fact.update(dates, lambda stored: rebuilt)
+        self.fact.update(
+            dates, lambda stored: _best(rows_outside(stored, load.batches), challengers), mark=mark
+        )
         return fact.fact_changes(old, self.fact.read(dates))
 
     def follow(self, raw: StoredTable, *, incremental: bool = False) -> None:
@@ -119,9 +117,7 @@ class Marts:
             return
         removed, added = raw.changes_since(shown, "raw_id")
         replaced = materialize(removed.select(*BATCH).distinct())
-        if not replaced.isEmpty():
-            self.reload(raw.read(), replaced)
-        self.merge(materialize(mart_listings(added)), mark=current)
+        self.reload(raw.read(), BatchLoad(replaced, added), mark=current)
 
     def _resolve(self, listings: DataFrame) -> DataFrame:
         """Add what `listings` describe to the stored dimensions, and give their fact rows."""
@@ -138,3 +134,21 @@ class Marts:
     def _replace_dimensions(self, tables: dict[str, DataFrame]) -> None:
         writes = (partial(self.dimensions[name].replace, rows) for name, rows in tables.items())
         run_together(self.spark, writes)
+
+
+def _best(stored: DataFrame, challengers: DataFrame) -> DataFrame:
+    """The winner of each flight. A stored row beats its own copy, and so keeps its build time."""
+    rivals = stored.unionByName(challengers.selectExpr(stored.columns))
+    return fact.keep_winners(rivals, "updated_at")
+
+
+def _rows_of_flights(raw: DataFrame, flights: DataFrame) -> DataFrame:
+    """The raw rows that list one of `flights`, found by parsing just the fields of the key."""
+    dates = partition_values(flights, F.col("flight_date"))
+    keyed = (
+        fact.eligible_listings(stage_listings(raw, fact.GRAIN_INPUTS))
+        .where(F.col("flight_date").cast("string").isin(dates))
+        .withColumn("flight_key", fact.flight_key())
+    )
+    listed = lookup(keyed, flights, ["flight_key"], spread_by="raw_id", how="semi")
+    return listed.select(raw.columns)

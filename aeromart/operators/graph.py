@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators.skew import lookup
-from aeromart.sources.scratch import materialize
-from aeromart.sources.sizes import is_small
+from aeromart.sources.scratch import cut_lineage, materialize
 
-HOPS_PER_PASS = 4
-RANK_STEPS_PER_PASS = 12
+STEPS_PER_PASS = 4
+TRAIL_STEPS = 3 * STEPS_PER_PASS
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,12 +48,11 @@ def hop_counts(edges: DataFrame, start: object) -> DataFrame:
     staying = nodes.selectExpr("node", "node AS target", "0L AS cost")
     moves = materialize(edges.selectExpr("source AS node", "target", "1L AS cost").union(staying))
     reached = nodes.where(F.col("node") == start).selectExpr("node", "0L AS hops")
-    for horizon in itertools.count(HOPS_PER_PASS, HOPS_PER_PASS):
-        reached = _unshuffled_if_small(reached, moves)
-        for _ in range(HOPS_PER_PASS):
+    for horizon in itertools.count(STEPS_PER_PASS, STEPS_PER_PASS):
+        for _ in range(STEPS_PER_PASS):
             arrivals = reached.join(moves, "node").groupBy(F.col("target").alias("node"))
             reached = arrivals.agg(F.expr("min(hops + cost) AS hops"))
-        reached = materialize(reached)
+        reached = cut_lineage(reached)
         if reached.where(F.col("hops") == horizon).isEmpty():
             return nodes.join(reached, "node", "left")
 
@@ -80,15 +78,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     ranks = nodes.selectExpr("node", "1D AS rank")
     last_change = float("inf")
     while True:
-        trails = _unshuffled_if_small(ranks, links).selectExpr("node", "array(rank) AS trail")
-        for _ in range(RANK_STEPS_PER_PASS):
+        trails = ranks.selectExpr("node", "array(rank) AS trail")
+        for taken in range(1, TRAIL_STEPS + 1):
             trails = trails.join(links, "node").groupBy(receiver).agg(step)
-        trails = materialize(trails)
+            if taken % STEPS_PER_PASS == 0:
+                trails = cut_lineage(trails)
         total, change, products = _measure_trails(trails)
         if change <= tolerance * total:
             return trails.select("node", (F.element_at("trail", -1) / total).alias("rank"))
         # Plain steps are sure to shrink the change this much; a mix is used only while it does too.
-        on_course = change <= last_change * damping**RANK_STEPS_PER_PASS
+        on_course = change <= last_change * damping**TRAIL_STEPS
         last_change = min(change, last_change)
         restart = _best_mix(products) if on_course else "element_at(trail, -1)"
         ranks = trails.selectExpr("node", f"{restart} AS rank")
@@ -96,7 +95,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
 def _measure_trails(trails: DataFrame) -> tuple[float, float, np.ndarray]:
     """The sum of the last values, the size of the last step, and all steps' inner products."""
-    size = RANK_STEPS_PER_PASS
+    size = TRAIL_STEPS
     steps = f"zip_with(slice(trail, 2, {size}), slice(trail, 1, {size}), (new, old) -> new - old)"
     ends = "array(element_at(trail, -1), abs(element_at(steps, -1)))"
     products = "flatten(transform(steps, first -> transform(steps, second -> first * second)))"
@@ -120,11 +119,6 @@ def _best_mix(products: np.ndarray) -> str:
     return " + ".join(f"{weight:.17e}D * trail[{index}]" for index, weight in enumerate(weights, 1))
 
 
-def _unshuffled_if_small(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """For edges within the broadcast limit, one partition makes a whole pass a single stage."""
-    return state.coalesce(1) if is_small(edges) else state
-
-
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(source, target)) AS node").distinct()
 

@@ -178,7 +178,7 @@ def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, StoredTable]
 
 
 def partition_values(rows: DataFrame, value: Column) -> list[str | None]:
-    """The distinct values, as text, of a partitioning expression: one per folder it stands for."""
+    """The distinct days or hours of `rows`, as text. The calendar bounds what is collected."""
     return [row[0] for row in rows.select(value.cast("string")).distinct().collect()]
 
 

@@ -5,8 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aeromart.sources.files import Folder
 from aeromart.sources.scratch import materialize, scratch_scope
-from aeromart.sources.stored import StoredTable
+from aeromart.sources.stored import NO_MARK, StoredTable
 from aeromart.sources.tables import read_stream
 
 
@@ -18,6 +19,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[StoredTable] = []
 
     def source(self, data_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The job's input as a stream of the exports in `data_dir`; for most, the raw rows."""
@@ -37,11 +39,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Continue from the checkpoint: every `interval`, or until the present input is used up."""
+        checkpoint = f"checkpoints/{self.name}"
+        has_absorbed = any(table.version().mark != NO_MARK for table in self._tables)
+        if has_absorbed and not Folder(self.spark, self.folder).has(checkpoint):
+            # Micro-batches would be numbered from 0 again, and be taken for replays.
+            raise FileNotFoundError(f"{self.folder} has the job's tables but not {checkpoint}")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.foreachBatch(self._handle)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{self.name}")
+            .option("checkpointLocation", f"{self.folder}/{checkpoint}")
             .trigger(**trigger)
             .start()
         )
@@ -52,7 +59,8 @@ class StreamJob(ABC):
         return self.read()
 
     def _table(self, name: str, schema: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by))
+        return self._tables[-1]
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():

@@ -131,7 +131,7 @@ def test_merges_equal_a_rebuild_survive_a_failure_and_can_be_replayed(spark, awk
     assert [rows_of(table) for table in marts.read().values()] == merged
 
 
-def test_reloaded_batches_change_the_stored_fact_as_a_rebuild_would(spark, awkward_dir, tmp_path):
+def test_a_reload_changes_the_fact_as_a_rebuild_would(spark, awkward_dir, tmp_path, either_size):
     tables = awkward.tables()
     after = reloaded(tmp_path, tables["flights_raw"], tables["api_pages"])
     old, new = (

@@ -43,6 +43,13 @@ def test_records_of_any_shape_survive_unpacking(spark):
     assert [json.loads(text) for *_, text in found] == [r for records in contents for r in records]
 
 
+def test_long_fractions_keep_their_digits(spark):
+    text = '{"n":0.12345678901234567890123}'
+    page = page_row(1, f'{{"pagination": {{"count": 1}}, "data": [{text}]}}')
+    unpacked = pages.page_records(frame(spark, "api_pages", [page]))
+    assert rows_of(unpacked, "raw_payload") == [(text,)]
+
+
 def test_page_records_match_their_specification_and_report_bad_pages(spark, sample_dir, caplog):
     def parsed(rows):
         return [(*row[:-1], json.loads(row[-1])) for row in rows]

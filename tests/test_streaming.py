@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from aeromart.sources.page_files import stream_page_files
 from aeromart.streaming import queries
 from aeromart.streaming.landing import PageLanding
+from aeromart.streaming.monitors import DisruptionAlerts
 from tests import awkward
 from tests.builders import at, body, raw_row, record, write_tables
 from tests.compare import assert_matches, rows_of, specified
@@ -61,6 +62,13 @@ def test_a_late_row_unites_two_sessions_and_leaves_the_others(spark, tmp_path):
     ]
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path):
+    job = DisruptionAlerts(spark, str(tmp_path))
+    job.alerts.append(job.alerts.read(), mark=5)
+    with pytest.raises(FileNotFoundError, match="checkpoints/disruption-alerts"):
+        job.drain(job.source(awkward_dir))
+
+
 def test_page_files_of_one_hour_all_land_and_bad_ones_are_kept_aside(spark, tmp_path):
     folder = tmp_path / "pages" / "feed"
     folder.mkdir(parents=True)
