@@ -107,24 +107,20 @@ def with_struct(rows: DataFrame, column: str, struct_type: str, name: str) -> Da
     # from_json flags a syntax error and a member of the wrong type alike, and keeps partial
     # results of both. Only the first is broken JSON, so the few flagged texts are parsed again.
     well_formed = (
-        "_wrapper.complete IS TRUE"
-        " AND if(_wrapper.suspect IS NULL, true, try_parse_json(_wrapper.suspect) IS NOT NULL)"
+        "parsed.complete IS TRUE"
+        " AND if(parsed.suspect IS NULL, true, try_parse_json(parsed.suspect) IS NOT NULL)"
     )
-    flag = f"{name}_well_formed"
-    parsed = _computed_once(rows, wrapper, "_wrapper").selectExpr("*", f"{well_formed} AS {flag}")
-    return _computed_once(parsed, f"if({flag}, _wrapper.value, NULL)", name).drop("_wrapper")
+    checked = f"parsed -> if({well_formed}, (parsed.value, true), (NULL AS value, false))"
+    # Catalyst copies a projected expression into every filter that it pushes down, which would
+    # parse the text once per condition. It does not do that to the output of a generator.
+    once = f"inline(transform(array({wrapper}), {checked}))"
+    return rows.selectExpr("*", f"{once} AS ({name}, {name}_well_formed)")
 
 
 def with_variant(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the whole JSON text in `column` as the variant `name`, null if the text is broken."""
     accept_repeated_json_keys(rows.sparkSession)
-    return _computed_once(rows, json_text.as_variant(column), name)
-
-
-def _computed_once(rows: DataFrame, expression: str, name: str) -> DataFrame:
-    # Catalyst copies a projected expression into every filter that it pushes down, which would
-    # parse the text once per condition. It does not do that to the output of a generator.
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return rows.selectExpr("*", f"explode(array({json_text.as_variant(column)})) AS {name}")
 
 
 def _parse(
@@ -162,10 +158,10 @@ def _struct_type(leaves: dict[_Path, str]) -> str:
 def _node(field: Field, leaves: dict[_Path, str]) -> str:
     leaf = next(path for path in leaves if field.keys[: len(path)] == path)
     node = ".".join(["_record", *(f"`{key}`" for key in leaf)])
-    if leaves[leaf] == "string":
-        return node
     below = "".join(f'["{key}"]' for key in field.keys[len(leaf) :])
     target = "variant" if KINDS[field.kind].needs_json_type else "string"
+    if not below and target == leaves[leaf]:
+        return node
     return f"try_variant_get({node}, '${below}', '{target}')"
 
 

@@ -34,8 +34,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples. Timestamps carry their zone, so the machine's does not matter."""
     if columns:
         result = result.select(list(columns))
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return _sorted(zip(*(column.to_pylist() for column in table.columns)))
+    return _sorted(zip(*(column.to_pylist() for column in _as_table(result).columns)))
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -46,14 +45,18 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches(result: DataFrame, expected: pa.Table) -> None:
+def assert_matches(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal column names, column types and rows."""
-    actual = result.toArrow()
+    actual = _as_table(result)
     assert actual.column_names == expected.column_names, (actual.schema, expected.schema)
     assert _kinds(actual) == _kinds(expected), (actual.schema, expected.schema)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _kinds(table: pa.Table) -> list[str]:
     return [str(kind).partition("[")[0] for kind in table.schema.types]
 

@@ -12,6 +12,9 @@ from tests import awkward
 
 pytest.register_assert_rewrite("tests.compare")
 
+# With these, nothing is small enough to broadcast and even a group of four rows can be hot.
+LARGE_DATA_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "3"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -47,9 +50,9 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(set_conf: Callable[[str, str], None]) -> None:
-    """Take the big-data paths: nothing is small enough to broadcast, and groups are hot."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf(HOT_ROWS_SETTING, "3")
+    """Take the paths that are meant for big data."""
+    for key, value in LARGE_DATA_SETTINGS.items():
+        set_conf(key, value)
 
 
 @pytest.fixture(params=["small", "large"])

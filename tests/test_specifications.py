@@ -1,9 +1,13 @@
 """Every query that has a SQL specification returns exactly what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow.compute as pc
 import pytest
 
 from aeromart.plans.catalog import named_queries, specification
 from tests.compare import assert_matches, specified
+from tests.conftest import LARGE_DATA_SETTINGS
 
 QUERIES = named_queries()
 
@@ -16,21 +20,35 @@ STAMPED = {
 }
 SPECIFIED = [name for name in QUERIES if name in STAMPED or specification(name)]
 
+SETUPS = {"sample": ("sample_dir", {}), "awkward": ("awkward_dir", LARGE_DATA_SETTINGS)}
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    if name in STAMPED:
-        assert result.dtypes[-1] == ("updated_at", "timestamp")
-        assert result.select("updated_at").distinct().count() == 1
-        result = result.drop("updated_at")
-    assert_matches(result, specified(STAMPED.get(name, name), data_dir))
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries, run a few at a time: on so little data, one leaves most cores idle."""
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, data_dir).toArrow(), data_dir
 
+    selected = [item for item in request.session.items if item.parent is request.node]
+    pool, running = ThreadPoolExecutor(4), {}
+    for case in (item.callspec.params for item in selected):
+        folder, settings = SETUPS[case["setup"]]
+        data_dir = request.getfixturevalue(folder)
+        running[case["name"], case["setup"]] = pool.submit(run, case["name"], data_dir, settings)
+    yield running
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("setup", SETUPS)
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_tables_with_hot_groups_split(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+def test_query_matches_its_sql(results, name, setup):
+    result, data_dir = results[name, setup].result()
+    if name in STAMPED:
+        assert result.column_names[-1] == "updated_at"
+        assert pc.count_distinct(result["updated_at"]).as_py() == 1
+        result = result.drop_columns("updated_at")
+    assert_matches(result, specified(STAMPED.get(name, name), data_dir))
