@@ -4,7 +4,7 @@ A hub's connections grow with the square of its traffic. Here the work grows onl
 than the number of flights.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.flights import is_cancelled
@@ -30,22 +30,17 @@ def missed_connections(flights: DataFrame) -> DataFrame:
     departs, weight = F.col("is_point"), F.col("weight")
     decided = F.col("actual").isNotNull()
     # On a tie the arrival sorts first: a departure just as the passengers get there is caught.
-    in_real_time = Window.partitionBy(*scope, "cell").orderBy("actual", "is_point")
-    already_gone = F.sum(F.when(departs & decided, weight)).over(in_real_time)
+    cells = cells.with_running_total("already_gone", F.when(departs & decided, weight).otherwise(0))
 
     def pairs(condition: Column) -> Column:
         departures = F.sum(F.when(departs & condition, weight))
         return departures * F.sum(F.when(~departs & condition, weight))
 
-    per_cell = (
-        cells.withColumn("already_gone", already_gone)
-        .groupBy(*scope, "cell")
-        .agg(
-            pairs(F.lit(True)).alias("scheduled"),
-            pairs(F.col("flies")).alias("flown"),
-            pairs(decided).alias("decided"),
-            F.sum(F.when(~departs & decided, weight * F.col("already_gone"))).alias("missed"),
-        )
+    per_cell = cells.rows.groupBy(*scope, "cell").agg(
+        pairs(F.lit(True)).alias("scheduled"),
+        pairs(F.col("flies")).alias("flown"),
+        pairs(decided).alias("decided"),
+        F.sum(F.when(~departs & decided, weight * F.col("already_gone"))).alias("missed"),
     )
 
     def net(column: str) -> Column:

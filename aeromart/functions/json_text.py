@@ -11,10 +11,12 @@ _CLOCK = r"\d\d:\d\d:\d\d(?:\.\d+)?"
 _FULL_TIME = rf"^{_DAY}[T ]{_CLOCK}(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 # Rewrites, applied in order, that complete the shorter ISO 8601 spellings: the basic format,
-# a date alone, a time without seconds, a time without offset.
+# a decimal comma, a date alone, and a time without minutes, without seconds or without offset.
 _TIME_COMPLETIONS = (
     (r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6"),
-    (r"^.{10}\z", "$0T00:00"),
+    (r"^(.{19}),", "$1."),
+    (r"^.{10}\z", "$0T00"),
+    (r"^.{11}\d\d(?![:.\d])", "$0:00"),
     (r"^.{11}\d\d:\d\d(?![:.\d])", "$0:00"),
     (rf"^.{{11}}{_CLOCK}\z", "$0Z"),
 )

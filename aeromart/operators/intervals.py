@@ -1,31 +1,17 @@
 """Count overlaps of time intervals without listing the pairs that overlap.
 
 Times are microseconds since the epoch, and an interval includes its start but not its end. Both
-operators cut time into buckets and merge equal instants before any window runs, so a task holds
-the distinct instants of one key in one bucket, however many rows the key has.
+operators cut time into buckets and merge equal instants before anything is sorted. A bucket that
+is still too large for one task is sliced like any hot group.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.times import floor_div
-
-
-def _edges(intervals: DataFrame, bucket_length: int) -> DataFrame:
-    """Cut each `start`-`end` interval at bucket bounds and give both ends of every piece.
-
-    Adds `bucket`, `instant` and `step`, which is 1 where a piece starts and -1 where it ends.
-    """
-    start, end = F.col("start"), F.col("end")
-    buckets = F.sequence(floor_div(start, bucket_length), floor_div(end - 1, bucket_length))
-    opens = F.col("bucket") * bucket_length
-    ends = F.array(
-        F.struct(F.greatest(start, opens).alias("instant"), F.lit(1).alias("step")),
-        F.struct(F.least(end, opens + bucket_length).alias("instant"), F.lit(-1).alias("step")),
-    )
-    return intervals.withColumn("bucket", F.explode(buckets)).select("*", F.inline(ends))
+from aeromart.operators.ordered import OrderedGroups
 
 
 def coverage_steps(
@@ -38,39 +24,39 @@ def coverage_steps(
     `started` counts the intervals that start at the instant; `entered` also counts those that
     carry over from the bucket before.
     """
-    step = F.col("step")
+    step, instant = F.col("step"), F.col("instant")
     changes = (
         _edges(intervals, bucket_length)
         .groupBy(*keys, "bucket", "instant")
         .agg(
-            F.count_if(F.col("instant") == F.col("start")).alias("started"),
+            F.count_if(instant == F.col("start")).alias("started"),
             F.count_if(step > 0).alias("entered"),
             *(F.sum(step * weight.cast("long")).alias(name) for name, weight in weights.items()),
         )
     )
-    in_order = Window.partitionBy(*keys, "bucket").orderBy("instant")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = {name: F.sum(name).over(so_far) for name in weights}
-    duration = F.zeroifnull(F.lead("instant").over(in_order) - F.col("instant"))
-    return changes.withColumns({**levels, "duration": duration})
+    in_time = OrderedGroups.of(changes, [*keys, "bucket"], ["instant"])
+    for name in weights:
+        in_time = in_time.with_running_total(name, F.col(name))
+    duration = F.zeroifnull(F.col("next.instant") - instant).alias("duration")
+    return in_time.with_neighbours("instant").rows.select(*changes.columns, duration)
 
 
 def meeting_cells(
     rows: DataFrame, keys: Sequence[str], attributes: Sequence[str], bucket_length: int
-) -> DataFrame:
+) -> OrderedGroups:
     """Turn the range join of points and intervals into groups, in n log n rows instead of n².
 
     A row with a null `end` is a point at `start`; the others are non-empty intervals. The result
     has the keys, `cell`, `is_point`, the attributes and a signed `weight`. Over all cells, the
     products of a point's and an interval's weights add up to 1 if the interval holds the point,
-    and otherwise to 0. A count of pairs is therefore a sum of per-cell products, and a further
-    condition on the attributes can be met by sorting within the cells.
+    and otherwise to 0. A count of pairs is therefore a sum of per-cell products. Each cell is
+    ordered by the attributes, intervals first, so a running total can add a condition on them.
 
     An interval is the points before its end minus the points before its start. With instants
     replaced by their ranks, a point is before an edge exactly if, at the highest bit in which the
     ranks differ, the point has 0 and the edge has 1. That bit and those above it name the cell.
     """
-    is_point = F.col("is_point")
+    is_point, rank = F.col("is_point"), F.col("rank")
     spans = rows.withColumns(
         {"is_point": F.col("end").isNull(), "end": F.coalesce("end", F.col("start") + 1)}
     )
@@ -80,26 +66,36 @@ def meeting_cells(
         .groupBy(*keys, "bucket", "instant", "is_point", *attributes)
         .agg(F.sum(F.when(is_point, 1).otherwise(-F.col("step"))).alias("weight"))
     )
-    bucket = Window.partitionBy(*keys, "bucket")
     ranked = (
-        events.withColumn("rank", F.dense_rank().over(bucket.orderBy("instant")) - 1)
-        .withColumns(
-            {
-                "first_point": F.min(F.when(is_point, F.col("rank"))).over(bucket),
-                "last_edge": F.max(F.when(~is_point, F.col("rank"))).over(bucket),
-            }
-        )
-        .where("if(is_point, rank < last_edge, rank > first_point)")
+        OrderedGroups.of(events, [*keys, "bucket"], ["instant", *attributes])
+        .with_series(["instant"])
+        .with_columns(rank=F.col("series_number") - 1)
+        .with_extreme("first_point", F.min, F.when(is_point, rank))
+        .with_extreme("last_edge", F.max, F.when(~is_point, rank))
     )
     highest_bit = "length(bin(rank ^ if(is_point, last_edge, first_point))) - 1"
-    return (
-        ranked.selectExpr("*", f"explode(sequence(0, {highest_bit})) AS bit")
+    cell = "struct(bucket, bit, shiftright(rank, bit + 1) AS higher_bits) AS cell"
+    cells = (
+        ranked.rows.where("if(is_point, rank < last_edge, rank > first_point)")
+        .selectExpr("*", f"explode(sequence(0, {highest_bit})) AS bit")
         .where("getbit(rank, bit) = if(is_point, 0, 1)")
-        .selectExpr(
-            *keys,
-            "struct(bucket, bit, shiftright(rank, bit + 1) AS higher_bits) AS cell",
-            "is_point",
-            *attributes,
-            "weight",
-        )
+        .selectExpr(*keys, cell, "is_point", *attributes, "weight")
+    )
+    # A cell is part of one bucket, so it can only be hot if that was.
+    arrange = OrderedGroups.of if ranked.sliced else OrderedGroups
+    return arrange(cells, [*keys, "cell"], [*attributes, "is_point"])
+
+
+def _edges(intervals: DataFrame, bucket_length: int) -> DataFrame:
+    """Cut each `start`-`end` interval at bucket bounds and give both ends of every piece.
+
+    Adds `bucket`, `instant` and `step`, which is 1 where a piece starts and -1 where it ends.
+    """
+    start, end = F.col("start"), F.col("end")
+    buckets = F.sequence(floor_div(start, bucket_length), floor_div(end - 1, bucket_length))
+    opens = F.col("bucket") * bucket_length
+    ends = F.array(
+        F.struct(F.greatest(start, opens).alias("instant"), F.lit(1).alias("step")),
+        F.struct(F.least(end, opens + bucket_length).alias("instant"), F.lit(-1).alias("step")),
     )
+    return intervals.withColumn("bucket", F.explode(buckets)).select("*", F.inline(ends))

@@ -5,8 +5,9 @@ range partitioning. Windows run per slice, and one summary row per slice carries
 cuts. Other groups, and inputs without a hot group, go through a plain window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ class OrderedGroups:
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, stored: bool = False
-    ) -> "OrderedGroups":
+    ) -> Self:
         """Look for hot groups and slice them. `stored` says that `rows` is cheap to read again."""
         if not stored:
             if is_small(rows):
@@ -46,11 +47,11 @@ class OrderedGroups:
         slices = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         return cls(slices.unionByName(others, allowMissingColumns=True), keys, order, sliced=True)
 
-    def with_columns(self, **columns: Column) -> "OrderedGroups":
+    def with_columns(self, **columns: Column) -> Self:
         """Add columns that depend on their own row only."""
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def with_neighbours(self, *columns: str) -> "OrderedGroups":
+    def with_neighbours(self, *columns: str) -> Self:
         """Add the structs `previous` and `next`: `columns` of adjacent rows, null at the ends."""
         values, position = F.struct(*columns), F.struct(*self.order)
         window = self._within_slice()
@@ -71,7 +72,7 @@ class OrderedGroups:
             rows = rows.withColumns(mended).drop("_before", "_after")
         return replace(self, rows=rows)
 
-    def with_running_total(self, name: str, amount: Column) -> "OrderedGroups":
+    def with_running_total(self, name: str, amount: Column) -> Self:
         """Add the sum of a non-null integer or boolean up to and including each row."""
         total = F.sum(amount.cast("long"))
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -82,7 +83,18 @@ class OrderedGroups:
             rows = rows.withColumn(name, F.col(name) + F.zeroifnull("_before")).drop("_before")
         return replace(self, rows=rows)
 
-    def with_series(self, state: Sequence[str], *also: str) -> "OrderedGroups":
+    def with_extreme(self, name: str, pick: Callable[[Column], Column], value: Column) -> Self:
+        """Add the whole group's `F.min` or `F.max` of `value`."""
+        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+        extreme = pick(value).over(self._within_slice().rowsBetween(*everything))
+        rows = self.rows.withColumn(name, extreme)
+        if self.sliced:
+            overall = pick(pick(value)).over(self._across_slices().rowsBetween(*everything))
+            rows = self._join_slice_summary(rows, overall.alias("_overall"))
+            rows = rows.withColumn(name, F.coalesce("_overall", name)).drop("_overall")
+        return replace(self, rows=rows)
+
+    def with_series(self, state: Sequence[str], *also: str) -> Self:
         """Number the unbroken series of rows with equal `state`, in which null is a value.
 
         Adds `series_number`, from 1, and the flags `opens_series` and `closes_series`. `previous`

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.flights import arrives_before_departing
@@ -52,33 +52,39 @@ def field_census(raw: DataFrame) -> DataFrame:
     one of each group is taken apart for all of them, level by level. Only the first level reads
     the raw table; each deeper one is smaller.
     """
-    values = with_variant(raw, "raw_payload", "value").selectExpr(
+    records = with_variant(raw, "raw_payload", "value").selectExpr(
         "string(NULL) AS field_path",
         "value",
         "1L AS listings",
         "ingestion_timestamp AS first_seen",
         "ingestion_timestamp AS last_seen",
     )
-    totals = [
-        F.sum("listings").alias("listings"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    ]
+    span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    summed = F.sum("listings").alias("listings")
+    # A dot in a key can give a record the same path twice. Such records stay in a group of their
+    # own, named by `dotted`, in which a path counts once.
+    dotted = F.expr("if(contains(value_schema, '.'), value_schema, NULL)")
+    counted = F.expr("if(dotted IS NULL, sum(listings), max(listings)) AS listings")
 
-    def by_schema(level: DataFrame) -> DataFrame:
-        groups = level.groupBy("field_path", F.schema_of_variant("value").alias("value_schema"))
-        examples = groups.agg(F.any_value("value").alias("example"), *totals)
-        return examples.withColumn("json_type", F.expr(json_type("example"))).drop("value_schema")
+    def by_schema(values: DataFrame, count: Column, *keys: str) -> DataFrame:
+        schema = F.schema_of_variant("value").alias("value_schema")
+        groups = values.groupBy(*keys, "field_path", schema)
+        examples = groups.agg(F.any_value("value").alias("example"), count, *span)
+        return examples.withColumn("json_type", F.expr(json_type("example")))
 
     def members(level: DataFrame) -> DataFrame:
         entries = "explode(variant_get(example, '$', 'map<string, variant>')) AS (key, value)"
         objects = level.where("json_type = 'object'").selectExpr("*", entries)
         return objects.withColumn("field_path", F.concat_ws(".", "field_path", "key"))
 
-    levels = [cut_lineage(by_schema(members(by_schema(values))))]
-    while not members(levels[-1]).isEmpty():
-        levels.append(cut_lineage(by_schema(members(levels[-1]))))
-    return reduce(DataFrame.unionByName, levels).groupBy("field_path", "json_type").agg(*totals)
+    levels = []
+    below = members(by_schema(records, summed).withColumn("dotted", dotted))
+    while not levels or not below.isEmpty():
+        levels.append(cut_lineage(by_schema(below, counted, "dotted")))
+        below = members(levels[-1])
+    field = ["field_path", "json_type"]
+    per_group = reduce(DataFrame.unionByName, levels).groupBy("dotted", *field).agg(counted, *span)
+    return per_group.groupBy(*field).agg(summed, *span)
 
 
 def delay_gaps(flights: DataFrame) -> DataFrame:

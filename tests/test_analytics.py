@@ -25,7 +25,7 @@ def leg(number, origin, destination, departs, minutes, delay, **changes):
     return raw_row(f"leg-{number:03}", record(number=number, **changes))
 
 
-def test_connections_at_a_crowded_hub_equal_a_count_of_all_pairs(spark, tmp_path):
+def test_connections_at_a_crowded_hub_equal_a_count_of_all_pairs(spark, tmp_path, either_size):
     random = Random(5)
     legs = []
     for number in range(900):
@@ -40,6 +40,17 @@ def test_connections_at_a_crowded_hub_equal_a_count_of_all_pairs(spark, tmp_path
     assert_matches(queries.missed_connections(spark, data_dir), expected)
 
 
+def test_one_crowded_hour_is_sliced_without_changing_the_counts(spark, tmp_path, as_if_large):
+    random = Random(9)
+    legs = []
+    for number in range(300):
+        route, departs = [(("AAA", "HUB"), 0), (("HUB", "BBB"), 100)][number % 2]
+        legs.append(leg(number, *route, departs + 20 * random.random(), 60, random.randrange(20)))
+    data_dir = write_tables(tmp_path, flights_raw=legs)
+    for query in (queries.missed_connections, queries.airport_peak_hour, queries.airborne_peak):
+        assert_matches(query(spark, data_dir), specified(query.__name__, data_dir))
+
+
 def test_a_delay_chain_can_be_as_long_as_it_likes(spark, tmp_path, either_size):
     routes, airframe = [("AAA", "BBB"), ("BBB", "AAA")], {"icao24": "abc001"}
     legs = [

@@ -73,7 +73,7 @@ def test_a_lookup_spreads_hot_keys_over_tasks(spark, as_if_large, set_conf):
     assert largest_task_share(lookup(rows, table, ["key"], spread_by="id")) < 0.2
 
 
-def test_coverage_steps_count_the_intervals_over_each_instant(spark):
+def test_coverage_steps_count_the_intervals_over_each_instant(spark, either_size):
     random = Random(2)
     starts = [random.randrange(-40, 40) for _ in range(60)]
     spans = [("k", start, start + random.randrange(1, 25)) for start in starts]
@@ -87,13 +87,13 @@ def test_coverage_steps_count_the_intervals_over_each_instant(spark):
     assert dict(rows_of(steps.where("started > 0"), "instant", "started")) == Counter(starts)
 
 
-def test_a_point_meets_exactly_the_intervals_that_hold_it(spark):
+def test_a_point_meets_exactly_the_intervals_that_hold_it(spark, either_size):
     random = Random(3)
     points = [("k", n, random.randrange(-50, 50), None) for n in range(40)]
     starts = [random.randrange(-50, 50) for _ in range(40)]
     spans = [("k", n, start, start + random.randrange(1, 45)) for n, start in enumerate(starts)]
     rows = frame(spark, "key string, id bigint, start bigint, end bigint", points + spans)
-    cells = meeting_cells(rows, ["key"], ["id"], 32).collect()
+    cells = meeting_cells(rows, ["key"], ["id"], 32).rows.collect()
 
     met = Counter()
     for point, span in itertools.product(cells, cells):

@@ -69,3 +69,9 @@ def test_the_census_goes_to_any_depth_but_not_into_arrays(spark):
         ("a.a.a.a.a.a", "null", 1),
         ("odd `key`, <x>", "object", 1),
     ]
+
+
+def test_the_census_counts_a_record_once_even_if_a_dotted_key_repeats_a_path(spark):
+    payloads = [{"a.b": 1, "a": {"b": 2}}] * 2 + [{"a": {"b": 3}}]
+    raw = frame(spark, "flights_raw", [raw_row(str(n), p) for n, p in enumerate(payloads)])
+    assert rows_of(profiles.field_census(raw), "field_path", "listings") == [("a", 3), ("a.b", 3)]

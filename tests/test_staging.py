@@ -44,6 +44,8 @@ def test_times_are_converted_by_their_offset_and_default_to_utc(spark):
         "2026-06-24T08:00:00-0500",
         "2026-06-24T15:00:00+02",
         "20260624T130000Z",
+        "2026-06-24T13Z",
+        "2026-06-24T13:00:00,000",
     ]
     unreadable = ["soon", "", "2026", "13:00:00", "2026-06-24T25:00:00Z", "now", 1782306000]
     cases = [(sent, at("2026-06-24 13:00")) for sent in one_pm]
