@@ -139,6 +139,13 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Merge the small files that appends leave behind. No other job may write meanwhile."""
+    for table in stored_tables(spark, options.warehouse).values():
+        table.compact()
+    return 0
+
+
 def unused_folders(spark: SparkSession, options: argparse.Namespace) -> int:
     """List the folders of failed and superseded writes, which can be removed while no job runs."""
     for table in stored_tables(spark, options.warehouse).values():
@@ -181,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", stream, _warehouse, _input, _streaming)
     command("query", query, _query, _output)
     command("sql", sql, _warehouse, _raw_input, _output).add_argument("statement")
+    command("compact", compact, _warehouse)
     command("unused-folders", unused_folders, _warehouse)
     command("list", list_queries)
     return parser

@@ -65,7 +65,10 @@ class Ingestion:
         run_together(self.spark, [partial(copy, name) for name in STATE_TABLES])
 
     def run(self, pages: DataFrame) -> IngestReport:
-        """Handle those of `pages` that no earlier call has handled."""
+        """Handle those of `pages` that no earlier call has handled.
+
+        They run in the order of their fetch, after all runs of earlier calls.
+        """
         self._catch_up()
         summaries = materialize(summarize_pages(self._unhandled(pages)))
         if summaries.isEmpty():

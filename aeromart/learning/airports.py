@@ -49,6 +49,7 @@ def traffic_forecast(traffic: DataFrame, first_day: date, last_day: date) -> Dat
     weekday_shares = (F.sum(F.col("past")[day]) / F.sum("total") for day in range(7))
     network = airports.agg(*weekday_shares).first()
 
+    # Days 0 to 6 are those of the forecast; `weeks` is how often that weekday is in the history.
     day = F.col("day")
     weeks = F.floor((day + length) / 7)
     typical = F.col("total") * F.lit([part or 0.0 for part in network])[day] / weeks

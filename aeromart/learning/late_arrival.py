@@ -16,6 +16,9 @@ TRAITS = ("operating_carrier", "origin", "time_of_day", "weekday", "length")
 
 HASHED_FEATURES = 2**15
 
+# Further passes move a probability by about a hundredth, and no longer improve the ranking.
+OPTIMIZER_PASSES = 25
+
 # The weight of the squared coefficients against the summed loss. A trait needs about 30 flights
 # before its own record counts as much as the average.
 PENALTY = 6.0
@@ -44,7 +47,7 @@ class LateArrivalModel:
             weightCol="count",
             regParam=PENALTY / cases.agg(F.sum("count")).first()[0],
             standardization=False,
-            tol=1e-4,
+            maxIter=OPTIMIZER_PASSES,
         )
         return cls(learner.fit(_hashed(cases)))
 

@@ -61,8 +61,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """Each `node` with its `rank` in a graph of distinct edges with a positive `weight`.
 
     A node without outgoing edges spreads its rank evenly, as the restart does. So it is enough to
-    solve x = (1 - damping) + damping * inflow(x) and scale the solution to a sum of 1. The loop
-    ends when a step changes x by less than `tolerance` of its sum.
+    solve x = (1 - damping) + damping * inflow(x) and scale the solution to a sum of 1. Each node
+    keeps the `trail` of its values over a series of steps, from which the start of the next series
+    is extrapolated. The loop ends when a step changes x by less than `tolerance` of its sum.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     flows = lookup(edges, outflow, ["source"], spread_by="target").selectExpr(

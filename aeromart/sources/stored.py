@@ -13,6 +13,7 @@ writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
@@ -118,6 +119,17 @@ class StoredTable:
         partitions = partition_values(rows, F.col(self.partition_by))
         self.update(partitions, lambda stored: combine(stored.unionByName(rows)), mark=mark)
 
+    def compact(self) -> None:
+        """Rewrite the rows that appends have scattered over several folders."""
+        folders = self.version().folders
+        if not self.partition_by:
+            if len(folders) > 1:
+                self.replace(self.read())
+            return
+        counts = Counter(map(_partition_of, folders))
+        if scattered := [value for value, count in counts.items() if count > 1]:
+            self.update(scattered, lambda stored: stored)
+
     def unused_folders(self) -> list[str]:
         """Folders of failed or superseded writes. They can go once no job reads or writes them."""
         live = set(self.version().folders)

@@ -36,18 +36,23 @@ class PageLanding(StreamJob):
         return read_stream(self.spark, data_dir, "api_pages", max_files_per_batch)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("batch_date", utc_date("fetched_at"))
+        # A good page goes on as its records, a bad one as its body.
+        kept = {
+            "records": F.when(pages.is_good(), F.col("records")),
+            "body": F.when(~pages.is_good(), F.col("body")),
+            "batch_date": utc_date("fetched_at"),
+        }
+        return pages.inspect_pages(stream).withColumns(kept)
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         days = partition_values(rows, F.col("batch_date"))
 
-        def not_yet_in(table: StoredTable) -> DataFrame:
+        def not_yet_in(table: StoredTable, delivered: DataFrame) -> DataFrame:
             stored = table.read(days).select("page_id").distinct()
-            new = rows.dropDuplicates(["page_id"]).join(stored, "page_id", "anti")
-            return pages.inspect_pages(new)
+            return delivered.dropDuplicates(["page_id"]).join(stored, "page_id", "anti")
 
-        records = pages.unpack(not_yet_in(self.records))
-        bad = not_yet_in(self.bad_pages).where(~pages.is_good())
+        records = pages.unpack(not_yet_in(self.records, rows.where(pages.is_good())))
+        bad = not_yet_in(self.bad_pages, rows.where(~pages.is_good()))
         run_together(
             self.spark, [lambda: self.records.append(records), lambda: self.bad_pages.append(bad)]
         )
@@ -136,13 +141,11 @@ class CommittedListings(StreamJob):
         self.verdicts.append(rows.where("raw_id IS NULL"), mark=batch_id)
         arrived = rows.where("raw_id IS NOT NULL").select(*self.waiting.schema.names)
         pending = self.waiting.read().unionByName(arrived)
-        runs = pending.select("pipeline_run_id").distinct()
-        verdicts = materialize(
-            self.verdicts.read()
-            .join(runs, "pipeline_run_id", "semi")
-            .dropDuplicates(["pipeline_run_id"])
-        )
-        judged = lookup(pending, verdicts, ["pipeline_run_id"], spread_by="raw_id")
+        run = ["pipeline_run_id"]
+        asked = materialize(pending.select(run).distinct())
+        known = lookup(self.verdicts.read(), asked, run, spread_by="committed_at", how="semi")
+        verdicts = materialize(known.dropDuplicates(run))
+        judged = lookup(pending, verdicts, run, spread_by="raw_id")
         wait = seconds_between("ingestion_timestamp", "committed_at")
         self.released.append(
             judged.where("succeeded").withColumn("wait_seconds", wait), mark=batch_id

@@ -6,15 +6,11 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from aeromart.operators.skew import HOT_ROWS_SETTING
 from aeromart.session import build_session
 from tests import awkward
 
 pytest.register_assert_rewrite("tests.compare")
 
-# With these, nothing is small enough to broadcast and even a group of four rows can be hot.
-LARGE_DATA_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "3"}
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -51,7 +47,7 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture
 def as_if_large(set_conf: Callable[[str, str], None]) -> None:
     """Take the paths that are meant for big data."""
-    for key, value in LARGE_DATA_SETTINGS.items():
+    for key, value in awkward.LARGE_DATA_SETTINGS.items():
         set_conf(key, value)
 
 

@@ -6,8 +6,8 @@ import pyarrow.compute as pc
 import pytest
 
 from aeromart.plans.catalog import named_queries, specification
+from tests.awkward import LARGE_DATA_SETTINGS
 from tests.compare import assert_matches, specified
-from tests.conftest import LARGE_DATA_SETTINGS
 
 QUERIES = named_queries()
 

@@ -68,6 +68,14 @@ def test_the_newest_of_many_versions_is_found(spark, tmp_path):
         assert stored.version().number == len(stored.version().folders) == number
 
 
+def test_compaction_leaves_one_folder_per_partition_and_keeps_rows_and_mark(spark, table):
+    table.append(frame(spark, SCHEMA, [(MONDAY, "more"), (None, "more")]), mark=4)
+    rows, untouched = rows_of(table.read()), table.read([TUESDAY]).inputFiles()
+    table.compact()
+    assert (rows_of(table.read()), table.read([TUESDAY]).inputFiles()) == (rows, untouched)
+    assert (len(table.version().folders), table.version().mark) == (3, 4)
+
+
 def test_a_second_writer_is_refused(spark, table):
     def interrupted(stored):
         table.append(frame(spark, SCHEMA, [(MONDAY, "first")]))
