@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("aeromart").setLevel(logging.INFO)
     try:
         return options.command(spark or build_session(options.master), options)
-    except argparse.ArgumentTypeError as error:
+    except (argparse.ArgumentTypeError, FileNotFoundError) as error:
         parser.error(str(error))
 
 
@@ -88,6 +88,15 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def update(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Bring the star schema up to the warehouse's raw table, rewriting only the changed dates."""
+    raw = stored_input(spark, options.warehouse, "flights_raw")
+    if not raw.exists():
+        raise FileNotFoundError(f"{options.warehouse} has no raw table")
+    Marts(spark, options.warehouse, options.calendar_until).follow(raw, incremental=True)
+    return 0
+
+
 def check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the declared checks on the published marts, or list the violations of one."""
     marts = _published(spark, options.warehouse)
@@ -179,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", publish, _warehouse, _raw_input, _calendar).add_argument(
         "--strict", action="store_true", help="fail on an unreadable date, time or delay"
     )
+    command("update", update, _warehouse, _calendar)
     command("check", check, _warehouse, _output).add_argument(
         "--violations", choices=CHECKS, metavar="TABLE.COLUMN.CHECK", help="list these violations"
     )
@@ -248,7 +258,7 @@ def _waiting_pages(spark: SparkSession, options: argparse.Namespace) -> DataFram
 def _published(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     marts = Marts(spark, warehouse)
     if not marts.fact.exists():
-        raise argparse.ArgumentTypeError(f"no marts have been published in {warehouse}")
+        raise FileNotFoundError(f"no marts have been published in {warehouse}")
     return marts.read()
 
 

@@ -69,6 +69,9 @@ class Ingestion:
 
         They run in the order of their fetch, after all runs of earlier calls.
         """
+        if not self.usage.exists():
+            # Every page would be skipped, and never be looked at again.
+            raise FileNotFoundError(f"{self.warehouse} has no usage ledger; import or add sources")
         self._catch_up()
         summaries = materialize(summarize_pages(self._unhandled(pages)))
         if summaries.isEmpty():

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.flights import LATE_MINUTES, is_cancelled, share
@@ -13,6 +13,9 @@ from aeromart.sources.scratch import materialize
 # An airport's own record of a weekday counts as much as the network's after this many weeks.
 NETWORK_WEEKS = 16
 
+# A day counts at most this many times the airport's third busiest, so a one-off is not projected.
+SPIKE_FACTOR = 3
+
 VERY_LATE_MINUTES = 60
 MIN_PROFILE_FLIGHTS = 10
 CLUSTERS = 4
@@ -30,19 +33,24 @@ def traffic_forecast(traffic: DataFrame, first_day: date, last_day: date) -> Dat
     if length < 7:
         raise ValueError("a forecast needs at least a week of history")
     ahead = F.datediff("flight_date", F.lit(last_day)) - 1
-    moved = F.col("movements")
+    past, actual = (F.when(part, F.col("movements")) for part in (ahead < 0, ahead >= 0))
+    busiest_first = Window.partitionBy("airport_iata").orderBy(past.desc())
+    third_busiest = F.nth_value(past, 3).over(
+        busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
 
-    def per_weekday(condition: Column) -> Column:
-        sums = (F.sum(F.when(condition & (F.pmod(ahead, 7) == day), moved)) for day in range(7))
+    def per_weekday(moved: Column) -> Column:
+        sums = (F.sum(F.when(F.pmod(ahead, 7) == day, moved)) for day in range(7))
         return F.array(*map(F.zeroifnull, sums))
 
     airports = materialize(
         traffic.where(F.col("flight_date").between(first_day, last_day + timedelta(days=7)))
+        .withColumn("usual", F.when(ahead < 0, F.least(past, SPIKE_FACTOR * third_busiest)))
         .groupBy("airport_iata")
         .agg(
-            F.sum(F.when(ahead < 0, moved)).alias("total"),
-            per_weekday(ahead < 0).alias("past"),
-            per_weekday(ahead >= 0).alias("actual"),
+            F.sum("usual").alias("total"),
+            per_weekday(F.col("usual")).alias("past"),
+            per_weekday(actual).alias("actual"),
         )
         .where("total > 0")
     )

@@ -3,6 +3,9 @@
 A file is one response, on any number of lines, in a folder named after its source:
 `<folder>/<source name>/<any name>`. Its modification time is the time of the fetch. Its ids follow
 from the two names, so a file that is delivered again is recognised as the same page.
+
+Spark does not see files that are empty or whose name starts with a dot, so a poller should write
+under such a name and rename the file when it is complete.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -46,7 +46,7 @@ def read_stream(
 ) -> DataFrame:
     """The export `<name>.parquet` as a stream; files added to that folder arrive as new rows."""
     if not Folder(spark, data_dir).has(f"{name}.parquet"):
-        raise FileNotFoundError(f"{data_dir}/{name}.parquet")
+        raise FileNotFoundError(f"{data_dir}/{name}.parquet does not exist")
     reader = spark.readStream.schema(schemas.INPUT_TABLES[name])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

@@ -4,7 +4,7 @@ import pytest
 
 from aeromart.cli import main
 from aeromart.plans.catalog import named_queries
-from tests.builders import body, raw_row, record, write_tables
+from tests.builders import body, page_row, raw_row, record, write_tables
 from tests.compare import rows_of
 
 
@@ -20,6 +20,9 @@ def test_from_page_files_to_checked_marts(run, tmp_path, capsys):
     pages = tmp_path / "pages"
     (pages / "feed").mkdir(parents=True)
     (pages / "feed" / "1.json").write_text(body([record(), record("B")]))
+    with pytest.raises(SystemExit):
+        run("ingest", "--page-files", pages)
+    assert "no usage ledger" in capsys.readouterr().err
     assert run("add-sources", "feed") == 0
     assert run("refresh", "--page-files", pages) == 0
     assert capsys.readouterr().out.count("pass ") == 17
@@ -67,8 +70,26 @@ def test_a_stream_fills_a_table_that_sql_can_read(run, tmp_path, capsys):
     assert "|2 " in capsys.readouterr().out
     run("unused-folders")
     assert capsys.readouterr().out.count("/write=v1-") == 1
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(SystemExit):
         run("stream", "disruption-alerts", "--data", tmp_path / "nowhere")
+    assert "nowhere/flights_raw.parquet" in capsys.readouterr().err
+
+
+def test_streamed_and_loaded_pages_reach_the_marts(spark, run, tmp_path):
+    streamed = [page_row(1, body([record("A", 1)]))]
+    loaded = [page_row(2, body([record("A", 2, service={"kind": "cargo"})]), "2026-06-24 13:00")]
+    run("stream", "page-landing", "--data", write_tables(tmp_path / "a", api_pages=streamed))
+    run("update")
+    run("load", "--data", write_tables(tmp_path / "b", api_pages=loaded))
+    run("compact")
+    run("update")
+    run("sql", "SELECT flight_icao FROM fact_flight", "--output", tmp_path / "fact")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/fact")) == [("XXA1",), ("XXA2",)]
+
+    settings = ["--set", "fields=kind:service.kind", "--set", "condition=kind IS NOT NULL"]
+    places = ["--data", f"{tmp_path}/warehouse", "--output", f"{tmp_path}/kinds"]
+    main(["query", "promote_raw_fields", *places, *settings], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/kinds"), "kind") == [("cargo",)]
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

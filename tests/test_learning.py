@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aeromart.learning import airports, queries, regression
 from aeromart.learning.late_arrival import LateArrivalModel
 from tests import awkward
-from tests.builders import raw_row, record, write_tables
+from tests.builders import frame, raw_row, record, write_tables
 from tests.compare import assert_same_rows, rows_of, specified
 
 
@@ -118,6 +118,13 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_the_future(spark, sa
     assert np.allclose([row[3] for row in rows_of(blind)], forecast)
 
 
+def test_a_one_off_rush_is_not_projected(spark):
+    days = [("AAA", date(2026, 6, day), 10_000 if day == 9 else 10) for day in range(1, 31)]
+    traffic = frame(spark, "airport_iata string, flight_date date, movements bigint", days)
+    forecast = airports.traffic_forecast(traffic, date(2026, 6, 1), date(2026, 6, 30))
+    assert_same_rows(rows_of(forecast, "forecast_movements"), [(10,)] * 6 + [(14,)])
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "large_sample_dir"])
 def test_clusters_are_settled_and_tighter_than_quartiles(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
