@@ -10,9 +10,9 @@ from aeromart.ingest.batches import BATCH, BatchLoad, rows_in, rows_outside
 from aeromart.marts import calendar, fact
 from aeromart.marts.dimensions import DIMENSIONS
 from aeromart.marts.staging import LISTING_COLUMNS, stage_listings
-from aeromart.operators.skew import lookup
 from aeromart.sources.concurrent import run_together
 from aeromart.sources.scratch import materialize
+from aeromart.sources.sizes import is_small
 from aeromart.sources.stored import StoredTable, partition_values
 
 PRIMARY_KEYS = {
@@ -90,8 +90,8 @@ class Marts:
         """Carry a load into the marts and return the fact's changes. `raw` is the table after it.
 
         A flight whose winning listing was replaced may fall back to one in any other batch. Only
-        if there are such flights is `raw` searched, and only their listings are taken from it.
-        Dimension rows that only removed listings had named stay until the next rebuild.
+        if there are such flights is `raw` searched. Dimension rows that only removed listings had
+        named stay until the next rebuild.
         """
         orphans = rows_in(self.fact.read(), load.batches).select("flight_date", "flight_key")
         orphans = materialize(orphans.distinct())
@@ -143,12 +143,15 @@ def _best(stored: DataFrame, challengers: DataFrame) -> DataFrame:
 
 
 def _rows_of_flights(raw: DataFrame, flights: DataFrame) -> DataFrame:
-    """The raw rows that list one of `flights`, found by parsing just the fields of the key."""
+    """The raw rows that may list one of `flights`, found by parsing just the fields of the key.
+
+    If the flights are too many to broadcast, all rows of their dates are taken. Ranking those
+    again costs less than shuffling whole records to pick the right ones.
+    """
     dates = partition_values(flights, F.col("flight_date"))
-    keyed = (
-        fact.eligible_listings(stage_listings(raw, fact.GRAIN_INPUTS))
-        .where(F.col("flight_date").cast("string").isin(dates))
-        .withColumn("flight_key", fact.flight_key())
-    )
-    listed = lookup(keyed, flights, ["flight_key"], spread_by="raw_id", how="semi")
-    return listed.select(raw.columns)
+    keyed = fact.eligible_listings(stage_listings(raw, fact.GRAIN_INPUTS))
+    rows = keyed.where(F.col("flight_date").cast("string").isin(dates))
+    if is_small(flights):
+        keys = F.broadcast(flights.select("flight_key"))
+        rows = rows.withColumn("flight_key", fact.flight_key()).join(keys, "flight_key", "semi")
+    return rows.select(raw.columns)
