@@ -11,7 +11,7 @@ class Folder:
     """A folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
         self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._entry("").getFileSystem(spark._jsc.hadoopConfiguration())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions.keys import hash_key
+from aeromart.sources.tables import stream_reader
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,9 +24,7 @@ def stream_page_files(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The page files under `folder`, as they appear."""
-    reader = spark.readStream
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = stream_reader(spark, max_files_per_batch)
     return _as_pages(reader.text(folder, wholetext=True, recursiveFileLookup=True))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from aeromart.functions.keys import batch_date
@@ -41,14 +42,20 @@ def import_table(spark: SparkSession, data_dir: str, warehouse: str, name: str)
     return table
 
 
+def stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    """A reader of new files. By default Spark would skip those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The export `<name>.parquet` as a stream; files added to that folder arrive as new rows."""
     if not Folder(spark, data_dir).has(f"{name}.parquet"):
         raise FileNotFoundError(f"{data_dir}/{name}.parquet does not exist")
-    reader = spark.readStream.schema(schemas.INPUT_TABLES[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = stream_reader(spark, max_files_per_batch).schema(schemas.INPUT_TABLES[name])
     # A stream refuses a path that is a single file, but accepts a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

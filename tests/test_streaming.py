@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the order, the split and the stops on the way."""
 
+import os
 from random import Random
 
 import pytest
@@ -79,3 +80,13 @@ def test_page_files_of_one_hour_all_land_and_bad_ones_are_kept_aside(spark, tmp_
     landed = job.drain(stream_page_files(spark, str(folder.parent), max_files_per_batch=1))
     assert landed.count() == 3
     assert rows_of(job.bad_pages.read(), "verdict", "body") == [("bad_json", "<html>")]
+
+
+def test_a_file_that_turns_up_months_late_still_lands(spark, tmp_path):
+    folder = tmp_path / "pages" / "feed"
+    folder.mkdir(parents=True)
+    job = PageLanding(spark, str(tmp_path / "out"))
+    for count, fetched in enumerate([at("2026-06-24"), at("2026-01-01")], start=1):
+        (folder / f"{count}.json").write_text(body([record()]))
+        os.utime(folder / f"{count}.json", (fetched.timestamp(), fetched.timestamp()))
+        assert job.drain(stream_page_files(spark, str(folder.parent))).count() == count
