@@ -123,7 +123,7 @@ class Marts:
         """Add what `listings` describe to the stored dimensions, and give their fact rows."""
         built_at, stored = datetime.now(UTC), self._read_dimensions()
         tables = {d.table: d.merge(stored[d.table], listings, built_at) for d in DIMENSIONS}
-        if not self.dimensions["dim_date"].exists():
+        if stored["dim_date"].where(F.col("full_date") >= self.last_day).isEmpty():
             tables["dim_date"] = calendar.calendar(self.spark, last=self.last_day)
         self._replace_dimensions(tables)
         return fact.build_fact(listings, self._read_dimensions(), built_at)

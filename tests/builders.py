@@ -152,5 +152,7 @@ def write_tables(folder: Path, **tables: list) -> str:
     for name, rows in tables.items():
         parts = folder / f"{name}.parquet"
         parts.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), parts / f"{len(list(parts.iterdir()))}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(arrow_table(name, rows), parts / ".next")
+        (parts / ".next").rename(parts / f"{len(list(parts.iterdir()))}.parquet")
     return str(folder)

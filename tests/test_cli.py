@@ -82,7 +82,9 @@ def test_streamed_and_loaded_pages_reach_the_marts(spark, run, tmp_path):
     run("update")
     run("load", "--data", write_tables(tmp_path / "b", api_pages=loaded))
     run("compact")
-    run("update")
+    run("update", "--calendar-until", "2027-01-31")
+    run("sql", "SELECT max(date_key) FROM dim_date", "--output", tmp_path / "last")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/last")) == [(20270131,)]
     run("sql", "SELECT flight_icao FROM fact_flight", "--output", tmp_path / "fact")
     assert rows_of(spark.read.parquet(f"{tmp_path}/fact")) == [("XXA1",), ("XXA2",)]
 

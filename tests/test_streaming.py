@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aeromart.sources import scratch
 from aeromart.sources.page_files import stream_page_files
 from aeromart.streaming import queries
 from aeromart.streaming.landing import PageLanding
@@ -90,3 +91,21 @@ def test_a_file_that_turns_up_months_late_still_lands(spark, tmp_path):
         (folder / f"{count}.json").write_text(body([record()]))
         os.utime(folder / f"{count}.json", (fetched.timestamp(), fetched.timestamp()))
         assert job.drain(stream_page_files(spark, str(folder.parent))).count() == count
+
+
+def test_a_running_stream_picks_up_new_files_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    def deliver(status):
+        return write_tables(tmp_path, flights_raw=[raw_row(status, record(flight_status=status))])
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: str(tmp_path / "shared"))
+    job = DisruptionAlerts(spark, str(tmp_path / "out"))
+    running = job.start(job.source(deliver("diverted")), interval="1 second")
+    try:
+        running.processAllAvailable()
+        assert rows_of(job.read(), "alert_kind") == [("diverted",)]
+        deliver("incident")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.read(), "alert_kind") == [("diverted",), ("incident",)]
+    assert (tmp_path / "shared").is_dir() and not list(tmp_path.glob("shared/aeromart-*"))
