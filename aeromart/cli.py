@@ -15,6 +15,7 @@ from aeromart.ingest import batches, pages
 from aeromart.ingest.job import Ingestion
 from aeromart.ingest.quota import MONTHLY_LIMIT, with_sources
 from aeromart.marts import calendar
+from aeromart.marts.staged import StagedListings
 from aeromart.marts.store import Marts, expose, mart_listings, staging_models
 from aeromart.operators.flatten import Field
 from aeromart.plans.catalog import named_queries
@@ -22,7 +23,7 @@ from aeromart.plans.refresh import Refresh
 from aeromart.quality.checks import MART_CHECKS, run_checks
 from aeromart.session import build_session
 from aeromart.sources.page_files import read_page_files, stream_page_files
-from aeromart.sources.stored import stored_tables
+from aeromart.sources.stored import StoredTable, stored_tables
 from aeromart.sources.tables import read_table, stored_input
 from aeromart.streaming.landing import CommittedListings, DistinctPayloads, PageLanding
 from aeromart.streaming.monitors import DelayWindows, DisruptionAlerts, FactUpsert
@@ -90,13 +91,18 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def update(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring the star schema up to the warehouse's raw table, rewriting only the changed dates."""
-    raw = stored_input(spark, options.warehouse, "flights_raw")
-    if not raw.exists():
-        raise FileNotFoundError(f"{options.warehouse} has no raw table")
+    raw = _loaded_raw(spark, options.warehouse)
     Marts(spark, options.warehouse, options.calendar_until).follow(raw, incremental=True)
     return 0
 
 
+def stage(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Store the typed listings of the raw table, so that queries need not parse it again."""
+    _loaded_raw(spark, options.warehouse)
+    StagedListings(spark, options.warehouse).update()
+    return 0
+
+
 def check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the declared checks on the published marts, or list the violations of one."""
     marts = _published(spark, options.warehouse)
@@ -189,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strict", action="store_true", help="fail on an unreadable date, time or delay"
     )
     command("update", update, _warehouse, _calendar)
+    command("stage", stage, _warehouse)
     command("check", check, _warehouse, _output).add_argument(
         "--violations", choices=CHECKS, metavar="TABLE.COLUMN.CHECK", help="list these violations"
     )
@@ -255,6 +262,13 @@ def _waiting_pages(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return read_table(spark, options.data, "api_pages")
 
 
+def _loaded_raw(spark: SparkSession, warehouse: str) -> StoredTable:
+    raw = stored_input(spark, warehouse, "flights_raw")
+    if not raw.exists():
+        raise FileNotFoundError(f"{warehouse} has no raw table")
+    return raw
+
+
 def _published(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     marts = Marts(spark, warehouse)
     if not marts.fact.exists():

@@ -1,19 +1,23 @@
 """The starting points of the reports, read from a folder's raw table.
 
 Each takes the names of the listing columns that the report needs beyond those that the step
-itself does. Other fields are not parsed.
+itself does. Other fields are not parsed, and none is where a warehouse has its listings staged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.marts import fact, physical
+from aeromart.marts.staged import StagedListings
 from aeromart.marts.staging import stage_listings
 from aeromart.sources.scratch import materialize
 from aeromart.sources.tables import read_table
 
 
 def read_listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Every raw row as a listing; without `columns`, with all of them."""
+    """Every raw row as a listing with at least `columns`, or all if none are named."""
+    staged = StagedListings(spark, data_dir)
+    if staged.is_current():
+        return staged.table.read()
     return stage_listings(read_table(spark, data_dir, "flights_raw"), columns or None)
 
 

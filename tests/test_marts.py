@@ -5,14 +5,16 @@ from hashlib import md5
 
 import pytest
 
+from aeromart.ingest.queries import batch_replace
 from aeromart.marts import physical, queries
 from aeromart.marts.calendar import calendar
+from aeromart.marts.staged import StagedListings
 from aeromart.marts.staging import stage_listings
 from aeromart.marts.store import Marts, mart_listings
 from aeromart.plans.queries import refresh_end_to_end
 from aeromart.plans.refresh import Refresh
 from aeromart.sources.scratch import materialize
-from aeromart.sources.tables import read_table
+from aeromart.sources.tables import import_table, read_table
 from tests import awkward
 from tests.builders import (
     body,
@@ -201,3 +203,24 @@ def test_incremental_refreshes_follow_new_and_replaced_batches(spark, tmp_path):
     emptied = page_row(2, body([]), "2026-06-24 19:30")
     assert winners_after(emptied) ^ first == {"r11", "page-1-0", "page-1-1", "r01", "r02"}
     assert job.marts.fact.read(["2027-01-01"]).inputFiles() == other_date
+
+
+def test_reports_read_staged_listings_only_while_they_are_current(spark, awkward_dir, tmp_path):
+    tables = awkward.tables()
+    after = reloaded(tmp_path, tables["flights_raw"], tables["api_pages"])
+    warehouse = str(tmp_path / "warehouse")
+    import_table(spark, awkward_dir, warehouse, "flights_raw")
+    staged = StagedListings(spark, warehouse)
+
+    def assert_reads(table, data_dir):
+        flights = queries.physical_flights(spark, warehouse)
+        assert all(f"{warehouse}/{table}/" in path for path in flights.inputFiles())
+        assert_matches(flights, specified("physical_flights", data_dir))
+
+    staged.update()
+    assert_reads("listings", awkward_dir)
+    batch_replace(spark, awkward_dir, warehouse=warehouse)
+    assert_reads("flights_raw", after)
+    staged.update()
+    assert_reads("listings", after)
+    assert_matches(staged.table.read().drop("batch_date"), specified("stg_flights", after))
