@@ -7,7 +7,10 @@ from random import Random
 import numpy as np
 
 from aeromart.analytics import queries
-from tests.builders import at, raw_row, record, write_tables
+from aeromart.analytics.airlines import reliability
+from aeromart.marts.physical import winning_listings
+from aeromart.marts.staging import stage_listings
+from tests.builders import at, frame, operated_by, raw_row, record, write_tables
 from tests.compare import assert_matches, assert_same_rows, rows_of, specified
 
 
@@ -25,6 +28,17 @@ def leg(number, origin, destination, departs, minutes, delay, **changes):
     return raw_row(f"leg-{number:03}", record(number=number, **changes))
 
 
+def test_the_steps_compose_on_any_dataframe_of_raw_rows(spark):
+    rows = [
+        raw_row("own", record(arrival__delay=20)),
+        raw_row("shared", record("B", 900, flight__codeshared=operated_by("A", 100))),
+        raw_row("other", record("A", 101, flight_status="cancelled")),
+    ]
+    raw = frame(spark, "flights_raw", rows)
+    scores = raw.transform(stage_listings).transform(winning_listings).transform(reliability)
+    assert rows_of(scores) == [("XA", 2, 0.5, 0.0, 1, 20.0, 0.0)]
+
+
 def test_connections_at_a_crowded_hub_equal_a_count_of_all_pairs(spark, tmp_path, either_size):
     random = Random(5)
     legs = []
