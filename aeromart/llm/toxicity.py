@@ -30,6 +30,9 @@ IDENTITY_FAMILIES = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
 STEM_LETTERS = 5
+
+# About the log-likelihood ratio that a term reaches by chance in a large vocabulary.
+CHANCE_EVIDENCE = 6.0
 RIDGE = 0.01
 TOLERANCE = 1e-4
 MAX_SWEEPS = 20_000
@@ -67,8 +70,9 @@ def train_classifier(
 
     At most `max_examples` labelled documents are used, picked by a hash of their id. Spark finds
     the `max_terms` terms that speak most clearly for toxicity, and only their occurrences leave
-    the executors. `sparsity` is the L1 penalty. `fairness` weighs the counterfactuals of one
-    mention of a group against the loss of one document; 0 gives an ordinary classifier.
+    the executors. `sparsity` scales an L1 penalty that falls with the evidence for a term, as in
+    the adaptive lasso. `fairness` weighs the counterfactuals of one mention of a group against the
+    loss of one document; 0 gives an ordinary classifier.
 
     Null ids and null labels teach nothing. A repeated id counts once, as toxic if any label says
     so. Without toxic examples, the model calls nothing toxic.
@@ -94,7 +98,8 @@ def train_classifier(
         )
         .agg(F.round(F.sum("share") * fairness, 9).alias("strength"))
     )
-    return _fit(sorted(patterns.collect()), sorted(changes.collect()), sparsity)
+    costs = {term: sparsity * (CHANCE_EVIDENCE / ratio) ** 2 for term, ratio in vocabulary.items()}
+    return _fit(sorted(patterns.collect()), sorted(changes.collect()), costs)
 
 
 def _words(text: Column) -> Column:
@@ -119,14 +124,20 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return materialize(once.select("toxic", "text", terms.alias("terms")))
 
 
-def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> list[str]:
-    """Terms at least three times as common in toxic examples, by their log-likelihood ratio."""
+def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> dict[str, float]:
+    """Terms at least three times as common in toxic examples, with their log-likelihood ratios."""
+    hits, misses = F.col("hits"), F.col("misses")
     counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses"))
-    lift = (F.col("hits") / max(toxic, 1)) / ((F.col("misses") + 0.5) / (clean + 1))
-    telling = counts.where((F.col("hits") > 1) & (lift >= 3))
-    best = telling.orderBy((F.col("hits") * F.log(lift)).desc(), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    telling = counts.where((hits > 1) & (hits * (clean + 1) >= 3 * (misses + 0.5) * toxic))
+
+    def surprise(seen: Column, examples: int) -> Column:
+        expected = (hits + misses) * (examples / max(toxic + clean, 1))
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
+
+    evidence = (surprise(hits, toxic) + surprise(misses, clean)).alias("evidence")
+    best = telling.select("term", evidence).orderBy(F.desc("evidence"), "term").limit(limit)
+    return dict(best.collect())
 
 
 def _counterfactuals(examples: DataFrame, families: Sequence[Sequence[str]]) -> DataFrame:
@@ -151,7 +162,7 @@ def _counterfactuals(examples: DataFrame, families: Sequence[Sequence[str]]) ->
     )
 
 
-def _fit(patterns: Sequence[Row], changes: Sequence[Row], sparsity: float) -> ToxicityModel:
+def _fit(patterns: list[Row], changes: list[Row], costs: Mapping[str, float]) -> ToxicityModel:
     """Minimise the penalised loss by damped Newton steps on one weight at a time."""
     rows_with, changes_with = defaultdict(list), defaultdict(list)
     for index, pattern in enumerate(patterns):
@@ -184,7 +195,7 @@ def _fit(patterns: Sequence[Row], changes: Sequence[Row], sparsity: float) -> To
         for term in [term for term in columns if settled or weights[term]]:
             rows, pairs, signs = columns[term]
             slope, curvature = derivatives(rows, weights[term])
-            slope += sparsity + (stiffness[pairs] * signs) @ gaps[pairs]
+            slope += costs[term] + (stiffness[pairs] * signs) @ gaps[pairs]
             step = -slope / (curvature + stiffness[pairs].sum())
             step = float(min(max(step, -weights[term], -1), 1))
             weights[term] += step
