@@ -22,6 +22,7 @@ from aeromart.sources.scratch import materialize
 # What is balanced, and how much an imbalance in it counts in the dot product.
 DIMENSIONS = {"size": 4.0, "tokens": 1.0, "rows": 1.0}
 ITEMS_PER_BUNDLE = 32
+SWEEPS = 3
 
 
 def assign_shards(
@@ -117,11 +118,19 @@ def _packed(
 
 
 def dot_product_fit(demands: np.ndarray, bins: int) -> np.ndarray:
-    """The bin of each row of `demands`, among bins that each have room for an equal share."""
+    """The bin of each row of `demands`, among bins that each have room for an equal share.
+
+    The large items are placed before the small ones show what is needed. So each item is then
+    taken out and placed again by the same rule, which can only lower the squared imbalance.
+    """
     weighted = demands * list(DIMENSIONS.values())
     residual = np.tile(demands.sum(axis=0) / bins, (bins, 1))
+    largest_first = np.argsort(-weighted.sum(axis=1), kind="stable")
     places = np.empty(len(demands), np.int64)
-    for item in np.argsort(-weighted.sum(axis=1), kind="stable"):
-        places[item] = best = (residual @ weighted[item]).argmax()
-        residual[best] -= demands[item]
+    for sweep in range(SWEEPS):
+        for item in largest_first:
+            if sweep:
+                residual[places[item]] += demands[item]
+            places[item] = best = (residual @ weighted[item]).argmax()
+            residual[best] -= demands[item]
     return places
