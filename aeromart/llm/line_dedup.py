@@ -83,7 +83,9 @@ class LineIndex:
 
     def _merged(self, runs: list[DataFrame]) -> DataFrame:
         """A line is in each run at most once, and has a keeper in only one of them."""
-        rows = reduce(lambda some, more: some.union(more), runs)
+        # Spark 4.1 takes a union of bucketed scans for co-partitioned when it is not, and would
+        # skip the shuffle. It does not know that of a key that is computed.
+        rows = reduce(DataFrame.union, runs).withColumn("line", F.substr("line", F.lit(1)))
         by_line = rows.repartition(self._state["buckets"], "line").groupBy("line")
         return by_line.agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
 
@@ -119,7 +121,7 @@ def dedup_lines(
     spark = docs.sparkSession
     lines = materialize(keyed_lines(docs, min_chars))
     index = LineIndex(spark, work_folder(spark, "lines"), buckets=shuffle_partitions(docs))
-    cuts = lines.approxQuantile("doc_id", [part / batches for part in range(1, batches)], 0.01)
+    cuts = lines.approxQuantile("doc_id", [part / batches for part in range(batches)], 0.01)[1:]
     batch = sum((F.when(F.col("doc_id") > cut, 0).otherwise(1) for cut in cuts), F.lit(0))
     for number in range(len(cuts) + 1):
         index.add(number, lines.where(batch == number))
