@@ -158,4 +158,4 @@ def _by_blocks(
     blocks = math.ceil((table.agg(F.sum(row_bytes)).first()[0] or 1) / block_bytes)
     block = F.pmod(F.xxhash64(*table.columns), F.lit(blocks))
     parts = (scan(F.broadcast(table.where(block == number))) for number in range(blocks))
-    return reduce(lambda some, more: some.union(more), map(materialize, parts))
+    return reduce(DataFrame.union, map(materialize, parts))

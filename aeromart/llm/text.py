@@ -18,8 +18,10 @@ def ascii_lower(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """The number of runs of characters other than ASCII white space."""
-    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    """The number of runs of characters other than ASCII white space, found without a pattern."""
+    for space in string.whitespace.replace(" ", ""):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.size(F.array_remove(F.split(text, " "), "")).cast("long")
 
 
 def fingerprint(text: Column) -> Column:
