@@ -4,6 +4,16 @@ They take and return SQL text: a projection of forty fields then reaches the JVM
 instead of several hundred.
 """
 
+import secrets
+
+# A word that no input holds, because nobody can know it beforehand.
+SEAL = f"seal{secrets.token_hex(8)}"
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_STRING_CONTENT}"'
+_SURVIVES_COPYING = rf'[^"\d:-]++|:\s*+(?:{_STRING})?+|{_STRING}(?=\s*+:)|-?\d++(?![.eE])'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+
 _FIRST_YEAR = "0001"
 _USUAL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 _DAY = r"\d{4}-\d\d-\d\d"
@@ -23,36 +33,39 @@ _TIME_COMPLETIONS = (
 
 
 def enclosed(text: str) -> str:
-    """`text` as the `value` of an object whose last key is `complete`.
+    """An object whose member `SEAL` holds `text` under the key `value`, and then the key `SEAL`.
 
-    Spark's parsers stop after the first value and ignore what follows it. Inside this wrapper,
-    trailing text is a syntax error or keeps the parser from reaching `complete`.
+    Spark's parsers stop after the first value and ignore what follows it. In this wrapper, trailing
+    text is a syntax error, adds a key, or keeps the parser from reaching the last one.
     """
-    return f"""concat('{{"value":', {text}, ',"complete":true}}')"""
+    return f"""concat('{{"{SEAL}":{{"value":', {text}, ',"{SEAL}":null}}}}')"""
 
 
 def as_variant(text: str) -> str:
     """`text` as a variant if it is exactly one complete JSON value."""
-    parsed = f"array(try_parse_json({enclosed(text)}))"
-    complete = f"filter({parsed}, wrapper -> try_variant_get(wrapper, '$.complete', 'boolean'))"
-    return f"try_variant_get(get({complete}, 0), '$.value')"
+    parsed = f"""array(try_parse_json(concat('[', {text}, ',"{SEAL}"]')))"""
+    complete = f"filter({parsed}, pair -> try_variant_get(pair, '$[1]', 'string') = '{SEAL}')"
+    return f"try_variant_get(get({complete}, 0), '$[0]')"
 
 
-def element_texts(strings: str, text: str, path: str) -> str:
-    """The JSON text of each element of the array at `path`, which from_json read as `strings`.
+def shielded(text: str) -> str:
+    """`text` with its fractions and its arrays' strings turned into marked strings.
 
-    from_json copies objects quickly, but strips the quotes from strings and reads fractions as
-    doubles. A text in which an element may be anything but an object or null, or that may hold a
-    longer fraction, takes the slower way through a variant.
+    from_json can copy the elements of an array as texts, but it rounds fractions to doubles and
+    strips the quotes from strings. This keeps it from doing either; `unshielded` undoes it. Broken
+    JSON stays broken.
     """
-    safe = (
-        f"forall({strings}, element -> element IS NULL OR startswith(element, '{{'))"
-        rf""" AND NOT contains({text}, '"{{') AND NOT contains({text}, r'"\u007')"""
-        f" AND {text} NOT RLIKE '[0-9.]{{17}}'"
-    )
-    copied = f"transform({strings}, element -> coalesce(element, 'null'))"
-    variants = f"try_variant_get(try_parse_json({text}), '{path}', 'array<variant>')"
-    return f"if({safe}, {copied}, transform({variants}, element -> to_json(element)))"
+    pattern = rf'\G((?:{_SURVIVES_COPYING})*+)(?:({_NUMBER})|"({_STRING_CONTENT})")'
+    return f"""regexp_replace({text}, r'{pattern}', '$1"{SEAL}$2{SEAL}$3"')"""
+
+
+def unshielded(elements: str) -> str:
+    """The JSON text of each element that from_json copied out of a `shielded` text."""
+    quoted = "regexp_extract(to_json(array(element)), '(?s).(.*).', 1)"
+    whole = f"if(startswith(element, '{SEAL}'), {quoted}, coalesce(element, 'null'))"
+    marks = f'"{SEAL}([-+.0-9eE]+){SEAL}"|{SEAL}{SEAL}'
+    restored = f"if(contains(element, '{SEAL}'), regexp_replace({whole}, '{marks}', '$1'), {whole})"
+    return f"transform({elements}, element -> {restored})"
 
 
 def json_type(variant: str) -> str:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.functions.json_text import element_texts, json_integer
+from aeromart.functions.json_text import json_integer, shielded, unshielded
 from aeromart.functions.keys import batch_id
 from aeromart.functions.times import utc_date
 from aeromart.operators.flatten import with_struct
@@ -31,15 +31,20 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
 
     `unfetched` is the number of records that the service holds beyond this page.
     """
+    inspected = _inspected(pages, shielded("body"))
+    return inspected.withColumn("records", F.expr(unshielded("records")))
+
+
+def _inspected(pages: DataFrame, text: str) -> DataFrame:
     count, total, offset = (f"page.pagination.{key}" for key in ("count", "total", "offset"))
-    parts = with_struct(pages, "body", _ENVELOPE, "page").selectExpr(
+    parts = with_struct(pages, text, _ENVELOPE, "page").selectExpr(
         *pages.columns,
         "page IS NOT NULL AS is_object",
         f"{count} IS NOT NULL AS has_count",
         f"{json_integer(count)} AS declared_count",
         f"try_subtract({json_integer(total)}, {json_integer(offset)}) AS offered",
         "bigint(array_size(page.data)) AS actual_count",
-        f"{element_texts('page.data', 'body', '$.data')} AS records",
+        "page.data AS records",
     )
     actual = F.col("actual_count")
     beyond = F.try_subtract("offered", actual)
@@ -66,7 +71,7 @@ def is_good() -> Column:
 
 def summarize_pages(pages: DataFrame) -> DataFrame:
     """One inspected row per page. Bodies are dropped before copies are, so none is shuffled."""
-    return inspect_pages(pages).drop("body", "records").distinct()
+    return _inspected(pages, "body").drop("body", "records").distinct()
 
 
 def good_pages(pages: DataFrame) -> DataFrame:
@@ -106,9 +111,23 @@ def unpack(inspected: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each page once. The ids show which came twice, so that only those bodies are shuffled."""
+    repeated = materialize(pages.groupBy("page_id").count().where("count > 1").drop("count"))
+    if not is_small(repeated):
+        return pages.dropDuplicates(["page_id"])
+    single, copies = (pages.join(F.broadcast(repeated), "page_id", how) for how in ("anti", "semi"))
+    return single.union(copies.dropDuplicates(["page_id"]))
+
+
 def page_records(pages: DataFrame) -> DataFrame:
-    """The raw rows of all good pages; a page that was delivered twice counts once."""
-    return unpack(inspect_pages(pages.dropDuplicates(["page_id"])))
+    """The raw rows of all good pages; a page that was delivered twice counts once.
+
+    The bodies are parsed now, once, and bad pages are logged.
+    """
+    inspected = materialize(inspect_pages(distinct_pages(pages)).drop("body"))
+    log_bad_pages(inspected)
+    return unpack(inspected)
 
 
 def only_pages(pages: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -102,15 +102,17 @@ def with_struct(rows: DataFrame, column: str, struct_type: str, name: str) -> Da
     than `struct_type` expects is null, and does not affect the others.
     """
     accept_repeated_json_keys(rows.sparkSession)
-    schema = f"value {struct_type}, complete boolean, suspect string"
+    members = f"parsed.{json_text.SEAL}"
+    schema = f"{json_text.SEAL} map<string, {struct_type}>, suspect string"
     wrapper = f"from_json({json_text.enclosed(column)}, '{schema}', {_STANDARD_JSON})"
     # from_json flags a syntax error and a member of the wrong type alike, and keeps partial
     # results of both. Only the first is broken JSON, so the few flagged texts are parsed again.
     well_formed = (
-        "parsed.complete IS TRUE"
-        " AND if(parsed.suspect IS NULL, true, try_parse_json(parsed.suspect) IS NOT NULL)"
+        f"if(parsed.suspect IS NULL, map_keys({members}) = array('value', '{json_text.SEAL}'),"
+        f" {json_text.as_variant(column)} IS NOT NULL)"
     )
-    checked = f"parsed -> if({well_formed}, (parsed.value, true), (NULL AS value, false))"
+    found = f"({members}.value AS value, true)"
+    checked = f"parsed -> if({well_formed}, {found}, (NULL AS value, false))"
     # Catalyst copies a projected expression into every filter that it pushes down, which would
     # parse the text once per condition. It does not do that to the output of a generator.
     once = f"inline(transform(array({wrapper}), {checked}))"

@@ -13,6 +13,9 @@ from aeromart.sources.schemas import INPUT_TABLES
 
 ABSENT = object()
 
+# Corruptions, made up for the tests, that could pass for the rest of an enclosing object or array.
+TAILS = (',"x":1', ',"value":{}', ',"complete":true}x', ",1", '},"x":{"y":1', "],[1", ",null}}")
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

@@ -10,7 +10,7 @@ from aeromart.history.queries import promote_raw_fields
 from aeromart.marts.queries import stg_flights
 from aeromart.marts.staging import LISTING_FIELDS, stage_listings
 from aeromart.operators.flatten import Field, unreadable_fields
-from tests.builders import ABSENT, at, frame, operated_by, raw_row, record, write_tables
+from tests.builders import ABSENT, TAILS, at, frame, operated_by, raw_row, record, write_tables
 from tests.compare import rows_of
 
 
@@ -85,6 +85,8 @@ def test_broken_json_gives_no_values_but_a_wrong_type_spoils_only_its_own(spark)
         text + " x",
         text + text,
         text + "}",
+        *(text + tail for tail in TAILS),
+        *(f"5{tail}" for tail in TAILS),
         text.replace('"aircraft": null', '"aircraft": {"iata": nul}'),
         text.replace('"delay": 12', '"delay": NaN'),
         text.replace('"', "'"),
@@ -96,7 +98,8 @@ def test_broken_json_gives_no_values_but_a_wrong_type_spoils_only_its_own(spark)
     raw = raw_of(spark, broken + not_objects + intact)
 
     staged = rows_of(stage_listings(raw), "raw_id", "flight_status", "is_codeshare")
-    assert [row[1:] for row in staged] == [(None, False)] * 11 + [("scheduled", True)] * 2
+    empty = [(None, False)] * len(broken + not_objects)
+    assert [row[1:] for row in staged] == empty + [("scheduled", True)] * 2
     reported = unreadable_fields(raw, "raw_payload", LISTING_FIELDS)
     expected = [(f"{number:03}", "$", None) for number in range(len(broken))]
     assert rows_of(reported, "raw_id", "field_path", "raw_value") == expected

@@ -1,18 +1,20 @@
 """Staging and page validation against Python's JSON parser, on texts corrupted for this test."""
 
 import json
+from decimal import Decimal
+from functools import partial
 from random import Random
 
-from aeromart.ingest.pages import summarize_pages
+from aeromart.ingest.pages import inspect_pages, summarize_pages
 from aeromart.marts.staging import LISTING_FIELDS, stage_listings
-from tests.builders import ABSENT, body, frame, operated_by, page_row, raw_row, record
+from tests.builders import ABSENT, TAILS, body, frame, operated_by, page_row, raw_row, record
 from tests.compare import rows_of
 
 ODD_VALUES = [None, 5, "x", "", True, [], {}, [{"iata": "IN"}], [[1], {"a": [2]}], {"iata": {}}]
 
 
 def corrupted(random, value):
-    """`value` as JSON with some nodes swapped for other types, and sometimes a character too."""
+    """`value` as JSON with some nodes of other types, and at times a wrong character or a tail."""
 
     def swap(node):
         if random.random() < 0.08:
@@ -23,7 +25,7 @@ def corrupted(random, value):
     if random.random() < 0.5:
         start = random.randrange(len(text) + 1)
         text = text[:start] + random.choice('{}[]",:\\ x1\n') + text[start + random.randrange(3) :]
-    return text
+    return text + random.choice(TAILS) if random.random() < 0.1 else text
 
 
 def node_at(text, *keys):
@@ -65,3 +67,14 @@ def test_pages_are_good_exactly_if_a_strict_parser_says_so(spark):
         assert size == (len(data) if isinstance(data, list) else None), text
         assert (verdict == "bad_json") == (not isinstance(node_at(text), dict)), text
         assert (verdict in ("ok", "mismatch")) == (size is not None and count is not ABSENT), text
+
+
+def test_records_equal_what_an_exact_parser_finds_and_change_no_verdict(spark):
+    random, exact = Random(12), partial(json.loads, parse_float=Decimal)
+    records = [{"a": [1.5, "2.5", -2e-70], 'k":1.0,': "\\"}, 1e300, '{"é\n": 1.0}', [-0.25, ""], 7]
+    texts = [corrupted(random, json.loads(body(records))) for _ in range(5000)]
+    pages = frame(spark, "api_pages", [page_row(n, text) for n, text in enumerate(texts)])
+    inspected, summaries = inspect_pages(pages), summarize_pages(pages)
+    assert rows_of(inspected, *summaries.columns) == rows_of(summaries)
+    for text, found in rows_of(inspected.where("records IS NOT NULL"), "body", "records"):
+        assert [exact(element) for element in found] == exact(text)["data"], text
