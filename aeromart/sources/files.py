@@ -24,6 +24,20 @@ class Folder:
         """The sorted names here or in a subfolder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._list(subfolder)]
 
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to this folder, that match a pattern such as `a/*/*`."""
+        levels = pattern.count("/") + 1
+        found = self._fs.globStatus(self._entry(pattern)) or []
+        return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in found]
+
+    def depth(self) -> int:
+        """The number of names in this folder's absolute path."""
+        return self._fs.makeQualified(self._entry("")).depth()
+
+    def modified_millis(self, name: str) -> int:
+        """When a file was last changed, in milliseconds since the epoch."""
+        return self._fs.getFileStatus(self._entry(name)).getModificationTime()
+
     def last_name(self, subfolder: str) -> str | None:
         """The last of `names`, without fetching the others from the JVM."""
         entries = self._list(subfolder)

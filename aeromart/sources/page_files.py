@@ -1,43 +1,69 @@
 """Responses that a poller saved as files, read as rows of the pages table.
 
-A file is one response, on any number of lines, in a folder named after its source:
-`<folder>/<source name>/<any name>`. Its modification time is the time of the fetch. Its ids follow
-from the two names, so a file that is delivered again is recognised as the same page.
+A file is one response, on any number of lines, anywhere below a folder named after its source:
+`<folder>/<source name>/<any path>`. Its modification time is the time of the fetch. Its ids follow
+from its path below `<folder>`, so a file that is delivered again is recognised as the same page.
 
-Spark does not see files that are empty or whose name starts with a dot, so a poller should write
-under such a name and rename the file when it is complete.
+Spark does not see files whose name starts with a dot, so a poller should write under such a name
+and rename the file when it is complete.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions.keys import hash_key
+from aeromart.sources.files import Folder
 from aeromart.sources.tables import stream_reader
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All page files under `folder`."""
-    return _as_pages(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
+    """All page files under `folder`. An empty one, which a failed fetch leaves, has no body."""
+    root = Folder(spark, folder)
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    files = _named(texts, root)
+    # Spark lists empty files but reads no row from them. It holds that list in one place anyway.
+    listed = spark.range(1).select(F.explode(F.split(F.lit(" ".join(texts.inputFiles())), " ")))
+    paths = listed.where("col != ''").select(_below(root, F.col("col")).alias("path"))
+    empty = [path for (path,) in paths.join(files, "path", "anti").collect()]
+    if empty:
+        stamped = [(path, root.modified_millis(path)) for path in empty]
+        unread = spark.createDataFrame(stamped, "path string, millis long")
+        files = files.union(unread.select("path", F.timestamp_millis("millis"), F.lit(None)))
+    return _as_pages(files, root)
 
 
 def stream_page_files(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The page files under `folder`, as they appear."""
-    reader = stream_reader(spark, max_files_per_batch)
-    return _as_pages(reader.text(folder, wholetext=True, recursiveFileLookup=True))
+    """The page files under `folder`, as they appear. A stream does not see empty ones."""
+    root, reader = Folder(spark, folder), stream_reader(spark, max_files_per_batch)
+    texts = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    return _as_pages(_named(texts, root), root)
 
 
-def _as_pages(files: DataFrame) -> DataFrame:
-    # The path is a URI, in which a plus sign stands for itself.
-    folder = F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*$", 1)
-    source = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    name = F.col("_metadata.file_name")
+def _named(texts: DataFrame, root: Folder) -> DataFrame:
+    return texts.select(
+        _below(root, F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def _below(root: Folder, uri: Column) -> Column:
+    relative = F.regexp_replace(uri, rf"^[^/]*(//[^/]*)?(/[^/]+){{{root.depth()}}}/", "")
+    # In a URI, a plus sign stands for itself.
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+
+
+def _as_pages(files: DataFrame, root: Folder) -> DataFrame:
+    """A file that lies in the root itself takes that folder's name as its source."""
+    parts = F.concat(F.lit([root.path.rpartition("/")[2]]), F.split("path", "/", 2))
+    source, name = F.element_at(parts, -2), F.element_at(parts, -1)
     return files.select(
         F.xxhash64(source, name).alias("page_id"),
         hash_key(source, name).alias("pipeline_run_id"),
         source.alias("source_name"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        "fetched_at",
         F.lit(1).cast("long").alias("requests_made"),
-        F.col("value").alias("body"),
+        "body",
     )

@@ -5,7 +5,7 @@ import os
 
 from aeromart.ingest import pages, queries
 from aeromart.sources.page_files import read_page_files
-from tests.builders import at, body, frame, page_row, record
+from tests.builders import TAILS, at, body, frame, page_row, record
 from tests.compare import rows_of, specified
 
 
@@ -27,6 +27,7 @@ def test_each_kind_of_response_gets_its_verdict(spark):
         (None, (None, None, None, "no_body")),
     ]
     broken = [good[:-1], good + good, f"[{good}]", "null", "", "<html>"]
+    broken += [good + tail for tail in TAILS]
     cases += [(text, (None, None, None, "bad_json")) for text in broken]
     rows = [page_row(number, text) for number, (text, _) in enumerate(cases)]
     summaries = pages.summarize_pages(frame(spark, "api_pages", rows + rows))
@@ -43,11 +44,16 @@ def test_records_of_any_shape_survive_unpacking(spark):
     assert [json.loads(text) for *_, text in found] == [r for records in contents for r in records]
 
 
-def test_long_fractions_keep_their_digits(spark):
-    text = '{"n":0.12345678901234567890123}'
-    page = page_row(1, f'{{"pagination": {{"count": 1}}, "data": [{text}]}}')
-    unpacked = pages.page_records(frame(spark, "api_pages", [page]))
-    assert rows_of(unpacked, "raw_payload") == [(text,)]
+def test_a_record_keeps_its_numbers_and_its_text_whatever_its_neighbours(spark):
+    numbers = ["0.12345678901234567890123", "1e400", "-1E-400", "1.50", "1234567890" * 5]
+    odd = [f'{{"z":{number},"a":[{number},"{number}"]}}' for number in numbers]
+    plain, long = '{"z":1,"a":2.0}', json.dumps({"remarks": '"\\' * 50_000}, separators=",:")
+    contents = [[plain], [plain, *odd, *numbers, '"{"', long, plain]]
+    bodies = (f'{{"pagination": {{"count": 1}}, "data": [{", ".join(own)}]}}' for own in contents)
+    rows = [page_row(number, text) for number, text in enumerate(bodies)]
+    unpacked = pages.page_records(frame(spark, "api_pages", rows))
+    found = rows_of(unpacked, "page_id", "record_index", "raw_payload")
+    assert [text for *_, text in found] == [text for own in contents for text in own]
 
 
 def test_page_records_match_their_specification_and_report_bad_pages(spark, sample_dir, caplog):
@@ -85,3 +91,15 @@ def test_page_files_are_pages(spark, tmp_path):
     found = rows_of(pages.page_records(files), "source_name", "batch_id", "record_index")
     assert found == [("feed a+b", "batch_20260624_12", index) for index in range(2)]
     assert pages.log_bad_pages(pages.inspect_pages(files)) == {"bad_json": 1}
+
+
+def test_no_page_file_is_lost_for_being_empty_or_nested(spark, tmp_path):
+    root = tmp_path / "all pages"
+    files = {"x/2026-06-24/1.json": body([{}]), "y/2026-06-24/1.json": body([]), "é +%/2.json": ""}
+    for name, text in {**files, "x/2026-06-25/1.json": "{}"}.items():
+        (root / name).parent.mkdir(parents=True)
+        (root / name).write_text(text)
+    summaries = pages.summarize_pages(read_page_files(spark, str(root)))
+    verdicts = [("x", "no_data"), ("x", "ok"), ("y", "ok"), ("é +%", "no_body")]
+    assert rows_of(summaries, "source_name", "verdict") == verdicts
+    assert len(set(rows_of(summaries, "page_id"))) == 4
