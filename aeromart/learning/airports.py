@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.flights import LATE_MINUTES, is_cancelled, share
@@ -13,9 +13,6 @@ from aeromart.sources.scratch import materialize
 # An airport's own record of a weekday counts as much as the network's after this many weeks.
 NETWORK_WEEKS = 16
 
-# A day counts at most this many times the airport's third busiest, so a one-off is not projected.
-SPIKE_FACTOR = 3
-
 VERY_LATE_MINUTES = 60
 MIN_PROFILE_FLIGHTS = 10
 CLUSTERS = 4
@@ -26,47 +23,47 @@ _OUTCOMES = ("on_time", "late", "very_late", "cancelled")
 def traffic_forecast(traffic: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The movements of each airport on the seven days after a history, beside the actual ones.
 
-    The forecast blends the airport's own mean for the weekday with its overall level shaped by the
-    weekly rhythm of the whole network, which is far less noisy. Days without traffic count as zero.
+    The forecast blends the airport's own usual value for the weekday with its usual week shaped by
+    the weekly rhythm of the whole network, which is far less noisy. Days without traffic count as
+    zero. Every usual value is a robust one, so a one-off rush is not projected.
     """
     length = (last_day - first_day).days + 1
     if length < 7:
         raise ValueError("a forecast needs at least a week of history")
-    ahead = F.datediff("flight_date", F.lit(last_day)) - 1
-    past, actual = (F.when(part, F.col("movements")) for part in (ahead < 0, ahead >= 0))
-    busiest_first = Window.partitionBy("airport_iata").orderBy(past.desc())
-    third_busiest = F.nth_value(past, 3).over(
-        busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-
-    def per_weekday(moved: Column) -> Column:
-        sums = (F.sum(F.when(F.pmod(ahead, 7) == day, moved)) for day in range(7))
-        return F.array(*map(F.zeroifnull, sums))
-
-    airports = materialize(
-        traffic.where(F.col("flight_date").between(first_day, last_day + timedelta(days=7)))
-        .withColumn("usual", F.when(ahead < 0, F.least(past, SPIKE_FACTOR * third_busiest)))
-        .groupBy("airport_iata")
-        .agg(
-            F.sum("usual").alias("total"),
-            per_weekday(F.col("usual")).alias("past"),
-            per_weekday(actual).alias("actual"),
+    # Days 0 to 6 are those of the forecast, and the history runs back from day -1.
+    days = traffic.withColumn("day", F.datediff("flight_date", F.lit(last_day)) - 1)
+    days = materialize(days.where(F.col("day").between(-length, 6)))
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", "movements"))).alias("moved")
+
+    def moved(day: Column) -> Column:
+        return F.coalesce(F.col("moved")[day], F.lit(0))
+
+    def usual_on(weekday: Column) -> Column:
+        return _robust_mean(F.transform(F.sequence(weekday - 7, F.lit(-length), F.lit(-7)), moved))
+
+    def week_until(end: Column) -> Column:
+        """The oldest week overlaps the next one if the history would otherwise cut it short."""
+        start = F.greatest(end - 6, F.lit(-length))
+        return sum(moved(start + day) for day in range(7))
+
+    network = days.groupBy("day").agg(F.sum("movements").alias("movements")).agg(by_day)
+    (rhythm,) = network.select(F.transform(F.lit(list(range(7))), usual_on)).first()
+    shares = F.lit([part / sum(rhythm) if any(rhythm) else 1 / 7 for part in rhythm])
+
+    past_weeks = F.transform(F.sequence(F.lit(-1), F.lit(-length), F.lit(-7)), week_until)
+    airports = days.groupBy("airport_iata").agg(by_day).where(F.array_max(past_weeks) > 0)
+    day, weeks = F.col("day"), length / 7
+    shaped = F.col("usual_week") * shares[day]
+    forecast = (weeks * usual_on(day) + NETWORK_WEEKS * shaped) / (weeks + NETWORK_WEEKS)
+    return (
+        airports.withColumn("usual_week", _robust_mean(past_weeks))
+        .withColumn("day", F.expr("explode(sequence(0, 6))"))
+        .select(
+            "airport_iata",
+            F.date_add(F.lit(last_day), day + 1).alias("flight_date"),
+            moved(day).alias("actual_movements"),
+            forecast.alias("forecast_movements"),
         )
-        .where("total > 0")
-    )
-    weekday_shares = (F.sum(F.col("past")[day]) / F.sum("total") for day in range(7))
-    network = airports.agg(*weekday_shares).first()
-
-    # Days 0 to 6 are those of the forecast; `weeks` is how often that weekday is in the history.
-    day = F.col("day")
-    weeks = F.floor((day + length) / 7)
-    typical = F.col("total") * F.lit([part or 0.0 for part in network])[day] / weeks
-    forecast = (F.col("past")[day] + NETWORK_WEEKS * typical) / (weeks + NETWORK_WEEKS)
-    return airports.select("*", F.posexplode("actual").alias("day", "actual_movements")).select(
-        "airport_iata",
-        F.date_add(F.lit(last_day), day + 1).alias("flight_date"),
-        "actual_movements",
-        forecast.alias("forecast_movements"),
     )
 
 
@@ -94,6 +91,18 @@ def profile_clusters(flights: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     return refine_clusters(materialize(start), list(shares), "cluster_id")
 
 
+def _robust_mean(values: Column) -> Column:
+    """The Hodges-Lehmann estimate: the median of the means of all pairs of an array's values."""
+
+    def estimate(own: Column) -> Column:
+        sums = F.transform(own, lambda first: F.transform(own, lambda second: first + second))
+        count = F.size(own) * F.size(own)
+        middle = F.slice(F.sort_array(F.flatten(sums)), F.shiftright(count + 1, 1), 2 - count % 2)
+        return (F.array_min(middle) + F.array_max(middle)) / 4
+
+    return F.transform(F.array(values), estimate)[0]
+
+
 def _equal_groups(rows: DataFrame, order: list[str], groups: int) -> DataFrame:
     """Add `cluster_id`, which cuts `order` into groups of near-equal size, the larger first."""
     size, larger = divmod(rows.count(), groups)

@@ -16,8 +16,9 @@ TRAITS = ("operating_carrier", "origin", "time_of_day", "weekday", "length")
 
 HASHED_FEATURES = 2**15
 
-# Further passes move a probability by about a hundredth, and no longer improve the ranking.
-OPTIMIZER_PASSES = 25
+# The fit ends when the loss is this steady. One that needs more passes than these is an error.
+TOLERANCE = 1e-8
+MAX_PASSES = 5_000
 
 # The weight of the squared coefficients against the summed loss. A trait needs about 30 flights
 # before its own record counts as much as the average.
@@ -47,9 +48,13 @@ class LateArrivalModel:
             weightCol="count",
             regParam=PENALTY / cases.agg(F.sum("count")).first()[0],
             standardization=False,
-            maxIter=OPTIMIZER_PASSES,
+            tol=TOLERANCE,
+            maxIter=MAX_PASSES,
         )
-        return cls(learner.fit(_hashed(cases)))
+        fitted = learner.fit(_hashed(cases))
+        if fitted.summary.totalIterations >= MAX_PASSES:
+            raise ArithmeticError(f"the fit has not converged after {MAX_PASSES} passes")
+        return cls(fitted)
 
     def score(self, flights: DataFrame) -> DataFrame:
         """Add `late_probability`. A trait that is null or was never seen counts as average."""

@@ -2,19 +2,18 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.times import minutes_between
+from aeromart.operators.linear import conjugate_gradients
 from aeromart.sources.scratch import materialize
 
 # Two predictors whose squared correlation is this close to 1 differ only by rounding.
 COLLINEAR = 1e-12
 
 EFFECT_PENALTY = 10
+EFFECT_TOLERANCE = 1e-11
 
 
 def arrival_delay_fit(flights: DataFrame, test_from: date) -> DataFrame:
@@ -61,8 +60,8 @@ def adjusted_delays(flights: DataFrame, penalty: float = EFFECT_PENALTY) -> Data
     """Each carrier's departure delay once the effect of its origin airports is taken out.
 
     A ridge regression explains the delay around the overall mean by a carrier effect and an origin
-    effect. It is fitted to one weighted row per carrier and origin, which has the same solution as
-    a fit to the flights.
+    effect. Its normal equations need only the number of flights and their mean delay per carrier
+    and origin.
     """
     factors = ["operating_carrier", "origin"]
     known = flights.dropna(subset=["operating_carrier", "departure_delay_minutes"])
@@ -79,32 +78,13 @@ def adjusted_delays(flights: DataFrame, penalty: float = EFFECT_PENALTY) -> Data
     if overall is None:
         return carriers.withColumn("adjusted_delay", F.col("mean_delay"))
 
-    # The penalty on an effect is that many flights with no excess delay and only that effect.
-    # Stated so, it is exact; MLlib's own penalty is rescaled by the spread of the labels.
-    observed = cells.select(*factors, "flights", (F.col("delay") - overall).alias("label"))
-    shrinking = cells.groupingSets([[factor] for factor in factors], *factors).agg(
-        F.lit(penalty).alias("flights"), F.lit(0.0).alias("label")
-    )
-    model = _effects_model(factors, "flights").fit(materialize(observed.unionByName(shrinking)))
-    effects = model.transform(carriers.withColumn("origin", F.lit(None).cast("string")))
-    adjusted = F.col("prediction") + overall
-    return effects.select(*carriers.columns, adjusted.alias("adjusted_delay"))
-
-
-def _effects_model(factors: list[str], weight: str) -> Pipeline:
-    """Weighted least squares with one coefficient per value of each factor, and none for null."""
-    # MLlib refuses an empty text as a category, so every value gets a prefix.
-    labels = [f"{factor}_label" for factor in factors]
-    prefixed = ", ".join(f"concat('=', {factor}) AS {factor}_label" for factor in factors)
-    indices = [f"{factor}_index" for factor in factors]
-    indicators = [f"{factor}_indicator" for factor in factors]
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__"),
-            # Null gets the last index, which is the one that the encoder drops.
-            StringIndexer(inputCols=labels, outputCols=indices, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indices, outputCols=indicators, dropLast=True),
-            VectorAssembler(inputCols=indicators, outputCol="features"),
-            LinearRegression(weightCol=weight, fitIntercept=False, tol=1e-14, maxIter=10_000),
-        ]
+    carrier, origin = "concat('carrier ', operating_carrier)", "concat('origin ', origin)"
+    both_ways = f"stack(2, {carrier}, {origin}, {origin}, {carrier}) AS (node, other)"
+    entries = cells.selectExpr(both_ways, "flights AS weight", "delay")
+    equations = entries.groupBy("node").agg(
+        (F.sum("weight") + penalty).alias("diagonal"),
+        F.sum(F.col("weight") * (F.col("delay") - overall)).alias("total"),
     )
+    effects = conjugate_gradients(entries.drop("delay"), equations, EFFECT_TOLERANCE)
+    fitted = carriers.withColumn("node", F.expr(carrier)).join(effects, "node")
+    return fitted.select(*carriers.columns, (F.col("value") + overall).alias("adjusted_delay"))
