@@ -1,21 +1,25 @@
 """Find the physical flight that a listing with a damaged identity describes.
 
 Such a listing is otherwise lost to the reports, or counted as a flight of its own. What can still
-be trusted in it are its clues, and its candidates are the sound flights that agree with all of
-them. Flights are grouped by the combinations of clues that occur and the groups are summed up, so
-listings and candidates are never paired off.
+be trusted in it are its clues. It is searched for by all of them first, then with a tolerance on
+the departure time, and then with each clue left out in turn. That also finds values that are well
+formed but wrong: a thinly listed flight that differs in one clue from a much better listed one.
+
+Flights are grouped by the searches that they answer and the groups are summed up, so listings and
+candidates are never paired off.
 """
 
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeromart.functions.times import utc_date
+from aeromart.functions.times import MINUTE, period_number, utc_date
 from aeromart.marts import physical
 from aeromart.marts.fact import flight_identifier
 from aeromart.operators.skew import lookup
+from aeromart.operators.survivors import keep_first
 from aeromart.sources.scratch import materialize
 
 INPUTS = (*physical.IDENTITY_INPUTS, "flight_iata", "flight_icao", "departure_scheduled")
@@ -23,8 +27,27 @@ INPUTS = (*physical.IDENTITY_INPUTS, "flight_iata", "flight_icao", "departure_sc
 # A match needs a clue to the time and at least this many clues to the service.
 MIN_SERVICE_CLUES = 2
 
+# Departures in the same or a neighbouring slot of this length may be one flight, retimed.
+SLOT = 15 * MINUTE
+
+# A well-formed identity is taken for a slip only of a flight with this many times its listings.
+SUPPORT_RATIO = 3
+
 _SERVICE_CLUES = ("carrier", "number", "leaves", "reaches")
-_CLUES = (*_SERVICE_CLUES, "departs", "day")
+_CLUES = (*_SERVICE_CLUES, "departs", "slot", "day")
+
+# The searches in order of preference: the clue to the time, the clue that is left out, and what is
+# wrong with a well-formed identity that finds another flight so. Without its number, a flight must
+# leave on the minute, since a carrier can serve a route twice in half an hour.
+_SEARCHES = (
+    ("departs", None, "wrong_date"),
+    ("slot", None, "wrong_date"),
+    ("day", None, None),
+    ("departs", "number", "wrong_number"),
+    ("slot", "carrier", "wrong_carrier"),
+    ("slot", "leaves", "wrong_airport"),
+    ("slot", "reaches", "wrong_airport"),
+)
 
 _IDENTITY_DEFECTS = {
     "missing_date": "flight_date IS NULL",
@@ -35,6 +58,7 @@ _IDENTITY_DEFECTS = {
     "missing_airport": "leaves IS NULL OR reaches IS NULL",
     "misspelled_airport": "leaves != origin OR reaches != destination",
 }
+_CODE_DEFECTS = {"missing_flight_code": "lacks_flight_code", "wrong_flight_code": "code_disagrees"}
 
 
 def match_listings(listings: DataFrame) -> DataFrame:
@@ -45,27 +69,41 @@ def match_listings(listings: DataFrame) -> DataFrame:
     means that the flight was seen only this once.
     """
     examined = _with_defects(_with_carrier(materialize(_clues(listings))))
-    damaged = materialize(
-        examined.where("defects != ''").select("raw_id", "defects", _search().alias("search"))
+    # The listings of one well-formed identity ask together, and each other listing alone. The day
+    # of departure is part of that, as a wrong date can be that of a daily service's next flight.
+    identity = F.md5(F.to_json(F.struct(*physical.IDENTITY, utc_date("departs"))))
+    asker = F.when(F.col("is_sound"), identity).otherwise(F.col("raw_id"))
+    examined = materialize(examined.withColumn("asker", asker))
+    flights = materialize(_with_slot(_sound_flights(examined)))
+    damaged = _with_slot(examined.where("NOT is_sound")).selectExpr("asker", "0L AS own", *_CLUES)
+    askers = damaged.union(flights.select("asker", "listings", *_CLUES))
+    asked = askers.select("asker", "own", F.posexplode(_searches()).alias("tier", "search"))
+    asked = materialize(asked.where("search IS NOT NULL"))
+
+    candidates = _findable(flights, asked).groupBy("search")
+    answers = candidates.agg(
+        F.min_by("flight", F.struct(-F.col("listings"), "flight.raw_id")).alias("flight"),
+        F.count_distinct("flight.raw_id").alias("candidates"),
+        F.max("listings").alias("support"),
+        (F.max("listings") / F.sum("listings")).alias("confidence"),
     )
-    likeliest = F.min_by("flight", F.struct(-F.col("listings"), "flight.raw_id"))
-    answers = (
-        _findable(materialize(_sound_flights(examined)), damaged.where("search IS NOT NULL"))
-        .groupBy("search")
-        .agg(
-            likeliest.alias("flight"),
-            F.count("*").alias("candidates"),
-            (F.max("listings") / F.sum("listings")).alias("confidence"),
-        )
-    )
-    return lookup(damaged, answers, ["search"], spread_by="raw_id").select(
+    answered = lookup(asked, materialize(answers), ["search"], spread_by="asker", how="inner")
+    credible = answered.where(F.col("support") >= SUPPORT_RATIO * F.col("own"))
+    itself = flights.selectExpr("asker", "flight", "1L AS candidates", "1D AS confidence")
+    options = credible.unionByName(itself, allowMissingColumns=True)
+    best = keep_first(options, ["asker"], [F.asc_nulls_last("tier")])
+    found = lookup(examined, best, ["asker"], spread_by="raw_id")
+
+    _, omissions, slips = (F.lit(list(column))[F.col("tier")] for column in zip(*_SEARCHES))
+    slip = F.when(F.col("is_sound") | omissions.isNotNull(), slips)
+    return found.select(
         "raw_id",
-        "defects",
+        F.concat_ws(",", F.nullif("defects", F.lit("")), slip).alias("defects"),
         F.col("flight.raw_id").alias("flight_raw_id"),
         *(f"flight.{name}" for name in physical.IDENTITY),
         F.zeroifnull("candidates").alias("candidates"),
         "confidence",
-    )
+    ).where("defects != ''")
 
 
 def _clues(listings: DataFrame) -> DataFrame:
@@ -77,6 +115,13 @@ def _clues(listings: DataFrame) -> DataFrame:
     def operator_code(system: str) -> Column:
         return tidy(F.expr(f"if(has_codeshare, codeshare_airline_{system}, airline_{system})"))
 
+    def disagrees(system: str) -> Column:
+        """Whether a flight code is not its airline's code and its number, zeros aside."""
+        composed = F.concat(tidy(f"airline_{system}"), tidy("flight_number"))
+        spelled = (tidy(f"flight_{system}"), composed)
+        code, expected = (F.regexp_replace(text, r"\s|(?<!\d)0+", "") for text in spelled)
+        return code != expected
+
     # The flight date is local, so it can be a day off the UTC date of the departure, but no more.
     days_off = F.abs(F.datediff("flight_date", utc_date("departure_scheduled")))
     return physical.with_operator(listings).select(
@@ -89,6 +134,7 @@ def _clues(listings: DataFrame) -> DataFrame:
         F.col("departure_airport_iata").alias("origin"),
         F.col("arrival_airport_iata").alias("destination"),
         tidy(flight_identifier()).isNull().alias("lacks_flight_code"),
+        F.coalesce(disagrees("icao"), disagrees("iata")).alias("code_disagrees"),
         operator_code("iata").alias("iata"),
         operator_code("icao").alias("icao"),
         tidy("operating_number").alias("number"),
@@ -108,7 +154,7 @@ def _with_carrier(clues: DataFrame) -> DataFrame:
 
 def _with_defects(clues: DataFrame) -> DataFrame:
     """Add the names of a listing's `defects`, and whether its physical identity `is_sound`."""
-    tests = {**_IDENTITY_DEFECTS, "missing_flight_code": "lacks_flight_code"}
+    tests = _IDENTITY_DEFECTS | _CODE_DEFECTS
     names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in tests.items())
     return clues.selectExpr(
         "*",
@@ -117,35 +163,49 @@ def _with_defects(clues: DataFrame) -> DataFrame:
     )
 
 
-def _search() -> Column:
-    """The clues to search by, or null if they are too few. A departure time makes the day moot."""
-    service_clues = sum(F.col(name).isNotNull().cast("int") for name in _SERVICE_CLUES)
-    enough = (service_clues >= MIN_SERVICE_CLUES) & F.expr("departs IS NOT NULL OR day IS NOT NULL")
-    day = F.when(F.col("departs").isNull(), F.col("day")).alias("day")
-    return F.when(enough, F.struct(*_SERVICE_CLUES, "departs", day))
+def _with_slot(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slot", period_number("departs", SLOT))
+
+
+def _searches() -> Column:
+    """The clues of each of `_SEARCHES`, or null if too few. Only a full set can spare one."""
+    known = sum(F.col(name).isNotNull().cast("int") for name in _SERVICE_CLUES)
+
+    def search(time: str, left_out: str | None) -> Column:
+        used = {time, *_SERVICE_CLUES} - {left_out}
+        clues = (F.when(F.lit(name in used), F.col(name)).alias(name) for name in _CLUES)
+        enough = known >= (len(_SERVICE_CLUES) if left_out else MIN_SERVICE_CLUES)
+        # A departure time makes the day moot.
+        timed = F.isnotnull(time) & (F.isnull("departs") if time == "day" else F.lit(True))
+        return F.when(enough & timed, F.struct(*clues))
+
+    return F.array(*(search(time, left_out) for time, left_out, _ in _SEARCHES))
 
 
 def _sound_flights(examined: DataFrame) -> DataFrame:
-    """The physical flights with an undamaged identity, their clues and their number of listings."""
-    flights = examined.where("is_sound").groupBy(*physical.IDENTITY, *_SERVICE_CLUES, "day")
-    return flights.agg(
-        F.min_by("raw_id", F.struct(*physical.preference())).alias("raw_id"),
-        F.min_by("departs", F.struct(F.isnull("departs"), *physical.preference())).alias("departs"),
+    """Each asker with a well-formed identity: its clues, number of listings and physical flight."""
+    askers = examined.where("is_sound").groupBy("asker", *physical.IDENTITY, *_SERVICE_CLUES, "day")
+    winner = F.min("first").over(Window.partitionBy(*physical.IDENTITY))["raw_id"]
+    return askers.agg(
+        F.min(F.struct(*physical.preference())).alias("first"),
+        F.min_by("departs", F.struct(*physical.preference())).alias("departs"),
         F.count("*").alias("listings"),
-    ).select(F.struct("raw_id", *physical.IDENTITY).alias("flight"), "listings", *_CLUES)
+    ).withColumn("flight", F.struct(winner.alias("raw_id"), *physical.IDENTITY))
 
 
 def _findable(flights: DataFrame, searches: DataFrame) -> DataFrame:
     """Each flight once for every `search` that it answers."""
-    # Only 22 combinations of clues are enough to search by, which bounds what is collected.
+    # Only 33 combinations of clues are enough to search by, which bounds what is collected.
     in_use = searches.select(*(F.isnotnull(f"search.{name}") for name in _CLUES)).distinct()
     combinations = F.lit([list(row) for row in in_use.collect()]).cast("array<array<boolean>>")
     uses = F.col("uses")
     known = reduce(and_, (~uses[n] | F.isnotnull(name) for n, name in enumerate(_CLUES)))
     search = F.struct(*(F.when(uses[n], F.col(name)).alias(name) for n, name in enumerate(_CLUES)))
+    slots = f"if(uses[{_CLUES.index('slot')}], array(slot - 1, slot, slot + 1), array(slot))"
     offered = (
         flights.withColumn("uses", F.explode(combinations))
         .where(known)
+        .withColumn("slot", F.explode(F.expr(slots)))
         .select("flight", "listings", search.alias("search"), F.xxhash64(search).alias("digest"))
     )
     asked = materialize(searches.select(F.xxhash64("search").alias("digest")).distinct())

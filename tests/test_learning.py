@@ -1,7 +1,7 @@
 """Models against exact solutions and on held-out flights."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import numpy as np
@@ -10,10 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aeromart.learning import airports, queries, regression
+from aeromart.learning import airports, late_arrival, queries, regression
 from aeromart.learning.late_arrival import LateArrivalModel
 from tests import awkward
-from tests.builders import frame, raw_row, record, write_tables
+from tests.builders import at, frame, raw_row, record, write_tables
 from tests.compare import assert_same_rows, rows_of, specified
 
 
@@ -58,6 +58,15 @@ def test_without_history_every_flight_gets_even_odds(spark, awkward_dir):
     assert_same_rows(rows_of(scored.select("late_probability").distinct()), [(0.5,)])
 
 
+def test_a_fit_ends_when_its_loss_is_steady_and_never_earlier(spark, awkward_dir, monkeypatch):
+    flights = spark.createDataFrame(specified("physical_flights", awkward_dir))
+    *_, before, last = LateArrivalModel.fit(flights).regression.summary.objectiveHistory
+    assert last == pytest.approx(before, rel=1e-7)
+    monkeypatch.setattr(late_arrival, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError):
+        LateArrivalModel.fit(flights)
+
+
 def test_the_delay_regression_is_the_least_squares_fit(spark, awkward_dir):
     flights = flights_in(awkward_dir)
     flights = flights.dropna(subset=["departure_delay_minutes", "arrival_delay_minutes"])
@@ -100,6 +109,24 @@ def test_adjusted_delays_are_the_exact_ridge_solution(spark, request, folder):
     assert_same_rows(rows_of(queries.airline_adjusted_delay(spark, data_dir)), expected)
 
 
+def test_thousands_of_effects_are_solved_as_exactly_as_a_few(spark):
+    random, size = np.random.default_rng(1), 20_000
+    carrier, origin = random.zipf(1.3, size) % 150, random.integers(0, 5_000, size)
+    delay = random.integers(0, 60, size) + carrier % 7 + origin % 11
+    columns = {"operating_carrier": carrier.astype(str), "origin": origin.astype(str)}
+    flights = spark.createDataFrame(pd.DataFrame({**columns, "departure_delay_minutes": delay}))
+
+    # The origin effects can be eliminated, which leaves a small dense system.
+    cells, excess = np.zeros((150, 5_000)), delay - delay.mean()
+    np.add.at(cells, (carrier, origin), 1)
+    scaled = cells / (cells.sum(axis=0) + 10)
+    normal = np.diag(cells.sum(axis=1) + 10) - scaled @ cells.T
+    total = np.bincount(carrier, excess, 150) - scaled @ np.bincount(origin, excess, 5_000)
+    exact = delay.mean() + np.linalg.solve(normal, total)
+    result = rows_of(regression.adjusted_delays(flights), "operating_carrier", "adjusted_delay")
+    assert_same_rows(result, [(str(code), exact[code]) for code in set(carrier)])
+
+
 def test_the_forecast_beats_repeating_last_week_and_ignores_the_future(spark, sample_dir):
     traffic = specified("airport_traffic", sample_dir)
     moved = {(row[0], row[1]): row[-1] for row in rows_of(traffic)}
@@ -122,7 +149,7 @@ def test_a_one_off_rush_is_not_projected(spark):
     days = [("AAA", date(2026, 6, day), 10_000 if day == 9 else 10) for day in range(1, 31)]
     traffic = frame(spark, "airport_iata string, flight_date date, movements bigint", days)
     forecast = airports.traffic_forecast(traffic, date(2026, 6, 1), date(2026, 6, 30))
-    assert_same_rows(rows_of(forecast, "forecast_movements"), [(10,)] * 6 + [(14,)])
+    assert_same_rows(rows_of(forecast, "forecast_movements"), [(10,)] * 7)
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "large_sample_dir"])
@@ -174,6 +201,46 @@ def test_damaged_listings_find_the_flight_that_they_were_taken_from(spark, sampl
     assert np.mean([f"copy {found[row['raw_id']]}" == row["raw_id"] for row in copies]) >= 0.97
 
 
+def test_well_formed_slips_are_attached_and_intact_services_are_not(spark, tmp_path):
+    def service(number, day, late=0, **changes):
+        """Two services of a carrier on one route, twenty minutes apart, and a rival beside them."""
+        leaves = at("2026-06-01 06:00") + timedelta(days=day, minutes=number % 2 * 20 + late)
+        usual = {
+            "flight_date": str(leaves.date()),
+            "departure__scheduled": leaves.isoformat(),
+            "arrival__iata": f"Q{number // 4}",
+        }
+        return record("AB"[number // 2 % 2], 100 + number, **{**usual, **changes})
+
+    # Each copy is corrupted on purpose in one of these ways.
+    def slips(number):
+        return {
+            "wrong_number": {"flight": {"number": str(900 + number)}},
+            "wrong_flight_code": {"flight__icao": "XXA909"},
+            "wrong_carrier": {"airline": {"iata": "XZ"}},
+            "wrong_airport": {"arrival__iata": "LHX"},
+            "wrong_date": {"flight_date": "2026-06-04"},
+            "missing_date": {"flight_date": None, "late": -5},
+        }
+
+    rows = [
+        raw_row(f"{number} {day} {poll}", service(number, day))
+        for number in range(20)
+        for day in range(6)
+        for poll in range(5 if day == 2 else 1 + (number + day) % 2 * 5)
+    ]
+    rows += [
+        raw_row(f"{number} {kind}", service(number, 2, **changes))
+        for number in range(20)
+        for kind, changes in slips(number).items()
+    ]
+    result = queries.unidentified_listing_match(spark, write_tables(tmp_path, flights_raw=rows))
+    found = rows_of(result, "raw_id", "flight_raw_id", "defects")
+    expected = [(f"{n} {kind}", f"{n} 2 0") for n in range(20) for kind in slips(n)]
+    assert [row[:2] for row in found] == sorted(expected)
+    assert all(raw_id.split()[1] in defects for raw_id, _, defects in found)
+
+
 def test_matching_weighs_rivals_and_does_not_guess(spark, tmp_path):
     rows = [
         raw_row("a1", record("A", 1)),
