@@ -3,6 +3,8 @@
 Everything here counts from the epoch, so results do not depend on the session's time zone.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def utc_month(instant: Column | str) -> Column:
     return F.date_format(utc_date(instant), "yyyy-MM")
 
 
+def after(instant: Column | str, duration: timedelta) -> Column:
+    """The instant that is `duration` later, also across a change of the clocks."""
+    return F.timestamp_micros(F.unix_micros(instant) + duration // timedelta(microseconds=1))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """`end` minus `start` in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.keys import batch_date
-from aeromart.ingest.pages import only_pages, page_records
+from aeromart.ingest.pages import inspect_pages, only_pages, unpack
 from aeromart.operators.skew import lookup
 from aeromart.operators.survivors import keep_first
 from aeromart.sources.scratch import materialize
 from aeromart.sources.sizes import is_small
-from aeromart.sources.stored import StoredTable, partition_values
+from aeromart.sources.stored import StoredTable
 
 BATCH = ("source_name", "batch_id")
 
@@ -30,34 +30,61 @@ class BatchLoad:
     def store(self, raw: StoredTable) -> None:
         """Apply this load to a stored raw table, completely or not at all.
 
-        Only days that already hold one of the batches are rewritten; other days are added to.
+        Only the source buckets that already hold one of the batches are rewritten, and only on
+        that day. Others are added to.
         """
-        days = partition_values(self.batches, batch_date("batch_id"))
-        if not days:
-            return
-        superseded = rows_in(raw.read(days), self.batches)
-        raw.update(partition_values(superseded, F.col("batch_date")), self.applied_to)
+        if not self.batches.isEmpty():
+            raw.update(raw.partitions_of(stored_rows_in(raw, self.batches)), self.applied_to)
 
 
-def plan_load(pages: DataFrame, accepted: DataFrame) -> BatchLoad:
+def plan_load(pages: DataFrame, accepted: DataFrame, *loaded: DataFrame) -> BatchLoad:
     """The load that has the effect of loading the `accepted` summaries of `pages` in turn.
 
-    Only the last page of each batch would remain, so only that one is unpacked.
+    Only the last page of each batch would remain, so only that one is unpacked, under the run id
+    of its summary. A batch stays as it is if a later page is among those `loaded` before.
     """
-    last_first = [F.desc("fetched_at"), F.desc("page_id")]
-    winners = materialize(keep_first(accepted, BATCH, last_first).select(*BATCH, "page_id"))
-    records = page_records(only_pages(pages, winners.select("page_id")))
+    rivals = accepted.select(*BATCH, "fetched_at", "page_id", "pipeline_run_id")
+    for earlier in loaded:
+        rivals = rivals.union(earlier.select(*BATCH, "fetched_at", "page_id", F.lit(None)))
+    last_first = [F.desc("fetched_at"), F.desc("page_id"), F.desc_nulls_last("pipeline_run_id")]
+    winners = materialize(keep_first(rivals, BATCH, last_first).dropna(subset="pipeline_run_id"))
+    chosen = only_pages(pages.drop("pipeline_run_id"), winners.select("page_id", "pipeline_run_id"))
+    records = unpack(inspect_pages(chosen.dropDuplicates(["page_id"])))
     return BatchLoad(winners.select(*BATCH), records)
 
 
+def load_pages(raw: StoredTable, pages: DataFrame, accepted: DataFrame, *loaded: DataFrame) -> None:
+    """Store the `accepted` pages, except over a batch that holds or was `loaded` a later one."""
+    held = stored_near(raw, accepted).where("page_id IS NOT NULL")
+    held = held.withColumn("fetched_at", F.col("ingestion_timestamp"))
+    plan_load(pages, accepted, held, *loaded).store(raw)
+
+
+def withdraw(raw: StoredTable, condition: Column) -> None:
+    """Clear the batches whose source_name and batch_id meet `condition`."""
+    batches = materialize(raw.read().select(*BATCH).where(condition).distinct())
+    BatchLoad(batches, raw.read([])).store(raw)
+
+
+def stored_near(table: StoredTable, batches: DataFrame, version: int | None = None) -> DataFrame:
+    """The partitions in which a table that is partitioned by `batch_date` would hold `batches`."""
+    dated = batches.withColumn("batch_date", batch_date("batch_id"))
+    return table.read_near(dated, version)
+
+
+def stored_rows_in(raw: StoredTable, batches: DataFrame, version: int | None = None) -> DataFrame:
+    """The raw rows of `batches`. No other day or bucket is opened."""
+    return rows_in(stored_near(raw, batches, version), batches)
+
+
 def rows_in(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """The raw or fact rows that belong to one of `batches`."""
+    """The raw rows that belong to one of `batches`."""
     candidates = rows.where(_may_be_in(batches))
     return lookup(candidates, batches, BATCH, spread_by="raw_id", how="semi")
 
 
 def rows_outside(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """The raw or fact rows that belong to none of `batches`."""
+    """The raw rows that belong to none of `batches`."""
     candidate = _may_be_in(batches)
     spared = lookup(rows.where(candidate), batches, BATCH, spread_by="raw_id", how="anti")
     return rows.where(~candidate).unionByName(spared)
@@ -71,7 +98,8 @@ def batch_contents(raw: DataFrame) -> DataFrame:
 
 
 def _may_be_in(batches: DataFrame) -> Column:
-    """A test by the hour alone, which keeps all other hours out of a shuffled join."""
+    """A test by the span of hours alone, which keeps all others out of a shuffled join."""
     if is_small(batches):
         return F.lit(True)
-    return F.col("batch_id").isin(partition_values(batches, F.col("batch_id")))
+    span = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+    return F.col("batch_id").between(*span).eqNullSafe(True)

@@ -11,15 +11,18 @@ After a stop before step 2 the cycle is redone; after a later one, the ledgers c
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.functions.keys import batch_date, hash_key
+from aeromart.functions.times import after
 from aeromart.ingest import runs
-from aeromart.ingest.batches import plan_load
+from aeromart.ingest.batches import load_pages, stored_near
 from aeromart.ingest.pages import only_pages, summarize_pages
 from aeromart.ingest.quota import MONTHLY_LIMIT
 from aeromart.sources.concurrent import run_together
@@ -31,7 +34,7 @@ logger = logging.getLogger(__name__)
 
 STATE_TABLES = ("flights_raw", "usage_ledger", "run_ledger")
 
-JOURNAL_SCHEMA = f"{runs.OUTCOME_SCHEMA}, handled_at timestamp, cycle bigint"
+JOURNAL_SCHEMA = f"{runs.OUTCOME_SCHEMA}, execution_end timestamp, cycle bigint, batch_date date"
 
 
 @dataclass(frozen=True)
@@ -48,63 +51,126 @@ class IngestReport:
 
 
 class Ingestion:
-    """The raw table, the two ledgers and the journal in a warehouse folder."""
-
-    def __init__(self, spark: SparkSession, warehouse: str, monthly_limit: int = MONTHLY_LIMIT):
+    """The raw table, the two ledgers and the journal in a warehouse folder.
+
+    A run is audited as lasting from its start for as long as `clock` says that its cycle took. The
+    time for which a page waited to be handled does not count.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        warehouse: str,
+        monthly_limit: int = MONTHLY_LIMIT,
+        clock: Callable[[], datetime] = partial(datetime.now, UTC),
+    ):
         self.spark = spark
         self.warehouse = warehouse
         self.monthly_limit = monthly_limit
+        self.clock = clock
         self.raw = stored_input(spark, warehouse, "flights_raw")
         self.usage = stored_input(spark, warehouse, "usage_ledger")
         self.audit = stored_input(spark, warehouse, "run_ledger")
-        self.journal = StoredTable(spark, f"{warehouse}/ingest_journal", JOURNAL_SCHEMA, "cycle")
+        self.journal = StoredTable(
+            spark, f"{warehouse}/ingest_journal", JOURNAL_SCHEMA, "batch_date"
+        )
 
     def import_state(self, data_dir: str) -> None:
         """Start from the raw table and ledgers in `data_dir`, where the warehouse has none yet."""
         copy = partial(import_table, self.spark, data_dir, self.warehouse)
         run_together(self.spark, [partial(copy, name) for name in STATE_TABLES])
 
-    def run(self, pages: DataFrame) -> IngestReport:
+    def run(self, pages: DataFrame, *, unstorable: Column | None = None) -> IngestReport:
         """Handle those of `pages` that no earlier call has handled.
 
-        They run in the order of their fetch, after all runs of earlier calls.
+        They run in the order of their fetch, after all runs of earlier calls. `unstorable` gives
+        the reason for each page whose storage is known to be out of order, and null for others.
+        Such a page fails as if its load had, and waits for `retry`.
+        """
+        began = self._begin()
+        first = {"attempt": F.lit(1), "execution_start": F.col("fetched_at")}
+        attempts = summarize_pages(self._unhandled(pages)).withColumns(first)
+        return self._cycle(pages, attempts, began, unstorable)
+
+    def retry(self, pages: DataFrame) -> IngestReport:
+        """Run again those of `pages` whose load has failed and not been made up for.
+
+        A retry is a new run that starts now: it has its own id and audit row, and is gated and
+        counted in the current month. It loads into its page's batch, unless a later page has.
         """
+        began = self._begin()
+        failed = self.journal.read().where(F.col("failure_reason").startswith(runs.LOAD_FAILED))
+        tried = self.journal.read().join(failed, "page_id", "semi").groupBy("page_id")
+        due = tried.agg(
+            (F.max("attempt") + 1).alias("attempt"),
+            F.bool_or(F.col("execution_status") == runs.SUCCESS).alias("recovered"),
+        ).where("NOT recovered")
+        again = {
+            "pipeline_run_id": hash_key("pipeline_run_id", F.concat_ws("|", "page_id", "attempt")),
+            "execution_start": F.lit(began),
+        }
+        attempts = summarize_pages(only_pages(pages, materialize(due))).withColumns(again)
+        return self._cycle(pages, attempts, began)
+
+    def attempts(self) -> DataFrame:
+        """Every run so far, with the counter after it and the raw rows that are still its own."""
+        run = ["page_id", "pipeline_run_id"]
+        held = self.raw.read().where("page_id IS NOT NULL").groupBy(run).count()
+        found = self.journal.read().join(held, run, "left")
+        outcome = ("source_name", "batch_id", "execution_status", "requests_used")
+        return found.selectExpr("page_id", "attempt", *outcome, "zeroifnull(count) AS stored_rows")
+
+    def _begin(self) -> datetime:
         if not self.usage.exists():
             # Every page would be skipped, and never be looked at again.
             raise FileNotFoundError(f"{self.warehouse} has no usage ledger; import or add sources")
         self._catch_up()
-        summaries = materialize(summarize_pages(self._unhandled(pages)))
-        if summaries.isEmpty():
+        return self.clock()
+
+    def _cycle(
+        self, pages: DataFrame, attempts: DataFrame, began: datetime, error: Column | None = None
+    ) -> IngestReport:
+        attempts = materialize(attempts)
+        if attempts.isEmpty():
             return IngestReport(self.journal.read([]), {})
 
-        outcomes = self._load(pages, summaries)
+        outcomes = self._load(pages, attempts, F.lit(error))
         cycle = self.journal.version().mark + 1
-        stamps = {"handled_at": F.lit(datetime.now(UTC)), "cycle": F.lit(cycle)}
+        stamps = {
+            "execution_end": after("execution_start", self.clock() - began),
+            "cycle": F.lit(cycle),
+            "batch_date": batch_date("batch_id"),
+        }
         self.journal.append(outcomes.withColumns(stamps), mark=cycle)
         self._catch_up()
 
-        handled = self.journal.read([cycle])
+        handled = self._outcomes_of(cycle)
         report = IngestReport(handled, dict(handled.groupBy("execution_status").count().collect()))
         logger.log(logging.WARNING if report.failed else logging.INFO, "Runs: %s", report.counts)
         return report
 
+    def _outcomes_of(self, cycle: int) -> DataFrame:
+        # Each earlier cycle made a version, so the folders of that many need not be opened.
+        return self.journal.written_between(cycle).where(F.col("cycle") == cycle)
+
     def _unhandled(self, pages: DataFrame) -> DataFrame:
         if not self.journal.exists():
             return pages
         offered = pages.select("page_id").distinct()
         return only_pages(pages, materialize(offered.join(self.journal.read(), "page_id", "anti")))
 
-    def _load(self, pages: DataFrame, summaries: DataFrame) -> DataFrame:
+    def _load(self, pages: DataFrame, attempts: DataFrame, known_error: Column) -> DataFrame:
         """Load what the gate lets through. If that fails, those runs fail and do not count."""
-        decide = partial(runs.decide_runs, summaries, self.usage.read(), self.monthly_limit)
-        outcomes = materialize(decide())
-        load = plan_load(pages, outcomes.where(F.col("execution_status") == runs.SUCCESS))
+        decide = partial(runs.decide_runs, attempts, self.usage.read(), self.monthly_limit)
+        outcomes = materialize(decide(known_error))
+        succeeded = F.col("execution_status") == runs.SUCCESS
+        # An empty page leaves no raw row, so only the journal knows that it was loaded.
+        earlier = stored_near(self.journal, outcomes)
         try:
-            load.store(self.raw)
+            load_pages(self.raw, pages, outcomes.where(succeeded), earlier.where(succeeded))
         except Exception as error:
             logger.exception("The load failed and left the raw table as it was")
-            first_line = str(error).partition("\n")[0]
-            return decide(load_error=f"The load failed: {first_line}")
+            return decide(F.lit(str(error).partition("\n")[0]))
         return outcomes
 
     def _catch_up(self) -> None:
@@ -112,14 +178,13 @@ class Ingestion:
 
     def _count_usage(self) -> None:
         for cycle in self._cycles_missing_from(self.usage):
-            ledger = runs.ledger_after(self.usage.read(), self.journal.read([cycle]))
+            ledger = runs.ledger_after(self.usage.read(), self._outcomes_of(cycle))
             self.usage.replace(ledger, mark=cycle)
 
     def _write_audit(self) -> None:
         try:
-            if cycles := self._cycles_missing_from(self.audit):
-                rows = runs.audit_rows(self.journal.read(cycles), F.col("handled_at"))
-                self.audit.append(rows, mark=cycles[-1])
+            for cycle in self._cycles_missing_from(self.audit):
+                self.audit.append(self._outcomes_of(cycle), mark=cycle)
         except Exception:
             logger.exception("The audit rows could not be written; the next call will add them")
 

@@ -28,9 +28,8 @@ def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn responses into whole raw records with their lineage, and warn about bad pages."""
-    waiting = read_table(spark, data_dir, "api_pages")
-    pages.log_bad_pages(pages.inspect_pages(waiting))
-    return stage_listings(pages.page_records(waiting).drop("batch_date"), ["flight_icao"])
+    records = pages.page_records(read_table(spark, data_dir, "api_pages"))
+    return stage_listings(records.drop("batch_date"), ["flight_icao"])
 
 
 def page_slice(
@@ -47,7 +46,7 @@ def batch_replace(spark: SparkSession, data_dir: str, *, warehouse: str | None =
     """Load all good pages over the raw table, without a budget, and show what each batch holds."""
     raw = _stored_copy(spark, data_dir, warehouse, "flights_raw")
     waiting = read_table(spark, data_dir, "api_pages")
-    batches.plan_load(waiting, pages.good_pages(waiting)).store(raw)
+    batches.load_pages(raw, waiting, materialize(pages.good_pages(waiting)))
     return batches.batch_contents(raw.read())
 
 
@@ -100,7 +99,7 @@ def run_audit(
     """Ingest every waiting page and show the run ledger afterwards, old and new runs alike."""
     ingestion = _ingestion(spark, data_dir, warehouse, limit)
     ingestion.run(read_table(spark, data_dir, "api_pages"))
-    return ingestion.audit.read().drop("execution_end")
+    return ingestion.audit.read()
 
 
 def quota_gate(

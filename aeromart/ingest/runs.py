@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.functions.keys import batch_id
 from aeromart.functions.times import utc_month
 from aeromart.operators.ordered import OrderedGroups
 from aeromart.operators.skew import lookup
@@ -14,6 +13,9 @@ FAILED = "FAILED"
 SKIPPED = "SKIPPED"
 QUOTA_EXHAUSTED = "Monthly API quota exhausted"
 
+# How the reason begins if the page was good, so that a retry can recover it.
+LOAD_FAILED = "The load failed: "
+
 FAILURE_REASONS = {
     "no_body": "The fetch returned no response",
     "bad_json": "The response is not one complete JSON object",
@@ -24,21 +26,25 @@ FAILURE_REASONS = {
 OUTCOME_SCHEMA = """
     page_id bigint, pipeline_run_id string, source_name string, batch_id string,
     execution_status string, rows_extracted bigint, rows_loaded bigint, rows_rejected bigint,
-    failure_reason string, fetched_at timestamp, usage_month string, requests_used bigint
+    failure_reason string, fetched_at timestamp, usage_month string, requests_used bigint,
+    attempt bigint, execution_start timestamp
 """
 
 
 def decide_runs(
-    summaries: DataFrame, ledger: DataFrame, limit: int, load_error: str | None = None
+    attempts: DataFrame, ledger: DataFrame, limit: int, load_error: Column
 ) -> DataFrame:
-    """The outcome of each page, as if every source's pages were run one after the other.
+    """The outcome of each run, as if every source's runs took place one after the other.
+
+    `attempts` are page summaries with the number of the `attempt` and its `execution_start`, whose
+    month is the one charged. A page for which `load_error` is not null cannot be loaded.
 
-    No replay is needed for that. Only a success raises the counter, so a run is within budget
-    exactly if the month's opening counter plus its earlier loadable pages is below `limit`.
-    `requests_used` is the counter after the run. With a `load_error`, no page is loadable.
+    No replay is needed. Only a success raises the counter, so a run is within budget exactly if
+    the month's opening counter plus its earlier loadable pages is below `limit`. `requests_used`
+    is the counter after the run.
     """
-    runs = summaries.withColumns(
-        {"usage_month": utc_month("fetched_at"), "problem": _problem(load_error)}
+    runs = attempts.withColumns(
+        {"usage_month": utc_month("execution_start"), "problem": _problem(load_error)}
     )
     loadable = F.col("problem").isNull()
     in_turn = OrderedGroups.of(runs, ["source_name", "usage_month"], ["fetched_at", "page_id"])
@@ -65,14 +71,18 @@ def decide_runs(
         "fetched_at",
         "usage_month",
         F.when(allowed, uncapped).otherwise(spent).alias("requests_used"),
+        "attempt",
+        "execution_start",
     )
 
 
 def ledger_after(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The usage ledger as each source's last run leaves it."""
+    order = ("execution_start", "fetched_at", "page_id")
+    run = F.struct(*order, "batch_id", "usage_month", "requests_used")
     last_runs = outcomes.groupBy("source_name").agg(
-        F.max(F.struct("fetched_at", "page_id", "usage_month", "requests_used")).alias("run"),
-        F.max(F.when(F.col("execution_status") == SUCCESS, F.col("fetched_at"))).alias("success"),
+        F.max(run).alias("run"),
+        F.max(F.when(F.col("execution_status") == SUCCESS, run)).alias("success"),
     )
     ran, succeeded = F.col("run").isNotNull(), F.col("success").isNotNull()
     changed = succeeded | (ran & ~F.col("usage_month").eqNullSafe(F.col("run.usage_month")))
@@ -84,25 +94,16 @@ def ledger_after(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
         "source_name",
         updated("requests_used_this_month", ran, F.col("run.requests_used")),
         updated("usage_month", ran, F.col("run.usage_month")),
-        updated("last_successful_run", succeeded, F.col("success")),
-        updated("last_batch_id", succeeded, batch_id("success")),
-        updated("updated_at", changed, F.col("run.fetched_at")),
-    )
-
-
-def audit_rows(outcomes: DataFrame, ended_at: Column) -> DataFrame:
-    """Outcomes as rows of the run ledger. A run lasts from its fetch until `ended_at`."""
-    return outcomes.withColumns(
-        {
-            "execution_start": F.col("fetched_at"),
-            "execution_end": F.greatest("fetched_at", ended_at),
-        }
+        updated("last_successful_run", succeeded, F.col("success.execution_start")),
+        updated("last_batch_id", succeeded, F.col("success.batch_id")),
+        updated("updated_at", changed, F.col("run.execution_start")),
     )
 
 
-def _problem(load_error: str | None) -> Column:
+def _problem(load_error: Column) -> Column:
     reasons = F.create_map(*(F.lit(text) for pair in FAILURE_REASONS.items() for text in pair))
-    return F.coalesce(F.try_element_at(reasons, "verdict"), F.lit(load_error))
+    unstored = F.concat(F.lit(LOAD_FAILED), load_error)
+    return F.coalesce(F.try_element_at(reasons, "verdict"), unstored)
 
 
 def _openings(runs: DataFrame, ledger: DataFrame) -> DataFrame:

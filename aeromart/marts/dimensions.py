@@ -7,6 +7,7 @@ distinct descriptions, the candidates, and then keeps one whole candidate per co
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ AIRCRAFT_COLUMNS = (
     "aircraft_type_icao",
 )
 
+MENTIONS_SCHEMA = "dimension string, description array<string>, mentions bigint"
+
 
 def is_offset(timezone: str) -> Column:
     """Whether a zone is a bare offset such as '+8', which says nothing about summer time."""
@@ -78,8 +81,9 @@ def airline_candidates(listings: DataFrame) -> DataFrame:
 
 
 def aircraft_candidates(listings: DataFrame) -> DataFrame:
-    """Every distinct description of an airframe."""
-    return listings.where("aircraft_icao24 IS NOT NULL").select(*AIRCRAFT_COLUMNS).distinct()
+    """Every distinct description of an airframe, and how often it occurs."""
+    described = listings.where("aircraft_icao24 IS NOT NULL").groupBy(*AIRCRAFT_COLUMNS)
+    return described.agg(F.count("*").alias("mentions"))
 
 
 @dataclass(frozen=True)
@@ -88,6 +92,7 @@ class Dimension:
 
     `preference` ranks the candidates of a `code`, ascending with nulls last. Its first entry is
     the business rule; the others only make the choice repeatable. `cleaning` applies after it.
+    `mentions` is SQL for how often the listings give a candidate.
     """
 
     table: str
@@ -99,6 +104,7 @@ class Dimension:
     code: Callable[[], Column]
     preference: Callable[[], list[Column | str]]
     cleaning: Callable[[], dict[str, Column]] = dict
+    mentions: str = "mentions"
 
     @property
     def schema(self) -> str:
@@ -112,15 +118,35 @@ class Dimension:
 
     def build(self, listings: DataFrame, built_at: datetime) -> DataFrame:
         """The dimension table: the cleaned winners with a surrogate key and the build time."""
-        cleaned = self.winners(listings).withColumns(self.cleaning())
-        return cleaned.select(
-            F.md5(self.code()).alias(self.key), *self.columns, F.lit(built_at).alias("updated_at")
+        return self._as_table(self.winners(listings), built_at)
+
+    def from_mentions(self, mentions: DataFrame, built_at: datetime) -> DataFrame:
+        """The dimension table of the listings that `count_mentions` has counted."""
+        values = (f"description[{place}] AS {name}" for place, name in enumerate(self.columns))
+        candidates = mentions.where(F.col("dimension") == self.table).selectExpr(*values)
+        return self._as_table(self._choose(candidates), built_at)
+
+    def revise(self, stored: DataFrame, mentions: DataFrame, built_at: datetime) -> DataFrame:
+        """Like `from_mentions`, with the `vanished` rows of codes that are no longer mentioned.
+
+        A row that stays as it is keeps its build time.
+        """
+        fresh = self.from_mentions(mentions, built_at).withColumn("vanished", F.lit(False))
+        versions = fresh.union(stored.withColumn("vanished", F.lit(True)))
+        distinct = versions.groupBy(self.key, *self.columns).agg(
+            F.min("updated_at").alias("updated_at"), F.min("vanished").alias("vanished")
         )
+        return keep_first(distinct, [self.key], ["vanished"])
 
     def merge(self, stored: DataFrame, listings: DataFrame, built_at: datetime) -> DataFrame:
         """The table after further listings. A row that stays the winner keeps its build time."""
         return self._choose(stored.unionByName(self.build(listings, built_at)), "updated_at")
 
+    def _as_table(self, winners: DataFrame, built_at: datetime) -> DataFrame:
+        return winners.withColumns(self.cleaning()).select(
+            F.md5(self.code()).alias(self.key), *self.columns, F.lit(built_at).alias("updated_at")
+        )
+
     def _choose(self, candidates: DataFrame, *last_resort: str) -> DataFrame:
         order = [F.asc_nulls_last(column) for column in (*self.preference(), *last_resort)]
         return keep_first(candidates, [self.code()], order)
@@ -147,6 +173,7 @@ AIRLINE = Dimension(
     candidates=airline_candidates,
     code=airline_code,
     preference=lambda: ["airline_name", "airline_iata", "airline_icao"],
+    mentions="marketing_mentions + operating_mentions",
 )
 
 AIRCRAFT = Dimension(
@@ -161,3 +188,27 @@ AIRCRAFT = Dimension(
 )
 
 DIMENSIONS = (AIRPORT, AIRLINE, AIRCRAFT)
+
+
+def count_mentions(listings: DataFrame) -> DataFrame:
+    """How often `listings` give each description of every dimension.
+
+    Unlike winners, counts can be taken back when listings are removed.
+    """
+    counts = (
+        dimension.candidates(listings).selectExpr(
+            f"'{dimension.table}' AS dimension",
+            f"array({', '.join(dimension.columns)}) AS description",
+            f"{dimension.mentions} AS mentions",
+        )
+        for dimension in DIMENSIONS
+    )
+    return reduce(DataFrame.unionByName, counts)
+
+
+def recount_mentions(stored: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """The counts of `count_mentions` after some listings have gone and others have come."""
+    taken_back = count_mentions(removed).withColumn("mentions", -F.col("mentions"))
+    entries = stored.union(taken_back).union(count_mentions(added))
+    totals = entries.groupBy("dimension", "description").agg(F.sum("mentions").alias("mentions"))
+    return totals.where("mentions > 0")

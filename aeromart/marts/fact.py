@@ -6,6 +6,7 @@ see `aeromart.marts.physical`.
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,9 @@ from aeromart.functions.keys import date_key, hash_key
 from aeromart.marts.dimensions import AIRCRAFT, AIRLINE, AIRPORT, Dimension, airline_code
 from aeromart.marts.staging import ROUTE_COLUMNS, routed_listings
 from aeromart.operators.skew import lookup
-from aeromart.operators.survivors import keep_first
+from aeromart.operators.survivors import keep_first, keep_top
+from aeromart.sources.scratch import materialize
+from aeromart.sources.sizes import is_small
 
 SCHEMA = """
     flight_key string, date_key bigint, departure_airport_key string, arrival_airport_key string,
@@ -30,7 +33,7 @@ SCHEMA = """
 """
 COLUMNS = tuple(column.split()[0] for column in SCHEMA.split(","))
 
-# The stored fact also keeps what a later merge needs to rank a row and to find its batch.
+# The stored fact also keeps what a later merge needs to rank a row, and the source of its batch.
 STORED_SCHEMA = f"""{SCHEMA},
     flight_identifier string, origin string, destination string, airline_iata string,
     source_name string, flight_date date
@@ -48,6 +51,11 @@ class _ForeignKey(NamedTuple):
     dimension: Dimension
     code: Callable[[], Column]
 
+    def known(self, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+        return dimensions[self.dimension.table].select(
+            self.dimension.code().alias("_code"), F.col(self.dimension.key).alias(self.column)
+        )
+
 
 _FOREIGN_KEYS = (
     _ForeignKey("departure_airport_key", AIRPORT, lambda: F.col("origin")),
@@ -77,8 +85,21 @@ def keep_winners(candidates: DataFrame, *last_resort: str) -> DataFrame:
 
     The order is total, so winners of parts can be ranked again to give the winners of the whole.
     """
-    order = ["is_codeshare", F.asc_nulls_last("airline_iata"), F.desc("ingestion_timestamp")]
-    return keep_first(candidates, GRAIN, [*order, "raw_id", *last_resort])
+    return keep_first(candidates, GRAIN, [*_preference(), *last_resort])
+
+
+def upsets(stored: DataFrame, challengers: DataFrame) -> DataFrame:
+    """What changes when eligible listings challenge fact rows, judged on the ranked columns alone.
+
+    Each row is the `raw_id` and `flight_date` of a challenger that `enters` the fact, or of a
+    stored row that has to leave it. A stored row beats its own copy.
+    """
+    ranked = (*GRAIN, "is_codeshare", "airline_iata", "ingestion_timestamp", "raw_id")
+    rivals = stored.selectExpr(*ranked, "false AS enters")
+    rivals = rivals.union(challengers.selectExpr(*ranked, "true"))
+    best_of_each_side = keep_first(rivals, [*GRAIN, "enters"], _preference())
+    placed = keep_top(best_of_each_side, GRAIN, [*_preference(), "enters"], 2, "place")
+    return placed.where("enters = (place = 1)").select("raw_id", "flight_date", "enters")
 
 
 def current_flights(listings: DataFrame) -> DataFrame:
@@ -91,16 +112,30 @@ def build_fact(
     listings: DataFrame, dimensions: Mapping[str, DataFrame], built_at: datetime
 ) -> DataFrame:
     """The fact, with keys looked up in the dimension tables; a code they lack gives a null key."""
-    flights = current_flights(listings)
-    for column, dimension, code in _FOREIGN_KEYS:
-        keys = dimensions[dimension.table].select(
-            dimension.code().alias("_code"), F.col(dimension.key).alias(column)
-        )
-        coded = flights.withColumn("_code", code())
-        flights = lookup(coded, keys, ["_code"], spread_by="raw_id").drop("_code")
+    flights = with_dimension_keys(current_flights(listings), listings, dimensions)
     return flights.withColumn("updated_at", F.lit(built_at))
 
 
+def with_dimension_keys(
+    flights: DataFrame, listings: DataFrame, dimensions: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Add the airport, airline and aircraft keys to `flights`, which were chosen from `listings`.
+
+    A dimension that is too large to broadcast is compared with the listings' distinct codes. If it
+    has them all, as it does when it was built from them, the keys are hashed in place and the wide
+    rows are not shuffled again.
+    """
+    large = [key for key in _FOREIGN_KEYS if not is_small(dimensions[key.dimension.table])]
+    incomplete = _with_unknown_codes(large, routed_listings(listings), dimensions) if large else []
+    hashed = [key.column for key in large if key.column not in incomplete]
+    flights = with_hashed_keys(materialize(flights) if incomplete else flights, *hashed)
+    for key in _FOREIGN_KEYS:
+        if key.column not in hashed:
+            coded = flights.withColumn("_code", key.code())
+            flights = lookup(coded, key.known(dimensions), ["_code"], spread_by="raw_id")
+    return flights.drop("_code")
+
+
 def with_hashed_keys(flights: DataFrame, *columns: str) -> DataFrame:
     """Add dimension keys without a join, for reports that do not need the dimensions themselves.
 
@@ -127,3 +162,21 @@ def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .where("old_loaded IS DISTINCT FROM new_loaded")
         .select(*GRAIN, change_type.alias("change_type"), "old_loaded", "new_loaded")
     )
+
+
+def _preference() -> list[Column | str]:
+    seller = F.asc_nulls_last("airline_iata")
+    return ["is_codeshare", seller, F.desc("ingestion_timestamp"), "raw_id"]
+
+
+def _with_unknown_codes(
+    keys: list[_ForeignKey], listings: DataFrame, dimensions: Mapping[str, DataFrame]
+) -> list[str]:
+    """The columns of those `keys` whose dimension lacks a code of `listings`."""
+
+    def unknown(key: _ForeignKey) -> DataFrame:
+        codes = listings.select(key.code().alias("_code")).dropna().distinct()
+        return codes.join(key.known(dimensions), "_code", "anti").select(F.lit(key.column))
+
+    lacking = reduce(DataFrame.union, map(unknown, keys)).distinct()
+    return [column for (column,) in lacking.collect()]

@@ -4,11 +4,16 @@ Delay and traffic belong to the aircraft movement, not to each ticket code sold
 reports build on this and not on the fact.
 """
 
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.functions.keys import date_key
 from aeromart.marts.dimensions import airline_code
-from aeromart.marts.staging import ROUTE_COLUMNS, routed_listings
+from aeromart.marts.fact import with_dimension_keys
+from aeromart.marts.staging import ROUTE_COLUMNS, SIDES, routed_listings
 from aeromart.operators.skew import lookup
 from aeromart.operators.survivors import keep_first
 
@@ -42,6 +47,23 @@ MEASURES = (
     "aircraft_icao24",
 )
 
+MART_SCHEMA = """
+    physical_flight_key string, date_key bigint, departure_airport_key string,
+    arrival_airport_key string, operating_airline_key string, marketing_airline_key string,
+    aircraft_key string, operating_carrier string, operating_number string, flight_status string,
+    is_shared boolean, codeshare_count bigint, departure_scheduled timestamp,
+    departure_estimated timestamp, departure_actual timestamp, departure_delay_minutes bigint,
+    departure_terminal string, departure_gate string, arrival_scheduled timestamp,
+    arrival_estimated timestamp, arrival_actual timestamp, arrival_delay_minutes bigint,
+    arrival_terminal string, arrival_gate string, raw_id string, batch_id string,
+    ingestion_timestamp timestamp, updated_at timestamp, flight_date date
+"""
+_MART_INPUTS = (
+    *MEASURES,
+    *(f"{side}_{detail}" for side in SIDES for detail in ("estimated", "terminal", "gate")),
+    *("airline_iata", "airline_icao", "batch_id", "ingestion_timestamp"),
+)
+
 
 def has_codeshare() -> Column:
     """Whether a listing names an operator. `is_codeshare` is also true for an empty codeshare."""
@@ -57,7 +79,6 @@ def with_operator(listings: DataFrame) -> DataFrame:
     shared = F.col("has_codeshare")
     carrier = F.when(shared, airline_code("codeshare_")).otherwise(airline_code())
     number = F.when(shared, F.col("codeshare_flight_number")).otherwise(F.col("flight_number"))
-    lone = F.expr("if(operating_carrier IS NULL OR operating_number IS NULL, raw_id, NULL)")
     roles = {
         "operating_carrier": F.upper(carrier),
         "operating_number": number,
@@ -66,7 +87,7 @@ def with_operator(listings: DataFrame) -> DataFrame:
     return (
         listings.withColumn("has_codeshare", has_codeshare())
         .withColumns(roles)
-        .withColumn("lone_raw_id", lone)
+        .withColumn("lone_raw_id", _lone_raw_id())
     )
 
 
@@ -80,8 +101,8 @@ def winning_listings(listings: DataFrame) -> DataFrame:
     return keep_first(with_operator(routed_listings(listings)), GROUPING, preference())
 
 
-def physical_flights(listings: DataFrame) -> DataFrame:
-    """One row per physical flight, with the number of codeshares sold for it.
+def physical_flights(listings: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """One row per physical flight, with its winner's `measures` and the codeshares sold for it.
 
     Counting them takes a second shuffle, over one row per flight and codeshare. That avoids
     gathering a flight's codeshares into one set.
@@ -92,28 +113,58 @@ def physical_flights(listings: DataFrame) -> DataFrame:
         with_operator(routed_listings(listings)), [*GROUPING, *offer], preference()
     )
     flights = offers.groupBy(*GROUPING).agg(
-        F.min_by(F.struct("raw_id", *MEASURES), F.struct(*preference())).alias("winner"),
+        F.min_by(F.struct("raw_id", *measures), F.struct(*preference())).alias("winner"),
         F.count_if(shared).alias("codeshare_count"),
     )
     return flights.selectExpr(
         "winner.raw_id",
         *IDENTITY,
-        *(f"winner.{name}" for name in MEASURES),
+        *(f"winner.{name}" for name in measures),
         "codeshare_count",
         "codeshare_count > 0 AS is_shared",
     )
 
 
-def with_operating_airline(flights: DataFrame, dim_airline: DataFrame) -> DataFrame:
-    """Add the dimension key and name of the carrier that flies each flight.
+def build_mart(
+    listings: DataFrame, dimensions: Mapping[str, DataFrame], built_at: datetime
+) -> DataFrame:
+    """Physical flights as a fact table. A flight's key is the hash of its identity."""
+    flights = with_dimension_keys(physical_flights(listings, _MART_INPUTS), listings, dimensions)
+    identity = F.struct(*IDENTITY, _lone_raw_id().alias("lone_raw_id"))
+    return with_operating_airline(flights, dimensions["dim_airline"]).withColumns(
+        {
+            "physical_flight_key": F.md5(F.to_json(identity)),
+            "date_key": date_key("flight_date"),
+            "marketing_airline_key": F.col("airline_key"),
+            "updated_at": F.lit(built_at),
+        }
+    )
+
+
+def operating_airlines(dim_airline: DataFrame) -> DataFrame:
+    """The dimension key and name of each `operating_carrier`.
 
-    The dimension keeps every spelling of a code. The smallest one stands for them all, so no
-    flight is repeated.
+    The dimension keeps every spelling of a code. The smallest one stands for them all.
     """
     spellings = dim_airline.withColumn("operating_carrier", F.upper(airline_code()))
-    carriers = keep_first(spellings, ["operating_carrier"], [airline_code()]).selectExpr(
+    return keep_first(spellings, ["operating_carrier"], [airline_code()]).selectExpr(
         "operating_carrier",
         "airline_key AS operating_airline_key",
         "airline_name AS operating_airline_name",
     )
+
+
+def with_operating_airline(flights: DataFrame, dim_airline: DataFrame) -> DataFrame:
+    """Add the dimension key and name of the carrier that flies each flight."""
+    carriers = operating_airlines(dim_airline)
     return lookup(flights, carriers, ["operating_carrier"], spread_by="raw_id")
+
+
+def with_outdated_airline(rows: DataFrame, dim_airline: DataFrame) -> DataFrame:
+    """Those of `rows` whose operating carrier has come to be known by another spelling."""
+    current = operating_airlines(dim_airline).toDF("operating_carrier", "key", "name")
+    return rows.join(current, "operating_carrier").where("key != operating_airline_key")
+
+
+def _lone_raw_id() -> Column:
+    return F.expr("if(operating_carrier IS NULL OR operating_number IS NULL, raw_id, NULL)")

@@ -14,7 +14,7 @@ from aeromart.marts import calendar, dimensions, fact, physical
 from aeromart.marts.dimensions import AIRCRAFT, AIRLINE, AIRPORT, Dimension
 from aeromart.marts.inputs import read_fact_rows, read_listings, read_listings_once
 from aeromart.marts.staging import LISTING_COLUMNS, stage_listings
-from aeromart.marts.store import PRIMARY_KEYS, Marts, mart_listings
+from aeromart.marts.store import PRIMARY_KEYS, Marts, expose, mart_listings
 from aeromart.sources.scratch import materialize, work_folder
 from aeromart.sources.tables import read_table
 
@@ -156,7 +156,7 @@ def fact_reload_changes(
     marts = _marts(spark, warehouse)
     marts.rebuild(raw)
     load = batches.plan_load(waiting, pages.good_pages(waiting))
-    return marts.reload(load.applied_to(raw), load)
+    return marts.reload(raw, load)
 
 
 def physical_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +165,16 @@ def physical_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return physical.physical_flights(listings)
 
 
+def publish_physical_flights(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """Store physical flights with all their keys beside the marts, as fact_physical_flight."""
+    marts = Marts(spark, warehouse or work_folder(spark, "marts"), physical_flights=True)
+    marts.rebuild(read_table(spark, data_dir, "flights_raw"))
+    expose({"fact_physical_flight": marts.physical.read().drop("flight_date")})
+    return spark.sql("SELECT * FROM fact_physical_flight")
+
+
 def operating_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each physical flight the airline that flies it, beside the one that listed it."""
     listings = read_listings_once(spark, data_dir, *physical.IDENTITY_INPUTS, "airline_name")
@@ -185,6 +195,6 @@ def _marts(spark: SparkSession, warehouse: str | None) -> Marts:
 def _publish_dimension(dimension: Dimension, marts: Marts, data_dir: str) -> DataFrame:
     listings = read_listings(marts.spark, data_dir, *dimension.listing_columns)
     dimension.winners(listings).createOrReplaceTempView(dimension.view)
-    table = marts.dimensions[dimension.table]
+    table = marts.dimensions.tables[dimension.table]
     table.replace(dimension.build(listings, datetime.now(UTC)))
     return table.read()

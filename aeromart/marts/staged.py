@@ -5,12 +5,11 @@ the few columns that they need from it instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aeromart.marts.staging import LISTING_SCHEMA, stage_listings
 from aeromart.sources.scratch import materialize
-from aeromart.sources.stored import StoredTable, partition_values
-from aeromart.sources.tables import stored_input
+from aeromart.sources.stored import StoredTable
+from aeromart.sources.tables import RAW_KEY, stored_input
 
 
 class StagedListings:
@@ -32,12 +31,11 @@ class StagedListings:
         if not self.table.exists():
             self.table.replace(stage_listings(self.raw.read()), mark=current)
         elif not self.is_current():
-            removed, added = self.raw.changes_since(self.table.version().mark, "raw_id")
+            removed, added = self.raw.changes(self.table.version().mark, current, RAW_KEY)
             removed = materialize(removed.select("raw_id", "batch_date"))
 
             def caught_up(stored: DataFrame) -> DataFrame:
                 new = stage_listings(added).selectExpr(stored.columns)
                 return stored.join(removed, "raw_id", "anti").unionByName(new)
 
-            days = partition_values(removed, F.col("batch_date"))
-            self.table.update(days, caught_up, mark=current)
+            self.table.update(self.table.partitions_of(removed), caught_up, mark=current)

@@ -1,19 +1,26 @@
 """The stored star schema: full rebuilds, and updates that rewrite only the dates they touch."""
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.ingest.batches import BATCH, BatchLoad, rows_in, rows_outside
-from aeromart.marts import calendar, fact
+from aeromart.ingest.batches import BATCH, BatchLoad, rows_in, stored_rows_in
+from aeromart.marts import calendar, fact, physical
+from aeromart.marts.dimension_store import StoredDimensions
 from aeromart.marts.dimensions import DIMENSIONS
-from aeromart.marts.staging import LISTING_COLUMNS, stage_listings
+from aeromart.marts.staging import LISTING_COLUMNS, routed_listings, stage_listings
+from aeromart.operators.skew import lookup
 from aeromart.sources.concurrent import run_together
 from aeromart.sources.scratch import materialize
-from aeromart.sources.sizes import is_small
-from aeromart.sources.stored import StoredTable, partition_values
+from aeromart.sources.stored import NO_MARK, StoredTable
+from aeromart.sources.tables import RAW_KEY
+
+# Gives the raw rows of the batches in a table of source_name and batch_id.
+BatchReader = Callable[[DataFrame], DataFrame]
 
 PRIMARY_KEYS = {
     "fact_flight": "flight_key",
@@ -42,116 +49,171 @@ def expose(models: dict[str, DataFrame]) -> None:
 class Marts:
     """The fact and its four dimensions in a warehouse folder.
 
-    Dimensions are always written before the fact, and each table changes all at once. A job that
-    stops halfway leaves every table readable and can simply be run again.
+    With `physical_flights`, or once their table exists, builds and updates also keep the fact of
+    those. Each table changes all at once, and the flight fact after all others. A job that stops
+    halfway leaves every table readable and can simply be run again.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: str, last_day: date = calendar.LAST_DAY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        warehouse: str,
+        last_day: date = calendar.LAST_DAY,
+        *,
+        physical_flights: bool = False,
+    ):
+        def table(name: str, schema: str, partition_by: str) -> StoredTable:
+            return StoredTable(spark, f"{warehouse}/{name}", schema, partition_by)
+
         self.spark = spark
-        self.last_day = last_day
-        schemas = {"dim_date": calendar.SCHEMA, **{d.table: d.schema for d in DIMENSIONS}}
-        self.dimensions = {
-            name: StoredTable(spark, f"{warehouse}/{name}", schema)
-            for name, schema in schemas.items()
-        }
-        self.fact = StoredTable(
-            spark, f"{warehouse}/fact_flight", fact.STORED_SCHEMA, "flight_date"
-        )
+        self.dimensions = StoredDimensions(spark, warehouse, last_day)
+        self.fact = table("fact_flight", fact.STORED_SCHEMA, "flight_date")
+        self.physical = table("fact_physical_flight", physical.MART_SCHEMA, "flight_date")
+        self._keeps_physical = physical_flights or self.physical.exists()
+        # Which batches list, or once listed, flights of which date.
+        columns = "source_name string, batch_id string, flight_date date, flight_month date"
+        self._batch_dates = table("batch_flight_dates", columns, "flight_month")
 
     def read(self) -> dict[str, DataFrame]:
         """The five marts by name, with their published columns."""
         published = self.fact.read().selectExpr(*fact.COLUMNS)
-        return {"fact_flight": published, **self._read_dimensions()}
+        return {"fact_flight": published, **self.dimensions.read()}
 
     def rebuild(
-        self, raw: DataFrame, *, strict: bool = False, mark: int | None = None
+        self, raw: DataFrame, *, strict: bool = False, mark: int = NO_MARK
     ) -> dict[str, DataFrame]:
-        """Replace all marts with a build from `raw`; expose and return the staging models."""
+        """Replace all marts with a build from `raw`; expose and return the staging models.
+
+        `mark` is the version of the warehouse's raw table that `raw` is, if it is one.
+        """
         built_at = datetime.now(UTC)
         listings = materialize(mart_listings(raw, strict=strict))
-        tables = {dimension.table: dimension.build(listings, built_at) for dimension in DIMENSIONS}
-        tables["dim_date"] = calendar.calendar(self.spark, last=self.last_day)
-        self._replace_dimensions(tables)
-        self.fact.replace(fact.build_fact(listings, self._read_dimensions(), built_at), mark=mark)
+        index = partial(self._batch_dates.replace, _batch_dates(listings))
+        self.dimensions.rebuild(listings, built_at, mark, meanwhile=index)
+        dimensions = self.dimensions.read()
+        if self._keeps_physical:
+            self.physical.replace(physical.build_mart(listings, dimensions, built_at))
+        self.fact.start_over(fact.build_fact(listings, dimensions, built_at), mark=mark)
         models = staging_models(listings)
         expose(models)
         return models
 
     def merge(self, listings: DataFrame) -> None:
-        """Upsert further `mart_listings`, however late, with the outcome of a full rebuild.
+        """Upsert further `mart_listings`, however late, into the five marts, as a rebuild would.
 
         A replay changes nothing. `listings` is read several times.
         """
-        challengers = self._resolve(listings)
-        dates = partition_values(fact.eligible_listings(listings), F.col("flight_date"))
-        self.fact.update(dates, lambda stored: _best(stored, challengers))
-
-    def reload(self, raw: DataFrame, load: BatchLoad, *, mark: int | None = None) -> DataFrame:
-        """Carry a load into the marts and return the fact's changes. `raw` is the table after it.
+        built_at = datetime.now(UTC)
+        self.dimensions.merge(listings, built_at)
+        self._upsert(listings, self.fact.read([]), built_at, mark=None)
 
-        A flight whose winning listing was replaced may fall back to one in any other batch. Only
-        if there are such flights is `raw` searched. Dimension rows that only removed listings had
-        named stay until the next rebuild.
-        """
-        orphans = rows_in(self.fact.read(), load.batches).select("flight_date", "flight_key")
-        orphans = materialize(orphans.distinct())
-        contenders = load.records.select(raw.columns).unionByName(_rows_of_flights(raw, orphans))
-        listings = materialize(mart_listings(contenders))
-        challengers = self._resolve(listings)
-
-        touched = fact.eligible_listings(listings).unionByName(orphans, allowMissingColumns=True)
-        dates = partition_values(touched, F.col("flight_date"))
-        old = self.fact.read(dates)
-        self.fact.update(
-            dates, lambda stored: _best(rows_outside(stored, load.batches), challengers), mark=mark
-        )
-        return fact.fact_changes(old, self.fact.read(dates))
+    def reload(self, raw: DataFrame, load: BatchLoad) -> DataFrame:
+        """Carry a load into marts that were built from `raw`, and return the fact's changes."""
+        before = self.fact.version().number
+        added = load.records.select(raw.columns)
+        self._apply(rows_in(raw, load.batches), added, partial(rows_in, load.applied_to(raw)))
+        changes = self.fact.changes(before, self.fact.version().number, ["raw_id"])
+        return fact.fact_changes(*changes)
 
     def follow(self, raw: StoredTable, *, incremental: bool = False) -> None:
-        """Catch up with a stored raw table. The fact's mark is the raw version that it shows."""
-        shown, current = self.fact.version().mark, raw.version().number
-        if shown == current:
-            return
-        if not incremental or shown < 1:
-            self.rebuild(raw.read(), mark=current)
+        """Catch up with a stored raw table. The fact's mark is the raw version that it shows.
+
+        An update that stopped halfway is finished before the next one begins. Marts that were
+        built from anything else are rebuilt.
+        """
+        shown, begun, current = self.fact.version().mark, self.dimensions.mark, raw.version().number
+        complete = min(shown, begun) > 0 and self._keeps_physical == self.physical.exists()
+        if not complete or (shown != current and not incremental):
+            self.rebuild(raw.read(number=current), mark=current)
             return
-        removed, added = raw.changes_since(shown, "raw_id")
-        replaced = materialize(removed.select(*BATCH).distinct())
-        self.reload(raw.read(), BatchLoad(replaced, added), mark=current)
-
-    def _resolve(self, listings: DataFrame) -> DataFrame:
-        """Add what `listings` describe to the stored dimensions, and give their fact rows."""
-        built_at, stored = datetime.now(UTC), self._read_dimensions()
-        tables = {d.table: d.merge(stored[d.table], listings, built_at) for d in DIMENSIONS}
-        if stored["dim_date"].where(F.col("full_date") >= self.last_day).isEmpty():
-            tables["dim_date"] = calendar.calendar(self.spark, last=self.last_day)
-        self._replace_dimensions(tables)
-        return fact.build_fact(listings, self._read_dimensions(), built_at)
-
-    def _read_dimensions(self) -> dict[str, DataFrame]:
-        return {name: table.read() for name, table in self.dimensions.items()}
-
-    def _replace_dimensions(self, tables: dict[str, DataFrame]) -> None:
-        writes = (partial(self.dimensions[name].replace, rows) for name, rows in tables.items())
+        for old, new in pairwise(sorted({shown, begun, current})):
+            rows_of = partial(stored_rows_in, raw, version=new)
+            self._apply(*raw.changes(old, new, RAW_KEY), rows_of, mark=new)
+        self.dimensions.settle()
+
+    def _apply(
+        self,
+        removed: DataFrame,
+        added: DataFrame,
+        rows_of: BatchReader,
+        mark: int | None = None,
+    ) -> None:
+        """Take raw rows out and put others in. `rows_of` reads batches as they are afterwards.
+
+        A flight that loses its winning listing may fall back to one in another batch. Only then,
+        or for physical flights, are the batches that list the same dates read again.
+        """
+        built_at, resumed = datetime.now(UTC), mark == self.dimensions.mark
+        gone, new = (materialize(mart_listings(rows)) for rows in (removed, added))
+        airlines = self.dimensions.read()["dim_airline"]
+        writes = [
+            partial(self.dimensions.update, gone, new, built_at, mark),
+            partial(self._batch_dates.append, _batch_dates(new)),
+        ]
         run_together(self.spark, writes)
 
-
-def _best(stored: DataFrame, challengers: DataFrame) -> DataFrame:
-    """The winner of each flight. A stored row beats its own copy, and so keeps its build time."""
-    rivals = stored.unionByName(challengers.selectExpr(stored.columns))
-    return fact.keep_winners(rivals, "updated_at")
-
-
-def _rows_of_flights(raw: DataFrame, flights: DataFrame) -> DataFrame:
-    """The raw rows that may list one of `flights`, found by parsing just the fields of the key.
-
-    If the flights are too many to broadcast, all rows of their dates are taken. Ranking those
-    again costs less than shuffling whole records to pick the right ones.
-    """
-    dates = partition_values(flights, F.col("flight_date"))
-    keyed = fact.eligible_listings(stage_listings(raw, fact.GRAIN_INPUTS))
-    rows = keyed.where(F.col("flight_date").cast("string").isin(dates))
-    if is_small(flights):
-        keys = F.broadcast(flights.select("flight_key"))
-        rows = rows.withColumn("flight_key", fact.flight_key()).join(keys, "flight_key", "semi")
-    return rows.select(raw.columns)
+        stored = self.fact.read_near(gone)
+        orphans = materialize(stored.join(gone, "raw_id", "semi").select("raw_id", "flight_date"))
+        unsettled = routed_listings(gone.union(new)) if self._keeps_physical else orphans
+        dates = materialize(unsettled.select("flight_date").distinct())
+        others = new.limit(0) if dates.isEmpty() else self._listings_on(dates, rows_of)
+        if self._keeps_physical:
+            self._renew_physical(dates, others, built_at)
+            self._rekey_physical(None if resumed else airlines)
+        self._upsert(new.unionByName(others), orphans, built_at, mark)
+        self.dimensions.settle()
+
+    def _listings_on(self, dates: DataFrame, rows_of: BatchReader) -> DataFrame:
+        index = self._batch_dates.read_near(_with_month(dates))
+        batches = lookup(index, dates, ["flight_date"], spread_by="source_name", how="semi")
+        listings = mart_listings(rows_of(materialize(batches.select(*BATCH).distinct())))
+        return materialize(lookup(listings, dates, ["flight_date"], spread_by="raw_id", how="semi"))
+
+    def _upsert(
+        self, listings: DataFrame, orphans: DataFrame, built_at: datetime, mark: int | None
+    ) -> None:
+        """Rewrite only the dates on which a row leaves the fact; new flights are just added."""
+        challengers, orphans = fact.eligible_listings(listings), orphans["raw_id", "flight_date"]
+        stored = self.fact.read_near(challengers)
+        upsets = materialize(fact.upsets(stored.join(orphans, "raw_id", "anti"), challengers))
+        leaving = orphans.union(upsets.where("NOT enters").drop("enters"))
+        entering = listings.join(upsets.where("enters"), "raw_id", "semi")
+        entrants = fact.build_fact(entering, self.dimensions.read(), built_at)
+
+        def changed(rows: DataFrame) -> DataFrame:
+            return entrants.select(rows.columns).unionByName(rows.join(leaving, "raw_id", "anti"))
+
+        self.fact.update(self.fact.partitions_of(leaving), changed, mark=mark)
+
+    def _renew_physical(self, dates: DataFrame, listings: DataFrame, built_at: datetime) -> None:
+        """Codeshares cannot be counted from a winner, so `dates` are built from all `listings`."""
+        renewed = physical.build_mart(listings, self.dimensions.read_settled(), built_at)
+
+        def changed(rows: DataFrame) -> DataFrame:
+            others = lookup(rows, dates, ["flight_date"], spread_by="raw_id", how="anti")
+            return renewed.select(rows.columns).unionByName(others)
+
+        self.physical.update(self.physical.partitions_of(dates), changed)
+
+    def _rekey_physical(self, old_airlines: DataFrame | None) -> None:
+        """Follow carriers to their new spelling; search for them unless there surely are none."""
+        airlines = self.dimensions.read_settled()["dim_airline"]
+        if old_airlines is not None:
+            known = physical.operating_airlines(old_airlines)
+            if physical.with_outdated_airline(known, airlines).isEmpty():
+                return
+        keyed = self.physical.read()["flight_date", "operating_carrier", "operating_airline_key"]
+        outdated = physical.with_outdated_airline(keyed.distinct(), airlines)
+
+        def rekeyed(rows: DataFrame) -> DataFrame:
+            return physical.with_operating_airline(rows.drop("operating_airline_key"), airlines)
+
+        self.physical.update(self.physical.partitions_of(outdated), rekeyed)
+
+
+def _batch_dates(listings: DataFrame) -> DataFrame:
+    return _with_month(routed_listings(listings).select(*BATCH, "flight_date").distinct())
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("flight_month", F.trunc("flight_date", "month"))

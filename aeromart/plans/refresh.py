@@ -24,7 +24,7 @@ class RefreshReport:
 class Refresh:
     """Ingestion, the star schema and its check report in one warehouse folder.
 
-    The marts remember the version of the raw table that they show, and the report that of the fact.
+    The marts remember the version of the raw table that they show, and the report the marts'.
     A rerun therefore does just the stages that are behind, and nothing if none is.
     """
 
@@ -34,9 +34,11 @@ class Refresh:
         warehouse: str,
         monthly_limit: int = MONTHLY_LIMIT,
         last_day: date = LAST_DAY,
+        *,
+        physical_flights: bool = False,
     ):
         self.ingestion = Ingestion(spark, warehouse, monthly_limit)
-        self.marts = Marts(spark, warehouse, last_day)
+        self.marts = Marts(spark, warehouse, last_day, physical_flights=physical_flights)
         self.check_report = StoredTable(spark, f"{warehouse}/check_report", checks.REPORT_SCHEMA)
 
     def run(self, pages: DataFrame, *, incremental: bool = False) -> RefreshReport:
@@ -47,5 +49,6 @@ class Refresh:
         runs = self.ingestion.run(pages)
         self.marts.follow(self.ingestion.raw, incremental=incremental)
         outcomes = checks.run_checks(self.marts.read())
-        self.check_report.replace(outcomes, mark=self.marts.fact.version().number)
+        checked = [self.marts.fact, *self.marts.dimensions.tables.values()]
+        self.check_report.replace(outcomes, mark=sum(table.version().number for table in checked))
         return RefreshReport(runs, self.check_report.read())

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that a shuffle feeds."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -4,7 +4,7 @@ Overwriting Parquet in place destroys the old rows before the new ones are safe,
 partition, and pulls files from under running readers. So each write goes to a new folder, and
 then a small version file names the folders that make up the table:
 
-    data/write=<id>/[<partition column>=<value>/]*.parquet
+    data/write=<id>/[<partition column>=<value>/[bucket=<number>/]]*.parquet
     versions/0000000007.json
 
 Nothing is ever deleted; `unused_folders` tells a retention job what may go. A table has one
@@ -15,18 +15,24 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from aeromart.sources.files import Folder
 from aeromart.sources.sizes import is_small, shuffle_partitions
 
 NO_MARK = -1
 
+# Dates come from untrusted records. Those outside this span get no folder of their own, but share
+# that of null, where a further column keeps their value.
+PARTITIONED_DAYS = (date(2015, 1, 1), date(2044, 12, 31))
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OVERFLOW = "_overflow_day"
 
 
 class Version(NamedTuple):
@@ -37,54 +43,90 @@ class Version(NamedTuple):
     number: int
     mark: int
     folders: list[str]
+    bucket: str | None = None
 
 
 class StoredTable:
-    """A table with a declared schema, optionally partitioned by a date or integer column.
+    """A table with a declared schema, optionally partitioned by a column.
+
+    `bucket` is SQL for a small number that splits each partition further. A table keeps the one
+    that it was first written with.
 
     Every write takes an optional `mark`, a growing number such as a micro-batch id. It is stored
     with the rows, and a write whose mark is not new is skipped. That makes a replay harmless.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        bucket: str | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self._by_day = bool(partition_by) and self.schema[partition_by].dataType == DateType()
         self._root = Folder(spark, path)
-        self._unwritten = Version(" ".join(schema.split()), partition_by, 0, NO_MARK, [])
+        self._seen = Version(" ".join(schema.split()), partition_by, 0, NO_MARK, [], bucket)
 
     def version(self) -> Version:
-        """The newest complete version."""
-        return _newest_version(self._root) or self._unwritten
+        """The newest complete version. Only the first call lists the others."""
+        newest = self._seen if self._seen.number else _newest_version(self._root) or self._seen
+        while self._root.has(_version_file(newest.number + 1)):
+            newest = _read_version(self._root, newest.number + 1)
+        self._seen = newest
+        return newest
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self.version().number > 0
 
     def partitions(self) -> list[str]:
-        """The partition values that have rows, as text."""
+        """The partitions that have rows."""
         return sorted({_partition_of(folder) for folder in self.version().folders})
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not affect the result."""
-        folders = self.version().folders
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which `rows` belong. For dates, `PARTITIONED_DAYS` bounds them."""
+        null = F.lit(_NULL_PARTITION)
+        levels = (F.coalesce(value.cast("string"), null) for value in self._levels().values())
+        return [name for (name,) in rows.select(F.concat_ws("/", *levels)).distinct().collect()]
+
+    def read(
+        self, partitions: Collection[object] | None = None, number: int | None = None
+    ) -> DataFrame:
+        """All rows or those of some partitions, in the current version or that of `number`.
+
+        Later writes do not affect the result.
+        """
+        folders = self._folders_in(number)
         if partitions is not None:
             wanted = _partition_names(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+            folders = {folder for folder in folders if _partition_of(folder) in wanted}
         return self._scan(folders)
 
-    def changes_since(self, number: int, key: str) -> tuple[DataFrame, DataFrame]:
-        """The rows removed and those added since a version, reading only folders that differ."""
-        then, now = set(_read_version(self._root, number).folders), set(self.version().folders)
-        old, new = self._scan(then - now), self._scan(now - then)
-        return old.join(new, key, "anti"), new.join(old, key, "anti")
+    def read_near(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """The stored rows of the partitions in which `rows` belong."""
+        return self.read(self.partitions_of(rows) if self.exists() else [], number)
+
+    def written_between(self, old: int, new: int | None = None) -> DataFrame:
+        """The rows in the folders that version `new` has and version `old` has not."""
+        return self._scan(self._folders_in(new) - self._folders_in(old))
+
+    def changes(self, old: int, new: int, key: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows removed and those added between two versions, from the folders that differ."""
+        before, after = self.written_between(new, old), self.written_between(old, new)
+        return before.join(after, key, "anti"), after.join(before, key, "anti")
 
     def replace(self, rows: DataFrame, *, mark: int | None = None) -> None:
         """Make `rows` the whole table."""
         self._write(lambda: rows, lambda folder: False, mark)
 
+    def start_over(self, rows: DataFrame, *, mark: int = NO_MARK) -> None:
+        """Make `rows` the whole table and `mark` its mark, whatever that was before."""
+        self._commit(self.version()._replace(mark=mark, folders=[]), rows)
+
     def append(self, rows: DataFrame, *, mark: int | None = None) -> None:
         """Add `rows` without rewriting any stored row."""
         self._write(lambda: rows, lambda folder: True, mark)
@@ -116,7 +158,7 @@ class StoredTable:
         evaluated twice.
         """
         rows = rows.selectExpr(self.schema.names)
-        partitions = partition_values(rows, F.col(self.partition_by))
+        partitions = self.partitions_of(rows)
         self.update(partitions, lambda stored: combine(stored.unionByName(rows)), mark=mark)
 
     def compact(self) -> None:
@@ -136,47 +178,68 @@ class StoredTable:
         written = (name for write in self._root.names("data") for name in self._folders_of(write))
         return [f"{self._root.path}/data/{name}" for name in written if name not in live]
 
+    def _folders_in(self, number: int | None) -> set[str]:
+        if number is None:
+            return set(self.version().folders)
+        return set(_read_version(self._root, number).folders) if number else set()
+
+    def _levels(self) -> dict[str, Column]:
+        """What names a row's folder on each level."""
+        value, bucket = F.col(self.partition_by), self.version().bucket
+        if self._by_day:
+            value = F.when(value.between(*PARTITIONED_DAYS), value)
+        return {self.partition_by: value} | ({"bucket": F.expr(bucket)} if bucket else {})
+
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             nulls = (f"NULL AS {name}" for name in self.schema.names)
             return self.spark.range(0).selectExpr(*nulls).limit(0).to(self.schema)
-        data = f"{self._root.path}/data"
-        reader = self.spark.read.schema(self.schema).option("basePath", data)
+        data, day = f"{self._root.path}/data", self.partition_by
+        schema = StructType(list(self.schema)).add(_OVERFLOW, DateType())
+        reader = self.spark.read.schema(schema).option("basePath", data)
         files = reader.parquet(*(f"{data}/{name}" for name in sorted(folders)))
+        if self._by_day and any(_NULL_PARTITION in folder for folder in folders):
+            # As two branches, so that a filter on the day still skips folders.
+            others = files.where(F.isnull(day)).withColumn(day, F.col(_OVERFLOW))
+            files = files.where(F.isnotnull(day)).union(others)
         return files.selectExpr(self.schema.names)
 
     def _write(
         self, rows: Callable[[], DataFrame], stays: Callable[[str], bool], mark: int | None
     ) -> None:
         old = self.version()
-        if mark is not None and mark <= old.mark:
-            return
-        write = f"write=v{old.number + 1}-{uuid.uuid4().hex[:12]}"
-        self._writer(rows()).parquet(f"{self._root.path}/data/{write}")
-        new = self._unwritten._replace(
-            number=old.number + 1,
-            mark=old.mark if mark is None else mark,
-            folders=[*filter(stays, old.folders), *self._folders_of(write)],
-        )
+        if mark is None or mark > old.mark:
+            kept = old._replace(folders=[*filter(stays, old.folders)])
+            self._commit(kept if mark is None else kept._replace(mark=mark), rows())
+
+    def _commit(self, kept: Version, rows: DataFrame) -> None:
+        write = f"write=v{kept.number + 1}-{uuid.uuid4().hex[:12]}"
+        self._writer(rows).parquet(f"{self._root.path}/data/{write}")
+        new = kept._replace(number=kept.number + 1, folders=kept.folders + self._folders_of(write))
         self._root.create_text(_version_file(new.number), json.dumps(new._asdict(), indent=1))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.selectExpr(self.schema.names).to(self.schema)
         if not self.partition_by:
             return rows.write
+        levels = self._levels()
+        if not self._by_day:
+            return rows.withColumns(levels).write.partitionBy(*levels)
+        overflow = F.when(levels[self.partition_by].isNull(), F.col(self.partition_by))
+        rows = rows.withColumns({_OVERFLOW: overflow, **levels})
         if is_small(rows):
             # The time goes into opening files, which rebalancing would leave to a single task.
-            rows = rows.repartition(shuffle_partitions(rows), self.partition_by)
+            rows = rows.repartition(shuffle_partitions(rows), *levels)
         else:
             # This gives a small partition one file, and splits a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        return rows.write.partitionBy(self.partition_by)
+            rows = rows.hint("rebalance", *levels)
+        return rows.write.partitionBy(*levels)
 
     def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]
-        names = self._root.names(f"data/{write}")
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+        pattern = "/".join(["data", write, *(f"{level}=*" for level in self._levels())])
+        return [folder.removeprefix("data/") for folder in self._root.matches(pattern)]
 
 
 def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, StoredTable]:
@@ -189,11 +252,6 @@ def stored_tables(spark: SparkSession, warehouse: str) -> dict[str, StoredTable]
     return tables
 
 
-def partition_values(rows: DataFrame, value: Column) -> list[str | None]:
-    """The distinct days or hours of `rows`, as text. The calendar bounds what is collected."""
-    return [row[0] for row in rows.select(value.cast("string")).distinct().collect()]
-
-
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
@@ -212,4 +270,4 @@ def _partition_names(values: Collection[object]) -> set[str]:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return "/".join(level.partition("=")[2] for level in folder.split("/")[1:])

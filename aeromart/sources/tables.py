@@ -8,17 +8,27 @@ from pyspark.sql.types import StructType
 from aeromart.functions.keys import batch_date
 from aeromart.sources import schemas
 from aeromart.sources.files import Folder
+from aeromart.sources.sizes import SHUFFLE_PARTITIONS
 from aeromart.sources.stored import StoredTable
 
+# What tells the raw rows of two versions apart.
+RAW_KEY = ["raw_id", "pipeline_run_id"]
+
+MIN_SOURCE_BUCKETS = 4
+SHUFFLE_PARTITIONS_PER_BUCKET = 64
+
 
 def stored_input(spark: SparkSession, warehouse: str, name: str) -> StoredTable:
     """The warehouse's own, writable table for one of the inputs.
 
-    Raw rows are partitioned by the day of their batch. A folder per source and hour would hold
-    a hundred rows each.
+    Raw rows are partitioned by the day of their batch and a bucket of their source, which is what
+    a rerun rewrites. A folder per source and hour would hold a hundred rows each. The session that
+    creates the table decides the number of buckets by its shuffle partitions, as a measure of size.
     """
     if name == "flights_raw":
-        return StoredTable(spark, f"{warehouse}/{name}", schemas.STORED_RAW, "batch_date")
+        buckets = int(spark.conf.get(SHUFFLE_PARTITIONS)) // SHUFFLE_PARTITIONS_PER_BUCKET
+        bucket = f"pmod(hash(source_name), {max(buckets, MIN_SOURCE_BUCKETS)})"
+        return StoredTable(spark, f"{warehouse}/{name}", schemas.STORED_RAW, "batch_date", bucket)
     return StoredTable(spark, f"{warehouse}/{name}", schemas.INPUT_TABLES[name])
 
 

@@ -11,7 +11,7 @@ from aeromart.operators.skew import lookup
 from aeromart.sources import schemas
 from aeromart.sources.concurrent import run_together
 from aeromart.sources.scratch import materialize
-from aeromart.sources.stored import StoredTable, partition_values
+from aeromart.sources.stored import StoredTable
 from aeromart.sources.tables import read_stream, stored_input
 from aeromart.streaming.job import StreamJob
 
@@ -19,8 +19,8 @@ from aeromart.streaming.job import StreamJob
 class PageLanding(StreamJob):
     """Adds each good page's records to the raw table once, and sets bad pages aside.
 
-    A page's copies share its fetch time, so only the days in the micro-batch are searched for
-    pages that have landed before. The same search makes a replay harmless.
+    A page's copies share its source and fetch time, so only the micro-batch's own partitions are
+    searched for pages that have landed before. The same search makes a replay harmless.
     """
 
     name = "page-landing"
@@ -45,10 +45,8 @@ class PageLanding(StreamJob):
         return pages.inspect_pages(stream).withColumns(kept)
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        days = partition_values(rows, F.col("batch_date"))
-
         def not_yet_in(table: StoredTable, delivered: DataFrame) -> DataFrame:
-            stored = table.read(days).select("page_id").distinct()
+            stored = table.read_near(delivered).select("page_id").distinct()
             return delivered.dropDuplicates(["page_id"]).join(stored, "page_id", "anti")
 
         records = pages.unpack(not_yet_in(self.records, rows.where(pages.is_good())))
@@ -62,24 +60,27 @@ class PageLanding(StreamJob):
 
 
 class DistinctPayloads(StreamJob):
-    """Stores each distinct record text once, with how often and when it was seen.
+    """Stores each distinct record text once, and apart from it how often and when it was seen.
 
-    Copies of a text name the same flight date, however far apart they arrive. Partitioning by it
-    lets a micro-batch skip most of the table, which partitioning by a hash would not.
+    Both tables are only ever appended to. Copies of a text name the same flight date, however far
+    apart they arrive, so a micro-batch looks for its texts' hashes only under its own dates.
     """
 
     name = "distinct-payloads"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = """
-            payload_hash string, raw_payload string, first_raw_id string, copies bigint,
-            first_seen timestamp, last_seen timestamp, flight_date date
+        sightings = """
+            text_key binary, payload_hash string, first_raw_id string, copies bigint,
+            first_seen timestamp, last_seen timestamp
         """
-        self.payloads = self._table("distinct_payloads", schema, "flight_date")
+        texts = "text_key binary, payload_hash string, raw_payload string, flight_date date"
+        self.sightings = self._table("payload_sightings", sightings)
+        self.payloads = self._table("distinct_payloads", texts, "flight_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stage_listings(stream, ["flight_date"]).selectExpr(
+            "unhex(sha2(raw_payload, 256)) AS text_key",
             "md5(raw_payload) AS payload_hash",
             "raw_payload",
             "raw_id AS first_raw_id",
@@ -90,25 +91,22 @@ class DistinctPayloads(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        def combine(sightings: DataFrame) -> DataFrame:
-            return sightings.groupBy("payload_hash", "flight_date", "raw_payload").agg(
-                F.min(F.struct("first_seen", "first_raw_id"))["first_raw_id"].alias("first_raw_id"),
-                F.sum("copies").alias("copies"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-            )
-
-        self.payloads.merge(rows, combine, mark=batch_id)
+        self.sightings.append(_per_text(rows), mark=batch_id)
+        known = self.payloads.read_near(rows)
+        new = rows.dropDuplicates(["text_key"]).join(known, "text_key", "anti")
+        self.payloads.append(new, mark=batch_id)
 
     def read(self) -> DataFrame:
-        return self.payloads.read().drop("flight_date")
+        return _per_text(self.sightings.read()).drop("text_key")
 
 
 class CommittedListings(StreamJob):
     """Holds raw rows back until their run is audited, and releases those of successful runs.
 
     A row and its run's audit may arrive in either order. Only rows whose run is still unaudited
-    stay waiting, where a join of the two streams would keep every row forever.
+    stay waiting, where a join of the two streams would keep every row forever. They are written
+    once, under the number of their micro-batch, their `arrival`. That folder is read when one of
+    its runs is audited, and let go when all are.
     """
 
     name = "committed-listings"
@@ -118,7 +116,10 @@ class CommittedListings(StreamJob):
         self.verdicts = self._table(
             "run_verdicts", "pipeline_run_id string, succeeded boolean, committed_at timestamp"
         )
-        self.waiting = self._table("waiting_listings", schemas.FLIGHTS_RAW)
+        self.waiting = self._table(
+            "waiting_listings", f"{schemas.FLIGHTS_RAW}, arrival bigint", "arrival"
+        )
+        self.open_runs = self._table("open_runs", "pipeline_run_id string, arrival bigint")
         self.released = self._table(
             "committed_listings",
             f"{schemas.FLIGHTS_RAW}, committed_at timestamp, wait_seconds double",
@@ -132,26 +133,42 @@ class CommittedListings(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
-            *self.waiting.schema.names,
+            *(name for name in self.waiting.schema.names if name != "arrival"),
             (F.col("execution_status") == SUCCESS).alias("succeeded"),
             F.col("execution_end").alias("committed_at"),
         )
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         self.verdicts.append(rows.where("raw_id IS NULL"), mark=batch_id)
-        arrived = rows.where("raw_id IS NOT NULL").select(*self.waiting.schema.names)
-        pending = self.waiting.read().unionByName(arrived)
-        run = ["pipeline_run_id"]
-        asked = materialize(pending.select(run).distinct())
+        arrived = rows.where("raw_id IS NOT NULL").withColumn("arrival", F.lit(batch_id))
+        arrived, run = arrived.select(self.waiting.schema.names), ["pipeline_run_id"]
+        new_runs = arrived.select(*run, "arrival").distinct()
+        asking = materialize(self.open_runs.read().union(new_runs))
+        asked = asking.select(run).distinct()
         known = lookup(self.verdicts.read(), asked, run, spread_by="committed_at", how="semi")
         verdicts = materialize(known.dropDuplicates(run))
-        judged = lookup(pending, verdicts, run, spread_by="raw_id")
+        answered, unanswered = (asking.join(verdicts, run, how) for how in ("semi", "anti"))
+
+        due = self.waiting.partitions_of(answered)
+        judged = lookup(self.waiting.read(due).union(arrived), verdicts, run, spread_by="raw_id")
         wait = seconds_between("ingestion_timestamp", "committed_at")
         self.released.append(
             judged.where("succeeded").withColumn("wait_seconds", wait), mark=batch_id
         )
-        # Last, so that a replay after a stop above still finds the rows that it has to release.
-        self.waiting.replace(judged.where("succeeded IS NULL"), mark=batch_id)
+        # In this order, a replay after a stop still finds what it needs for the writes that remain.
+        held = lookup(arrived, verdicts, run, spread_by="raw_id", how="anti")
+        finished = set(due) - set(self.waiting.partitions_of(unanswered))
+        self.waiting.update(finished, lambda _: held, mark=batch_id)
+        self.open_runs.replace(unanswered, mark=batch_id)
 
     def read(self) -> DataFrame:
         return self.released.read()
+
+
+def _per_text(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("text_key", "payload_hash").agg(
+        F.min(F.struct("first_seen", "first_raw_id"))["first_raw_id"].alias("first_raw_id"),
+        F.sum("copies").alias("copies"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )

@@ -1,7 +1,5 @@
 """Streams of raw rows that feed near-real-time monitoring."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,9 @@ from aeromart.history.flights import snapshots
 from aeromart.marts import fact
 from aeromart.marts.staging import stage_listings
 from aeromart.marts.store import Marts, mart_listings
+from aeromart.operators.skew import lookup
 from aeromart.operators.survivors import keep_first
+from aeromart.sources.scratch import materialize
 from aeromart.streaming.job import StreamJob
 
 ALERT_STATUSES = ("cancelled", "diverted", "incident")
@@ -113,18 +113,14 @@ class DelayWindows(StreamJob):
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         self.flight_hours.merge(rows, lambda seen: _per_flight(seen, "day", "hour"), mark=batch_id)
 
-        hours = [row["hour"] for row in rows.select("hour").distinct().collect()]
-        starts = {hour - back for hour in hours for back in range(WINDOW_HOURS)}
-        covered = {start + ahead for start in starts for ahead in range(WINDOW_HOURS)}
-        if not starts:
-            return
-        is_recounted = f"start IN ({', '.join(map(str, sorted(starts)))})"
-        members = self.flight_hours.read(_days_of(covered)).withColumn(
-            "start", F.explode(F.sequence(F.col("hour") - (WINDOW_HOURS - 1), "hour"))
-        )
+        starts = materialize(_in_windows(rows).select("start").distinct())
+        covered = starts.selectExpr(f"explode(sequence(start, start + {WINDOW_HOURS - 1})) AS hour")
+        days = self.flight_hours.partitions_of(_with_day(covered, "hour"))
+        members = _in_windows(self.flight_hours.read(days))
+        members = lookup(members, starts, ["start"], spread_by="flight_key", how="semi")
         window_start = F.timestamp_micros(F.col("start") * HOUR)
         recounted = (
-            _per_flight(members.where(is_recounted), "start")
+            _per_flight(members, "start")
             .groupBy(window_start.alias("window_start"), "origin")
             .agg(
                 F.sum("listings").alias("listings"),
@@ -137,9 +133,11 @@ class DelayWindows(StreamJob):
 
         def refreshed(stored: DataFrame) -> DataFrame:
             numbered = stored.withColumn("start", period_number("window_start", HOUR))
-            return numbered.where(f"NOT {is_recounted}").drop("start").unionByName(recounted)
+            others = lookup(numbered, starts, ["start"], spread_by="origin", how="anti")
+            return others.drop("start").unionByName(recounted)
 
-        self.windows.update(_days_of(starts), refreshed, mark=batch_id)
+        days = self.windows.partitions_of(_with_day(starts, "start"))
+        self.windows.update(days, refreshed, mark=batch_id)
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("day")
@@ -152,6 +150,11 @@ def _per_flight(rows: DataFrame, *period: str) -> DataFrame:
     )
 
 
-def _days_of(hours: set[int]) -> set[date]:
-    """The UTC days of hours that are counted from the epoch."""
-    return {date(1970, 1, 1) + timedelta(days=hour // 24) for hour in hours}
+def _in_windows(rows: DataFrame) -> DataFrame:
+    """Each row once for the `start` of every window that holds its `hour`."""
+    return rows.selectExpr("*", f"explode(sequence(hour - {WINDOW_HOURS - 1}, hour)) AS start")
+
+
+def _with_day(rows: DataFrame, hour: str) -> DataFrame:
+    """Add the UTC `day` of an hour that is counted from the epoch."""
+    return rows.withColumn("day", utc_date(F.timestamp_micros(F.col(hour) * HOUR)))

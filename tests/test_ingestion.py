@@ -1,12 +1,25 @@
 """Loads, ledgers and restarts."""
 
+from datetime import timedelta
+from itertools import count
+
 import pytest
 
 from aeromart.ingest import queries
 from aeromart.ingest.batches import batch_contents
 from aeromart.ingest.job import Ingestion
-from aeromart.sources.tables import read_table
-from tests.builders import at, body, frame, page_row, raw_row, record, usage_row, write_tables
+from aeromart.sources.tables import import_table, read_table
+from tests.builders import (
+    TAILS,
+    at,
+    body,
+    frame,
+    page_row,
+    raw_row,
+    record,
+    usage_row,
+    write_tables,
+)
 from tests.compare import rows_of
 from tests.failures import failing_writes
 
@@ -84,6 +97,64 @@ def test_a_failed_load_leaves_the_old_batch_and_the_counter(ingestion, waiting):
     assert "unavailable" in report.outcomes.where("page_id = 1").first()["failure_reason"]
 
 
+def test_a_failed_load_is_retried_once_gated_counted_and_audited(spark, ingestion, waiting):
+    with failing_writes("flights_raw"):
+        ingestion.run(waiting)
+    june, july = (
+        Ingestion(spark, ingestion.warehouse, clock=lambda day=day: at(day))
+        for day in ("2026-06-30", "2026-07-01")
+    )
+    assert june.retry(waiting).counts == {"SUCCESS": 2, "SKIPPED": 1}
+    assert july.retry(waiting).counts == {"SUCCESS": 1}
+    assert july.retry(waiting).counts == july.run(waiting).counts == {}
+    retries = july.attempts().where("attempt > 1").drop("source_name", "batch_id")
+    assert rows_of(retries) == [
+        (1, 2, "SUCCESS", 99, 1),
+        (3, 2, "SUCCESS", 100, 2),
+        (4, 2, "SKIPPED", 100, 0),
+        (4, 3, "SUCCESS", 1, 1),
+    ]
+    assert len(set(rows_of(july.audit.read(), "pipeline_run_id"))) == july.audit.read().count() == 8
+
+
+@pytest.mark.parametrize("size", [0, 2])
+def test_neither_an_older_nor_a_broken_page_replaces_a_batch(spark, ingestion, size):
+    ingestion = Ingestion(spark, ingestion.warehouse, monthly_limit=200)
+    ingestion.run(frame(spark, "api_pages", [page_row(1, body([{}] * size), "2026-06-24 12:50")]))
+    late = [page_row(2, body([{}] * 5), "2026-06-24 12:10")]
+    late += [page_row(n, body([]) + tail, "2026-06-24 12:55") for n, tail in enumerate(TAILS, 3)]
+    assert ingestion.run(frame(spark, "api_pages", late)).failed == len(TAILS)
+    held = ingestion.raw.read().where("source_name = 'feed' AND batch_id = 'batch_20260624_12'")
+    assert rows_of(held, "page_id") == [(1,)] * size
+
+
+def test_a_run_lasts_as_long_as_its_handling_and_not_its_wait(spark, ingestion, waiting):
+    ticks = (at("2027-01-01") + timedelta(seconds=seconds) for seconds in count(0, 7))
+    Ingestion(spark, ingestion.warehouse, clock=lambda: next(ticks)).run(waiting)
+    spans = [(page["fetched_at"], page["fetched_at"] + timedelta(seconds=7)) for page in WAITING]
+    assert rows_of(ingestion.audit.read(), "execution_start", "execution_end") == spans
+
+
+def test_a_rerun_leaves_most_files_of_its_day(spark, tmp_path, warehouse):
+    rows = [raw_row(str(n), record(), source_name=f"feed-{n}") for n in range(200)]
+    rerun = [page_row(1, body([record()]), source_name="feed-7")]
+    data_dir = write_tables(tmp_path, flights_raw=rows, api_pages=rerun)
+    raw = import_table(spark, data_dir, warehouse, "flights_raw")
+    before = set(raw.read().inputFiles())
+    assert queries.batch_replace(spark, data_dir, warehouse=warehouse).count() == 200
+    assert len(before) >= 4 and len(before - set(raw.read().inputFiles())) == 1
+
+
+def test_the_journal_can_be_compacted_between_calls(spark, ingestion):
+    def handle(number):
+        return ingestion.run(frame(spark, "api_pages", [page_row(number, None)])).counts
+
+    assert handle(1) == handle(2) == {"FAILED": 1}
+    ingestion.journal.compact()
+    assert len(ingestion.journal.version().folders) == 1
+    assert (handle(2), handle(3), ingestion.audit.read().count()) == ({}, {"FAILED": 1}, 3)
+
+
 def test_a_failed_audit_write_does_not_fail_the_run_and_is_made_up_for(ingestion, waiting):
     with failing_writes("run_ledger"):
         assert ingestion.run(waiting).counts["SUCCESS"] == 2

@@ -2,9 +2,15 @@
 
 from datetime import date
 from hashlib import md5
+from pathlib import Path
+from random import Random
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from aeromart.cli import main
+from aeromart.ingest.batches import withdraw
 from aeromart.ingest.queries import batch_replace
 from aeromart.marts import physical, queries
 from aeromart.marts.calendar import calendar
@@ -129,8 +135,10 @@ def test_merges_equal_a_rebuild_survive_a_failure_and_can_be_replayed(spark, awk
     marts.merge(late)
     assert_star_schema_of(marts, awkward_dir)
     merged = [rows_of(table) for table in marts.read().values()]
+    files = [set(table.inputFiles()) for table in marts.read().values()]
     marts.merge(late)
     assert [rows_of(table) for table in marts.read().values()] == merged
+    assert [set(table.inputFiles()) for table in marts.read().values()] == files
 
 
 def test_a_reload_changes_the_fact_as_a_rebuild_would(spark, awkward_dir, tmp_path, either_size):
@@ -179,7 +187,8 @@ def test_a_refresh_resumes_after_a_stop_and_then_changes_nothing(spark, awkward_
         expected.append((day, len(rows), flagged, len(routes), last, 20240101 <= day <= 20261231))
     assert_same_rows(summary, expected)
 
-    stored = [job.ingestion.raw, job.marts.fact, job.check_report, *job.marts.dimensions.values()]
+    dimensions = job.marts.dimensions.tables.values()
+    stored = [job.ingestion.raw, job.marts.fact, job.check_report, *dimensions]
     versions = [table.version() for table in stored]
     assert rows_of(refresh_end_to_end(spark, awkward_dir, warehouse=warehouse)) == summary
     assert [table.version() for table in stored] == versions
@@ -205,6 +214,82 @@ def test_incremental_refreshes_follow_new_and_replaced_batches(spark, tmp_path):
     assert job.marts.fact.read(["2027-01-01"]).inputFiles() == other_date
 
 
+def test_any_mix_of_loads_builds_and_stopped_updates_ends_as_a_rebuild_would(spark, tmp_path):
+    random, warehouse, numbers = Random(3), str(tmp_path / "warehouse"), iter(range(60))
+
+    def run(command, *arguments):
+        return main([command, "--warehouse", warehouse, *arguments], spark)
+
+    def listing():
+        return record(
+            random.choice("AaBb"),
+            random.randrange(2),
+            flight_date=random.choice(["2026-06-24", "2026-06-25", "2026-08-01", "1926-06-24"]),
+            departure__airport=f"Name {random.randrange(30)}",
+            arrival__iata=random.choice(["LHR", "LHR", f"Q{random.randrange(30)}"]),
+            aircraft={"icao24": str(random.randrange(9)), "registration": str(random.random())},
+            flight__codeshared=random.choice([None, operated_by("a", 0)]),
+        )
+
+    def load(hour, size):
+        number, records = next(numbers), [listing() for _ in range(size)]
+        page = page_row(number, body(records), f"2026-06-{20 + hour} 10:{number:02}")
+        run("load", "--data", write_tables(tmp_path / str(number), api_pages=[page]))
+
+    def assert_update_equals_rebuild(*arguments, days=1096):
+        run("update", *arguments)
+        raw = read_table(spark, warehouse, "flights_raw").toArrow().to_pylist()
+        data_dir = write_tables(tmp_path / str(next(numbers)), flights_raw=raw)
+        marts = Marts(spark, warehouse)
+        tables = marts.read()
+        assert tables.pop("dim_date").count() == days
+        for name, table in tables.items():
+            assert_matches(table.drop("updated_at"), specified(SPECIFICATIONS[name], data_dir))
+        flown = marts.physical.read().drop("physical_flight_key", "updated_at", "flight_date")
+        assert_matches(flown, specified("physical_fact_rows", data_dir))
+
+    load(0, 8)
+    run("update")
+    load(1, 8)
+    run("publish")
+    load(1, 3)
+    assert_update_equals_rebuild()
+    for stopped in ("batch_flight_dates", "fact_flight"):
+        load(2, 8)
+        load(random.randrange(2), random.randrange(1, 6))
+        with failing_writes(stopped), pytest.raises(OSError):
+            run("update")
+        load(2, 0)
+        assert_update_equals_rebuild()
+    run("publish", "--data", write_tables(tmp_path / "elsewhere", flights_raw=LISTINGS))
+    assert_update_equals_rebuild()
+    assert_update_equals_rebuild("--calendar-until", "2027-12-31", days=1461)
+    run("withdraw", "batch_20260620_10")
+    assert_update_equals_rebuild(days=1461)
+
+
+def test_an_update_opens_no_unrelated_day_but_follows_a_new_spelling(spark, tmp_path):
+    rows = [
+        raw_row("fallback", record(), "2026-06-22 12:00"),
+        raw_row("winner", record(), "2026-06-24 12:00"),
+        raw_row("capital", record("B"), "2026-06-24 12:00"),
+        raw_row("unrelated", record("b", flight_date="2026-06-01"), "2026-06-01 12:00"),
+    ]
+    warehouse = str(tmp_path / "warehouse")
+    raw = import_table(spark, write_tables(tmp_path, flights_raw=rows), warehouse, "flights_raw")
+    marts = Marts(spark, warehouse, physical_flights=True)
+    marts.follow(raw)
+    withdraw(raw, F.col("batch_id") == "batch_20260624_12")
+    for uri in [*raw.read().inputFiles(), *marts.fact.read().inputFiles()]:
+        if "2026-06-01" in uri:
+            Path(urlparse(uri).path).write_text("Spoiled by this test, so that reading it fails.")
+
+    marts.follow(raw, incremental=True)
+    assert rows_of(marts.fact.read(["2026-06-24"]), "raw_id") == [("fallback",)]
+    flown = rows_of(marts.physical.read(), "raw_id", "operating_airline_key")
+    assert flown == [("fallback", key("XA")), ("unrelated", key("Xb"))]
+
+
 def test_reports_read_staged_listings_only_while_they_are_current(spark, awkward_dir, tmp_path):
     tables = awkward.tables()
     after = reloaded(tmp_path, tables["flights_raw"], tables["api_pages"])

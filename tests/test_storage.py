@@ -53,6 +53,15 @@ def test_a_reader_keeps_the_version_that_it_opened(spark, table):
     assert rows_of(table.read()) == [(date(1, 1, 1), "z")]
 
 
+def test_far_dates_share_one_folder_and_keep_their_values(spark, table):
+    rows = [(date(year, 1, 1), "far") for year in (1, 1970, 2999, 9999)]
+    far = frame(spark, SCHEMA, rows)
+    table.merge(far, lambda together: together)
+    assert len(table.version().folders) == 3
+    assert rows_of(table.read(table.partitions_of(far))) == [*rows, (None, "c")]
+    assert rows_of(table.read().where("day = DATE '2999-01-01'")) == [rows[2]]
+
+
 def test_a_write_with_an_old_mark_is_skipped(spark, table):
     row = frame(spark, SCHEMA, [(MONDAY, "more")])
     table.append(row, mark=0)

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from aeromart.sources import scratch
 from aeromart.sources.page_files import stream_page_files
 from aeromart.streaming import queries
-from aeromart.streaming.landing import PageLanding
+from aeromart.streaming.landing import CommittedListings, DistinctPayloads, PageLanding
 from aeromart.streaming.monitors import DisruptionAlerts
 from tests import awkward
 from tests.builders import at, body, raw_row, record, write_tables
@@ -23,7 +23,7 @@ LAST_TABLES = {
     queries.stream_distinct_payloads: "distinct_payloads",
     queries.stream_delay_windows: "delay_windows",
     queries.stream_disruption_alerts: "disruption_alerts",
-    queries.stream_committed_listings: "waiting_listings",
+    queries.stream_committed_listings: "open_runs",
     queries.stream_polling_sessions: "polling_sessions",
 }
 
@@ -48,6 +48,32 @@ def test_shuffled_deliveries_with_a_stop_in_between(spark, tmp_path, query):
         assert_matches(query(spark, data_dir, warehouse=warehouse), expected)
 
 
+def test_late_rows_rewrite_no_stored_payload(spark, tmp_path):
+    job, files = DistinctPayloads(spark, str(tmp_path / "out")), []
+    for numbers in ([1, 2], [2, 3]):
+        rows = [raw_row(f"{numbers}-{number}", record("A", number)) for number in numbers]
+        job.drain(job.source(write_tables(tmp_path, flights_raw=rows)))
+        files.append(set(job.payloads.read().inputFiles()))
+    assert files[0] < files[1] and job.payloads.read().count() == 3
+    assert rows_of(job.read(), "copies") == [(1,), (1,), (2,)]
+
+
+def test_waiting_rows_are_written_once_and_let_go_when_audited(spark, tmp_path):
+    job = CommittedListings(spark, str(tmp_path / "out"))
+
+    def deliver(loaded, audited):
+        raw = [raw_row(run, {}, pipeline_run_id=run) for run in loaded]
+        ended = {"execution_status": "SUCCESS", "execution_end": at("2026-06-25")}
+        runs = [{"pipeline_run_id": run, **ended} for run in audited]
+        released = job.drain(job.source(write_tables(tmp_path, flights_raw=raw, run_ledger=runs)))
+        return "".join(run for (run,) in rows_of(released, "raw_id")), job.waiting.version().folders
+
+    released, first = deliver("abc", "a")
+    assert released == "a" and job.waiting.read().count() == 2
+    assert deliver("d", "bd") == ("abd", first)
+    assert deliver("", "c") == ("abcd", [])
+
+
 def test_a_late_row_unites_two_sessions_and_leaves_the_others(spark, tmp_path):
     def poll(*times, **columns):
         rows = [raw_row(time, {}, f"2026-06-{time}", **columns) for time in times]
