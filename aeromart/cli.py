@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeromart.ingest import batches, pages
 from aeromart.ingest.job import Ingestion
@@ -20,10 +21,12 @@ from aeromart.marts.store import Marts, expose, mart_listings, staging_models
 from aeromart.operators.flatten import Field
 from aeromart.plans.catalog import named_queries
 from aeromart.plans.refresh import Refresh
-from aeromart.quality.checks import MART_CHECKS, run_checks
+from aeromart.quality.checks import AUDIT_CHECKS, MART_CHECKS, offending_values, run_checks
+from aeromart.quality.quarantine import Quarantine
 from aeromart.session import build_session
 from aeromart.sources.page_files import read_page_files, stream_page_files
-from aeromart.sources.stored import StoredTable, stored_tables
+from aeromart.sources.scratch import materialize
+from aeromart.sources.stored import NO_MARK, StoredTable, stored_tables
 from aeromart.sources.tables import read_table, stored_input
 from aeromart.streaming.landing import CommittedListings, DistinctPayloads, PageLanding
 from aeromart.streaming.monitors import DelayWindows, DisruptionAlerts, FactUpsert
@@ -41,7 +44,7 @@ STREAM_JOBS = {
         PollingSessions,
     )
 }
-CHECKS = {check.label: check for check in MART_CHECKS}
+CHECKS = {check.label: check for check in AUDIT_CHECKS}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -73,26 +76,46 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(ingestion.run(_waiting_pages(spark, options)).failed > 0)
 
 
+def retry(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run the pages whose load failed again, gated, counted and audited like any run."""
+    ingestion = Ingestion(spark, options.warehouse, options.monthly_limit)
+    return int(ingestion.retry(_waiting_pages(spark, options)).failed > 0)
+
+
 def load(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Load good pages over their batches without budget or audit, as after a failed load."""
+    """Load good pages over their batches without budget or audit, as in a backfill."""
     waiting = _waiting_pages(spark, options)
-    bad = pages.log_bad_pages(pages.inspect_pages(waiting))
+    summaries = materialize(pages.summarize_pages(waiting))
+    bad = pages.log_bad_pages(summaries)
     raw = stored_input(spark, options.warehouse, "flights_raw")
-    batches.plan_load(waiting, pages.good_pages(waiting)).store(raw)
+    batches.load_pages(raw, waiting, summaries.where(pages.is_good()))
     return int(bool(bad))
 
 
+def withdraw(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Take a batch out of the raw table, for one source or for all."""
+    condition = F.col("batch_id") == options.batch_id
+    if options.source:
+        condition &= F.col("source_name") == options.source
+    batches.withdraw(_loaded_raw(spark, options.warehouse), condition)
+    return 0
+
+
 def publish(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild the star schema from all raw records."""
-    raw = read_table(spark, options.data or options.warehouse, "flights_raw")
-    Marts(spark, options.warehouse, options.calendar_until).rebuild(raw, strict=options.strict)
+    own = stored_input(spark, options.warehouse, "flights_raw")
+    if options.data or not own.exists():
+        raw, mark = read_table(spark, options.data or options.warehouse, "flights_raw"), NO_MARK
+    else:
+        mark = own.version().number
+        raw = own.read(number=mark)
+    _marts(spark, options).rebuild(raw, strict=options.strict, mark=mark)
     return 0
 
 
 def update(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring the star schema up to the warehouse's raw table, rewriting only the changed dates."""
-    raw = _loaded_raw(spark, options.warehouse)
-    Marts(spark, options.warehouse, options.calendar_until).follow(raw, incremental=True)
+    _marts(spark, options).follow(_loaded_raw(spark, options.warehouse), incremental=True)
     return 0
 
 
@@ -104,18 +127,24 @@ def stage(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run the declared checks on the published marts, or list the violations of one."""
+    """Check the published marts as they stand, or list what offends."""
     marts = _published(spark, options.warehouse)
+    chosen = [CHECKS[label] for label in options.only]
     if options.violations:
-        violations = CHECKS[options.violations].violations(marts)
-        _deliver(violations, options)
-        return int(not violations.isEmpty())
-    return _print_checks(run_checks(marts))
+        found = CHECKS[options.violations].violations(marts)
+    elif options.audit:
+        found = offending_values(marts, chosen or AUDIT_CHECKS)
+    else:
+        return _print_checks(run_checks(marts, chosen or MART_CHECKS))
+    found = materialize(found)
+    _deliver(found, options)
+    return int(not found.isEmpty())
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Ingest, rebuild and check; stages that are up to date are skipped."""
-    job = Refresh(spark, options.warehouse, options.monthly_limit, options.calendar_until)
+    limit, last_day = options.monthly_limit, options.calendar_until
+    job = Refresh(spark, options.warehouse, limit, last_day, physical_flights=True)
     if options.start_from:
         job.ingestion.import_state(options.start_from)
     report = job.run(_waiting_pages(spark, options), incremental=options.incremental)
@@ -149,6 +178,8 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> int:
         tables["flights_raw"] = read_table(spark, options.data, "flights_raw")
     if "flights_raw" in tables:
         tables |= staging_models(mart_listings(tables["flights_raw"]))
+    if (quarantine := Quarantine(spark, options.warehouse)).table.exists():
+        tables |= {"valid_listings": quarantine.valid(), "quarantine": quarantine.rejects()}
     expose(tables)
     _deliver(spark.sql(options.statement), options)
     return 0
@@ -190,15 +221,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command("add-sources", add_sources, _warehouse).add_argument("sources", nargs="+")
     command("ingest", ingest, _warehouse, _input, _ingestion)
+    command("retry", retry, _warehouse, _input, _budget)
     command("load", load, _warehouse, _input)
+    command("withdraw", withdraw, _warehouse, _batch)
     command("publish", publish, _warehouse, _raw_input, _calendar).add_argument(
         "--strict", action="store_true", help="fail on an unreadable date, time or delay"
     )
     command("update", update, _warehouse, _calendar)
     command("stage", stage, _warehouse)
-    command("check", check, _warehouse, _output).add_argument(
-        "--violations", choices=CHECKS, metavar="TABLE.COLUMN.CHECK", help="list these violations"
-    )
+    command("check", check, _warehouse, _checking, _output)
     command("refresh", refresh, _warehouse, _input, _ingestion, _calendar).add_argument(
         "--incremental", action="store_true", help="rewrite only the flight dates that changed"
     )
@@ -225,8 +256,27 @@ def _raw_input(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", help="folder of flights_raw.parquet; by default the warehouse's")
 
 
-def _ingestion(parser: argparse.ArgumentParser) -> None:
+def _batch(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("batch_id", help="such as batch_20260624_12")
+    parser.add_argument("--source", help="by default, every source's batch of that hour")
+
+
+def _checking(parser: argparse.ArgumentParser) -> None:
+    label = {"choices": CHECKS, "metavar": "TABLE.COLUMN.CHECK"}
+    parser.add_argument("--only", action="append", default=[], help="run just this check", **label)
+    either = parser.add_mutually_exclusive_group()
+    either.add_argument("--violations", help="list the violations of this check", **label)
+    either.add_argument(
+        "--audit", action="store_true", help="list all offending values; checks every foreign key"
+    )
+
+
+def _budget(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--monthly-limit", type=int, default=MONTHLY_LIMIT, help="runs per source")
+
+
+def _ingestion(parser: argparse.ArgumentParser) -> None:
+    _budget(parser)
     parser.add_argument("--start-from", help="folder of a raw table and ledgers to import once")
 
 
@@ -269,6 +319,10 @@ def _loaded_raw(spark: SparkSession, warehouse: str) -> StoredTable:
     return raw
 
 
+def _marts(spark: SparkSession, options: argparse.Namespace) -> Marts:
+    return Marts(spark, options.warehouse, options.calendar_until, physical_flights=True)
+
+
 def _published(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     marts = Marts(spark, warehouse)
     if not marts.fact.exists():

@@ -1,10 +1,11 @@
 """The declared checks of the star schema. A check returns its violations; none is a pass."""
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.flights import ACCEPTED_STATUSES
@@ -68,12 +69,22 @@ def codeshare_duplicates(fact_listings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Check:
-    """A rule for one column of one table, and the function that finds its violations."""
+    """A rule for one column of one table, and the function that finds its violations.
+
+    The other fields state the rule so that many can share a scan. Among the rows that are `suspect`
+    (SQL), a `value` (SQL) offends if more than `allowed` rows have it and it is no key of the
+    table `parent`. A violation is such a row if the check `counts_rows`, and else such a value.
+    """
 
     table: str
     column: str
     name: str
     violations: Callable[[Tables], DataFrame]
+    suspect: str
+    value: str
+    allowed: int = 0
+    parent: str | None = None
+    counts_rows: bool = False
 
     @property
     def label(self) -> str:
@@ -83,21 +94,32 @@ class Check:
 
 def unique(table: str, column: str) -> Check:
     """No value may occur twice."""
-    return Check(table, column, "unique", lambda tables: repeated_values(tables[table], column))
+
+    def violations(tables: Tables) -> DataFrame:
+        return repeated_values(tables[table], column)
+
+    return Check(table, column, "unique", violations, f"{column} IS NOT NULL", column, allowed=1)
 
 
 def not_null(table: str, column: str) -> Check:
     """Every row must have a value."""
-    return Check(table, column, "not_null", lambda tables: null_columns(tables[table], [column]))
+
+    def violations(tables: Tables) -> DataFrame:
+        return null_columns(tables[table], [column])
+
+    suspect = f"{column} IS NULL"
+    return Check(table, column, "not_null", violations, suspect, column, counts_rows=True)
 
 
 def relationship(table: str, column: str, parent: str) -> Check:
-    """Every value must be in the table `parent`."""
+    """Every value must be a key of the table `parent`."""
 
     def violations(tables: Tables) -> DataFrame:
-        return orphans(tables[table], column, tables[parent])
+        keys = tables[parent].selectExpr(f"{PRIMARY_KEYS[parent]} AS {column}")
+        return orphans(tables[table], column, keys)
 
-    return Check(table, column, "relationships", violations)
+    rule = {"suspect": f"{column} IS NOT NULL", "value": column, "parent": parent}
+    return Check(table, column, "relationships", violations, **rule, counts_rows=True)
 
 
 def accepted_values(table: str, column: str, accepted: Collection[str]) -> Check:
@@ -106,12 +128,19 @@ def accepted_values(table: str, column: str, accepted: Collection[str]) -> Check
     def violations(tables: Tables) -> DataFrame:
         return unaccepted_values(tables[table], column, accepted)
 
-    return Check(table, column, "accepted_values", violations)
+    suspect = f"{column} NOT IN ({', '.join(map(repr, accepted))})"
+    return Check(table, column, "accepted_values", violations, suspect, column)
 
 
 def unique_grain(table: str) -> Check:
     """No two rows may have the same date, flight code and route."""
-    return Check(table, "*", "duplicate_grain", lambda tables: duplicate_grain(tables[table]))
+
+    def violations(tables: Tables) -> DataFrame:
+        return duplicate_grain(tables[table])
+
+    keys = ", ".join(f"coalesce(string({key}), '')" for key in ("date_key", *ROUTE_KEYS))
+    grain = f"concat_ws('|', {keys}, coalesce(flight_icao, flight_iata))"
+    return Check(table, "*", "duplicate_grain", violations, "true", grain, allowed=1)
 
 
 MART_CHECKS = (
@@ -123,20 +152,59 @@ MART_CHECKS = (
     unique_grain("fact_flight"),
 )
 
+# A build cannot break these further rules, but rows that were written past it can.
+AUDIT_CHECKS = (
+    *MART_CHECKS,
+    *(relationship("fact_flight", column, "dim_airport") for column in ROUTE_KEYS),
+    relationship("fact_flight", "airline_key", "dim_airline"),
+    relationship("fact_flight", "aircraft_key", "dim_aircraft"),
+)
+
 
 def run_checks(tables: Tables, checks: Sequence[Check] = MART_CHECKS) -> DataFrame:
-    """One row per check with its number of violations. All run, side by side, in one query."""
-
-    def outcome(check: Check) -> DataFrame:
-        return check.violations(tables).selectExpr(
-            f"'{check.table}' AS table_name",
-            f"'{check.column}' AS column_name",
-            f"'{check.name}' AS check_name",
-            "count(*) AS failures",
-            "count(*) = 0 AS passed",
-        )
+    """One row per check with its number of violations, from one scan of each table."""
+    offences = _offences(tables, checks)
+    failures = F.when(_of_check(checks, "counts_rows"), F.col("occurrences")).otherwise(1)
+    none = offences.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)", "0L")
+    tallies = offences.select("number", failures.alias("failures")).union(none).groupBy("number")
+    return tallies.agg(F.sum("failures").alias("failures")).select(
+        *_names(checks), "failures", (F.col("failures") == 0).alias("passed")
+    )
+
+
+def offending_values(tables: Tables, checks: Sequence[Check] = AUDIT_CHECKS) -> DataFrame:
+    """Each check's `bad_value`s as text, with the `occurrences` of each."""
+    return _offences(tables, checks).select(*_names(checks), "bad_value", "occurrences")
+
+
+def _offences(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """Suspect values and the parent keys that excuse them meet in a single aggregation."""
+    entries = defaultdict(list)
+    for number, check in enumerate(checks):
+        entry = f"struct({number} AS number, string({{}}) AS bad_value, {{}} AS excuses)".format
+        entries[check.table].append(f"if({check.suspect}, {entry(check.value, False)}, NULL)")
+        if check.parent:
+            entries[check.parent].append(entry(PRIMARY_KEYS[check.parent], True))
+    scans = (
+        tables[table].selectExpr(f"inline(array({', '.join(own)}))").where("number IS NOT NULL")
+        for table, own in entries.items()
+    )
+    return (
+        reduce(DataFrame.unionByName, scans)
+        .groupBy("number", "bad_value")
+        .agg(F.count("*").alias("occurrences"), F.bool_or("excuses").alias("excused"))
+        .where(~F.col("excused") & (F.col("occurrences") > _of_check(checks, "allowed")))
+    )
+
+
+def _of_check(checks: Sequence[Check], field: str) -> Column:
+    values = ", ".join(repr(getattr(check, field)) for check in checks)
+    return F.expr(f"array({values})[number]")
+
 
-    return reduce(DataFrame.unionByName, map(outcome, checks))
+def _names(checks: Sequence[Check]) -> list[Column]:
+    names = {"table": "table_name", "column": "column_name", "name": "check_name"}
+    return [_of_check(checks, field).alias(name) for field, name in names.items()]
 
 
 def repeated_primary_keys(tables: Tables) -> DataFrame:

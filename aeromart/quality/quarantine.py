@@ -1,22 +1,32 @@
-"""Set aside the listings that cannot be trusted, with every reason why."""
+"""Set aside the listings that cannot be trusted, with every reason why, and mend what can be."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions.flights import ACCEPTED_STATUSES, arrives_before_departing
-from aeromart.marts.staging import LISTING_SCHEMA, stage_listings
-from aeromart.sources import schemas
-from aeromart.sources.concurrent import run_together
+from aeromart.functions.times import after, utc_date
+from aeromart.history.entities import airport_timezones
+from aeromart.marts.dimensions import airport_mentions
+from aeromart.marts.staging import (
+    LINEAGE_COLUMNS,
+    LISTING_COLUMNS,
+    LISTING_SCHEMA,
+    SIDES,
+    stage_listings,
+)
+from aeromart.operators.skew import lookup
+from aeromart.operators.survivors import keep_first
+from aeromart.sources.scratch import materialize
 from aeromart.sources.stored import StoredTable
 
-RULE_INPUTS = (
-    "flight_date",
-    "departure_airport_iata",
-    "arrival_airport_iata",
-    "flight_status",
-    "departure_scheduled",
-    "arrival_scheduled",
-)
+VALID, MENDED, REJECTED = "valid", "mended", "rejected"
+
+_RAW_COLUMNS = (*LINEAGE_COLUMNS, "source_name", "source_endpoint", "raw_payload")
+_SCHEMA = f"""{LISTING_SCHEMA},
+    source_name string, source_endpoint string, raw_payload string, reasons string, standing string
+"""
 
 
 def with_reasons(listings: DataFrame) -> DataFrame:
@@ -32,20 +42,75 @@ def with_reasons(listings: DataFrame) -> DataFrame:
     return listings.withColumn("reasons", F.concat_ws(",", *broken))
 
 
+def mend(rejects: DataFrame, listings: DataFrame) -> DataFrame:
+    """Mend what is broken in `rejects`, as far as all `listings` and common slips suggest how.
+
+    A missing airport code becomes the one that most often comes with its ICAO code. A missing date
+    is that of the departure in the origin's time zone. A status is mended if only its case or
+    padding is wrong, and an arrival if it is a day early.
+    """
+    pairs = airport_mentions(listings, ("airport_iata", "airport_icao")).dropna()
+    votes = pairs.groupBy("airport_icao", "airport_iata").count()
+    codes = keep_first(votes, ["airport_icao"], [F.desc("count"), "airport_iata"]).drop("count")
+    codes = materialize(codes)
+    for side in SIDES:
+        icao, iata = f"{side}_airport_icao", f"{side}_airport_iata"
+        rejects = lookup(rejects, codes.toDF(icao, "usual"), [icao], spread_by="raw_id")
+        rejects = rejects.withColumn(iata, F.coalesce(iata, "usual")).drop("usual")
+
+    origin = "departure_airport_iata"
+    zones = airport_timezones(listings).selectExpr(f"airport_iata AS {origin}", "timezone AS zone")
+    local_day = utc_date(F.from_utc_timestamp("departure_scheduled", F.col("zone")))
+    tidy_status = F.lower(F.trim("flight_status"))
+    next_day = after("arrival_scheduled", timedelta(hours=24))
+    a_day_early = arrives_before_departing() & (next_day >= F.col("departure_scheduled"))
+    cures = {
+        "flight_date": F.when(F.isnull("flight_date"), local_day),
+        "flight_status": F.when(tidy_status.isin(*ACCEPTED_STATUSES), tidy_status),
+        "arrival_scheduled": F.when(a_day_early, next_day),
+    }
+    zoned = lookup(rejects, materialize(zones), [origin], spread_by="raw_id")
+    mended = {name: F.coalesce(cure, name) for name, cure in cures.items()}
+    return zoned.withColumns(mended).drop("zone")
+
+
 class Quarantine:
-    """The valid listings and the rejected raw rows in a warehouse folder."""
+    """Every raw row as a listing, in one folder for each `standing`: valid, mended or rejected.
+
+    The folders are partitions of one table, so one pass fills them and one write moves a listing.
+    """
 
     def __init__(self, spark: SparkSession, warehouse: str):
-        self.valid = StoredTable(spark, f"{warehouse}/valid_listings", LISTING_SCHEMA)
-        self.rejects = StoredTable(
-            spark, f"{warehouse}/quarantine", f"{schemas.FLIGHTS_RAW}, reasons string"
-        )
+        self.table = StoredTable(spark, f"{warehouse}/screened_listings", _SCHEMA, "standing")
+
+    def valid(self) -> DataFrame:
+        """The listings that break no rule, and whether each had to be `mended` for that."""
+        mended = (F.col("standing") == MENDED).alias("mended")
+        return self.table.read([VALID, MENDED]).select(*LISTING_COLUMNS, mended)
+
+    def rejects(self) -> DataFrame:
+        """The untouched raw rows that are in quarantine, with their `reasons`."""
+        return self.table.read([REJECTED]).select(*_RAW_COLUMNS, "reasons")
 
     def rebuild(self, raw: DataFrame) -> None:
-        """Replace both tables, so that each raw row is in exactly one. Nothing is shuffled."""
-        valid = with_reasons(stage_listings(raw)).where("reasons = ''")
-        rejects = with_reasons(stage_listings(raw, RULE_INPUTS)).where("reasons != ''")
-        run_together(
-            raw.sparkSession,
-            [lambda: self.valid.replace(valid), lambda: self.rejects.replace(rejects)],
-        )
+        """Screen all of `raw` anew. Nothing is shuffled."""
+        screened = with_reasons(stage_listings(raw))
+        payload = F.when(F.col("reasons") != "", F.col("raw_payload"))
+        stored = screened.withColumns({"standing": _standing(VALID), "raw_payload": payload})
+        self.table.replace(stored)
+
+    def repair(self) -> DataFrame:
+        """Mend the rejects and release those that then pass; return all that ever were rejects.
+
+        Only values that the service sent are evidence, so a second repair changes nothing.
+        """
+        flawed = self.table.read([MENDED, REJECTED]).select(*_RAW_COLUMNS, "standing")
+        as_sent = materialize(stage_listings(flawed))
+        evidence = self.table.read([VALID]).unionByName(as_sent, allowMissingColumns=True)
+        judged = with_reasons(mend(as_sent.where(F.col("standing") == REJECTED), evidence))
+        self.table.update([REJECTED], lambda _: judged.withColumn("standing", _standing(MENDED)))
+        return self.table.read([MENDED, REJECTED])
+
+
+def _standing(if_sound: str) -> Column:
+    return F.when(F.col("reasons") == "", if_sound).otherwise(REJECTED)

@@ -1,8 +1,10 @@
 """Named queries that check the star schema and profile the raw records.
 
-A single check derives just the fact columns that it tests; `check_suite` tests stored marts.
+Where `data_dir` is a warehouse with published marts, a single check tests those as they stand.
+Elsewhere it derives just the fact columns that it needs from the raw records.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ def check_suite(spark: SparkSession, data_dir: str, *, warehouse: str | None = N
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the primary-key values that occur more than once in a mart."""
+    if (stored := Marts(spark, data_dir)).fact.exists():
+        return checks.repeated_primary_keys(stored.read())
     described = (name for dimension in DIMENSIONS for name in dimension.listing_columns)
     listings = read_listings_once(spark, data_dir, *fact.CHOICE_INPUTS, *described)
     marts = {d.table: d.build(listings, datetime.now(UTC)) for d in DIMENSIONS}
@@ -40,29 +44,28 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fact rows that lack a required key, an airline or a status."""
     keys = (*checks.ROUTE_KEYS, "airline_key")
-    rows = read_fact_rows(spark, data_dir, "airline_icao", "flight_status")
-    required = ["flight_key", "date_key", *keys, "flight_status"]
-    return checks.null_columns(fact.with_hashed_keys(rows, *keys), required).select(
-        "raw_id", "column_name", "flight_key", "batch_id"
-    )
+    rows = _fact(spark, data_dir, ["airline_icao", "flight_status"], keys)
+    missing = checks.null_columns(rows, ["flight_key", "date_key", *keys, "flight_status"])
+    return missing.select("raw_id", "column_name", "flight_key", "batch_id")
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fact rows whose date has no row in the date dimension."""
-    strays = checks.orphans(read_fact_rows(spark, data_dir), "date_key", calendar(spark))
+    stored = Marts(spark, data_dir)
+    days = stored.read()["dim_date"] if stored.fact.exists() else calendar(spark)
+    strays = checks.orphans(_fact(spark, data_dir), "date_key", days)
     return strays.select("raw_id", "flight_key", "date_key", "batch_id")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the flight statuses in the fact that the service does not document."""
-    rows = read_fact_rows(spark, data_dir, "flight_status")
+    rows = _fact(spark, data_dir, ["flight_status"])
     return checks.unaccepted_values(rows, "flight_status", ACCEPTED_STATUSES)
 
 
 def check_duplicate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the combinations of date, flight code and route that the fact holds more than once."""
-    rows = fact.with_hashed_keys(read_fact_rows(spark, data_dir), *checks.ROUTE_KEYS)
-    return checks.duplicate_grain(rows)
+    return checks.duplicate_grain(_fact(spark, data_dir, keys=checks.ROUTE_KEYS))
 
 
 def check_codeshare_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +88,26 @@ def quarantine_listings(
     """Store valid listings and rejects apart, and list each reject with all its reasons."""
     quarantine = Quarantine(spark, warehouse or work_folder(spark, "quarantine"))
     quarantine.rebuild(read_table(spark, data_dir, "flights_raw"))
-    return quarantine.rejects.read().select("raw_id", "batch_id", "reasons")
+    return quarantine.rejects().select("raw_id", "batch_id", "reasons")
+
+
+def quarantine_repair(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """Mend quarantined listings from what the others know, and release those that then pass."""
+    quarantine = Quarantine(spark, warehouse or work_folder(spark, "quarantine"))
+    if not quarantine.table.exists():
+        quarantine.rebuild(read_table(spark, data_dir, "flights_raw"))
+    return quarantine.repair().selectExpr(
+        "raw_id",
+        "flight_date",
+        "departure_airport_iata AS origin",
+        "arrival_airport_iata AS destination",
+        "flight_status",
+        "arrival_scheduled",
+        "nullif(reasons, '') AS remaining_reasons",
+        "reasons = '' AS released",
+    )
 
 
 def source_defect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +123,13 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each carrier's reported delays against its own scheduled and actual times."""
     return profiles.delay_gaps(read_flights(spark, data_dir, *physical.MEASURES))
+
+
+def _fact(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = (), keys: Sequence[str] = ()
+) -> DataFrame:
+    """The published fact, or else one with these listing `columns` and dimension `keys`."""
+    stored = Marts(spark, data_dir).fact
+    if stored.exists():
+        return stored.read()
+    return fact.with_hashed_keys(read_fact_rows(spark, data_dir, *columns), *keys)

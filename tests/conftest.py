@@ -61,16 +61,22 @@ def either_size(request: pytest.FixtureRequest) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables with 7,000 listings."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Sample tables with 70,000 listings."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables that are full of ties, nulls, hot keys and broken records."""
     return awkward.write(tmp_path_factory.mktemp("awkward"))
+
+
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -29,12 +29,17 @@ def test_from_page_files_to_checked_marts(run, tmp_path, capsys):
 
     (pages / "feed" / "2.json").write_text('{"error": "unavailable"}')
     assert run("ingest", "--page-files", pages) == 1
+    (pages / "feed" / "empty.json").touch()
+    assert run("ingest", "--page-files", pages) == 1
+    assert run("retry", "--page-files", pages) == 0
     (pages / "feed" / "3.json").write_text(body([]))
     assert run("ingest", "--page-files", pages, "--monthly-limit", 1) == 0
 
     statement = "SELECT sum(stg_flights.departure_delay_minutes) FROM stg_flights JOIN fact_flight"
     assert run("sql", f"{statement} USING (raw_id)") == 0
     assert "|24 " in capsys.readouterr().out
+    assert run("sql", "SELECT max(operating_carrier) FROM fact_physical_flight") == 0
+    assert "|XB " in capsys.readouterr().out
 
 
 def test_a_failing_check_sets_the_exit_status_and_shows_its_rows(run, tmp_path, capsys):
@@ -47,6 +52,9 @@ def test_a_failing_check_sets_the_exit_status_and_shows_its_rows(run, tmp_path,
     assert run("check", "--violations", "fact_flight.date_key.relationships") == 1
     printed = capsys.readouterr().out
     assert "FAIL fact_flight.date_key.relationships: 1" in printed and "stray" in printed
+    assert run("check", "--only", "fact_flight.airline_key.relationships") == 0
+    assert run("check", "--audit") == 1
+    assert "|20270101 " in capsys.readouterr().out
 
     run("publish", "--data", data_dir, "--calendar-until", "2027-12-31", "--strict")
     assert run("check") == 0

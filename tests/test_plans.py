@@ -1,12 +1,17 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from datetime import UTC, datetime
 
 import pytest
 
-from aeromart.marts.store import Marts
+from aeromart.marts import fact
+from aeromart.marts.store import Marts, mart_listings
 from aeromart.plans.catalog import named_queries
+from aeromart.quality.checks import run_checks
+from aeromart.sources.scratch import materialize
 from aeromart.sources.tables import read_table
+from tests.compare import rows_of
 
 QUERIES = named_queries()
 
@@ -65,3 +70,40 @@ def test_the_stored_fact_is_pruned_by_flight_date(spark, awkward_dir, tmp_path,
     marts.rebuild(read_table(spark, awkward_dir, "flights_raw"))
     plan = plan_of(marts.fact.read().where("flight_date = DATE '2026-12-14'"))
     assert re.search(r"PartitionFilters: \[.*flight_date", plan)
+
+
+def test_a_large_fact_is_shuffled_once_and_checked_in_one_pass(
+    spark, awkward_dir, tmp_path, plan_of, as_if_large
+):
+    marts, raw = Marts(spark, str(tmp_path)), read_table(spark, awkward_dir, "flights_raw")
+    marts.rebuild(raw)
+    listings, tables = materialize(mart_listings(raw)), marts.read()
+    plan = plan_of(fact.build_fact(listings, tables, datetime.now(UTC)))
+    assert plan.count("Window [") == plan.count("Exchange ") == plan.count("FileScan") == 1
+
+    scans = sum(plan_of(table).count("FileScan") for table in tables.values())
+    plan = plan_of(run_checks(tables))
+    assert (plan.count("FileScan"), plan.count("Exchange ")) == (scans, 2)
+
+    tables["dim_airline"] = tables["dim_airline"].where("airline_key < '8'")
+    built = fact.build_fact(listings, tables, datetime.now(UTC))
+    known = "if(airline_key < '8', airline_key, NULL)"
+    expected = tables["fact_flight"].selectExpr("raw_id", known)
+    assert rows_of(built, "raw_id", "airline_key") == rows_of(expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "column"), [("page_records", "body"), ("quarantine_listings", "raw_payload")]
+)
+def test_large_inputs_are_parsed_by_one_query(spark, awkward_dir, as_if_large, name, column):
+    def executed() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 20, 0), 20)
+        runs = (latest.apply(index) for index in range(latest.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    last = max(executed(), default=-1)
+    QUERIES[name](spark, awkward_dir).collect()
+    plans = [plan for number, plan in executed().items() if number > last]
+    assert sum(bool(re.search(rf'"value":, [\w(]*{column}#', plan)) for plan in plans) == 1

@@ -1,9 +1,12 @@
 """Checks that must fail on planted faults, and the quarantine."""
 
+from datetime import date
+
 from aeromart.marts.staging import LISTING_COLUMNS
-from aeromart.quality import checks, profiles
+from aeromart.marts.store import Marts
+from aeromart.quality import checks, profiles, queries
 from aeromart.quality.quarantine import Quarantine
-from tests.builders import frame, raw_row, record
+from tests.builders import at, frame, raw_row, record
 from tests.compare import rows_of
 
 
@@ -48,14 +51,48 @@ def test_the_quarantine_splits_its_input_and_a_rerun_adds_nothing(spark, tmp_pat
     quarantine = Quarantine(spark, str(tmp_path))
     for _ in range(2):
         quarantine.rebuild(frame(spark, "flights_raw", rows))
-    assert quarantine.valid.read().columns == list(LISTING_COLUMNS)
-    assert rows_of(quarantine.valid.read(), "raw_id") == [("blank",)]
-    assert rows_of(quarantine.rejects.read(), "raw_id", "reasons", "raw_payload") == [
+    assert quarantine.valid().columns == [*LISTING_COLUMNS, "mended"]
+    assert rows_of(quarantine.valid(), "raw_id") == [("blank",)]
+    assert rows_of(quarantine.rejects(), "raw_id", "reasons", "raw_payload") == [
         ("backwards", "bad_status,arrival_before_departure", rows[0]["raw_payload"]),
         ("empty", "missing_date,missing_origin,missing_destination", " {  } "),
     ]
 
 
+def test_a_repair_releases_what_it_can_mend_and_only_once(spark, tmp_path):
+    slips = {
+        "flight_date": None,
+        "flight_status": " Landed",
+        "departure__iata": None,
+        "departure__scheduled": "2026-06-24T22:00:00Z",
+        "arrival__scheduled": "2026-06-24T06:00:00Z",
+    }
+    hopeless = record(flight_status="Active", arrival__iata=None, arrival__icao="XNEW")
+    rows = [raw_row("fine", record()), raw_row("slips", record(**slips)), raw_row("bad", hopeless)]
+    quarantine = Quarantine(spark, str(tmp_path))
+    quarantine.rebuild(frame(spark, "flights_raw", rows))
+    assert rows_of(quarantine.repair()) == rows_of(quarantine.repair())
+    shown = ("flight_date", "flight_status", "departure_airport_iata", "arrival_scheduled")
+    assert rows_of(quarantine.valid(), *shown, "mended") == [
+        (date(2026, 6, 24), "scheduled", "NBO", at("2026-06-24 22:00"), False),
+        (date(2026, 6, 25), "landed", "NBO", at("2026-06-25 06:00"), True),
+    ]
+    left = [("missing_destination", rows[2]["raw_payload"])]
+    assert rows_of(quarantine.rejects(), "reasons", "raw_payload") == left
+
+
+def test_single_checks_find_a_duplicate_in_a_warehouse(spark, tmp_path):
+    marts = Marts(spark, warehouse := str(tmp_path))
+    marts.rebuild(frame(spark, "flights_raw", [raw_row("a", record())]))
+    for table in (marts.fact, marts.dimensions.tables["dim_airline"]):
+        table.append(table.read())
+    assert rows_of(queries.check_duplicate_grain(spark, warehouse), "duplicate_count") == [(2,)]
+    repeated = rows_of(queries.check_unique(spark, warehouse), "table_name", "occurrences")
+    assert repeated == [("dim_airline", 2), ("fact_flight", 2)]
+    others = (queries.check_not_null, queries.check_relationships, queries.check_accepted_values)
+    assert all(check(spark, warehouse).isEmpty() for check in others)
+
+
 def test_the_census_goes_to_any_depth_but_not_into_arrays(spark):
     deep = {"a": {"a": {"a": {"a": {"a": {"a": None}}}}}}
     wide = {"a": [{"hidden": 1}], "A": 1, "odd `key`, <x>": {}}

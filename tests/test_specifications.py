@@ -1,6 +1,7 @@
 """Every query that has a SQL specification returns exactly what that SQL does."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pyarrow.compute as pc
 import pytest
@@ -11,12 +12,14 @@ from tests.compare import assert_matches, specified
 
 QUERIES = named_queries()
 
-# These also return their build time, which SQL cannot foresee.
+# These also return a time from the clock, which SQL cannot foresee.
 STAMPED = {
     "dim_airport": "airport_dimension_rows",
     "dim_airline": "airline_dimension_rows",
     "dim_aircraft": "aircraft_dimension_rows",
     "fact_flight": "flight_fact_rows",
+    "publish_physical_flights": "physical_fact_rows",
+    "run_audit": "audited_runs",
 }
 SPECIFIED = [name for name in QUERIES if name in STAMPED or specification(name)]
 
@@ -37,17 +40,25 @@ def results(request, spark):
     pool, running = ThreadPoolExecutor(4), {}
     for case in (item.callspec.params for item in selected):
         folder, settings = SETUPS[case["setup"]]
-        data_dir = request.getfixturevalue(folder)
-        running[case["name"], case["setup"]] = pool.submit(run, case["name"], data_dir, settings)
+        with suppress(pytest.skip.Exception):
+            arguments = (case["name"], request.getfixturevalue(folder), settings)
+            running[case["name"], case["setup"]] = pool.submit(run, *arguments)
     yield running
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("setup", SETUPS)
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_sql(results, name, setup):
+def test_query_matches_its_sql(request, results, name, setup):
+    request.getfixturevalue(SETUPS[setup][0])
     result, data_dir = results[name, setup].result()
-    if name in STAMPED:
+    if name == "publish_physical_flights":
+        assert pc.count_distinct(result["physical_flight_key"]).as_py() == len(result)
+        result = result.drop_columns("physical_flight_key")
+    if name == "run_audit":
+        assert pc.all(pc.greater_equal(result["execution_end"], result["execution_start"])).as_py()
+        result = result.drop_columns("execution_end")
+    elif name in STAMPED:
         assert result.column_names[-1] == "updated_at"
         assert pc.count_distinct(result["updated_at"]).as_py() == 1
         result = result.drop_columns("updated_at")
