@@ -32,10 +32,10 @@ def find_passages(
 ) -> DataFrame:
     """One row per distinct `text` of `docs` that holds a window of `benchmark` (item_id, text).
 
-    The row has the text's `fingerprint`, the sorted `spans` of words (start, exclusive end) at which
-    windows occur, and their `items`, sorted as strings. A to Z are compared without case. An item
-    of fewer than `window_words` words is one window, and an item without words is none. An item
-    with a null id gives spans but is not listed. Repeated rows change nothing.
+    The row has the text's `fingerprint`, the sorted `spans` of words (start, exclusive end) at
+    which windows occur, and their `items`, sorted as strings. A to Z are compared without case. An
+    item of fewer than `window_words` words is one window, and an item without words is none. An
+    item with a null id gives spans but is not listed. Repeated rows change nothing.
 
     A window occurs where a `containment` share of its shingles is in place; 1 asks for all words.
     The benchmark is broadcast in blocks of about `block_bytes`, with a scan of `docs` for each.
@@ -105,8 +105,8 @@ def _words() -> Column:
 
 def _shingle(words: str, position: str) -> Column:
     """The hash of `width` words. A collision only adds a candidate."""
-    parts = (f"if({at} < width, get({words}, {position} + {at}), '')" for at in range(SHINGLE_WORDS))
-    return F.xxhash64(*map(F.expr, parts))
+    word = f"if({{0}} < width, get({words}, {position} + {{0}}), '')"
+    return F.xxhash64(*(F.expr(word.format(at)) for at in range(SHINGLE_WORDS)))
 
 
 def _window_shingles(benchmark: DataFrame, size: int, containment: float) -> DataFrame:

@@ -44,7 +44,7 @@ class LineIndex:
         return [list(level) for level in self._state["levels"]]
 
     def add(self, batch: int, lines: DataFrame) -> None:
-        """Enter the `keyed_lines` of new documents. A batch number not above the last is skipped."""
+        """Enter the `keyed_lines` of new documents. A batch number that is not new is skipped."""
         if batch <= self._state["last_batch"]:
             return
         holders = lines.select("line", "doc_id").distinct().groupBy("line")
@@ -115,7 +115,7 @@ def dedup_lines(
     """Drop the lines that `min_documents` documents share from all but the largest doc_id.
 
     `docs` (doc_id, text) enters a new index in `batches` ranges of descending doc_id; their number
-    does not change the result. See `keyed_lines` for what a line is and `drop_lines` for the result.
+    does not change the result. See `keyed_lines` for lines and `drop_lines` for the result.
     Rows with the same doc_id are one document, and a null doc_id is the smallest.
     """
     spark = docs.sparkSession

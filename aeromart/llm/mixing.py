@@ -79,10 +79,11 @@ def plan_mix(
     2.3 epochs gives every document twice, and a third time in seeded random order until it is
     nearest to its target. It misses that by at most half a document.
 
-    Null is a source like any other. Rows with equal id and text are drawn together, as one document.
+    Null is a source like any other. Rows with equal id and text are drawn as one document.
     Rows without words go with the rest of their source; a source without words gives nothing.
     """
-    measured = materialize(docs.select("doc_id", word_count(or_empty()).alias("size"), *_draw(seed)))
+    size = word_count(or_empty()).alias("size")
+    measured = materialize(docs.select("doc_id", size, *_draw(seed)))
     sizes = measured.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = materialize(weigh(materialize(sizes.select("*", "origin.source"))))
 
@@ -102,7 +103,8 @@ def plan_mix(
 
 def _draw(seed: int) -> tuple[Column, Column]:
     """A row's source as a key in which null matches itself, and its place in the seeded order."""
-    return F.struct("source").alias("origin"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
+    return F.struct("source").alias("origin"), lot.alias("lot")
 
 
 def _water_level(sources: DataFrame, ceiling: Column, share: float) -> float:

@@ -59,9 +59,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _identity(text_key: Column) -> Column:
     """What tells rows apart, ordered so that the one to keep is the least."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", text_key.alias("key")).alias(
-        "identity"
-    )
+    unnamed = F.isnull("doc_id").alias("unnamed")
+    return F.struct(unnamed, "doc_id", text_key.alias("key")).alias("identity")
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -142,8 +141,8 @@ def _confirmed(meetings: DataFrame, suspects: DataFrame, similarity: Similarity)
     # The floor on weights bounds the number of nodes in a tile as well as their size.
     weight = F.greatest("weight", F.lit(SHINGLES_PER_PART // NODES_PER_PART))
     seats, texts = meetings.withColumn("weight", weight), suspects.select(*NODE_FIELDS, "text")
-    confirm = partial(_confirm, similarity)
-    return materialize(map_tiles(seats, texts, SHINGLES_PER_PART, confirm, "source long, target long"))
+    confirm, schema = partial(_confirm, similarity), "source long, target long"
+    return materialize(map_tiles(seats, texts, SHINGLES_PER_PART, confirm, schema))
 
 
 def _plausible(similarity: Similarity, tile: Tile, max_bits: int) -> np.ndarray:
@@ -182,7 +181,7 @@ def _propose(similarity: Similarity, tiles: Iterator[Tile]) -> Iterator[np.ndarr
 
 
 def _confirm(similarity: Similarity, tiles: Iterator[Tile]) -> Iterator[np.ndarray]:
-    """Compare the full sets of plausible pairs, except those that the tile has connected by then."""
+    """Compare the full sets of plausible pairs, unless the tile has connected them by then."""
     max_bits = similarity.max_differing_bits()
     for tile in tiles:
         plausible = _plausible(similarity, tile, max_bits)

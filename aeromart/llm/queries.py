@@ -37,7 +37,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def is_held_out() -> Column:
-    """The fifth of all doc_ids whose labels are kept for evaluation. A null id is not among them."""
+    """The fifth of all doc_ids whose labels are kept for evaluation; never a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
@@ -124,9 +124,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document a shard and a slot, so that the shards are of nearly equal size."""
     docs = read_corpus_table(spark, data_dir, "documents")
     checksum = F.crc32(or_empty()).alias("text_crc32")
-    return assign_shards(docs, SHARDS, carry=["doc_id", checksum]).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    assigned = assign_shards(docs, SHARDS, carry=["doc_id", checksum])
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def scan_secrets(
     """One row per row of `docs` (doc_id, text): doc_id and its `findings`, by start and detector.
 
     A finding has a `kind`, the `start` and exclusive `end` of its value in code points, the numbers
-    of distinct `repositories` and `owners` that hold this value anywhere in `docs`, and a `verdict`:
+    of distinct `repositories` and `owners` that hold this value in all of `docs`, and a `verdict`:
 
     - example: held by `example_owners` owners, or by several in `example_repositories` repositories
     - live: held by one owner, varied like a random string, and no placeholder

@@ -75,7 +75,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write a new folder with one subfolder per shard, whose files in name order follow the slots."""
+    """Write a new folder with a subfolder per shard, whose files in name order follow the slots."""
     ranges = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ranges.write.partitionBy("shard").parquet(path)
 
@@ -90,8 +90,8 @@ def _with_items(rows: DataFrame, shard_bytes: float) -> DataFrame:
     pieces = F.ceil(2 * F.col("bytes") / shard_bytes).alias("pieces")
     # Fewer groups than shards can exceed a shard, which bounds the broadcast.
     oversized = F.broadcast(sizes.where(F.col("bytes") > shard_bytes).select("text", pieces))
-    item = F.xxhash64("text", F.pmod(F.xxhash64("row"), "pieces"))
-    return rows.join(oversized, "text", "left").select("row", "lot", item.alias("item"), *DIMENSIONS)
+    item = F.xxhash64("text", F.pmod(F.xxhash64("row"), "pieces")).alias("item")
+    return rows.join(oversized, "text", "left").select("row", "lot", item, *DIMENSIONS)
 
 
 def _packed(

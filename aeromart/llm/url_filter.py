@@ -1,7 +1,7 @@
 """Judge URLs by explicit rules, and the rest by what labels say about similar paths on their host.
 
 Each host's paths form a tree that is generalised one level at a time, so that `/u/ann/posts` and
-`/u/bob/posts` meet in `/u/*/posts`. The levels are built from counts per path shape, not from pages.
+`/u/bob/posts` meet in `/u/*/posts`. Levels are built from counts per path shape, not from pages.
 """
 
 from collections.abc import Sequence

@@ -71,7 +71,8 @@ def top_k(
 
 def _dealt(table: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
     """Deal rows into parts of about `size`, evenly even if most of them are equal."""
-    rows = materialize(table.select(F.monotonically_increasing_id().alias("row"), "vec_id", "vector"))
+    row = F.monotonically_increasing_id().alias("row")
+    rows = materialize(table.select(row, "vec_id", "vector"))
     parts = max(math.ceil(rows.count() / size), 1)
     return rows.withColumn(name, F.pmod(F.hash("row"), F.lit(parts))), parts
 
@@ -90,7 +91,8 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
             rows, own, floors = (block[name].to_numpy() for name in ("row", "vec_id", "floor"))
             tree, ids = Node(points, POINTS_PER_LEAF), shard["vec_id"].to_numpy()
             for near in Node(asked, QUERIES_PER_WALK).leaves():
-                scores, found = best_first(tree, points, ids, asked[near], own[near], floors[near], k)
+                walkers = asked[near], own[near], floors[near]
+                scores, found = best_first(tree, points, ids, *walkers, k)
                 filled = scores != NO_SCORE
                 asker = near[filled.nonzero()[0]]
                 hits.append(np.stack([rows[asker], own[asker], found[filled], scores[filled]]))

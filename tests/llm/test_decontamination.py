@@ -55,7 +55,8 @@ def test_matches_brute_force(spark, as_if_large, block_bytes):
     rows = [
         *((key, prose(key, chance.randint(0, 40), vocabulary=2)) for key in range(100)),
         *((key, f"{key} {passage.upper().replace(' ', '_-\n')}!") for key in range(100, 160)),
-        *[(200, prose(1, 9)), (201, prose(1, 10)), (202, "école"), (203, "Two words two"), (204, "two")],
+        *[(200, prose(1, 9)), (201, prose(1, 10)), (202, "école")],
+        *[(203, "Two words two"), (204, "two")],
         *odd_documents(),
     ]
     assert_same_rows(report(spark, rows, items, block_bytes=block_bytes), brute_force(rows, items))

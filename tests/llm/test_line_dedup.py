@@ -37,11 +37,13 @@ def brute_force(rows) -> list[tuple]:
 @pytest.mark.parametrize("batches", [1, 4])
 def test_matches_brute_force(spark, as_if_large, batches):
     chance, footer = random.Random(1), prose(0, 12)
-    lines = [prose(seed, 10) for seed in range(1, 90)] + ["é" * 39, "é" * 40, "É" * 40, "", "short"]
+    lines = [prose(seed, 10) for seed in range(1, 90)]
+    lines += ["é" * 39, "é" * 40, "É" * 40, "", "short"]
     lines += [footer, f"\t {footer.upper()}\r", f"\u00a0{footer}"] * 10
     rows = [(key, "\n".join(chance.choices(lines, k=6))) for key in range(-20, 70)]
     rows += [*odd_documents(), *rows[:3], (None, f"{footer}\n"), (5, f"{footer}\nx\n" * 20_000)]
-    assert_same_rows(rows_of(dedup_lines(documents(spark, rows), batches=batches)), brute_force(rows))
+    result = dedup_lines(documents(spark, rows), batches=batches)
+    assert_same_rows(rows_of(result), brute_force(rows))
 
 
 def test_empty_table(spark):

@@ -44,7 +44,8 @@ def assert_mixed(allocation, rows):
 
 def skewed_documents() -> list[tuple]:
     chance = random.Random(1)
-    counts = {"hot": 400, "Z": 1, "mid": 60, "small": 14, "tiny": 2, "😀": 25, "\uffee": 9, None: 30}
+    counts = {"hot": 400, "Z": 1, "mid": 60, "small": 14, "tiny": 2}
+    counts |= {"😀": 25, "\uffee": 9, None: 30}
     sources = [name for name, count in counts.items() for _ in range(count)]
     rows = [(key, prose(key, chance.randint(0, 60)), name) for key, name in enumerate(sources)]
     return [*rows, (1_000, "", "wordless")]

@@ -66,8 +66,8 @@ def test_matches_brute_force_with_groups_split_over_tasks(spark, as_if_large, mo
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
-    rows = [(2, text), (2, text), (2, edited(text, 1, 1)), (3, text), (None, text), (4, ""), (5, None)]
-    docs = documents(spark, rows)
+    rows = [(2, text), (2, text), (2, edited(text, 1, 1)), (3, text), (None, text)]
+    docs = documents(spark, [*rows, (4, ""), (5, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(2,), (4,), (5,)]
@@ -104,8 +104,8 @@ def test_tiles_are_bounded_and_pair_each_active_node_once_with_every_other(spark
     def pairs(tiles):
         for tile in tiles:
             nodes = tile["node"]
-            found = [(a, b) for a in tile.left for b in tile.right if a < b]
-            yield np.array([(*sorted(nodes[[a, b]]), len(nodes)) for a, b in found], int).reshape(-1, 3)
+            found = [sorted(nodes[[a, b]]) for a in tile.left for b in tile.right if a < b]
+            yield np.array([(*pair, len(nodes)) for pair in found], int).reshape(-1, 3)
 
     seated = spark.createDataFrame(seats, "group long, node long, active boolean, weight long")
     met = rows_of(map_tiles(seated, seated.select("node"), 10, pairs, "a long, b long, size long"))

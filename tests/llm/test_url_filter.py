@@ -50,10 +50,9 @@ def test_templates_generalise_to_unlabelled_pages(spark, either_size):
         "b.test/u/{name}/ads/{number}": ("/u/*/ads/{n}", "allow"),
     }
     cases = [
-        (form.format(name=name, number=number), None if number % 2 else verdict == "block", expected)
+        (form.format(name=name, number=n), None if n % 2 else "block" in expected, expected)
         for form, expected in sections.items()
-        for verdict in expected[1:]
-        for number, name in enumerate(NAMES)
+        for n, name in enumerate(NAMES)
     ]
     # Each shop has too few labels to be rejected alone. The help pages have none at all.
     cases += [
@@ -63,8 +62,9 @@ def test_templates_generalise_to_unlabelled_pages(spark, either_size):
     ]
     cases += [(f"c.test/help/{number}", None, ("/help/{n}", "allow")) for number in range(6)]
     cases += [("d.test/only", True, ("/*", "allow")), ("d.test", None, ("/", "allow"))]
-    pages = table(spark, [(key, f"http://{case[0]}", case[1]) for key, case in enumerate(cases)], PAGES)
-    result = rows_of(filter_urls(pages, is_bad=F.col("spam")), "page_id", "template", "verdict", "purity")
+    rows = [(key, f"http://{url}", spam) for key, (url, spam, _) in enumerate(cases)]
+    judged = filter_urls(table(spark, rows, PAGES), is_bad=F.col("spam"))
+    result = rows_of(judged, "page_id", "template", "verdict", "purity")
     assert [row[1:3] for row in result] == [case[2] for case in cases]
     assert result[0][3] == pytest.approx((30 + 1) / (30 + 4))
 
