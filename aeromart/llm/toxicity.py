@@ -34,6 +34,8 @@ STEM_LETTERS = 5
 # About the log-likelihood ratio that a term reaches by chance in a large vocabulary.
 CHANCE_EVIDENCE = 6.0
 RIDGE = 0.01
+
+# The fit ends when no step lowers the loss, summed over all examples, by as much as this.
 TOLERANCE = 1e-4
 MAX_SWEEPS = 20_000
 
@@ -190,7 +192,7 @@ def _fit(patterns: list[Row], changes: list[Row], costs: Mapping[str, float]) ->
     for _ in range(MAX_SWEEPS):
         slope, curvature = derivatives(slice(None), bias)
         bias += (step := float(np.clip(-slope / curvature, -1, 1)))
-        largest = abs(step)
+        largest = abs(step * slope)
         # Weights at zero are tried again only once the others have settled.
         for term in [term for term in columns if settled or weights[term]]:
             rows, pairs, signs = columns[term]
@@ -201,7 +203,7 @@ def _fit(patterns: list[Row], changes: list[Row], costs: Mapping[str, float]) ->
             weights[term] += step
             logits[rows] += step
             gaps[pairs] += signs * step
-            largest = max(largest, abs(step))
+            largest = max(largest, abs(step * slope))
         if settled and largest < TOLERANCE:
             return ToxicityModel(bias, {term: value for term, value in weights.items() if value})
         settled = largest < TOLERANCE
