@@ -9,6 +9,7 @@ change of the logit is added to the loss.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -40,6 +41,12 @@ TOLERANCE = 1e-4
 MAX_SWEEPS = 20_000
 
 
+class _Case(NamedTuple):
+    terms: list[str]
+    toxic: int
+    examples: float
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The logit of a text is `bias` plus the `weights` of the terms that it contains."""
@@ -101,7 +108,8 @@ def train_classifier(
         .agg(F.round(F.sum("share") * fairness, 9).alias("strength"))
     )
     costs = {term: sparsity * (CHANCE_EVIDENCE / ratio) ** 2 for term, ratio in vocabulary.items()}
-    return _fit(sorted(patterns.collect()), sorted(changes.collect()), costs)
+    cases = sorted(_Case(*row) for row in patterns.collect())
+    return _fit(cases + _lone_terms(cases), sorted(changes.collect()), costs)
 
 
 def _words(text: Column) -> Column:
@@ -164,11 +172,25 @@ def _counterfactuals(examples: DataFrame, families: Sequence[Sequence[str]]) ->
     )
 
 
-def _fit(patterns: list[Row], changes: list[Row], costs: Mapping[str, float]) -> ToxicityModel:
+def _lone_terms(cases: list[_Case]) -> list[_Case]:
+    """Each term that no clean example has, alone, with its largest share of any case.
+
+    Insults come in company, so one could otherwise be left too light to flag a text on its own. The
+    many chance words of a much copied toxic text each get next to nothing.
+    """
+    innocent = {term for case in cases if not case.toxic for term in case.terms}
+    shares = defaultdict(float)
+    for case in cases:
+        for term in case.terms:
+            shares[term] = max(shares[term], 1 / len(case.terms))
+    return [_Case([term], 1, share) for term, share in shares.items() if term not in innocent]
+
+
+def _fit(cases: list[_Case], changes: list[Row], costs: Mapping[str, float]) -> ToxicityModel:
     """Minimise the penalised loss by damped Newton steps on one weight at a time."""
     rows_with, changes_with = defaultdict(list), defaultdict(list)
-    for index, pattern in enumerate(patterns):
-        for term in pattern.terms:
+    for index, case in enumerate(cases):
+        for term in case.terms:
             rows_with[term].append(index)
     for index, change in enumerate(changes):
         for sign, terms in ((1, change.lost), (-1, change.gained)):
@@ -178,9 +200,9 @@ def _fit(patterns: list[Row], changes: list[Row], costs: Mapping[str, float]) ->
         term: (np.array(rows), *np.array(changes_with[term], int).reshape(-1, 2).T)
         for term, rows in sorted(rows_with.items(), key=lambda item: (-len(item[1]), item[0]))
     }
-    toxic, count = np.array([(row.toxic, row["count"]) for row in patterns], float).T
+    toxic, count = np.array([(case.toxic, case.examples) for case in cases], float).T
     stiffness = 2 * np.array([change.strength for change in changes], float)
-    logits, gaps = np.zeros(len(patterns)), np.zeros(len(changes))
+    logits, gaps = np.zeros(len(cases)), np.zeros(len(changes))
     weights, bias = dict.fromkeys(columns, 0.0), 0.0
 
     def derivatives(rows: np.ndarray | slice, value: float) -> tuple[float, float]:
