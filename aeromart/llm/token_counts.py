@@ -5,10 +5,10 @@ overlapping chunks. Tokens near a cut can be wrong. Neighbouring chunks are ther
 their overlap, at a boundary on which they agree, and the overlap widens until there is one.
 """
 
+import os
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import batched, groupby, pairwise
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -54,14 +54,17 @@ def count_tokens(
     """
     if not 0 < overlap_chars < chunk_chars:
         raise ValueError("the overlap must be positive and shorter than a chunk")
-    source = Path(tokenizer_file).read_text(encoding="utf-8")
-    if drops_spaces and not _ignores_spaces(load_tokenizer(source)):
+    loaded = load_tokenizer(tokenizer_file)
+    if drops_spaces and not _ignores_spaces(loaded):
         raise ValueError(f"the tokens of {tokenizer_file} depend on spaces")
-    shipped = docs.sparkSession.sparkContext.broadcast(source)
+    # A vocabulary is a few megabytes. As a broadcast, it is loaded once per worker, not per task.
+    shipped = docs.sparkSession.sparkContext.broadcast(loaded)
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(shipped.value)
+        # A task has one core, and each of the library's own threads would keep a cache for good.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = shipped.value
         count_chunks = _count_by_words if drops_spaces else _count_each
         for texts in batches:
             seamless = pc.utf8_length(texts).to_numpy() <= chunk_chars
@@ -75,9 +78,9 @@ def count_tokens(
     return docs.withColumn("n_tokens", n_tokens(or_empty()))
 
 
-def load_tokenizer(source: str) -> Tokenizer:
-    """The tokenizer that a JSON text defines, without its truncation and padding."""
-    tokenizer = Tokenizer.from_str(source)
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer that a JSON file defines, without its truncation and padding."""
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer

@@ -2,7 +2,6 @@
 
 import os
 from functools import cache
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +12,8 @@ from aeromart.llm.token_counts import count_tokens, load_tokenizer, spliced_ids
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_documents, prose, stored_rows
 
+pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR")
+
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 # Parts that change their tokens when they are cut, or that outlast an overlap.
@@ -29,7 +30,7 @@ def tokenizer_file(name: str) -> str:
 
 @cache
 def tokenizer(name: str):
-    return load_tokenizer(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    return load_tokenizer(tokenizer_file(name))
 
 
 def whole_ids(name: str, text: str | None) -> list[int]:
@@ -45,8 +46,8 @@ def whole_ids(name: str, text: str | None) -> list[int]:
 )
 def test_splicing_gives_the_ids_of_the_whole_text(name, parts, chunk, overlap):
     text = "".join(parts)
-    spliced = [token for part in spliced_ids(tokenizer(name), text, chunk, overlap) for token in part]
-    assert spliced == whole_ids(name, text)
+    spliced = spliced_ids(tokenizer(name), text, chunk, overlap)
+    assert [token for part in spliced for token in part] == whole_ids(name, text)
 
 
 def test_overlaps_widen_only_where_they_must():
