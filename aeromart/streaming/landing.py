@@ -142,21 +142,24 @@ class CommittedListings(StreamJob):
         self.verdicts.append(rows.where("raw_id IS NULL"), mark=batch_id)
         arrived = rows.where("raw_id IS NOT NULL").withColumn("arrival", F.lit(batch_id))
         arrived, run = arrived.select(self.waiting.schema.names), ["pipeline_run_id"]
-        new_runs = arrived.select(*run, "arrival").distinct()
-        asking = materialize(self.open_runs.read().union(new_runs))
+        delivery = [*run, "arrival"]
+        asking = materialize(self.open_runs.read().union(arrived.select(delivery).distinct()))
         asked = asking.select(run).distinct()
         known = lookup(self.verdicts.read(), asked, run, spread_by="committed_at", how="semi")
-        verdicts = materialize(known.dropDuplicates(run))
-        answered, unanswered = (asking.join(verdicts, run, how) for how in ("semi", "anti"))
+        answers = materialize(asking.join(known.dropDuplicates(run), run, "left"))
+        audited = F.isnotnull("succeeded")
+        answered, unanswered = answers.where(audited), answers.where(~audited)
 
+        # A folder also holds the rows of runs that were released earlier, which must not go again.
         due = self.waiting.partitions_of(answered)
-        judged = lookup(self.waiting.read(due).union(arrived), verdicts, run, spread_by="raw_id")
+        pending = self.waiting.read(due).union(arrived)
+        judged = lookup(pending, answered, delivery, spread_by="raw_id", how="inner")
         wait = seconds_between("ingestion_timestamp", "committed_at")
         self.released.append(
             judged.where("succeeded").withColumn("wait_seconds", wait), mark=batch_id
         )
         # In this order, a replay after a stop still finds what it needs for the writes that remain.
-        held = lookup(arrived, verdicts, run, spread_by="raw_id", how="anti")
+        held = lookup(arrived, answered, delivery, spread_by="raw_id", how="anti")
         finished = set(due) - set(self.waiting.partitions_of(unanswered))
         self.waiting.update(finished, lambda _: held, mark=batch_id)
         self.open_runs.replace(unanswered, mark=batch_id)

@@ -71,7 +71,7 @@ def test_waiting_rows_are_written_once_and_let_go_when_audited(spark, tmp_path):
     released, first = deliver("abc", "a")
     assert released == "a" and job.waiting.read().count() == 2
     assert deliver("d", "bd") == ("abd", first)
-    assert deliver("", "c") == ("abcd", [])
+    assert deliver("b", "c") == ("abbcd", [])
 
 
 def test_a_late_row_unites_two_sessions_and_leaves_the_others(spark, tmp_path):
