@@ -42,7 +42,9 @@ class LateArrivalModel:
         labelled = _with_traits(flights).withColumn("label", is_late("arrival").cast("long"))
         seen = labelled.where("label IS NOT NULL").groupBy(*TRAITS, "label").count()
         prior = flights.sparkSession.sql("VALUES (0L, 1L), (1L, 1L) AS prior (label, count)")
-        cases = materialize(seen.unionByName(prior, allowMissingColumns=True))
+        # In a fixed order, so that sums round alike however the flights were laid out.
+        cases = seen.unionByName(prior, allowMissingColumns=True).orderBy(*TRAITS, "label")
+        cases = materialize(cases)
         learner = LogisticRegression(
             family="binomial",
             weightCol="count",

@@ -4,11 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from aeromart.plans.catalog import named_queries, specification
 from tests.awkward import LARGE_DATA_SETTINGS
-from tests.compare import assert_matches, specified
+from tests.compare import assert_matches, rows_of, specified
 
 QUERIES = named_queries()
 
@@ -56,7 +57,9 @@ def test_query_matches_its_sql(request, results, name, setup):
         assert pc.count_distinct(result["physical_flight_key"]).as_py() == len(result)
         result = result.drop_columns("physical_flight_key")
     if name == "run_audit":
-        assert pc.all(pc.greater_equal(result["execution_end"], result["execution_start"])).as_py()
+        ledger = pq.read_table(f"{data_dir}/run_ledger.parquet")
+        old, now = set(rows_of(ledger)), set(rows_of(result))
+        assert old < now and all(end > start for _, _, start, end, *_ in now - old)
         result = result.drop_columns("execution_end")
     elif name in STAMPED:
         assert result.column_names[-1] == "updated_at"
