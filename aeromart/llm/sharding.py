@@ -104,7 +104,7 @@ def _packed(
     def pack(lane: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         table = table.sort_by("item")
         demands = np.column_stack([table[name] for name in DIMENSIONS]) / totals
-        places = lane[0].as_py() * bins + dot_product_fit(demands, bins)
+        places = lane[0].as_py() * bins + dot_product_fit(demands, bins, graded=lanes > 1)
         return table.append_column("bin", pa.array(places))
 
     laned = loads.withColumn("lane", F.pmod(F.xxhash64("item"), F.lit(lanes)))
@@ -117,14 +117,18 @@ def _packed(
     return packed.join(homes, "bin").select("item", "shard")
 
 
-def dot_product_fit(demands: np.ndarray, bins: int) -> np.ndarray:
+def dot_product_fit(demands: np.ndarray, bins: int, *, graded: bool = False) -> np.ndarray:
     """The bin of each row of `demands`, among bins that each have room for an equal share.
 
     The large items are placed before the small ones show what is needed. So each item is then
     taken out and placed again by the same rule, which can only lower the squared imbalance.
+
+    `graded` bins range from small to large instead. As bundles, the small ones then fill the gaps
+    that the large ones leave.
     """
     weighted = demands * list(DIMENSIONS.values())
-    residual = np.tile(demands.sum(axis=0) / bins, (bins, 1))
+    room = np.arange(1, bins + 1) if graded else np.ones(bins)
+    residual = np.outer(room / room.sum(), demands.sum(axis=0))
     largest_first = np.argsort(-weighted.sum(axis=1), kind="stable")
     places = np.empty(len(demands), np.int64)
     for sweep in range(SWEEPS):
