@@ -104,8 +104,8 @@ def _packed(
     def pack(lane: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         table = table.sort_by("item")
         demands = np.column_stack([table[name] for name in DIMENSIONS]) / totals
-        places = lane[0].as_py() * bins + dot_product_fit(demands, bins, graded=lanes > 1)
-        return table.append_column("bin", pa.array(places))
+        places = dot_product_fit(demands, bins) if lanes == 1 else _bundled(demands, bins)
+        return table.append_column("bin", pa.array(lane[0].as_py() * bins + places))
 
     laned = loads.withColumn("lane", F.pmod(F.xxhash64("item"), F.lit(lanes)))
     schema = ", ".join(f"{name} long" for name in [*laned.columns, "bin"])
@@ -117,6 +117,20 @@ def _packed(
     return packed.join(homes, "bin").select("item", "shard")
 
 
+def _bundled(demands: np.ndarray, bundles: int) -> np.ndarray:
+    """Pack items of four shapes apart: few or many rows per byte, and few or many tokens.
+
+    Bundles of one shape could not make up for a large group that is short of just one dimension.
+    """
+    size, tokens, rows = demands.T
+    places, each = np.empty(len(demands), np.int64), bundles // 4
+    halves = np.array_split(np.argsort(rows / size, kind="stable"), 2)
+    ordered = (half[np.argsort((tokens / size)[half], kind="stable")] for half in halves)
+    for number, alike in enumerate(part for half in ordered for part in np.array_split(half, 2)):
+        places[alike] = number * each + dot_product_fit(demands[alike], each, graded=True)
+    return places
+
+
 def dot_product_fit(demands: np.ndarray, bins: int, *, graded: bool = False) -> np.ndarray:
     """The bin of each row of `demands`, among bins that each have room for an equal share.
 
