@@ -141,7 +141,7 @@ def dot_product_fit(demands: np.ndarray, bins: int, *, graded: bool = False) ->
     that the large ones leave.
     """
     weighted = demands * list(DIMENSIONS.values())
-    room = np.arange(1, bins + 1) if graded else np.ones(bins)
+    room = np.arange(1, bins + 1) ** 2 if graded else np.ones(bins)
     residual = np.outer(room / room.sum(), demands.sum(axis=0))
     largest_first = np.argsort(-weighted.sum(axis=1), kind="stable")
     places = np.empty(len(demands), np.int64)
