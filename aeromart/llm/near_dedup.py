@@ -115,12 +115,15 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     anchors = materialize(crowds.agg(F.max(F.struct("typicality", "node"))["node"].alias("anchor")))
     stars = _links_to_anchors(suspects, anchors, similarity)
 
-    leaders = stars.selectExpr("target AS node", "source AS leader").groupBy("node")
-    suspects = suspects.join(leaders.agg(F.min("leader").alias("leader")), "node", "left")
+    leaders = materialize(_components(stars)).toDF("node", "leader")
+    suspects = suspects.join(leaders, "node", "left")
     suspects = suspects.withColumn("leader", F.coalesce("leader", "node"))
-    anchored = lookup(members, anchors, ["bucket"], spread_by="node")
-    seats = anchored.join(suspects.select("node", "leader"), "node").selectExpr(
-        "bucket AS group", "node", "NOT leader <=> anchor AS active", "1L AS weight"
+    # Copies that lack the same shingle crowd a bucket of their own, whose anchor has a leader too.
+    led = suspects.select("node", "leader")
+    camps = anchors.join(led.toDF("anchor", "camp"), "anchor").drop("anchor")
+    encamped = lookup(members.join(led, "node"), camps, ["bucket"], spread_by="node")
+    seats = encamped.selectExpr(
+        "bucket AS group", "node", "NOT leader <=> camp AS active", "1L AS weight"
     )
     sketched = suspects.select(*NODE_FIELDS, "home.count", "home.bucket")
     schema = "group long, node long, active long, weight long"

@@ -64,6 +64,19 @@ def test_matches_brute_force_with_groups_split_over_tasks(spark, as_if_large, mo
     assert_same_rows(rows_of(near_duplicates(documents(spark, rows))), brute_force(rows))
 
 
+def test_a_large_group_of_close_copies_is_settled_without_crowded_tiles(spark, monkeypatch):
+    def watched(seats, *arguments):
+        active = seats.where("active").groupBy("group").count()
+        most_active.append(max(rows_of(active, "count"), default=(0,))[0])
+        return map_tiles(seats, *arguments)
+
+    most_active, base = [], prose(1, 150)
+    monkeypatch.setattr(near_dedup, "map_tiles", watched)
+    groups = near_duplicates(documents(spark, [(n, edited(base, 1, n)) for n in range(3_000)]))
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, 3_000)]
+    assert max(most_active) < near_dedup.CROWDED_BUCKET
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(2, text), (2, text), (2, edited(text, 1, 1)), (3, text), (None, text)]
