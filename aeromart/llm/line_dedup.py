@@ -49,7 +49,8 @@ class LineIndex:
             return
         holders = lines.select("line", "doc_id").distinct().groupBy("line")
         own = holders.agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-        own = self._read_run(self._write_run(own))
+        scratch = work_folder(self._spark, "lines")
+        own = self._read_run(self._write_run(own, scratch), scratch)
         counts = own.withColumn("keeper", F.lit(None))
         claims = self.unseen(own).withColumn("documents", F.lit(0))
         levels = self._compacted(self._write_run(self._merged([counts, claims])))
@@ -65,7 +66,8 @@ class LineIndex:
 
     def totals(self) -> DataFrame:
         """One row per line: line, documents and keeper."""
-        return self._merged(self._runs() or [self._spark.createDataFrame([], RUN_COLUMNS)])
+        nothing = self._spark.sql("SELECT X'' AS line, 0L AS documents, 0L AS keeper LIMIT 0")
+        return self._merged([nothing, *self._runs()])
 
     def _compacted(self, run: str) -> list[list[str]]:
         """The levels with one more run on level 0, and every full level merged into the next."""
@@ -89,17 +91,17 @@ class LineIndex:
         by_line = rows.repartition(self._state["buckets"], "line").groupBy("line")
         return by_line.agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
 
-    def _write_run(self, rows: DataFrame) -> str:
+    def _write_run(self, rows: DataFrame, folder: str | None = None) -> str:
         name, buckets = f"run_{uuid.uuid4().hex}", self._state["buckets"]
         rows = rows.withColumn("keeper", F.col("keeper").cast("long"))
         writer = rows.repartition(buckets, "line").write.bucketBy(buckets, "line").sortBy("line")
-        writer.saveAsTable(name, format="parquet", path=f"{self._folder.path}/{name}")
+        writer.saveAsTable(name, format="parquet", path=f"{folder or self._folder.path}/{name}")
         self._spark.sql(f"DROP TABLE {name}")
         return name
 
-    def _read_run(self, name: str) -> DataFrame:
+    def _read_run(self, name: str, folder: str | None = None) -> DataFrame:
         """Spark knows of buckets only through its catalog; the entry is external and brief."""
-        table, location = f"run_{uuid.uuid4().hex}", f"{self._folder.path}/{name}"
+        table, location = f"run_{uuid.uuid4().hex}", f"{folder or self._folder.path}/{name}"
         self._spark.sql(
             f"CREATE TABLE {table} ({RUN_COLUMNS}) USING parquet CLUSTERED BY (line) "
             f"SORTED BY (line) INTO {self._state['buckets']} BUCKETS LOCATION {location!r}"
