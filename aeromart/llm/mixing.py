@@ -7,7 +7,7 @@ texts are not shuffled as long as the plan is small enough to broadcast.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.llm.text import or_empty, word_count
@@ -15,6 +15,9 @@ from aeromart.operators.ordered import OrderedGroups
 from aeromart.operators.skew import lookup
 from aeromart.sources.scratch import materialize
 
+# The lots that differ only in so many low bits form a band; there are 256 bands.
+BAND_BITS = 56
+
 # Adds `weight` to a table with one row per `source`.
 Weighting = Callable[[DataFrame], DataFrame]
 
@@ -91,13 +94,8 @@ def plan_mix(
     level = _water_level(sources, ceiling, share)
     sources = sources.withColumn("target", F.least(F.col("weight") * level, ceiling))
     sources = sources.withColumn("whole", F.expr("floor(target / greatest(source_size, 1))"))
-
-    lots = measured.groupBy("origin", "lot").agg(F.sum("size").alias("size"))
-    drawn = OrderedGroups.of(lots, ["origin"], ["lot"]).with_running_total("drawn", F.col("size"))
-    extra = lookup(drawn.rows, sources, ["origin"], spread_by="lot").where(
-        "drawn - size / 2 < target - whole * source_size"
-    )
-    cuts = extra.groupBy("origin").agg(F.max("lot").alias("last_lot"))
+    quotas = sources.selectExpr("origin", "target - whole * source_size AS quota")
+    cuts = _last_lots(measured, quotas)
     return Mix(docs, seed, measured, materialize(sources.join(cuts, "origin", "left")))
 
 
@@ -107,6 +105,26 @@ def _draw(seed: int) -> tuple[Column, Column]:
     return F.struct("source").alias("origin"), lot.alias("lot")
 
 
+def _last_lots(measured: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Each source's `last_lot`, up to which its words come nearest to its `quota`.
+
+    Sums per band show in which band the quota is reached, so only that one has to be sorted.
+    """
+    banded = measured.withColumn("band", F.shiftright("lot", BAND_BITS))
+    size = F.sum("size").alias("size")
+    bands = banded.groupBy("origin", "band").agg(size).join(quotas, "origin")
+    earlier = F.sum("size").over(Window.partitionBy("origin").orderBy("band")) - F.col("size")
+    begun = bands.withColumn("rest", F.col("quota") - earlier).where("rest > 0").groupBy("origin")
+    last = materialize(begun.agg(F.max("band").alias("band"), F.min("rest").alias("rest")))
+
+    inside = lookup(banded, last, ["origin", "band"], spread_by="lot", how="inner")
+    lots = OrderedGroups.of(inside.groupBy(*last.columns, "lot").agg(size), ["origin"], ["lot"])
+    drawn = lots.with_running_total("drawn", F.col("size")).rows.groupBy("origin", "band")
+    taken = F.expr("max(lot) FILTER (WHERE drawn - size / 2 < rest)")
+    before_band = F.try_subtract(F.shiftleft("band", BAND_BITS), F.lit(1))
+    return drawn.agg(F.coalesce(taken, before_band).alias("last_lot")).drop("band")
+
+
 def _water_level(sources: DataFrame, ceiling: Column, share: float) -> float:
     """The words per unit of weight at which the targets, each cut at `ceiling`, use the budget."""
     level = 0.0
