@@ -1,7 +1,8 @@
 """Graph algorithms as loops of joins over an edge table with `source` and `target`.
 
 The graph stays distributed. A loop collects only a few numbers per pass, and writes its state to
-the shared folder, so plans stay short and a lost executor costs at most one pass.
+the shared folder, so plans stay short and a lost executor costs at most one pass. The edges of a
+hub are spread over many tasks.
 """
 
 import itertools
@@ -10,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.operators.skew import lookup
+from aeromart.operators.skew import lookup, salted_joiner
 from aeromart.sources.scratch import cut_lineage, materialize
 
 STEPS_PER_PASS = 4
@@ -47,10 +48,11 @@ def hop_counts(edges: DataFrame, start: object) -> DataFrame:
     nodes = _nodes(edges)
     staying = nodes.selectExpr("node", "node AS target", "0L AS cost")
     moves = materialize(edges.selectExpr("source AS node", "target", "1L AS cost").union(staying))
+    moves_from = salted_joiner(moves, ["node"], spread_by="target")
     reached = nodes.where(F.col("node") == start).selectExpr("node", "0L AS hops")
     for horizon in itertools.count(STEPS_PER_PASS, STEPS_PER_PASS):
         for _ in range(STEPS_PER_PASS):
-            arrivals = reached.join(moves, "node").groupBy(F.col("target").alias("node"))
+            arrivals = moves_from(reached).groupBy(F.col("target").alias("node"))
             reached = arrivals.agg(F.expr("min(hops + cost) AS hops"))
         reached = cut_lineage(reached)
         if reached.where(F.col("hops") == horizon).isEmpty():
@@ -72,6 +74,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     # An edge from each node to itself, with no share, keeps the node and its earlier values.
     nodes = _nodes(edges)
     links = materialize(flows.union(nodes.selectExpr("node", "node", "0D")))
+    links_from = salted_joiner(links, ["node"], spread_by="target")
     inflow = f"1 - {damping}D + sum(share * element_at(trail, -1))"
     step = F.expr(f"array_append(max(if(share = 0, trail, NULL)), {inflow}) AS trail")
     receiver = F.col("target").alias("node")
@@ -81,7 +84,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     while True:
         trails = ranks.selectExpr("node", "array(rank) AS trail")
         for taken in range(1, TRAIL_STEPS + 1):
-            trails = trails.join(links, "node").groupBy(receiver).agg(step)
+            trails = links_from(trails).groupBy(receiver).agg(step)
             if taken % STEPS_PER_PASS == 0:
                 trails = cut_lineage(trails)
         total, change, products = _measure_trails(trails)

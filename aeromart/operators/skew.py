@@ -1,7 +1,7 @@
 """Find the groups that are too large for one task, and join without piling them up."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -64,9 +64,23 @@ def lookup(
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_joiner(rows, keys, spread_by=spread_by, how=how)(table)
+
+
+def salted_joiner(
+    rows: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins `rows` to any table with at most one row per key, salting hot keys.
+
+    The hot keys are found once, so a loop can join a new table in each step without a further pass.
+    """
     hot = None if is_small(rows) else hot_groups(rows, keys)
-    if hot is None:
-        return rows.join(table, list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), hot.salts()))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts() - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+    def join(table: DataFrame) -> DataFrame:
+        if hot is None:
+            return rows.join(table, list(keys), how)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), hot.salts()))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts() - 1)))
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+    return join

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aeromart.operators.graph import connected_components, hop_counts, pagerank
 from aeromart.operators.intervals import coverage_steps, meeting_cells
 from aeromart.operators.ordered import OrderedGroups
-from aeromart.operators.skew import lookup
+from aeromart.operators.skew import hot_groups, lookup
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -136,3 +136,17 @@ def test_pagerank_solves_its_linear_system(spark):
     edges = [(*edge, weight) for edge, weight in weights.items()]
     ranks = pagerank(frame(spark, "source bigint, target bigint, weight bigint", edges))
     assert_same_rows(rows_of(ranks), zip(nodes, exact))
+
+
+def test_a_hub_that_is_spread_over_tasks_gives_the_same_hops_and_ranks(spark, as_if_large):
+    rays = [f"ray{number:03}" for number in range(200)]
+    pairs = [pair for ray in rays for pair in (("hub", ray), (ray, "hub"))]
+    edges = frame(spark, EDGES, pairs)
+    assert hot_groups(edges, ["source"]) is not None
+
+    hops = [(rays[0], 0), ("hub", 1), *((ray, 2) for ray in rays[1:])]
+    assert_same_rows(rows_of(hop_counts(edges, rays[0])), hops)
+
+    hub = (0.85 + 0.15 / 201) / 1.85
+    ranks = [("hub", hub), *((ray, (1 - hub) / 200) for ray in rays)]
+    assert_same_rows(rows_of(pagerank(edges.withColumn("weight", F.lit(1)))), ranks)
