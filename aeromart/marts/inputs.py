@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from aeromart.marts import fact, physical
 from aeromart.marts.staged import StagedListings
 from aeromart.marts.staging import stage_listings
+from aeromart.marts.store import Marts
+from aeromart.sources.files import Folder
 from aeromart.sources.scratch import materialize
-from aeromart.sources.tables import read_table
+from aeromart.sources.tables import read_table, stored_input
 
 
 def read_listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -33,6 +35,14 @@ def read_fact_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 
 def read_flights(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """One listing per physical flight."""
+    """One row per physical flight: its identity, and the raw_id and `columns` of its listing.
+
+    Where a warehouse has these stored and up to date, that is a scan without parsing or shuffling.
+    """
+    wanted = list(dict.fromkeys(["raw_id", *physical.IDENTITY, *columns]))
+    if Folder(spark, data_dir).has(f"{physical.MART}/versions"):
+        marts, raw = Marts(spark, data_dir), stored_input(spark, data_dir, "flights_raw")
+        if marts.shows(raw) and set(wanted) <= set(marts.physical.schema.names):
+            return marts.physical.read().select(wanted)
     listings = read_listings(spark, data_dir, *physical.IDENTITY_INPUTS, *columns)
-    return physical.winning_listings(listings)
+    return physical.winning_listings(listings).select(wanted)

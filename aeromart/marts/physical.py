@@ -47,6 +47,7 @@ MEASURES = (
     "aircraft_icao24",
 )
 
+MART = "fact_physical_flight"
 MART_SCHEMA = """
     physical_flight_key string, date_key bigint, departure_airport_key string,
     arrival_airport_key string, operating_airline_key string, marketing_airline_key string,
@@ -56,8 +57,11 @@ MART_SCHEMA = """
     departure_terminal string, departure_gate string, arrival_scheduled timestamp,
     arrival_estimated timestamp, arrival_actual timestamp, arrival_delay_minutes bigint,
     arrival_terminal string, arrival_gate string, raw_id string, batch_id string,
-    ingestion_timestamp timestamp, updated_at timestamp, flight_date date
+    ingestion_timestamp timestamp, updated_at timestamp, origin string, destination string,
+    aircraft_icao24 string, flight_date date
 """
+# Stored beside the keys that they stand for, so that reports need no dimension.
+NATURAL_KEYS = ("origin", "destination", "aircraft_icao24", "flight_date")
 _MART_INPUTS = (
     *MEASURES,
     *(f"{side}_{detail}" for side in SIDES for detail in ("estimated", "terminal", "gate")),

@@ -171,7 +171,7 @@ def publish_physical_flights(
     """Store physical flights with all their keys beside the marts, as fact_physical_flight."""
     marts = Marts(spark, warehouse or work_folder(spark, "marts"), physical_flights=True)
     marts.rebuild(read_table(spark, data_dir, "flights_raw"))
-    expose({"fact_physical_flight": marts.physical.read().drop("flight_date")})
+    expose({"fact_physical_flight": marts.physical.read().drop(*physical.NATURAL_KEYS)})
     return spark.sql("SELECT * FROM fact_physical_flight")
 
 

@@ -68,7 +68,7 @@ class Marts:
         self.spark = spark
         self.dimensions = StoredDimensions(spark, warehouse, last_day)
         self.fact = table("fact_flight", fact.STORED_SCHEMA, "flight_date")
-        self.physical = table("fact_physical_flight", physical.MART_SCHEMA, "flight_date")
+        self.physical = table(physical.MART, physical.MART_SCHEMA, "flight_date")
         self._keeps_physical = physical_flights or self.physical.exists()
         # Which batches list, or once listed, flights of which date.
         columns = "source_name string, batch_id string, flight_date date, flight_month date"
@@ -79,6 +79,10 @@ class Marts:
         published = self.fact.read().selectExpr(*fact.COLUMNS)
         return {"fact_flight": published, **self.dimensions.read()}
 
+    def shows(self, raw: StoredTable) -> bool:
+        """Whether the last build or update was completed, and `raw` has not changed since."""
+        return self.fact.version().mark == self.dimensions.mark == raw.version().number
+
     def rebuild(
         self, raw: DataFrame, *, strict: bool = False, mark: int = NO_MARK
     ) -> dict[str, DataFrame]:

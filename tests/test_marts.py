@@ -9,11 +9,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from aeromart.analytics.queries import aircraft_turnarounds
 from aeromart.cli import main
 from aeromart.ingest.batches import withdraw
 from aeromart.ingest.queries import batch_replace
 from aeromart.marts import physical, queries
 from aeromart.marts.calendar import calendar
+from aeromart.marts.inputs import read_flights
 from aeromart.marts.staged import StagedListings
 from aeromart.marts.staging import stage_listings
 from aeromart.marts.store import Marts, mart_listings
@@ -245,8 +247,8 @@ def test_any_mix_of_loads_builds_and_stopped_updates_ends_as_a_rebuild_would(spa
         assert tables.pop("dim_date").count() == days
         for name, table in tables.items():
             assert_matches(table.drop("updated_at"), specified(SPECIFICATIONS[name], data_dir))
-        flown = marts.physical.read().drop("physical_flight_key", "updated_at", "flight_date")
-        assert_matches(flown, specified("physical_fact_rows", data_dir))
+        flown = marts.physical.read().drop("physical_flight_key", *physical.NATURAL_KEYS)
+        assert_matches(flown.drop("updated_at"), specified("physical_fact_rows", data_dir))
 
     load(0, 8)
     run("update")
@@ -309,3 +311,22 @@ def test_reports_read_staged_listings_only_while_they_are_current(spark, awkward
     staged.update()
     assert_reads("listings", after)
     assert_matches(staged.table.read().drop("batch_date"), specified("stg_flights", after))
+
+
+def test_reports_read_stored_flights_only_while_they_are_current(spark, awkward_dir, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    raw = import_table(spark, awkward_dir, warehouse, "flights_raw")
+    Marts(spark, warehouse, physical_flights=True).follow(raw)
+
+    def reads(table, flights):
+        return {f"{warehouse}/{table}/" in path for path in flights.inputFiles()} == {True}
+
+    stored = read_flights(spark, warehouse, *physical.MEASURES)
+    assert reads(physical.MART, stored)
+    assert_matches(stored, specified("physical_flights", awkward_dir).select(stored.columns))
+    turnarounds = aircraft_turnarounds(spark, warehouse)
+    assert_matches(turnarounds, specified("aircraft_turnarounds", awkward_dir))
+
+    assert reads("flights_raw", read_flights(spark, warehouse, "airline_name"))
+    raw.append(raw.read().limit(1).withColumn("raw_id", F.lit("late")))
+    assert reads("flights_raw", read_flights(spark, warehouse, *physical.MEASURES))
