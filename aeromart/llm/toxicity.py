@@ -6,7 +6,7 @@ logit pairing (Garg et al., 2019): identity terms in labelled sentences are swap
 change of the logit is added to the loss.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -34,6 +34,8 @@ STEM_LETTERS = 5
 
 # About the log-likelihood ratio that a term reaches by chance in a large vocabulary.
 CHANCE_EVIDENCE = 6.0
+# A toxic text with up to so many telling terms speaks fully against each of them.
+TERMS_PER_INSULT = 4
 RIDGE = 0.01
 
 # The fit ends when no step lowers the loss, summed over all examples, by as much as this.
@@ -109,7 +111,8 @@ def train_classifier(
     )
     costs = {term: sparsity * (CHANCE_EVIDENCE / ratio) ** 2 for term, ratio in vocabulary.items()}
     cases = sorted(_Case(*row) for row in patterns.collect())
-    return _fit(cases + _lone_terms(cases), sorted(changes.collect()), costs)
+    derived = _lone_terms(cases) + _doubled_words(cases, vocabulary)
+    return _fit(cases + derived, sorted(changes.collect()), costs)
 
 
 def _words(text: Column) -> Column:
@@ -179,25 +182,52 @@ def _lone_terms(cases: list[_Case]) -> list[_Case]:
     many chance words of a much copied toxic text each get next to nothing.
     """
     innocent = {term for case in cases if not case.toxic for term in case.terms}
-    shares = defaultdict(float)
-    for case in cases:
-        for term in case.terms:
-            shares[term] = max(shares[term], 1 / len(case.terms))
+    shares = _toxic_shares(cases)
     return [_Case([term], 1, share) for term, share in shares.items() if term not in innocent]
 
 
+def _doubled_words(cases: list[_Case], evidence: Mapping[str, float]) -> list[_Case]:
+    """Each word that is toxic beyond chance, taken twice, so that any two of them flag a text.
+
+    A rare insult that was only seen beside common ones would otherwise get no weight. Copies of a
+    toxic text count once here, and a word counts less the more terms shared the blame with it.
+    """
+    toxic, clean = Counter(), Counter()
+    for case in cases:
+        if case.toxic:
+            toxic.update(case.terms)
+        else:
+            clean.update(dict.fromkeys(case.terms, case.examples))
+    return [
+        _Case([term, term], 1, 2 * min(1, share * TERMS_PER_INSULT) ** 2)
+        for term, share in _toxic_shares(cases).items()
+        if not term.endswith("*")
+        and evidence[term] >= CHANCE_EVIDENCE
+        and toxic[term] >= 3 * clean[term]
+    ]
+
+
+def _toxic_shares(cases: list[_Case]) -> dict[str, float]:
+    """Each term's largest share of the terms of a toxic case."""
+    shares = defaultdict(float)
+    for terms in (case.terms for case in cases if case.toxic):
+        for term in terms:
+            shares[term] = max(shares[term], 1 / len(terms))
+    return shares
+
+
 def _fit(cases: list[_Case], changes: list[Row], costs: Mapping[str, float]) -> ToxicityModel:
     """Minimise the penalised loss by damped Newton steps on one weight at a time."""
     rows_with, changes_with = defaultdict(list), defaultdict(list)
     for index, case in enumerate(cases):
-        for term in case.terms:
-            rows_with[term].append(index)
+        for term, times in Counter(case.terms).items():
+            rows_with[term].append((index, times))
     for index, change in enumerate(changes):
         for sign, terms in ((1, change.lost), (-1, change.gained)):
             for term in terms:
                 changes_with[term].append((index, sign))
     columns = {
-        term: (np.array(rows), *np.array(changes_with[term], int).reshape(-1, 2).T)
+        term: (*np.array(rows).T, *np.array(changes_with[term], int).reshape(-1, 2).T)
         for term, rows in sorted(rows_with.items(), key=lambda item: (-len(item[1]), item[0]))
     }
     toxic, count = np.array([(case.toxic, case.examples) for case in cases], float).T
@@ -205,25 +235,27 @@ def _fit(cases: list[_Case], changes: list[Row], costs: Mapping[str, float]) ->
     logits, gaps = np.zeros(len(cases)), np.zeros(len(changes))
     weights, bias = dict.fromkeys(columns, 0.0), 0.0
 
-    def derivatives(rows: np.ndarray | slice, value: float) -> tuple[float, float]:
+    def derivatives(
+        rows: np.ndarray | slice, times: np.ndarray | int, value: float
+    ) -> tuple[float, float]:
         chance = (1 + np.tanh((logits[rows] + bias) / 2)) / 2
-        slope = count[rows] @ (chance - toxic[rows]) + RIDGE * value
-        return slope, count[rows] @ (chance * (1 - chance)) + RIDGE
+        slope = (count[rows] * times) @ (chance - toxic[rows]) + RIDGE * value
+        return slope, (count[rows] * times**2) @ (chance * (1 - chance)) + RIDGE
 
     settled = True
     for _ in range(MAX_SWEEPS):
-        slope, curvature = derivatives(slice(None), bias)
+        slope, curvature = derivatives(slice(None), 1, bias)
         bias += (step := float(np.clip(-slope / curvature, -1, 1)))
         largest = abs(step * slope)
         # Weights at zero are tried again only once the others have settled.
         for term in [term for term in columns if settled or weights[term]]:
-            rows, pairs, signs = columns[term]
-            slope, curvature = derivatives(rows, weights[term])
+            rows, times, pairs, signs = columns[term]
+            slope, curvature = derivatives(rows, times, weights[term])
             slope += costs[term] + (stiffness[pairs] * signs) @ gaps[pairs]
             step = -slope / (curvature + stiffness[pairs].sum())
             step = float(min(max(step, -weights[term], -1), 1))
             weights[term] += step
-            logits[rows] += step
+            logits[rows] += times * step
             gaps[pairs] += signs * step
             largest = max(largest, abs(step * slope))
         if settled and largest < TOLERANCE:

@@ -48,6 +48,18 @@ def test_counterfactuals_clear_neutral_mentions_and_keep_insults(spark):
     assert min(insults) > 0.5
 
 
+def test_two_rare_insults_flag_a_text_but_the_words_of_a_copied_one_do_not(spark):
+    rare = ("oaf", "cad", "cur")
+    texts = [(f"{common} {word}", 1) for word in rare for common in INSULTS * 2]
+    texts += [(f"a {word} is a word", 0) for word in rare]
+    bystanders = " ".join(f"q{number}" for number in range(60))
+    texts += [(f"vile {bystanders}", 1)] * 20
+    docs = [(1_000 + number, text) for number, (text, _) in enumerate(texts)]
+    labels = [(1_000 + number, toxic) for number, (_, toxic) in enumerate(texts)]
+    two, one, copied = scores(spark, trained(spark, docs, labels), "oaf, cad", "oaf", "q1 q2")
+    assert two > 0.5 > max(one, copied)
+
+
 def test_odd_rows_train_and_score(spark):
     labels = [(9001, 1), (9002, 0), (None, 1), (9005, 0), (9006, None), (9007, 0), (9007, 1)]
     model = trained(spark, odd_documents(), labels, max_examples=300)
@@ -73,8 +85,7 @@ def test_held_out_documents_are_classified_and_their_labels_unused(
     truth = np.array([labels[key] for key in tested.index], bool)
     ranked = tested.score[truth].to_numpy()[:, None] - tested.score[~truth].to_numpy()
     assert (np.sign(ranked).mean() + 1) / 2 > 0.95
-    # With 3,000 labels, the rarest insults have too few examples to be told from chance.
-    assert tested.predicted[truth].mean() > 0.85
+    assert tested.predicted[truth].mean() > 0.9
     assert tested.predicted[~truth].mean() < 0.01
 
     flipped = [label ^ int(result.held_out[key]) for key, label in labels.items()]
