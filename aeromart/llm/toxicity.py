@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from aeromart.llm.text import or_empty
+from aeromart.llm.text import fingerprint, or_empty
 from aeromart.sources.scratch import materialize
 
 # Words for groups of people. Those of one family can take each other's place in a sentence.
@@ -72,7 +72,6 @@ def train_classifier(
     labels: DataFrame,
     *,
     max_examples: int = 30_000,
-    max_terms: int = 2_000,
     sparsity: float = 1.0,
     fairness: float = 1.0,
     families: Sequence[Sequence[str]] = IDENTITY_FAMILIES,
@@ -80,26 +79,21 @@ def train_classifier(
     """Fit a model to `labels` (doc_id, toxic) of `docs` (doc_id, text).
 
     At most `max_examples` labelled documents are used, picked by a hash of their id. Spark finds
-    the `max_terms` terms that speak most clearly for toxicity, and only their occurrences leave
-    the executors. `sparsity` scales an L1 penalty that falls with the evidence for a term, as in
-    the adaptive lasso. `fairness` weighs the counterfactuals of one mention of a group against the
-    loss of one document; 0 gives an ordinary classifier.
+    all their terms that speak for toxicity, counting a copied text once, and only the occurrences
+    of those leave the executors. `sparsity` scales an L1 penalty that falls with the evidence for a
+    term, as in the adaptive lasso. `fairness` weighs the counterfactuals of one mention of a group
+    against the loss of one document; 0 gives an ordinary classifier.
 
     Null ids and null labels teach nothing. A repeated id counts once, as toxic if any label says
     so. Without toxic examples, the model calls nothing toxic.
     """
     examples = _examples(docs, labels, max_examples)
-    classes = dict(examples.groupBy("toxic").count().collect())
-    toxic, clean = classes.get(1, 0), classes.get(0, 0)
-    vocabulary = _telling_terms(examples, toxic, clean, max_terms)
+    vocabulary = _telling_terms(examples)
     if not vocabulary:
+        toxic, clean = _class_sizes(examples)
         return ToxicityModel(float(np.log((toxic + 0.5) / (clean + 1))), {})
 
-    def known(terms: Column) -> Column:
-        return F.array_sort(F.array_intersect(terms, F.split(F.lit(" ".join(vocabulary)), " ")))
-
-    patterns = examples.groupBy(known(F.col("terms")).alias("terms"), "toxic").count()
-    before, after = (known(_terms(F.col(side))) for side in ("sentence", "swapped"))
+    before, after = (_terms(F.col(side)) for side in ("sentence", "swapped"))
     changes = (
         _counterfactuals(examples, families)
         .select(before.alias("before"), after.alias("after"), "share")
@@ -110,7 +104,7 @@ def train_classifier(
         .agg(F.round(F.sum("share") * fairness, 9).alias("strength"))
     )
     costs = {term: sparsity * (CHANCE_EVIDENCE / ratio) ** 2 for term, ratio in vocabulary.items()}
-    cases = sorted(_Case(*row) for row in patterns.collect())
+    cases = _cases(examples, list(vocabulary))
     derived = _lone_terms(cases) + _doubled_words(cases, vocabulary)
     return _fit(cases + derived, sorted(changes.collect()), costs)
 
@@ -134,13 +128,33 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     texts = docs.select("doc_id", or_empty().alias("text")).join(F.broadcast(sample), "doc_id")
     once = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     terms = F.array_distinct(_terms(F.col("text")))
-    return materialize(once.select("toxic", "text", terms.alias("terms")))
+    return materialize(once.select("doc_id", "toxic", "text", terms.alias("terms")))
+
+
+def _class_sizes(examples: DataFrame) -> tuple[int, int]:
+    """The numbers of toxic and of clean examples."""
+    sizes = dict(examples.groupBy("toxic").count().collect())
+    return sizes.get(1, 0), sizes.get(0, 0)
+
+
+def _originals(examples: DataFrame) -> DataFrame:
+    """One doc_id, with its label, for all examples that have the same terms and label.
+
+    A text as short as a bare insult recurs without being copied, so each of those is an original.
+    """
+    wording = fingerprint(F.array_join(F.sort_array("terms"), " "))
+    utterance = F.when(F.size("terms") <= TERMS_PER_INSULT, F.col("doc_id"))
+    firsts = examples.groupBy("toxic", wording, utterance).agg(F.min("doc_id").alias("doc_id"))
+    return materialize(firsts.select("doc_id", "toxic"))
 
 
-def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> dict[str, float]:
-    """Terms at least three times as common in toxic examples, with their log-likelihood ratios."""
+def _telling_terms(examples: DataFrame) -> dict[str, float]:
+    """Terms at least three times as common in toxic originals, with their log-likelihood ratios."""
+    originals = _originals(examples)
+    toxic, clean = _class_sizes(originals)
     hits, misses = F.col("hits"), F.col("misses")
-    counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+    counted = examples.join(F.broadcast(originals), "doc_id", "semi")
+    counts = counted.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses"))
     telling = counts.where((hits > 1) & (hits * (clean + 1) >= 3 * (misses + 0.5) * toxic))
 
@@ -149,8 +163,19 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> d
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
 
     evidence = (surprise(hits, toxic) + surprise(misses, clean)).alias("evidence")
-    best = telling.select("term", evidence).orderBy(F.desc("evidence"), "term").limit(limit)
-    return dict(best.collect())
+    return dict(telling.select("term", evidence).collect())
+
+
+def _cases(examples: DataFrame, vocabulary: Sequence[str]) -> list[_Case]:
+    """The examples, counted by their label and the terms of `vocabulary` that they contain."""
+    listed = F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("term")
+    known = examples.sparkSession.range(1).select(listed)
+    found = examples.select("doc_id", F.explode("terms").alias("term"))
+    found = found.join(F.broadcast(known), "term").groupBy("doc_id")
+    found = found.agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    labelled = examples.select("doc_id", "toxic").join(found, "doc_id", "left")
+    patterns = labelled.groupBy("terms", "toxic").count().collect()
+    return sorted(_Case(terms or [], toxic, count) for terms, toxic, count in patterns)
 
 
 def _counterfactuals(examples: DataFrame, families: Sequence[Sequence[str]]) -> DataFrame:
@@ -191,6 +216,7 @@ def _doubled_words(cases: list[_Case], evidence: Mapping[str, float]) -> list[_C
 
     A rare insult that was only seen beside common ones would otherwise get no weight. Copies of a
     toxic text count once here, and a word counts less the more terms shared the blame with it.
+    Only terms beyond chance share it, so the many weak ones of a long text do not dilute an insult.
     """
     toxic, clean = Counter(), Counter()
     for case in cases:
@@ -198,12 +224,14 @@ def _doubled_words(cases: list[_Case], evidence: Mapping[str, float]) -> list[_C
             toxic.update(case.terms)
         else:
             clean.update(dict.fromkeys(case.terms, case.examples))
+    blamed = [
+        case._replace(terms=[term for term in case.terms if evidence[term] >= CHANCE_EVIDENCE])
+        for case in cases
+    ]
     return [
         _Case([term, term], 1, 2 * min(1, share * TERMS_PER_INSULT) ** 2)
-        for term, share in _toxic_shares(cases).items()
-        if not term.endswith("*")
-        and evidence[term] >= CHANCE_EVIDENCE
-        and toxic[term] >= 3 * clean[term]
+        for term, share in _toxic_shares(blamed).items()
+        if not term.endswith("*") and toxic[term] >= 3 * clean[term]
     ]
 
 

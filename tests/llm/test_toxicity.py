@@ -60,6 +60,25 @@ def test_two_rare_insults_flag_a_text_but_the_words_of_a_copied_one_do_not(spark
     assert two > 0.5 > max(one, copied)
 
 
+def trained_with_toxic(spark, texts):
+    docs = list(enumerate(texts, 1_000))
+    return trained(spark, docs, [(key, 1) for key, _ in docs])
+
+
+def test_a_long_text_copied_into_a_third_of_the_examples_hides_no_insult(spark):
+    bystanders = " ".join(f"{number:x}" for number in range(2_500))
+    model = trained_with_toxic(spark, [f"vile {bystanders}"] * 200)
+    harmless, *insults = scores(spark, model, bystanders, *INSULTS)
+    assert min(insults) > 0.5 > harmless
+    assert not model.weights.keys() & set(bystanders.split())
+
+
+def test_insults_get_weight_behind_thousands_of_terms_with_more_evidence(spark):
+    passage = " ".join(f"{number:x}" for number in range(2_500))
+    model = trained_with_toxic(spark, [f"{passage} q{number}" for number in range(60)])
+    assert min(scores(spark, model, *INSULTS)) > 0.5
+
+
 def test_odd_rows_train_and_score(spark):
     labels = [(9001, 1), (9002, 0), (None, 1), (9005, 0), (9006, None), (9007, 0), (9007, 1)]
     model = trained(spark, odd_documents(), labels, max_examples=300)
