@@ -201,20 +201,37 @@ def _confirm(similarity: Similarity, tiles: Iterator[Tile]) -> Iterator[np.ndarr
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """Each linked `node` with its `component`; links that fit in one task need no passes."""
-    if links.count() > LINKS_PER_TASK:
-        return connected_components(links)
-    return links.repartition(1).mapInArrow(_label_components, "node long, component long")
+    """Each linked `node` with its `component`, named by the smallest node.
 
-
-def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = [np.stack([batch["source"], batch["target"]]) for batch in batches]
-    if not links:
-        return
-    nodes, ends = np.unique(np.hstack(links), return_inverse=True)
+    Every task contracts its own links first. Only the roots that a node has in different places
+    remain to be connected across tasks.
+    """
+    contracted = links.mapInArrow(partial(_contract, LINKS_PER_TASK), "node long, root long")
+    roots = F.min("root").alias("root"), F.collect_set("root").alias("roots")
+    nodes = materialize(contracted.groupBy("node").agg(*roots))
+    bridges = nodes.selectExpr("root AS source", "explode(roots) AS target")
+    merged = materialize(connected_components(bridges.where("source != target")))
+    found = lookup(nodes, merged.toDF("root", "component"), ["root"], spread_by="node")
+    return found.select("node", F.coalesce("component", "root").alias("component"))
+
+
+def _contract(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label all links of a partition, `capacity` at a time, so that a task's memory is bounded."""
+    links = np.empty((2, 0), np.int64)
+    for batch in batches:
+        links = np.hstack([links, np.stack([batch["source"], batch["target"]])])
+        while links.shape[1] >= capacity:
+            yield _label_components(links[:, :capacity])
+            links = links[:, capacity:]
+    if links.size:
+        yield _label_components(links)
+
+
+def _label_components(links: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(links, return_inverse=True)
     roots = np.arange(len(nodes))
     while (roots[ends[0]] != roots[ends[1]]).any():
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+    return pa.record_batch({"node": nodes, "root": nodes[roots]})

@@ -77,6 +77,18 @@ def test_a_large_group_of_close_copies_is_settled_without_crowded_tiles(spark, m
     assert max(most_active) < near_dedup.CROWDED_BUCKET
 
 
+def test_links_are_contracted_in_their_own_partitions_and_joined_across_them(spark, monkeypatch):
+    def watched(rows, *arguments):
+        tasks.append(rows.rdd.getNumPartitions())
+        return map_in_arrow(rows, *arguments)
+
+    chains = spark.range(300, numPartitions=4).selectExpr("id AS source", "id + 3 AS target")
+    tasks, map_in_arrow = [], type(chains).mapInArrow
+    monkeypatch.setattr(type(chains), "mapInArrow", watched)
+    assert rows_of(near_dedup._components(chains)) == [(node, node % 3) for node in range(303)]
+    assert tasks == [4]
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(2, text), (2, text), (2, edited(text, 1, 1)), (3, text), (None, text)]
