@@ -5,12 +5,13 @@ Each host's paths form a tree that is generalised one level at a time, so that `
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.llm.text import ascii_lower, or_empty
+from aeromart.llm.text import ascii_lower, fingerprint, or_empty
 from aeromart.operators.skew import lookup
 from aeromart.sources.scratch import materialize
 
@@ -92,33 +93,55 @@ def filter_urls(
 
 
 def path_templates(
-    shapes: DataFrame, *, levels: int = 4, min_pages: int = 5, significance: float = 2.0
+    shapes: DataFrame, *, min_pages: int = 5, significance: float = 2.0
 ) -> DataFrame:
     """Add the `template` of each host and path `shape`, given its pages, labelled and bad counts.
 
     Among the branches of a node, those with fewer than `min_pages` pages are a variable and become
     `*`. Those whose share of bad labels is within `significance` standard errors of their
-    siblings' are merged into `~`. The others keep their name. The last of the `levels` takes the
-    rest of a deeper path as one segment.
+    siblings' are merged into `~`. The others keep their name. Every path is followed to its end,
+    and each pass reads only the shapes that still have segments.
     """
-    segments = F.split("shape", "/+", levels)
+    name = (
+        F.when(F.col("pages") < min_pages, "*")
+        .when(_errors_from_siblings() < significance, "~")
+        .otherwise(F.col("segment"))
+    )
+    segments = F.array_remove(F.split("shape", "/+"), "")
     paths = materialize(shapes.withColumns({"segments": segments, "template": F.lit("")}))
-    node, totals = ["host", "template"], [F.sum(name).alias(name) for name in COUNTS]
-    for level in range(paths.agg(F.max(F.size("segments"))).first()[0] or 0):
-        paths = paths.withColumn("segment", F.get("segments", level))
-        branches = paths.where("segment != ''").groupBy(*node, "segment").agg(*totals)
-        parents = branches.groupBy(*node).agg(F.struct(*totals).alias("parent"))
-        name = (
-            F.when(F.col("pages") < min_pages, "*")
-            .when(_errors_from_siblings() < significance, "~")
-            .otherwise(F.col("segment"))
-        )
-        names = lookup(branches, parents, node, spread_by="segment")
-        names = names.select(*node, "segment", name.alias("name"))
-        paths = lookup(paths, names, [*node, "segment"], spread_by="shape")
-        longer = F.concat_ws("/", "template", "name")
-        paths = materialize(paths.withColumn("template", longer).drop("segment", "name"))
-    return paths.drop("segments").replace("", "/", "template")
+    passes, ended = [paths], F.size("segments") == 0
+    while not (unfinished := passes[-1].where(~ended)).isEmpty():
+        passes.append(materialize(_past_next_fork(unfinished, name)))
+    finished = reduce(DataFrame.unionByName, passes).where(ended)
+    return finished.drop("segments").replace("", "/", "template")
+
+
+def _past_next_fork(paths: DataFrame, name: Column) -> DataFrame:
+    """Move `segments` into the `template`, up to and with the first level at which a node forks.
+
+    While all branches of a node get the same `name`, its paths stay together, so those levels can
+    be counted at once. The passes that a path takes thus depend on its forks, not on its length.
+    """
+    node, totals = ["host", "template"], [F.sum(count).alias(count) for count in COUNTS]
+    level, branch = [*node, "depth"], [*node, "depth", "segment"]
+    # A shape's text would be repeated for each of its segments; its fingerprint stays short.
+    paths = paths.withColumn("key", fingerprint(F.col("shape")))
+    steps = paths.select(*node, "key", *COUNTS, F.posexplode("segments").alias("depth", "segment"))
+    branches = materialize(steps.groupBy(*branch).agg(*totals))
+    parents = branches.groupBy(*level).agg(F.struct(*totals).alias("parent"))
+    names = lookup(branches, parents, level, spread_by="segment")
+    names = materialize(names.select(*branch, name.alias("name")))
+
+    forks = names.groupBy(*level).agg(F.expr("min(name) != max(name) AS forks")).where("forks")
+    forks = forks.groupBy(*node).agg(F.min("depth").alias("fork"))
+    certain = lookup(names, forks, node, spread_by="segment").where("fork IS NULL OR depth <= fork")
+    named = lookup(steps, materialize(certain), branch, spread_by="key", how="inner")
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "name")))["name"]
+    taken = named.groupBy("host", "key").agg(in_order.alias("names"))
+    longer = F.concat_ws("/", "template", "names")
+    rest = F.slice("segments", F.size("names") + 1, F.size("segments"))
+    moved = paths.join(taken, ["host", "key"]).withColumns({"template": longer, "segments": rest})
+    return moved.drop("key", "names")
 
 
 def _errors_from_siblings() -> Column:

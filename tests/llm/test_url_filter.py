@@ -69,6 +69,23 @@ def test_templates_generalise_to_unlabelled_pages(spark, either_size):
     assert result[0][3] == pytest.approx((30 + 1) / (30 + 4))
 
 
+def test_a_bad_branch_is_told_from_its_clean_sibling_at_any_depth(spark):
+    stems = {"a.test": "/a/b/c", "b.test": "/x" * 300}
+    cases = [
+        (f"{host}{stem}/{name}/{section}/{n}", n % 2, (f"{stem}/*/{section}/{{n}}", verdict))
+        for host, stem in stems.items()
+        for section, verdict in (("ads", "block"), ("posts", "allow"))
+        for n, name in enumerate(NAMES)
+    ]
+    rows = [
+        (key, f"http://{url}", None if unlabelled else "block" in expected)
+        for key, (url, unlabelled, expected) in enumerate(cases)
+    ]
+    judged = filter_urls(table(spark, rows, PAGES), is_bad=F.col("spam"))
+    result = rows_of(judged, "page_id", "template", "verdict")
+    assert [row[1:] for row in result] == [case[2] for case in cases]
+
+
 def test_rules_label_their_neighbours_and_overrule_templates(spark):
     rules = [Rule("block", "a.test", "/item/1"), Rule("allow", "a.test", "/item/100")]
     pages = table(spark, [(key, f"http://a.test/item/{key}") for key in range(99, 140)], PAGES)
