@@ -23,7 +23,7 @@ PARTS = [
 
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -58,6 +58,13 @@ def test_query_matches_plain_regular_expressions(spark, sample_dir, tmp_path, ei
     assert_same_rows([(*row[:5], base_part(row[5])) for row in result], expected)
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    rows = [(1, "😀 Token = 'k3J9xQ2mZ7pL' password=short", "a"), (2, "secret:k3J9xQ2mZ7pL", "b")]
+    found = {key: finding for key, (finding,) in scanned(spark, rows)}
+    places = {key: (one.start, one.value_start, one.end, one.owners) for key, one in found.items()}
+    assert places == {1: (2, 11, 23, 2), 2: (0, 7, 19, 2)}
+
+
 def test_ownership_separates_examples_from_live_credentials(spark, either_size):
     own, tutorial = "password=k3J9xQ2mZ7pL", "password=t8Hq4Lw9Vb2N"
     rows = [
