@@ -103,7 +103,8 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     """Confirmed links (source, target) that connect the same nodes as all links would."""
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = materialize(placed.groupBy("bucket").count().where("count > 1"))
-    members = materialize(lookup(placed, sizes, ["bucket"], spread_by="node", how="inner"))
+    members = lookup(placed, sizes, ["bucket"], spread_by="node", how="inner", counts="count")
+    members = materialize(members)
     profiles = members.groupBy("node").agg(
         F.max(F.struct("count", "bucket")).alias("home"), F.sum("count").alias("typicality")
     )

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,35 +36,45 @@ class HotGroups:
         return F.when(self.contain_row(), by_hash[self.key_hash]).otherwise(1)
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+def hot_groups(rows: DataFrame, keys: Sequence[str], counts: str | None = None) -> HotGroups | None:
     """The groups that exceed one task's fair share of `rows`, or None if there are none.
 
     Fewer groups than shuffle partitions can exceed that share, which bounds what is collected.
+    `counts` names a column that says how many rows each one stands for.
     """
     key_hash, tasks = F.xxhash64(*keys), shuffle_partitions(rows)
     floor = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    sizes = rows.groupBy(key_hash.alias("group")).agg(F.count("*").alias("size"))
-    # Every group also counts towards a null group, whose size is then the total.
-    counted_as = F.expr(f"if(size > {floor}, array(NULL, group), array(NULL))")
-    candidates = sizes.withColumn("group", F.explode(counted_as)).groupBy("group")
-    largest = candidates.agg(F.sum("size").alias("size")).orderBy(F.desc("size")).limit(tasks + 1)
-    found = dict(largest.collect())
-    share = found.pop(None, 0) / tasks
-    loads = {group: size / share for group, size in found.items() if size > share}
+    counted = F.sum(counts) if counts else F.count("*")
+    sizes = rows.groupBy(key_hash.alias("group")).agg(counted.alias("size"))
+    # Small groups matter only to the total, so each task sums up its own as one null group.
+    candidate = F.when(F.col("size") > floor, F.col("group")).alias("candidate")
+    candidates = sizes.groupBy(candidate).agg(F.sum("size").alias("size"))
+    with_total = candidates.rollup("candidate").agg(F.sum("size").alias("size"))
+    largest = with_total.orderBy(F.desc("size")).limit(tasks + 2).collect()
+    share = max((size for _, size in largest), default=0) / tasks
+    loads = {group: size / share for group, size in largest if group is not None and size > share}
     return HotGroups(key_hash, loads) if loads else None
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "left",
+    counts: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key, as left, inner, semi or anti.
 
     A table within the session's broadcast limit is broadcast. A larger one is shuffled, and the
     rows of hot keys, null included, are salted by the column `spread_by`. Finding those keys
-    takes an extra pass over `rows`.
+    takes an extra pass over `rows`, unless the table's column `counts` has the rows of each key.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if counts:
+        return _salted_join(rows, keys, hot_groups(table, keys, counts), spread_by, how, table)
     return salted_joiner(rows, keys, spread_by=spread_by, how=how)(table)
 
 
@@ -75,12 +86,19 @@ def salted_joiner(
     The hot keys are found once, so a loop can join a new table in each step without a further pass.
     """
     hot = None if is_small(rows) else hot_groups(rows, keys)
+    return partial(_salted_join, rows, keys, hot, spread_by, how)
 
-    def join(table: DataFrame) -> DataFrame:
-        if hot is None:
-            return rows.join(table, list(keys), how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), hot.salts()))
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts() - 1)))
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
-    return join
+def _salted_join(
+    rows: DataFrame,
+    keys: Sequence[str],
+    hot: HotGroups | None,
+    spread_by: str,
+    how: str,
+    table: DataFrame,
+) -> DataFrame:
+    if hot is None:
+        return rows.join(table, list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), hot.salts()))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts() - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

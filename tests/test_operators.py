@@ -73,6 +73,34 @@ def test_a_lookup_spreads_hot_keys_over_tasks(spark, as_if_large, set_conf):
     assert largest_task_share(lookup(rows, table, ["key"], spread_by="id")) < 0.2
 
 
+def test_small_groups_count_towards_the_total_without_being_expanded(
+    spark, as_if_large, monkeypatch, capsys
+):
+    def explained(result):
+        result.explain()
+        return collect(result)
+
+    rows = spark.range(1_000).selectExpr("if(id < 250, -1, if(id < 500, id % 25, id)) AS key")
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", explained)
+    assert list(hot_groups(rows, ["key"]).loads.values()) == [2.0]
+    assert hot_groups(rows.where("key < -1"), ["key"]) is None
+    assert "Generate" not in capsys.readouterr().out
+
+
+def test_a_lookup_with_counts_spreads_hot_keys_without_reading_the_rows(
+    spark, as_if_large, set_conf
+):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = frame(spark, SKEWED, skewed_rows(3000))
+    table = rows.groupBy("key").count()
+    unreadable = rows.where("assert_true(id < 0) IS NULL")
+    lookup(unreadable, table, ["key"], spread_by="id", counts="count")
+    result = lookup(rows, table, ["key"], spread_by="id", counts="count")
+    assert rows_of(result) == rows_of(rows.join(table, "key", "left"))
+    assert largest_task_share(result) < 0.2
+
+
 def test_coverage_steps_count_the_intervals_over_each_instant(spark, either_size):
     random = Random(2)
     starts = [random.randrange(-40, 40) for _ in range(60)]
