@@ -6,7 +6,8 @@ the departure time, and then with each clue left out in turn. That also finds va
 formed but wrong: a thinly listed flight that differs in one clue from a much better listed one.
 
 Flights are grouped by the searches that they answer and the groups are summed up, so listings and
-candidates are never paired off.
+candidates are never paired off. Most flights answer no search that matters, and most listings are
+intact; both are screened out before they are shuffled.
 """
 
 from functools import reduce
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from aeromart.functions.times import MINUTE, period_number, utc_date
 from aeromart.marts import physical
 from aeromart.marts.fact import flight_identifier
+from aeromart.operators.screen import screened
 from aeromart.operators.skew import lookup
 from aeromart.operators.survivors import keep_first
 from aeromart.sources.scratch import materialize
@@ -75,12 +77,10 @@ def match_listings(listings: DataFrame) -> DataFrame:
     asker = F.when(F.col("is_sound"), identity).otherwise(F.col("raw_id"))
     examined = materialize(examined.withColumn("asker", asker))
     flights = materialize(_with_slot(_sound_flights(examined)))
-    damaged = _with_slot(examined.where("NOT is_sound")).selectExpr("asker", "0L AS own", *_CLUES)
-    askers = damaged.union(flights.select("asker", "listings", *_CLUES))
-    asked = askers.select("asker", "own", F.posexplode(_searches()).alias("tier", "search"))
-    asked = materialize(asked.where("search IS NOT NULL"))
+    damaged = _with_slot(examined.where("NOT is_sound")).withColumn("listings", F.lit(0))
+    asked = materialize(_asked(damaged).unionByName(_promising_searches(flights)))
 
-    candidates = _findable(flights, asked).groupBy("search")
+    candidates = screened(_findable(flights, asked), asked.select("digest")).groupBy("search")
     answers = candidates.agg(
         F.min_by("flight", F.struct(-F.col("listings"), "flight.raw_id")).alias("flight"),
         F.count_distinct("flight.raw_id").alias("candidates"),
@@ -89,10 +89,13 @@ def match_listings(listings: DataFrame) -> DataFrame:
     )
     answered = lookup(asked, materialize(answers), ["search"], spread_by="asker", how="inner")
     credible = answered.where(F.col("support") >= SUPPORT_RATIO * F.col("own"))
+    credible = materialize(credible.select("asker", "tier", "flight", "candidates", "confidence"))
+    flawed = examined.where("defects != ''").select("asker")
+    suspects = materialize(flawed.union(credible.select("asker")).distinct())
     itself = flights.selectExpr("asker", "flight", "1L AS candidates", "1D AS confidence")
-    options = credible.unionByName(itself, allowMissingColumns=True)
+    options = credible.unionByName(screened(itself, suspects), allowMissingColumns=True)
     best = keep_first(options, ["asker"], [F.asc_nulls_last("tier")])
-    found = lookup(examined, best, ["asker"], spread_by="raw_id")
+    found = lookup(screened(examined, suspects), best, ["asker"], spread_by="raw_id")
 
     _, omissions, slips = (F.lit(list(column))[F.col("tier")] for column in zip(*_SEARCHES))
     slip = F.when(F.col("is_sound") | omissions.isNotNull(), slips)
@@ -182,6 +185,27 @@ def _searches() -> Column:
     return F.array(*(search(time, left_out) for time, left_out, _ in _SEARCHES))
 
 
+def _asked(askers: DataFrame) -> DataFrame:
+    """Each asker's searches by `tier`, with their `digest` and the asker's `own` listings."""
+    own, searches = F.col("listings").alias("own"), F.posexplode(_searches())
+    asked = askers.select("asker", own, searches.alias("tier", "search"))
+    return asked.where("search IS NOT NULL").withColumn("digest", F.xxhash64("search"))
+
+
+def _promising_searches(flights: DataFrame) -> DataFrame:
+    """The searches of well-formed identities, without most that find no better listed flight.
+
+    Only digests are shuffled. Searches that share one can only seem more promising for it.
+    """
+    asked = _asked(flights)
+    offered = _findable(flights.where(F.col("listings") >= SUPPORT_RATIO), asked)
+    sides = asked.selectExpr("digest", "own", "NULL AS listings")
+    sides = sides.union(offered.selectExpr("digest", "NULL", "listings"))
+    outnumbered = F.max("listings") >= SUPPORT_RATIO * F.min("own")
+    weighed = sides.groupBy("digest").agg(outnumbered.alias("outnumbered"))
+    return screened(asked, materialize(weighed.where("outnumbered").select("digest")))
+
+
 def _sound_flights(examined: DataFrame) -> DataFrame:
     """Each asker with a well-formed identity: its clues, number of listings and physical flight."""
     askers = examined.where("is_sound").groupBy("asker", *physical.IDENTITY, *_SERVICE_CLUES, "day")
@@ -194,7 +218,7 @@ def _sound_flights(examined: DataFrame) -> DataFrame:
 
 
 def _findable(flights: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each flight once for every `search` that it answers."""
+    """Each flight once for every `search` that it answers, of the kinds among `searches`."""
     # Only 33 combinations of clues are enough to search by, which bounds what is collected.
     in_use = searches.select(*(F.isnotnull(f"search.{name}") for name in _CLUES)).distinct()
     combinations = F.lit([list(row) for row in in_use.collect()]).cast("array<array<boolean>>")
@@ -202,11 +226,9 @@ def _findable(flights: DataFrame, searches: DataFrame) -> DataFrame:
     known = reduce(and_, (~uses[n] | F.isnotnull(name) for n, name in enumerate(_CLUES)))
     search = F.struct(*(F.when(uses[n], F.col(name)).alias(name) for n, name in enumerate(_CLUES)))
     slots = f"if(uses[{_CLUES.index('slot')}], array(slot - 1, slot, slot + 1), array(slot))"
-    offered = (
+    return (
         flights.withColumn("uses", F.explode(combinations))
         .where(known)
         .withColumn("slot", F.explode(F.expr(slots)))
         .select("flight", "listings", search.alias("search"), F.xxhash64(search).alias("digest"))
     )
-    asked = materialize(searches.select(F.xxhash64("search").alias("digest")).distinct())
-    return lookup(offered, asked, ["digest"], spread_by="flight.raw_id", how="semi")

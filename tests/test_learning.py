@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aeromart.learning import airports, late_arrival, queries, regression
+from aeromart.learning import airports, late_arrival, matching, queries, regression
 from aeromart.learning.late_arrival import LateArrivalModel
 from tests import awkward
 from tests.builders import at, frame, raw_row, record, write_tables
@@ -262,3 +262,22 @@ def test_matching_weighs_rivals_and_does_not_guess(spark, tmp_path):
         ("stranger", None, 0, None),
         ("untimed", "b", 1, 1.0),
     ]
+
+
+def test_intact_flights_are_screened_out_of_the_search(spark, tmp_path, monkeypatch, either_size):
+    def watched(rows, table, keys, **options):
+        joined[keys[0]] = max(rows.count(), table.count())
+        return lookup(rows, table, keys, **options)
+
+    rows = [raw_row(f"{n}", record("A", n, arrival__iata=f"Q{n}")) for n in range(1, 301)]
+    rows += [raw_row(f"7 poll {n}", record("A", 7, arrival__iata="Q7")) for n in range(2)]
+    # These two are corrupted on purpose.
+    rows += [
+        raw_row("slip", record("A", 907, arrival__iata="Q7")),
+        raw_row("undated", record("A", 9, arrival__iata="Q9", flight_date=None)),
+    ]
+    joined, lookup = {}, matching.lookup
+    monkeypatch.setattr(matching, "lookup", watched)
+    result = queries.unidentified_listing_match(spark, write_tables(tmp_path, flights_raw=rows))
+    assert rows_of(result, "raw_id", "flight_raw_id") == [("slip", "7"), ("undated", "9")]
+    assert joined["search"] < 30 and joined["asker"] < 30
