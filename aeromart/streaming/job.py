@@ -16,6 +16,9 @@ class StreamJob(ABC):
 
     name: str
 
+    # Whether a micro-batch is written down once, which pays if preparing it costs more than a scan.
+    writes_batches_down = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -64,4 +67,5 @@ class StreamJob(ABC):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            self.absorb(materialize(batch, self.spark), batch_id)
+            rows = materialize(batch, self.spark) if self.writes_batches_down else batch
+            self.absorb(rows, batch_id)

@@ -5,10 +5,11 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from aeromart.sources import scratch
 from aeromart.sources.page_files import stream_page_files
-from aeromart.streaming import queries
+from aeromart.streaming import landing, queries
 from aeromart.streaming.landing import CommittedListings, DistinctPayloads, PageLanding
 from aeromart.streaming.monitors import DisruptionAlerts
 from tests import awkward
@@ -74,6 +75,28 @@ def test_waiting_rows_are_written_once_and_let_go_when_audited(spark, tmp_path):
     assert deliver("b", "c") == ("abbcd", [])
 
 
+def test_a_released_payload_is_joined_and_written_once(spark, tmp_path, monkeypatch, either_size):
+    def join(rows, *arguments, **options):
+        if "raw_payload" in rows.columns:
+            joined.append(rows.count())
+        return lookup(rows, *arguments, **options)
+
+    def write(writer, path):
+        parquet(writer, path)
+        if "raw_payload" in writer._df.columns:
+            written.append(writer._df.count())
+
+    joined, written, lookup, parquet = [], [], landing.lookup, DataFrameWriter.parquet
+    monkeypatch.setattr(landing, "lookup", join)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    raw = [raw_row(str(run), {}, pipeline_run_id=str(run)) for run in range(100)]
+    ended = {"execution_status": "SUCCESS", "execution_end": at("2026-06-25")}
+    runs = [{"pipeline_run_id": str(run), **ended} for run in range(95)]
+    data_dir = write_tables(tmp_path, flights_raw=raw, run_ledger=runs)
+    assert queries.stream_committed_listings(spark, data_dir).count() == 95
+    assert sum(written) == 100 and sum(joined) < 110
+
+
 def test_a_late_row_unites_two_sessions_and_leaves_the_others(spark, tmp_path):
     def poll(*times, **columns):
         rows = [raw_row(time, {}, f"2026-06-{time}", **columns) for time in times]
