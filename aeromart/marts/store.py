@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.ingest.batches import BATCH, BatchLoad, rows_in, stored_rows_in
@@ -13,6 +13,7 @@ from aeromart.marts import calendar, fact, physical
 from aeromart.marts.dimension_store import StoredDimensions
 from aeromart.marts.dimensions import DIMENSIONS
 from aeromart.marts.staging import LISTING_COLUMNS, routed_listings, stage_listings
+from aeromart.operators.screen import anti_join, screened, semi_join
 from aeromart.operators.skew import lookup
 from aeromart.sources.concurrent import run_together
 from aeromart.sources.scratch import materialize
@@ -70,8 +71,11 @@ class Marts:
         self.fact = table("fact_flight", fact.STORED_SCHEMA, "flight_date")
         self.physical = table(physical.MART, physical.MART_SCHEMA, "flight_date")
         self._keeps_physical = physical_flights or self.physical.exists()
-        # Which batches list, or once listed, flights of which date.
-        columns = "source_name string, batch_id string, flight_date date, flight_month date"
+        # Which batches list, or once listed, which flights of which date, and in which raw rows.
+        columns = """
+            source_name string, batch_id string, flight_date date, flight_digest bigint,
+            raw_digest bigint, flight_month date
+        """
         self._batch_dates = table("batch_flight_dates", columns, "flight_month")
 
     def read(self) -> dict[str, DataFrame]:
@@ -144,8 +148,8 @@ class Marts:
     ) -> None:
         """Take raw rows out and put others in. `rows_of` reads batches as they are afterwards.
 
-        A flight that loses its winning listing may fall back to one in another batch. Only then,
-        or for physical flights, are the batches that list the same dates read again.
+        A flight that loses its winning listing may fall back to one in another batch. The listings
+        of such flights are parsed again, and for physical flights all listings of the same dates.
         """
         built_at, resumed = datetime.now(UTC), mark == self.dimensions.mark
         gone, new = (materialize(mart_listings(rows)) for rows in (removed, added))
@@ -156,21 +160,32 @@ class Marts:
         ]
         run_together(self.spark, writes)
 
-        stored = self.fact.read_near(gone)
-        orphans = materialize(stored.join(gone, "raw_id", "semi").select("raw_id", "flight_date"))
+        stored = self.fact.read_near(gone).select("raw_id", "flight_date", _flight_digest())
+        orphans = materialize(stored.join(gone, "raw_id", "semi"))
         unsettled = routed_listings(gone.union(new)) if self._keeps_physical else orphans
         dates = materialize(unsettled.select("flight_date").distinct())
-        others = new.limit(0) if dates.isEmpty() else self._listings_on(dates, rows_of)
+        flights = None if self._keeps_physical else orphans.select("flight_digest")
+        others = new.limit(0) if dates.isEmpty() else self._listings_on(dates, flights, rows_of)
         if self._keeps_physical:
             self._renew_physical(dates, others, built_at)
             self._rekey_physical(None if resumed else airlines)
         self._upsert(new.unionByName(others), orphans, built_at, mark)
         self.dimensions.settle()
 
-    def _listings_on(self, dates: DataFrame, rows_of: BatchReader) -> DataFrame:
+    def _listings_on(
+        self, dates: DataFrame, flights: DataFrame | None, rows_of: BatchReader
+    ) -> DataFrame:
+        """The listings of `dates`. Given the digests of `flights`, most others are left out."""
         index = self._batch_dates.read_near(_with_month(dates))
-        batches = lookup(index, dates, ["flight_date"], spread_by="source_name", how="semi")
-        listings = mart_listings(rows_of(materialize(batches.select(*BATCH).distinct())))
+        entries = lookup(index, dates, ["flight_date"], spread_by="source_name", how="semi")
+        # An index that was written without digests knows only whole batches.
+        by_flight = flights is not None and index.where("raw_digest IS NULL").isEmpty()
+        if by_flight:
+            entries = materialize(semi_join(entries, flights))
+        rows = rows_of(materialize(entries.select(*BATCH).distinct()))
+        if by_flight:
+            rows = screened(rows.select("*", _raw_digest()), entries.select("raw_digest"))
+        listings = mart_listings(rows)
         return materialize(lookup(listings, dates, ["flight_date"], spread_by="raw_id", how="semi"))
 
     def _upsert(
@@ -178,14 +193,15 @@ class Marts:
     ) -> None:
         """Rewrite only the dates on which a row leaves the fact; new flights are just added."""
         challengers, orphans = fact.eligible_listings(listings), orphans["raw_id", "flight_date"]
-        stored = self.fact.read_near(challengers)
+        stored = screened(self.fact.read_near(challengers), challengers.select(*fact.GRAIN))
         upsets = materialize(fact.upsets(stored.join(orphans, "raw_id", "anti"), challengers))
         leaving = orphans.union(upsets.where("NOT enters").drop("enters"))
-        entering = listings.join(upsets.where("enters"), "raw_id", "semi")
+        entering = semi_join(listings, upsets.where("enters").select("raw_id"))
         entrants = fact.build_fact(entering, self.dimensions.read(), built_at)
 
         def changed(rows: DataFrame) -> DataFrame:
-            return entrants.select(rows.columns).unionByName(rows.join(leaving, "raw_id", "anti"))
+            staying = anti_join(rows, leaving.select("raw_id"))
+            return entrants.select(rows.columns).unionByName(staying)
 
         self.fact.update(self.fact.partitions_of(leaving), changed, mark=mark)
 
@@ -216,7 +232,16 @@ class Marts:
 
 
 def _batch_dates(listings: DataFrame) -> DataFrame:
-    return _with_month(routed_listings(listings).select(*BATCH, "flight_date").distinct())
+    eligible = fact.eligible_listings(listings)
+    return _with_month(eligible.select(*BATCH, "flight_date", _flight_digest(), _raw_digest()))
+
+
+def _flight_digest() -> Column:
+    return F.xxhash64(*fact.GRAIN).alias("flight_digest")
+
+
+def _raw_digest() -> Column:
+    return F.xxhash64("raw_id").alias("raw_digest")
 
 
 def _with_month(rows: DataFrame) -> DataFrame:

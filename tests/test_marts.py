@@ -13,7 +13,7 @@ from aeromart.analytics.queries import aircraft_turnarounds
 from aeromart.cli import main
 from aeromart.ingest.batches import withdraw
 from aeromart.ingest.queries import batch_replace
-from aeromart.marts import physical, queries
+from aeromart.marts import physical, queries, store
 from aeromart.marts.calendar import calendar
 from aeromart.marts.inputs import read_flights
 from aeromart.marts.staged import StagedListings
@@ -22,6 +22,7 @@ from aeromart.marts.store import Marts, mart_listings
 from aeromart.plans.queries import refresh_end_to_end
 from aeromart.plans.refresh import Refresh
 from aeromart.sources.scratch import materialize
+from aeromart.sources.stored import stored_tables
 from aeromart.sources.tables import import_table, read_table
 from tests import awkward
 from tests.builders import (
@@ -292,6 +293,33 @@ def test_an_update_opens_no_unrelated_day_but_follows_a_new_spelling(spark, tmp_
     assert flown == [("fallback", key("XA")), ("unrelated", key("Xb"))]
 
 
+@pytest.mark.parametrize("has_digests", [True, False])
+def test_a_withdrawal_parses_only_listings_of_the_flights_that_it_orphans(
+    spark, tmp_path, monkeypatch, as_if_large, has_digests
+):
+    def watched(rows):
+        parsed.update(raw_id for (raw_id,) in rows_of(rows, "raw_id"))
+        return mart_listings(rows)
+
+    rows = [raw_row(f"early {n}", record("A", n), "2026-06-22 12:00") for n in range(20)]
+    rows += [raw_row("winner", record("A", 7), "2026-06-24 12:00")]
+    warehouse, parsed = str(tmp_path / "warehouse"), set()
+    raw = import_table(spark, write_tables(tmp_path, flights_raw=rows), warehouse, "flights_raw")
+    marts = Marts(spark, warehouse)
+    marts.follow(raw)
+    if not has_digests:
+        index = stored_tables(spark, warehouse)["batch_flight_dates"]
+        unknown = dict.fromkeys(["flight_digest", "raw_digest"], F.lit(None))
+        index.replace(index.read().withColumns(unknown).distinct())
+    withdraw(raw, F.col("batch_id") == "batch_20260624_12")
+
+    monkeypatch.setattr(store, "mart_listings", watched)
+    marts.follow(raw, incremental=True)
+    early = {f"early {n}" for n in range(20)}
+    assert rows_of(marts.fact.read(), "raw_id") == [(raw_id,) for raw_id in sorted(early)]
+    assert parsed == {"winner", *({"early 7"} if has_digests else early)}
+
+
 def test_reports_read_staged_listings_only_while_they_are_current(spark, awkward_dir, tmp_path):
     tables = awkward.tables()
     after = reloaded(tmp_path, tables["flights_raw"], tables["api_pages"])
